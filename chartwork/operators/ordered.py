@@ -116,10 +116,11 @@ def _slice_large_groups(
 ) -> DataFrame | None:
     """Number each row's slice within its group, or return None if no group needs cutting."""
     # Fetching the cuts, at most _MAX_SLICES of them, pins them for every later use and retry.
-    cuts = _find_cuts(rows, by, order).toArrow()
+    found = _find_cuts(rows, by, order)
+    cuts = found.toArrow()
     if not cuts.num_rows:
         return None
-    pinned = F.broadcast(rows.sparkSession.createDataFrame(cuts))
+    pinned = F.broadcast(rows.sparkSession.createDataFrame(cuts, found.schema))
     sliced = rows.join(pinned, F.struct(*by) == F.col("_group"), "left")
     # A binary search for the number of cuts at or before the row, one projection per bit.
     sliced = sliced.withColumn("_slice", F.lit(0))
