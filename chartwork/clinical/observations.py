@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartwork.functions.dates import month_index, month_label
-from chartwork.functions.values import plain_number
+from chartwork.functions.values import is_plain_number, plain_number
 from chartwork.operators.groups import present, records, top_per_group
 from chartwork.operators.joins import lookup
-from chartwork.operators.ordered import recent_before, scan, total_before
+from chartwork.operators.ordered import scan, total_before, trailing
 from chartwork.sources.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8 percent.
@@ -22,8 +22,8 @@ _QUANTILE_ACCURACY = 1000
 
 def numeric_readings(observation: DataFrame, *columns: str) -> DataFrame:
     """One row per observation with a numeric value and all those columns, with its ``reading``."""
-    complete = records(present(observation, *columns), *columns, "value")
-    return present(complete.select("id", *columns, plain_number("value").alias("reading")), "reading")
+    numeric = present(observation, *columns).where(is_plain_number("value"))
+    return records(numeric, *columns, plain_number("value").alias("reading"))
 
 
 def latest_observations(observation: DataFrame) -> DataFrame:
@@ -99,21 +99,23 @@ def observation_trend_alerts(
     series = ["patient_id", "type", "unit"]
     readings = numeric_readings(observation, *series, "recorded_at")
     millionths = (F.col("reading") * 1_000_000).cast("bigint")
-    scanned = scan(
-        readings.withColumn("scaled", millionths).drop("reading"),
+    compared = trailing(
+        readings.withColumn("millionths", millionths).drop("reading"),
         series,
         ["recorded_at", "id"],
-        recent=recent_before(F.col("scaled"), history),
+        history,
+        available=F.count("*"),
+        total=F.sum("millionths"),
     )
-    # Null, and so never flagged, while the series has too few readings.
-    total = sum(F.get("recent", position) for position in range(history))
-    departure = F.abs(F.col("scaled") * history - total).cast("decimal(20,0)")
-    return scanned.where(departure * tolerance.denominator > total * tolerance.numerator).select(
+    total = F.col("total")
+    departure = F.abs(F.col("millionths") * history - total).cast("decimal(20,0)")
+    is_sharp = departure * tolerance.denominator > total.cast("decimal(20,0)") * tolerance.numerator
+    return compared.where((F.col("available") == history) & is_sharp).select(
         F.col("id").alias("observation_id"),
         "patient_id",
         F.col("type").alias("observation_type"),
         "recorded_at",
-        (F.col("scaled") / 1_000_000).alias("reading"),
+        (F.col("millionths") / 1_000_000).alias("reading"),
         (total / (1_000_000 * history)).alias("baseline"),
     )
 

@@ -29,10 +29,11 @@ def date_key(when: Column | str) -> Column:
 
 def key_date(key: str) -> Column:
     """The day that a date key column names; null if it names no day of the calendar's years."""
-    return F.when(
-        F.col(key).between(FIRST_YEAR * 10000, LAST_YEAR * 10000 + 9999),
-        F.expr(f"try_make_timestamp_ntz({key} div 10000, {key} div 100 % 100, {key} % 100, 0, 0, 0)"),
-    ).cast("date")
+    months = f"({key} div 10000 - {FIRST_YEAR}) * 12 + {key} div 100 % 100 - 1"
+    day = f"date_add(add_months(DATE '{FIRST_YEAR}-01-01', {months}), {key} % 100 - 1)"
+    in_range = f"{key} >= {FIRST_YEAR}0101 AND {key} <= {LAST_YEAR}1231"
+    # An impossible month or day rolls over into a month other than the one written.
+    return F.expr(f"if({in_range}, if(month({day}) = {key} div 100 % 100, {day}, NULL), NULL)")
 
 
 def month_index(when: Column | str) -> Column:
@@ -63,7 +64,7 @@ def hour_start(when: str) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """The exact seconds from one timestamp to another, as a decimal."""
-    return (end - start).cast("decimal(20,6)")
+    return (end - start).cast("decimal(18,6)")
 
 
 def sunday_week(day: Column) -> Column:

@@ -12,12 +12,17 @@ _PLAIN_NUMBER = r"\A[0-9]{1,9}(?:\.[0-9]{1,6})?\z"
 _DAILY_DOSAGE = r"(?i)\A *([0-9]{1,6}(?:\.[0-9]{1,3})?) ?mg (?:once|twice) daily *\z"
 
 
-def plain_number(text: str) -> Column:
-    """The exact value of text made of up to nine digits and up to six decimals, else null.
+def is_plain_number(text: str) -> Column:
+    """Whether text is up to nine digits with up to six decimals, and nothing else.
 
     Signs, spaces, commas and exponents make a reading non-numeric instead of being guessed at.
     """
-    return F.when(F.col(text).rlike(_PLAIN_NUMBER), F.col(text).try_cast("decimal(15,6)"))
+    return F.col(text).rlike(_PLAIN_NUMBER)
+
+
+def plain_number(text: str) -> Column:
+    """The exact value of text that is a plain number, else null."""
+    return F.when(is_plain_number(text), F.col(text).try_cast("decimal(15,6)"))
 
 
 def daily_milligrams(dosage: str) -> Column:

@@ -11,20 +11,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import FeatureHasher, VarianceThresholdSelector, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwork.operators.groups import present
 from chartwork.operators.joins import lookup
 from chartwork.sources.output import published_folder
 
-_CATEGORY_SLOTS = 4096
-# How strongly a coefficient, and a person's offset, are held to zero, in units of evidence.
-_COEFFICIENT_PRIOR = 2.0
+# Hashing bounds the model's size however many spellings the categories have.
+_CATEGORY_SLOTS = 2048
+# How strongly the coefficients, and a person's offset, are held to zero.
+_PENALTY = 0.005
 _OFFSET_PRIOR = 2.0
 _OFFSETS = "person string, offset double"
 
@@ -47,27 +46,33 @@ class MixedModel:
     @classmethod
     def fit(cls, examples: DataFrame, predictors: Predictors, binary: bool) -> MixedModel:
         """Fit a logistic model to a ``binary`` label of 0 or 1, or else a least-squares model."""
-        # Two blank examples keep the fit defined when there are none, or all have one outcome.
-        blanks = examples.sparkSession.range(2, numPartitions=1).select(
-            F.col("id").cast("double").alias("label"),
-            *(F.lit(0.0).alias(name) for name in predictors.numeric),
+        # Four uninformative examples keep the fit defined when real ones are lacking or all alike.
+        blanks = examples.sparkSession.range(4, numPartitions=1).select(
+            (F.col("id") < 2).cast("double").alias("label"),
+            *((F.col("id") % 2.0).alias(name) for name in predictors.numeric),
         )
         padded = examples.unionByName(blanks, allowMissingColumns=True)
-        penalty = _COEFFICIENT_PRIOR / padded.count()
-        settings = {"regParam": penalty, "standardization": False, "tol": 1e-4}
         stages = [
             FeatureHasher(
-                inputCols=list(predictors.categorical), outputCol="hashed", numFeatures=_CATEGORY_SLOTS
+                inputCols=list(predictors.categorical),
+                outputCol="hashed",
+                numFeatures=_CATEGORY_SLOTS,
+            ),
+            VectorAssembler(inputCols=[*predictors.numeric, "hashed"], outputCol="slots"),
+            VarianceThresholdSelector(featuresCol="slots", outputCol="features"),
+            GeneralizedLinearRegression(
+                family="binomial" if binary else "gaussian",
+                regParam=_PENALTY,
+                tol=1e-3,
+                linkPredictionCol="margin",
             ),
-            VectorAssembler(inputCols=[*predictors.numeric, "hashed"], outputCol="features"),
-            LogisticRegression(**settings) if binary else LinearRegression(**settings),
         ]
         shared = Pipeline(stages=stages).fit(padded)
-        fitted = _with_margin(shared, present(examples, "person"))
-        expected = _expectation(shared, F.col("margin"))
+        expected = F.col("prediction")
         # One Newton step from zero: the residuals over their curvature plus the prior's.
         curvature = expected * (1 - expected) if binary else F.lit(1.0)
         offset = F.sum(F.col("label") - expected) / (F.sum(curvature) + _OFFSET_PRIOR)
+        fitted = shared.transform(present(examples, "person"))
         return cls(shared, fitted.groupBy("person").agg(offset.alias("offset")))
 
     @classmethod
@@ -86,19 +91,8 @@ class MixedModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add each row's expected label as ``estimate``. People without a history get no offset."""
-        adjusted = _with_margin(self.shared, lookup(rows, self.offsets, "person"))
-        estimate = _expectation(self.shared, F.col("margin") + F.zeroifnull("offset"))
-        return adjusted.select(*rows.columns, estimate.alias("estimate"))
-
-
-def _is_binary(shared: PipelineModel) -> bool:
-    return isinstance(shared.stages[-1], LogisticRegressionModel)
-
-
-def _with_margin(shared: PipelineModel, rows: DataFrame) -> DataFrame:
-    margin = vector_to_array("rawPrediction")[1] if _is_binary(shared) else F.col("prediction")
-    return shared.transform(rows).select(*rows.columns, margin.alias("margin"))
-
-
-def _expectation(shared: PipelineModel, margin: Column) -> Column:
-    return 1 / (1 + F.exp(-margin)) if _is_binary(shared) else margin
+        margin = F.col("margin") + F.zeroifnull("offset")
+        is_binary = self.shared.stages[-1].getFamily() == "binomial"
+        estimate = 1 / (1 + F.exp(-margin)) if is_binary else margin
+        scored = self.shared.transform(lookup(rows, self.offsets, "person"))
+        return scored.select(*rows.columns, estimate.alias("estimate"))

@@ -18,13 +18,13 @@ def lookup(
 
     Adaptive execution broadcasts the table if it turns out small and otherwise splits oversized
     partitions of ``rows``. It cannot split a join that shares its shuffle with an aggregation on
-    the same key, before or after it. Joining on a hash of the key as well changes no result but
-    gives the join shuffles of its own.
+    the same key, before or after it. A second join key that is always 0, though not visibly so to
+    the optimizer, changes no result but gives the join shuffles of its own.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.hash(F.col(keys[0]).cast("string"))
-    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    zero = F.hash(keys[0]).bitwiseAND(0)
+    left, right = (side.withColumn("_zero", zero) for side in (rows, table))
+    return left.join(right, [*keys, "_zero"], how).drop("_zero")
 
 
 def version_on(rows: DataFrame, versions: DataFrame, key: str, day: Column) -> DataFrame:

@@ -1,8 +1,12 @@
 """Looking back along ordered groups of any size.
 
 A window function sends a whole group to one task, which stalls a job when one patient or one
-occurrence holds a large share of the rows. :func:`scan` cuts such groups into consecutive slices,
-runs the window inside each slice, and hands every slice a summary of the slices before it.
+occurrence holds a large share of the rows. The operators here cut such groups into consecutive
+slices, run the window inside each slice, and hand every slice what it needs from those before it.
+
+A light first pass over the grouping and ordering columns finds the large groups. If there are none,
+each operator is one ordinary window. The order is always ascending with nulls first, and must tell
+the rows of a group apart.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from chartwork.operators.groups import top_per_group
 from chartwork.session import shuffle_partitions
 
 # Session setting: groups with fewer rows than about this many are never cut.
@@ -25,26 +30,24 @@ _MAX_SLICES = 65_536
 
 @dataclass(frozen=True)
 class Running:
-    """A summary of all rows that precede a row.
+    """A summary of an ``item`` over all rows that precede a row.
 
-    ``item`` summarizes one row, ``fold`` summarizes the summaries before the current one in a
-    window, and ``merge`` joins an earlier summary, possibly null, to a later one.
+    ``fold`` summarizes items as a window function and ``reduce`` as an aggregate, given their
+    positions. ``merge`` joins an earlier summary to a later one; either may be null.
     """
 
     item: Column
-    fold: Callable[[Column, WindowSpec], Column]
+    fold: Callable[[Column], Column]
+    reduce: Callable[[Column, Column], Column]
     merge: Callable[[Column, Column], Column]
 
 
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
 def total_before(amount: Column) -> Running:
     """The sum of a whole number over the earlier rows; 0 on the first."""
     return Running(
         item=amount.cast("bigint"),
-        fold=lambda items, window: F.zeroifnull(F.sum(items).over(_earlier(window))),
+        fold=F.sum,
+        reduce=lambda item, _: F.sum(item),
         merge=lambda earlier, later: F.zeroifnull(earlier) + F.zeroifnull(later),
     )
 
@@ -53,86 +56,85 @@ def latest_before(value: Column) -> Running:
     """The nearest non-null value among the earlier rows."""
     return Running(
         item=value,
-        fold=lambda items, window: F.last(items, ignorenulls=True).over(_earlier(window)),
+        fold=lambda item: F.last(item, ignorenulls=True),
+        reduce=lambda item, position: F.max_by(item, F.when(item.isNotNull(), position)),
         merge=lambda earlier, later: F.coalesce(later, earlier),
     )
 
 
-def recent_before(value: Column, count: int) -> Running:
-    """An array of the values of up to ``count`` directly preceding rows, oldest first."""
-
-    def tail(values: Column) -> Column:
-        return F.reverse(F.slice(F.reverse(values), 1, count))
-
-    def fold(items: Column, window: WindowSpec) -> Column:
-        return tail(F.flatten(F.collect_list(items).over(window.rowsBetween(-count, -1))))
-
-    return Running(
-        item=F.array(value),
-        fold=fold,
-        merge=lambda earlier, later: F.coalesce(tail(F.concat(earlier, later)), later),
-    )
-
-
 def scan(rows: DataFrame, by: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
-    """Add running columns to every row, following ``order`` within each ``by`` group.
-
-    The order is ascending with nulls first and must tell a group's rows apart. A light first pass
-    over those columns finds the large groups; if there are none, this is one ordinary window.
-    """
+    """Add running columns to every row, following ``order`` within each ``by`` group."""
     sliced = _slice_large_groups(rows, by, order)
     if sliced is None:
-        return _fold(rows, Window.partitionBy(*by).orderBy(*order), columns)
-    local = _fold(sliced, Window.partitionBy(*by, "_slice").orderBy(*order), columns)
-    carried = F.broadcast(_carried_into_slices(local, by, order, columns))
-    whole = local.join(carried, F.struct(*by, "_slice") == F.col("_into"), "left")
-    return whole.select(
-        *rows.columns,
-        *(c.merge(F.col("_carry")[name], F.col(name)).alias(name) for name, c in columns.items()),
-    )
+        source, window = rows, _earlier_rows(by, order)
+        carried = dict.fromkeys(columns, F.lit(None))
+    else:
+        carries = F.broadcast(_carries(sliced, by, order, columns))
+        source = sliced.join(carries, F.struct(*by, "_slice") == F.col("_into"), "left")
+        window = _earlier_rows([*by, "_slice"], order)
+        carried = {name: F.col("_carry")[name] for name in columns}
+    running = [c.merge(carried[n], c.fold(c.item).over(window)).alias(n) for n, c in columns.items()]
+    return source.select(*rows.columns, *running)
+
+
+def trailing(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int, **aggregates: Column
+) -> DataFrame:
+    """Add aggregates over the up to ``count`` rows that directly precede each row in its group."""
+    sliced = _slice_large_groups(rows, by, order, shortest=count)
+    if sliced is None:
+        source, parts = rows.withColumn("_lent", F.lit(False)), by
+    else:
+        # Each slice lends copies of its last rows to the next, where they only fill the window.
+        parts = [*by, "_slice"]
+        tails = top_per_group(sliced.where("_is_cut"), parts, [F.desc(c) for c in order], count)
+        lent = tails.drop("place").withColumns({"_slice": F.col("_slice") + 1, "_lent": F.lit(True)})
+        source = sliced.withColumn("_lent", F.lit(False)).unionByName(lent)
+    window = Window.partitionBy(*parts).orderBy(*order).rowsBetween(-count, -1)
+    framed = source.withColumns({name: value.over(window) for name, value in aggregates.items()})
+    return framed.where("NOT _lent").select(*rows.columns, *aggregates)
 
 
-def _fold(rows: DataFrame, window: WindowSpec, columns: Mapping[str, Running]) -> DataFrame:
-    return rows.withColumns({name: c.fold(c.item, window) for name, c in columns.items()})
+def _earlier_rows(by: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _carried_into_slices(
-    local: DataFrame, by: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+def _carries(
+    sliced: DataFrame, by: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:
     """One row per slice, so at most twice ``_MAX_SLICES``, summarizing the slices before it."""
-    through_row = [c.merge(F.col(name), c.item).alias(name) for name, c in columns.items()]
-    slices = (
-        local.where("_is_cut")
-        .groupBy(*by, "_slice")
-        .agg(F.max_by(F.struct(*through_row), F.struct(*order)).alias("_summary"))
-    )
-    window = Window.partitionBy(*by).orderBy("_slice")
-    carry = [c.fold(F.col("_summary")[name], window).alias(name) for name, c in columns.items()]
+    summaries = [c.reduce(c.item, F.struct(*order)).alias(name) for name, c in columns.items()]
+    slices = sliced.where("_is_cut").groupBy(*by, "_slice").agg(F.struct(*summaries).alias("_own"))
+    window = _earlier_rows(by, ["_slice"])
+    carry = [c.fold(F.col("_own")[name]).over(window).alias(name) for name, c in columns.items()]
     return slices.select(F.struct(*by, "_slice").alias("_into"), F.struct(*carry).alias("_carry"))
 
 
 def _slice_large_groups(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str]
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], shortest: int = 1
 ) -> DataFrame | None:
-    """Number each row's slice within its group, or return None if no group needs cutting."""
+    """Number each row's ``_slice`` within its group, or return None if no group needs cutting.
+
+    A slice between two cuts has at least ``shortest`` rows.
+    """
     # Fetching the cuts, at most _MAX_SLICES of them, pins them for every later use and retry.
-    found = _find_cuts(rows, by, order)
+    found = _find_cuts(rows, by, order, spacing=max(shortest, _PROBES_PER_SLICE))
     cuts = found.toArrow()
     if not cuts.num_rows:
         return None
     pinned = F.broadcast(rows.sparkSession.createDataFrame(cuts, found.schema))
     sliced = rows.join(pinned, F.struct(*by) == F.col("_group"), "left")
     # A binary search for the number of cuts at or before the row, one projection per bit.
-    sliced = sliced.withColumn("_slice", F.lit(0))
+    sliced = sliced.withColumns({"_position": F.struct(*order), "_slice": F.lit(0)})
     for bit in reversed(range(max(cuts["_cut_count"].to_pylist()).bit_length())):
         further = F.col("_slice") + 2**bit
-        reached = F.get("_cuts", further - 1) <= F.struct(*order)
+        reached = F.get("_cuts", further - 1) <= F.col("_position")
         sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
     return sliced.select(*rows.columns, "_slice", F.col("_cut_count").isNotNull().alias("_is_cut"))
 
 
-def _find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Evenly spaced positions inside each large group, estimated from a bounded set of probes.
+def _find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str], spacing: int) -> DataFrame:
+    """Positions that divide each large group evenly: every so many of a bounded set of probes.
 
     The probes only decide where work is divided. Any cuts give the same result.
     """
@@ -140,16 +142,11 @@ def _find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Data
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
     slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MAX_SLICES)
     lot = F.xxhash64(*by, *order) / 2.0**64 + 0.5
-    probes = (
-        rows.where(lot <= _PROBES_PER_SLICE / slice_rows)
-        .orderBy(lot)
-        .limit(slices * _PROBES_PER_SLICE)
-    )
+    probes = rows.where(lot <= spacing / slice_rows).orderBy(lot).limit(slices * spacing)
     positions = F.sort_array(F.collect_list(F.struct(*order)))
-    spaced = F.filter(positions, lambda _, i: i % _PROBES_PER_SLICE == _PROBES_PER_SLICE - 1)
     return (
         probes.groupBy(F.struct(*by).alias("_group"))
-        .agg(spaced.alias("_cuts"))
+        .agg(F.filter(positions, lambda _, i: i % spacing == spacing - 1).alias("_cuts"))
         .withColumn("_cut_count", F.size("_cuts"))
         .where("_cut_count > 0")
     )

@@ -53,13 +53,16 @@ def check_status_log_chain(
     fact_status_change: DataFrame, fact_task_occurrence: DataFrame
 ) -> DataFrame:
     """The log rows that contradict the row before, their occurrence's task or their own time."""
+    # Having no time, an occurrence sorts before its log rows and passes its task down to them. That
+    # spares the log a second shuffle for a join.
+    tasks = fact_task_occurrence.selectExpr("occurrence_key", "task_definition_key AS own_task")
     log = scan(
-        fact_status_change,
+        fact_status_change.unionByName(tasks, allowMissingColumns=True),
         ["occurrence_key"],
         ["changed_at", "change_key"],
         previous=latest_before(F.col("to_status_key")),
+        task=latest_before(F.col("own_task")),
     )
-    tasks = fact_task_occurrence.select("occurrence_key", F.col("task_definition_key").alias("task"))
     violation = each_that_holds(
         {
             "broken_chain": ~F.col("from_status_key").eqNullSafe(F.col("previous")),
@@ -67,7 +70,7 @@ def check_status_log_chain(
             "wrong_date": F.col("change_date_key") != yyyymmdd("changed_at"),
         }
     )
-    checked = lookup(log, tasks, "occurrence_key")
+    checked = present(log, "change_key")
     return checked.select("change_key", violation.alias("violation"), "occurrence_key")
 
 

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Names this process's own part of the shared folder.
+_OWN_FOLDER = f"chartwork-{uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -21,9 +26,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/chartwork-{application}/{label}-{uuid4().hex}"
+    """An unused path in this process's part of the shared folder."""
+    return f"{shared_folder(spark)}/{_OWN_FOLDER}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -35,3 +39,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = new_folder(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a block reads several times. They keep their lineage, so loss is harmless."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -16,6 +16,7 @@ from chartwork.operators.joins import lookup
 from chartwork.operators.screening import screen_parents, screen_values
 from chartwork.sources.batches import AppendTable, UpsertTable, batch_path
 from chartwork.sources.output import quarantine_path, write_screened
+from chartwork.sources.scratch import cached
 from chartwork.sources.tables import table_path
 from chartwork.streaming.runner import RunningJob, start_job
 
@@ -102,7 +103,8 @@ def track_top_medications(
             .agg(F.max("request_count").alias("request_count"))
         )
         ranking = [F.desc("request_count"), "medication_name"]
-        table.upsert(top_per_group(contenders, ["month"], ranking, count), batch_id)
+        with cached(changed):
+            table.upsert(top_per_group(contenders, ["month"], ranking, count), batch_id)
 
     return start_job(counts, rerank, table, output, interval)
 
@@ -169,11 +171,12 @@ def match_encounter_observations(
     def match(batch: DataFrame, batch_id: int) -> None:
         new_visits = batch.where("observation_id IS NULL").select(visits.columns)
         new_readings = present(batch, "observation_id").select(readings.columns)
-        known.append(new_visits, batch_id)
-        waiting.append(lookup(new_readings, known.read(), "encounter_id", "left_anti"), batch_id)
         # An encounter is new only once, so a waiting observation is released only once.
         released = lookup(waiting.read(before=batch_id), new_visits, "encounter_id", "inner")
-        prompt = lookup(new_readings, known.read(), "encounter_id", "inner")
-        matches.append(prompt.unionByName(released).where(in_time), batch_id)
+        with cached(batch):
+            known.append(new_visits, batch_id)
+            with cached(lookup(new_readings, known.read(), "encounter_id")) as resolved:
+                waiting.append(resolved.where("encounter_date IS NULL"), batch_id)
+                matches.append(resolved.unionByName(released).where(in_time), batch_id)
 
     return start_job(arrivals, match, matches, output, interval)

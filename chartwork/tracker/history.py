@@ -50,20 +50,28 @@ def time_in_status(
         ["changed_at", "change_key"],
         previous=latest_before(entered),
     ).withColumn("lasted", seconds_between(F.col("previous.changed_at"), F.col("changed_at")))
-    tasks = fact_task_occurrence.select("occurrence_key", "task_definition_key")
-    ends = lookup(log, tasks, "occurrence_key", "inner").selectExpr(
-        "task_definition_key",
+    ends = log.selectExpr(
+        "occurrence_key",
         "stack(2, to_status_key, 1, NULL, previous.to_status_key, -1, lasted)"
         " AS (status_key, opens, seconds)",
     )
+    tasks = fact_task_occurrence.select("occurrence_key", "task_definition_key")
     spells = (
         present(ends, "status_key")
+        .groupBy("occurrence_key", "status_key")
+        .agg(
+            F.count("seconds").alias("closed"),
+            F.sum("opens").alias("open"),
+            F.sum("seconds").alias("total"),
+            F.max("seconds").alias("longest"),
+        )
+        .join(tasks, "occurrence_key")
         .groupBy("task_definition_key", "status_key")
         .agg(
-            F.count("seconds").alias("closed_spells"),
-            F.sum("opens").alias("open_spells"),
-            F.sum("seconds").cast("double").alias("total_seconds"),
-            F.max("seconds").cast("double").alias("longest_seconds"),
+            F.sum("closed").alias("closed_spells"),
+            F.sum("open").alias("open_spells"),
+            F.sum("total").cast("double").alias("total_seconds"),
+            F.max("longest").cast("double").alias("longest_seconds"),
         )
     )
     named = spells.join(dim_task_definition, "task_definition_key")
