@@ -20,8 +20,15 @@ from chartwork.model.table import Table
 from chartwork.operators.inserts import checked_append
 from chartwork.operators.screening import screen_duplicates, screen_parents, screen_values
 from chartwork.session import side_by_side
+from chartwork.sources.batches import batch_path
 from chartwork.sources.catalog import create_tables
-from chartwork.sources.output import REFUSAL, claim, quarantine_path, read_refused, write_screened
+from chartwork.sources.output import (
+    REFUSAL,
+    JobOutput,
+    quarantine_path,
+    read_screened,
+    write_screened,
+)
 from chartwork.sources.tables import Tables, read_table, table_path, union_all
 
 # The tables of a generation have all their parents in earlier ones.
@@ -49,12 +56,15 @@ def load_extracts(
     ``output`` becomes a data folder that every report can read, and is declared in the catalog if a
     ``database`` is named. A run that was stopped resumes with the tables that are missing.
     """
-    claim(spark, output, "clinical-load", source=source)
+    JobOutput(spark, output, "clinical-load", source=source)
     loaded: dict[str, DataFrame] = {}
 
+    def paths(table: Table) -> list[str]:
+        return [batch_path(place(output, table), 0) for place in (table_path, quarantine_path)]
+
     def load(table: Table) -> tuple[str, DataFrame]:
         screen = partial(screen_extract, read_table(spark, source, table), table, loaded)
-        write_screened(spark, table_path(output, table), quarantine_path(output, table), screen)
+        write_screened(spark, *paths(table), screen)
         return table.name, read_table(spark, output, table)
 
     for generation in _GENERATIONS:
@@ -63,8 +73,7 @@ def load_extracts(
         create_tables(spark, database, output, CLINICAL_TABLES)
 
     def outcomes(table: Table) -> DataFrame:
-        refused = read_refused(spark, quarantine_path(output, table), table)
-        judged = loaded[table.name].unionByName(refused, allowMissingColumns=True)
+        judged = read_screened(spark, *paths(table), table)
         outcome = F.coalesce(REFUSAL, F.lit("loaded")).alias("outcome")
         return judged.select(F.lit(table.name).alias("table_name"), "id", outcome)
 

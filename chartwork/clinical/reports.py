@@ -14,7 +14,7 @@ from chartwork.model.table import Table
 from chartwork.operators.groups import first_per_group, present, records, top_per_group
 from chartwork.operators.joins import lookup
 from chartwork.session import side_by_side
-from chartwork.sources.output import claim, write_once
+from chartwork.sources.output import JobOutput
 from chartwork.sources.tables import read_tables, union_all
 
 
@@ -149,7 +149,7 @@ def write_reports(spark: SparkSession, source: str, output: str, patient_id: str
 
     A run that was stopped can be started again; it writes only the reports that are missing.
     """
-    claim(spark, output, "clinical-reports", source=source, patient_id=patient_id.lower())
+    job = JobOutput(spark, output, "clinical-reports", source=source, patient_id=patient_id.lower())
     tables = read_tables(spark, source, *CLINICAL_TABLES)
     patient, practitioner, encounter, observation, requests = tables.values()
     reports = [
@@ -167,7 +167,7 @@ def write_reports(spark: SparkSession, source: str, output: str, patient_id: str
 
     def write(report: partial) -> DataFrame:
         name = report.func.__name__
-        written = write_once(spark, f"{output}/{name}", report)
+        written = job.write(name, report)
         return written.select(F.lit(name).alias("report"), F.count("*").alias("row_count"))
 
     return union_all(side_by_side(spark, [partial(write, report) for report in reports]))

@@ -20,7 +20,7 @@ from chartwork.model.clinical import CLINICAL_TABLES
 from chartwork.model.table import Table
 from chartwork.operators.defaults import apply_defaults
 from chartwork.session import side_by_side
-from chartwork.sources.output import claim, write_table
+from chartwork.sources.output import JobOutput
 from chartwork.sources.tables import Tables, union_all
 
 # The values that coded columns are drawn from.
@@ -82,11 +82,11 @@ def write_starter_data(
     spark: SparkSession, output: str, sizes: Sizes, seed: int, now: datetime
 ) -> DataFrame:
     """Write the five tables, and list every record with its parents and main drawn value."""
-    claim(spark, output, "clinical-starter-data", seed=seed, now=now, **asdict(sizes))
+    job = JobOutput(spark, output, "clinical-starter-data", seed=seed, now=now, **asdict(sizes))
 
     def write(table: Table) -> tuple[str, DataFrame]:
         generated = generate(spark, table, sizes, seed, now)
-        write_table(spark, output, table, lambda: generated)
+        job.write_table(table, lambda: generated)
         return table.name, generated
 
     return _listing(dict(side_by_side(spark, [partial(write, t) for t in CLINICAL_TABLES])))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from chartwork.operators.groups import present
 from chartwork.operators.joins import lookup
-from chartwork.sources.output import published_folder
+from chartwork.sources.output import staged
 
 # Hashing bounds the model's size however many spellings the categories have.
 _CATEGORY_SLOTS = 2048
@@ -84,7 +84,7 @@ class MixedModel:
     def save(self, path: str) -> MixedModel:
         """Write the model to a free path, and return it backed by the stored offsets."""
         spark = self.offsets.sparkSession
-        with published_folder(spark, path) as folder:
+        with staged(spark, path) as folder:
             self.shared.save(f"{folder}/shared")
             self.offsets.write.parquet(f"{folder}/offsets")
         return MixedModel(self.shared, spark.read.schema(_OFFSETS).parquet(f"{path}/offsets"))

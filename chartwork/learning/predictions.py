@@ -19,7 +19,7 @@ from chartwork.learning.mixed_model import MixedModel, Predictors
 from chartwork.operators.groups import present, records
 from chartwork.operators.joins import lookup
 from chartwork.sources import files
-from chartwork.sources.output import claim, write_once
+from chartwork.sources.output import JobOutput
 from chartwork.sources.scratch import materialize
 from chartwork.tracker.statuses import is_completed
 from chartwork.tracker.workload import with_assignee
@@ -103,7 +103,7 @@ def train_and_score(cases: DataFrame, target: Target, cutoff: date, output: str)
     the scored cases whose outcome is known by now.
     """
     spark = cases.sparkSession
-    claim(spark, output, f"predict-{target.name}", cutoff=cutoff)
+    job = JobOutput(spark, output, f"predict-{target.name}", cutoff=cutoff)
     model_path = f"{output}/model"
 
     def score() -> DataFrame:
@@ -115,8 +115,8 @@ def train_and_score(cases: DataFrame, target: Target, cutoff: date, output: str)
         scored = predict(stored.where(F.col("day") >= cutoff), target, model)
         return scored.select(target.key, target.prediction, "outcome")
 
-    scores = write_once(spark, f"{output}/scores", score)
-    write_once(spark, f"{output}/quality", lambda: _quality(scores, target))
+    scores = job.write("scores", score)
+    job.write("quality", lambda: _quality(scores, target))
     return scores.drop("outcome")
 
 

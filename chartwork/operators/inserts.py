@@ -16,9 +16,9 @@ from chartwork.operators.keys import assign_keys, highest_key
 from chartwork.sources.batches import AppendTable, batch_path
 from chartwork.sources.output import (
     REFUSAL,
+    JobOutput,
     quarantine_path,
-    read_refused,
-    write_once,
+    read_screened,
     write_screened,
 )
 from chartwork.sources.scratch import materialize
@@ -54,7 +54,7 @@ def checked_append(
     """
     spark = batch.sparkSession
     target = AppendTable(spark, table_path(folder, table), table.schema, base)
-    refused_path = batch_path(quarantine_path(folder, table), batch_id)
+    paths = [batch_path(path, batch_id) for path in (target.path, quarantine_path(folder, table))]
 
     def judge() -> DataFrame:
         stored = target.read()
@@ -67,13 +67,12 @@ def checked_append(
         return screened
 
     if target.needs(batch_id):
-        write_screened(spark, batch_path(target.path, batch_id), refused_path, judge)
-    refused = read_refused(spark, refused_path, table)
-    return target.read_batch(batch_id).unionByName(refused, allowMissingColumns=True)
+        write_screened(spark, *paths, judge)
+    return read_screened(spark, *paths, table)
 
 
 def insert_with_defaults(
-    rows: DataFrame, table: Table, folder: str, load_time: datetime, carry: Sequence[str] = ()
+    rows: DataFrame, table: Table, output: JobOutput, load_time: datetime, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Write a new table from rows that omit some columns, unchecked, and return it as written.
 
@@ -81,7 +80,7 @@ def insert_with_defaults(
     after the declared ones, so that generated keys can be traced back.
     """
     complete = partial(complete_rows, rows.distinct(), table, load_time, carry=carry)
-    return write_once(rows.sparkSession, table_path(folder, table), complete)
+    return output.write(f"{table.name}.parquet", complete)
 
 
 def complete_rows(

@@ -1,4 +1,8 @@
-"""The streaming jobs, each run until it has caught up with a data folder."""
+"""The streaming jobs over a data folder.
+
+Each returns its table once it has caught up. Name an ``output`` to continue from an earlier run, and
+an ``interval`` to keep running.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,52 +16,76 @@ from chartwork.streaming.runner import read_stream
 from chartwork.tracker.star import read_star
 
 
-def stream_observation_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_observation_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The valid observations, each appended once."""
-    stream, output = read_stream(spark, data_dir, OBSERVATION), new_folder(spark, "ingest")
-    parents = read_tables(spark, data_dir, PATIENT, ENCOUNTER)
-    return clinical.ingest_observations(stream, **parents, output=output).result()
+    stream = read_stream(spark, data_dir, OBSERVATION)
+    parents = read_tables(spark, data_dir, PATIENT, ENCOUNTER).values()
+    output = output or new_folder(spark, "observation-ingest")
+    return clinical.ingest_observations(stream, *parents, output, interval).result()
 
 
-def stream_latest_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_encounters(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Each patient's latest encounter and visit counts."""
     stream = read_stream(spark, data_dir, ENCOUNTER)
-    return clinical.track_latest_encounters(stream, new_folder(spark, "latest-visits")).result()
+    output = output or new_folder(spark, "latest-encounters")
+    return clinical.track_latest_encounters(stream, output, interval).result()
 
 
-def stream_top_medications(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_medications(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Each month's three most prescribed medications."""
     stream = read_stream(spark, data_dir, MEDICATION_REQUEST)
-    return clinical.track_top_medications(stream, new_folder(spark, "top-medications")).result()
+    output = output or new_folder(spark, "top-medications")
+    return clinical.track_top_medications(stream, output, interval).result()
 
 
-def stream_hourly_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_vitals(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Each patient's readings, summarized per hour."""
     stream = read_stream(spark, data_dir, OBSERVATION)
-    return clinical.track_hourly_vitals(stream, new_folder(spark, "hourly-vitals")).result()
+    output = output or new_folder(spark, "hourly-vitals")
+    return clinical.track_hourly_vitals(stream, output, interval).result()
 
 
-def stream_encounter_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_encounter_observations(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The observations taken within a day of their encounter, beside that encounter."""
-    visits, readings = (read_stream(spark, data_dir, table) for table in (ENCOUNTER, OBSERVATION))
-    output = new_folder(spark, "encounter-observations")
-    return clinical.match_encounter_observations(visits, readings, output).result()
+    streams = [read_stream(spark, data_dir, table) for table in (ENCOUNTER, OBSERVATION)]
+    output = output or new_folder(spark, "encounter-observations")
+    return clinical.match_encounter_observations(*streams, output, interval).result()
 
 
-def stream_status_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_status_audit_trail(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The readable audit trail, extended log row by log row."""
-    stream, star = read_stream(spark, data_dir, FACT_STATUS_CHANGE), read_star(spark, data_dir)
-    return tracker.extend_audit_trail(stream, star, new_folder(spark, "audit-trail")).result()
+    stream = read_stream(spark, data_dir, FACT_STATUS_CHANGE)
+    star = read_star(spark, data_dir)
+    output = output or new_folder(spark, "audit-trail")
+    return tracker.extend_audit_trail(stream, star, output, interval).result()
 
 
-def stream_occurrence_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_occurrence_state(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Each occurrence's live status, with completion treated as final."""
     stream = read_stream(spark, data_dir, STATUS_FEED)
-    return tracker.track_occurrence_states(stream, new_folder(spark, "occurrence-state")).result()
+    output = output or new_folder(spark, "occurrence-state")
+    return tracker.track_occurrence_states(stream, output, interval).result()
 
 
-def stream_person_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_person_versions(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Each person's dated department and role versions, with the expiry date as text."""
     stream = read_stream(spark, data_dir, PERSON_FEED)
-    versions = tracker.track_person_versions(stream, new_folder(spark, "person-versions")).result()
+    output = output or new_folder(spark, "person-versions")
+    versions = tracker.track_person_versions(stream, output, interval).result()
     return versions.withColumn("expiry_date", F.col("expiry_date").cast("string"))

@@ -16,8 +16,7 @@ from chartwork.model.tracker import (
 from chartwork.operators.joins import lookup
 from chartwork.plans.parameters import DUE_RANGE, KEY_LOAD_CUTOFF, LOAD_TIME, STAR_DATE
 from chartwork.sources.catalog import database_for
-from chartwork.sources.output import write_table
-from chartwork.sources.scratch import new_folder
+from chartwork.sources.scratch import new_folder, new_output
 from chartwork.sources.tables import read_table, read_tables
 from chartwork.tracker import (
     calendar,
@@ -49,7 +48,7 @@ def build_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a date dimension that covers the whole audit log."""
     first, last = calendar.range_covering(read_table(spark, data_dir, FACT_STATUS_CHANGE))
     days = calendar.build_calendar(spark, LOAD_TIME, first, last)
-    written = write_table(spark, new_folder(spark, "calendar"), DIM_DATE, lambda: days)
+    written = new_output(spark, "calendar").write_table(DIM_DATE, lambda: days)
     return written.drop("created_on", "updated_on")
 
 
@@ -59,7 +58,7 @@ def person_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     The expiry date is given as text, since many clients can't hold the year 9999.
     """
     tables = read_tables(spark, data_dir, DIM_PERSON, PERSON_FEED)
-    output = new_folder(spark, "people")
+    output = new_output(spark, "person-load")
     written = dimension_loads.load_people(**tables, output=output, load_time=LOAD_TIME)
     was_stored = F.col("person_key") <= tables["dim_person"].agg(F.max("person_key")).scalar()
     return written.select(
@@ -76,7 +75,7 @@ def person_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def task_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the task feed into the dimension, and say what happened to each task."""
     tables = read_tables(spark, data_dir, DIM_TASK_DEFINITION, TASK_FEED)
-    output = new_folder(spark, "tasks")
+    output = new_output(spark, "task-load")
     written = dimension_loads.load_tasks(**tables, output=output, load_time=LOAD_TIME)
     return dimension_loads.task_actions(tables["dim_task_definition"], written)
 
@@ -84,10 +83,10 @@ def task_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def occurrence_schedule_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the task feed, and give the occurrences that its schedules add."""
     star = read_tables(spark, data_dir, FACT_TASK_OCCURRENCE, DIM_PERSON, DIM_TASK_DEFINITION)
-    task_feed, output = read_table(spark, data_dir, TASK_FEED), new_folder(spark, "schedule")
-    tasks = dimension_loads.load_tasks(star["dim_task_definition"], task_feed, output, LOAD_TIME)
+    edits, output = read_table(spark, data_dir, TASK_FEED), new_output(spark, "schedule-load")
+    tasks = dimension_loads.load_tasks(star["dim_task_definition"], edits, output, LOAD_TIME)
     star["dim_task_definition"] = tasks
-    facts = schedule.append_occurrences(star, task_feed, output, batch_id=0, load_time=LOAD_TIME)
+    facts = schedule.append_occurrences(star, edits, output.folder, batch_id=0, load_time=LOAD_TIME)
     return lookup(facts.read_batch(0), tasks, "task_definition_key").select(
         "occurrence_id",
         "occurrence_key",
@@ -127,8 +126,8 @@ def tracker_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all three feeds to the star, and give the state of every occurrence."""
     output = new_folder(spark, "tracker-load")
     database = database_for("tracker", output)
-    star = incremental.load_feeds(spark, data_dir, data_dir, output, database, LOAD_TIME)
-    return incremental.occurrence_states(star)
+    loaded = incremental.load_feeds(spark, data_dir, data_dir, output, database, LOAD_TIME)
+    return incremental.occurrence_states(loaded.tables)
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

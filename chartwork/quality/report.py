@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame
 
 from chartwork.model.table import Table
 from chartwork.model.tracker import STAR_TABLES
-from chartwork.quality import consistency, constraints
+from chartwork.quality.consistency import check_person_versions, check_terminal_status
+from chartwork.quality.constraints import (
+    check_foreign_keys,
+    check_not_null,
+    check_primary_keys,
+    check_row_rules,
+    check_text_lengths,
+    check_unique_keys,
+)
 from chartwork.sources.tables import Tables, union_all
 
 _COLUMNS = ("table_name", "constraint_name", "row_key")
@@ -16,26 +24,29 @@ _COLUMNS = ("table_name", "constraint_name", "row_key")
 
 def declared_violations(data: Tables, tables: Sequence[Table]) -> DataFrame:
     """Every breach of a key, required column, length or value rule that the tables declare."""
+    fields = [field for table in tables for field in table.fields]
+    # Each check, the SQL that names its constraint, and whether the tables declare any such.
     checks = [
-        (constraints.check_primary_keys, "'primary_key'"),
-        (constraints.check_unique_keys, "'unique_key'"),
-        (constraints.check_foreign_keys, "'foreign_key.' || column_name"),
-        (constraints.check_not_null, "'not_null.' || column_name"),
-        (constraints.check_text_lengths, "'length.' || column_name"),
-        (constraints.check_row_rules, "constraint_name"),
+        (check_primary_keys, "'primary_key'", True),
+        (check_unique_keys, "'unique_key'", any(table.unique for table in tables)),
+        (check_foreign_keys, "'foreign_key.' || column_name", any(f.parent for f in fields)),
+        (check_not_null, "'not_null.' || column_name", any(f.required for f in fields)),
+        (check_text_lengths, "'length.' || column_name", any(f.max_length for f in fields)),
+        (check_row_rules, "constraint_name", any(table.rules for table in tables)),
     ]
     return union_all(
         check(data, tables).selectExpr("table_name", name, "row_key").toDF(*_COLUMNS)
-        for check, name in checks
+        for check, name, applies in checks
+        if applies
     )
 
 
 def star_violations(star: Tables) -> DataFrame:
     """The star's declared violations, its reopened work and its broken person histories."""
-    reopened = consistency.check_terminal_status(star["fact_status_change"]).selectExpr(
+    reopened = check_terminal_status(star["fact_status_change"]).selectExpr(
         "'fact_status_change'", "'terminal_status'", "CAST(change_key AS STRING)"
     )
-    histories = consistency.check_person_versions(star["dim_person"]).selectExpr(
+    histories = check_person_versions(star["dim_person"]).selectExpr(
         "'dim_person'", "'versions.' || violation", "person_id"
     )
     return union_all(

@@ -27,8 +27,10 @@ def batch_path(folder: str, batch_id: int) -> str:
 
 def batch_ids(spark: SparkSession, folder: str, before: int | None = None) -> list[int]:
     """The numbers of a folder's complete batches, ascending; only those below ``before`` if given."""
-    names = (name.partition("=") for name in files.children(spark, folder))
-    numbers = sorted(int(number) for prefix, _, number in names if prefix == BATCH)
+    names = files.children(spark, folder)
+    if not all(name.startswith(f"{BATCH}=") for name in names):
+        raise ValueError(f"{folder} holds other data than batches; continue it as a base instead")
+    numbers = sorted(int(name.partition("=")[2]) for name in names)
     return [number for number in numbers if before is None or number < before]
 
 

@@ -23,11 +23,14 @@ def database_for(prefix: str, folder: str) -> str:
 
 
 def create_database(spark: SparkSession, database: str, folder: str) -> None:
-    """Create the database at the folder, unless it exists."""
+    """Create the database unless it exists.
+
+    Its own location is an empty part of the folder, so that dropping it takes no table files along.
+    """
     spark.sql(
         "CREATE DATABASE IF NOT EXISTS IDENTIFIER({name}) LOCATION {location}",
         name=sql_name(database),
-        location=files.qualified(spark, folder),
+        location=files.qualified(spark, f"{folder}/_databases/{database}"),
     )
 
 
@@ -43,4 +46,6 @@ def create_tables(spark: SparkSession, database: str, folder: str, tables: Itera
         if spark.catalog.tableExists(name):
             spark.sql("ALTER TABLE IDENTIFIER({name}) SET LOCATION {to}", name=name, to=location)
         else:
-            spark.catalog.createTable(name, location, "parquet", table.schema, table.comment)
+            spark.catalog.createTable(
+                name, location, "parquet", table.schema, table.comment, recursiveFileLookup="true"
+            )

@@ -2,47 +2,50 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in Hadoop's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in absolute form, with its scheme."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
-    """The names inside a folder; none if it doesn't exist."""
-    system, location = _locate(spark, folder)
+    """The names inside a folder, leaving out those that Spark treats as hidden."""
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    names = (entry.getPath().getName() for entry in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that is still free."""
-    system, location = _locate(spark, target)
+    system, location = locate(spark, target)
     if system.exists(location):
         raise FileExistsError(target)
     system.mkdirs(location.getParent())
-    if not system.rename(_locate(spark, source)[1], location):
+    if not system.rename(locate(spark, source)[1], location):
         raise OSError(f"Could not move {source} to {target}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -52,7 +55,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file; fails if it exists."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(text.encode())

@@ -23,78 +23,67 @@ from chartwork.sources.tables import conform, no_rows, read_table, table_path
 # The column that says why a row was refused. It is null on accepted rows.
 REFUSAL = "refusal"
 
+Build = Callable[[], DataFrame]
 
-def _staging_path(path: str) -> str:
-    return posixpath.join(posixpath.dirname(path.rstrip("/")), f"_staging-{uuid4().hex}")
 
+class JobOutput:
+    """The folder that one run of a job writes to, tied to that job and its settings.
 
-def quarantine_path(folder: str, table: Table) -> str:
-    """Where a job's output folder keeps the refused rows of a table."""
-    return f"{folder}/quarantine/{table.name}"
-
-
-def read_refused(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """The quarantined rows of a table, each with its ``refusal``."""
-    schema = table.schema.add(REFUSAL, TEXT)
-    return spark.read.schema(schema).parquet(path).select(schema.names)
-
-
-def claim(spark: SparkSession, folder: str, job: str, **settings: object) -> None:
-    """Tie an output folder to one job and its settings.
-
-    A restart may then reuse what it finds there, while a different run, or a folder that holds
-    something else such as the input, is refused instead of being mistaken for finished work.
+    A restart may reuse what it finds there. A different run, or a folder that holds something else
+    such as the input, is refused instead of being mistaken for finished work.
     """
-    path = f"{folder}/_job.json"
-    wanted = json.dumps({"job": job, **settings}, default=str, sort_keys=True)
-    if files.exists(spark, path):
-        found = files.read_text(spark, path)
-        if found != wanted:
-            raise FileExistsError(f"{folder} holds the output of another run: {found}")
-    elif any(not name.startswith(("_", ".")) for name in files.children(spark, folder)):
-        raise FileExistsError(f"{folder} is not empty")
-    else:
-        staging = _staging_path(path)
-        files.write_text(spark, staging, wanted)
-        files.rename(spark, staging, path)
+
+    def __init__(self, spark: SparkSession, folder: str, job: str, **settings: object) -> None:
+        self.spark = spark
+        self.folder = folder
+        marker = f"{folder}/_job.json"
+        wanted = json.dumps({"job": job, **settings}, default=str, sort_keys=True)
+        if files.exists(spark, marker):
+            if (found := files.read_text(spark, marker)) != wanted:
+                raise FileExistsError(f"{folder} holds the output of another run: {found}")
+        elif files.children(spark, folder):
+            raise FileExistsError(f"{folder} is not empty")
+        else:
+            with staged(spark, marker) as path:
+                files.write_text(spark, path, wanted)
+
+    def write(self, name: str, build: Build) -> DataFrame:
+        """Publish what ``build`` returns unless an earlier attempt did, and read it back."""
+        path = f"{self.folder}/{name}"
+        if files.exists(self.spark, path):
+            return self.spark.read.parquet(path)
+        rows = build()
+        publish(rows, path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def write_table(self, table: Table, build: Build) -> DataFrame:
+        """:meth:`write` a declared table, so that the folder can serve as a data folder."""
+        path = table_path(self.folder, table)
+        if not files.exists(self.spark, path):
+            publish(conform(build(), table), path)
+        return read_table(self.spark, self.folder, table)
 
 
 @contextmanager
-def published_folder(spark: SparkSession, path: str) -> Iterator[str]:
-    """A hidden folder to fill, which moves to the still free ``path`` if the block succeeds."""
-    staging = _staging_path(path)
-    yield staging
-    files.rename(spark, staging, path)
+def staged(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden path to write to, which moves to the still free ``path`` if the block succeeds."""
+    hidden = _hidden_beside(path)
+    yield hidden
+    files.rename(spark, hidden, path)
 
 
 def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write rows to a path that is still free, all at once or not at all."""
-    with published_folder(rows.sparkSession, path) as folder:
+    with staged(rows.sparkSession, path) as folder:
         rows.write.parquet(folder, partitionBy=partition_by)
 
 
-def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Publish what ``build`` returns unless an earlier attempt did, and read it back."""
-    if files.exists(spark, path):
-        return spark.read.parquet(path)
-    rows = build()
-    publish(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def write_table(
-    spark: SparkSession, folder: str, table: Table, build: Callable[[], DataFrame]
-) -> DataFrame:
-    """:func:`write_once` for a declared table of a data folder."""
-    path = table_path(folder, table)
-    if not files.exists(spark, path):
-        publish(conform(build(), table), path)
-    return read_table(spark, folder, table)
+def quarantine_path(folder: str, table: Table) -> str:
+    """Where a job's output folder keeps the refused rows of a table."""
+    return f"{folder}/quarantine/{table.name}"
 
 
-def write_screened(
-    spark: SparkSession, accepted_path: str, refused_path: str, build: Callable[[], DataFrame]
-) -> None:
+def write_screened(spark: SparkSession, accepted_path: str, refused_path: str, build: Build) -> None:
     """Send accepted rows to one path and refused rows to another, computing them only once.
 
     ``build`` returns rows with a ``refusal`` column. The refused rows are kept in one folder per
@@ -103,10 +92,9 @@ def write_screened(
     if files.exists(spark, accepted_path):
         return
     rows = build()
-    refused, accepted = _staging_path(refused_path), _staging_path(refused_path)
-    rows.withColumn(REFUSAL, F.coalesce(REFUSAL, F.lit("none"))).write.parquet(
-        refused, partitionBy=REFUSAL
-    )
+    refused, accepted = _hidden_beside(refused_path), _hidden_beside(refused_path)
+    labelled = rows.withColumn(REFUSAL, F.coalesce(REFUSAL, F.lit("none")))
+    labelled.write.parquet(refused, partitionBy=REFUSAL)
     if files.exists(spark, f"{refused}/{REFUSAL}=none"):
         files.rename(spark, f"{refused}/{REFUSAL}=none", accepted)
     else:
@@ -114,3 +102,16 @@ def write_screened(
     if not files.exists(spark, refused_path):
         files.rename(spark, refused, refused_path)
     files.rename(spark, accepted, accepted_path)
+
+
+def read_screened(
+    spark: SparkSession, accepted_path: str, refused_path: str, table: Table
+) -> DataFrame:
+    """All rows that :func:`write_screened` wrote, each with its ``refusal``."""
+    schema = table.schema.add(REFUSAL, TEXT)
+    reader = spark.read.schema(schema)
+    return reader.parquet(accepted_path).unionByName(reader.parquet(refused_path))
+
+
+def _hidden_beside(path: str) -> str:
+    return posixpath.join(posixpath.dirname(path.rstrip("/")), f"_staging-{uuid4().hex}")

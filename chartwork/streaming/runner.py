@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chartwork.model.table import Table
 from chartwork.session import session_settings
+from chartwork.sources import files
 from chartwork.sources.batches import AppendTable, UpsertTable
 
 # State holds every id seen, so it belongs on disk. A session's own choices take precedence.
@@ -35,14 +36,19 @@ class RunningJob:
         return self.table.read()
 
 
-def read_stream(spark: SparkSession, folder: str, table: Table, **options: object) -> DataFrame:
+def read_stream(
+    spark: SparkSession, folder: str, table: Table, batch_bytes: int = 256 * 2**30
+) -> DataFrame:
     """The files of a table, present and future, as a stream with the declared schema.
 
-    ``options`` go to Spark's file source. Without any, a backlog is worked off 64 GB at a time.
+    A backlog is worked off in batches of bounded size. A file counts however old it is on arrival,
+    where Spark by itself would pass over one dated a week before the newest.
     """
-    reader = spark.readStream.schema(table.schema).options(**options or {"maxBytesPerTrigger": 2**36})
+    reader = spark.readStream.schema(table.schema).options(
+        maxBytesPerTrigger=batch_bytes, maxFileAge="36500d", recursiveFileLookup=True
+    )
     # Spark streams from a single file only if the path is a pattern, which the braces make it.
-    return reader.parquet(f"{folder}/{{{table.name}}}.parquet").select(table.columns)
+    return reader.parquet(f"{folder}/{{{table.name}}}.parquet")
 
 
 def start_job(
@@ -58,16 +64,22 @@ def start_job(
     under ``output``. After a stop Spark offers the unfinished batch again under the same number,
     which the numbered tables recognize, so no row is lost or repeated.
     """
-    spark = stream.sparkSession
+    spark, progress = stream.sparkSession, f"{output}/_progress"
+    may_be_repeat = files.exists(spark, progress)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
+        nonlocal may_be_repeat
+        if may_be_repeat:
+            # A batch must be computed to commit its state, even if all its output exists already.
+            batch.write.format("noop").mode("append").save()
+            may_be_repeat = False
         # Spark turns adaptive execution off for stateful streams, but joins need it for hot keys.
         with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             apply(batch, batch_id)
 
     writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{output}/_progress")
+        .option("checkpointLocation", progress)
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(run_batch)
     )

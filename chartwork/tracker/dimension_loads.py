@@ -15,7 +15,7 @@ from chartwork.operators.dimensions import merge_in_place, merge_versions
 from chartwork.operators.groups import first_per_group
 from chartwork.operators.joins import version_on
 from chartwork.operators.screening import accepted, refused, screen_values
-from chartwork.sources.output import quarantine_path, write_once, write_table
+from chartwork.sources.output import JobOutput
 
 # A difference in any of these makes a new person version, or an update of a task.
 PERSON_VALUES = ("first_name", "last_name", "email", "department", "role_title", "person_status")
@@ -52,21 +52,21 @@ def merge_tasks(
 
 
 def load_people(
-    dim_person: DataFrame, person_feed: DataFrame, output: str, load_time: datetime
+    dim_person: DataFrame, person_feed: DataFrame, output: JobOutput, load_time: datetime
 ) -> DataFrame:
     """Quarantine the feed's invalid rows, then write and return the new person dimension."""
     _quarantine_invalid(person_feed, PERSON_FEED, output)
     merge = partial(merge_people, dim_person, person_feed, load_time)
-    return write_table(person_feed.sparkSession, output, DIM_PERSON, merge)
+    return output.write_table(DIM_PERSON, merge)
 
 
 def load_tasks(
-    dim_task_definition: DataFrame, task_feed: DataFrame, output: str, load_time: datetime
+    dim_task_definition: DataFrame, task_feed: DataFrame, output: JobOutput, load_time: datetime
 ) -> DataFrame:
     """Quarantine the feed's invalid rows, then write and return the new task dimension."""
     _quarantine_invalid(task_feed, TASK_FEED, output)
     merge = partial(merge_tasks, dim_task_definition, task_feed, load_time)
-    return write_table(task_feed.sparkSession, output, DIM_TASK_DEFINITION, merge)
+    return output.write_table(DIM_TASK_DEFINITION, merge)
 
 
 def task_actions(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -94,9 +94,5 @@ def with_person_key(
     return version_on(rows, versions, person_id, day)
 
 
-def _quarantine_invalid(feed: DataFrame, table: Table, output: str) -> None:
-    write_once(
-        feed.sparkSession,
-        quarantine_path(output, table),
-        lambda: refused(screen_values(feed, table)).distinct(),
-    )
+def _quarantine_invalid(feed: DataFrame, table: Table, output: JobOutput) -> None:
+    output.write(f"quarantine/{table.name}", refused(screen_values(feed, table)).distinct)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
@@ -21,7 +22,7 @@ from chartwork.operators.joins import lookup
 from chartwork.quality.report import star_violations
 from chartwork.session import side_by_side
 from chartwork.sources.catalog import create_database, create_tables, database_for
-from chartwork.sources.output import claim, write_once, write_table
+from chartwork.sources.output import JobOutput
 from chartwork.sources.tables import Tables, read_tables
 from chartwork.tracker.dimension_loads import load_people, load_tasks
 from chartwork.tracker.refresh import refresh_measures, refresh_status, status_changes
@@ -31,63 +32,61 @@ from chartwork.tracker.status_log import append_transitions
 from chartwork.tracker.views import create_views
 
 
+@dataclass(frozen=True)
+class LoadedStar:
+    """The six tables that a load wrote, by name, and what is wrong with them."""
+
+    tables: Tables
+    violations: DataFrame
+
+
 def load_feeds(
-    spark: SparkSession,
-    source: str,
-    feeds: str,
-    output: str,
-    database: str,
-    load_time: datetime,
-) -> dict[str, DataFrame]:
-    """Apply the feeds to the star in ``source``, write the new star to ``output`` and return it.
+    spark: SparkSession, source: str, feeds: str, output: str, database: str, load_time: datetime
+) -> LoadedStar:
+    """Apply the feeds to the star in ``source``, and write the new star to ``output``.
 
     Dimensions come first so that new people and tasks can be scheduled, and scheduling precedes the
     log so that new occurrences receive their events. Every stage publishes a write-once output, so
     a run that was stopped resumes after the last finished stage.
 
-    The new star's constraint violations go to ``output/violations``. Only then do the views of
-    ``database`` move over to it; until then they keep serving the previous star, which is not touched.
+    The views of ``database`` move over last, once the new star is complete and has been checked.
+    Until then they keep serving the previous star, which is not touched.
     """
-    claim(spark, output, "tracker-load", source=source, feeds=feeds, load_time=load_time)
+    job = JobOutput(spark, output, "tracker-load", source=source, feeds=feeds, load_time=load_time)
     star = read_tables(spark, source, *LOADED_TABLES)
     person_feed, task_feed, status_feed = read_tables(spark, feeds, *FEEDS).values()
 
-    dimensions = {
-        "dim_person": partial(load_people, star["dim_person"], person_feed, output, load_time),
-        "dim_task_definition": partial(
-            load_tasks, star["dim_task_definition"], task_feed, output, load_time
-        ),
-        **{
-            table.name: partial(copy_star_table, spark, source, output, table, load_time)
-            for table in (DIM_OCCURRENCE_STATUS, DIM_DATE)
-        },
-    }
-    star.update(zip(dimensions, side_by_side(spark, dimensions.values()), strict=True))
-
-    facts = append_occurrences(star, task_feed, output, batch_id=0, load_time=load_time)
-    star["fact_task_occurrence"] = facts.read()
-    log = append_transitions(star, status_feed, output, batch_id=0, load_time=load_time)
-
-    def refreshed() -> DataFrame:
-        scheduled = facts.read()
-        current = refresh_status(scheduled, status_changes(scheduled, log.read()), load_time)
-        return refresh_measures(current, load_time.date(), load_time)
-
-    star["fact_task_occurrence"], star["fact_status_change"] = side_by_side(
+    star["dim_person"], star["dim_task_definition"] = side_by_side(
+        spark,
+        [
+            partial(load_people, star["dim_person"], person_feed, job, load_time),
+            partial(load_tasks, star["dim_task_definition"], task_feed, job, load_time),
+        ],
+    )
+    facts = append_occurrences(star, task_feed, output, batch_id=0, load_time=load_time).read()
+    star["fact_task_occurrence"] = facts
+    log = append_transitions(star, status_feed, output, batch_id=0, load_time=load_time).read()
+
+    current = refresh_status(facts, status_changes(facts, log), load_time)
+    measure = partial(refresh_measures, current, load_time.date(), load_time)
+    side_by_side(
         spark,
         [
-            partial(write_table, spark, output, FACT_TASK_OCCURRENCE, refreshed),
-            partial(write_table, spark, output, FACT_STATUS_CHANGE, log.read),
+            partial(job.write_table, FACT_TASK_OCCURRENCE, measure),
+            partial(job.write_table, FACT_STATUS_CHANGE, lambda: log),
+            partial(copy_star_table, source, job, DIM_OCCURRENCE_STATUS, load_time),
+            partial(copy_star_table, source, job, DIM_DATE, load_time),
         ],
     )
-    write_once(spark, f"{output}/violations", lambda: star_violations(star))
+    written = read_tables(spark, output, *STAR_TABLES)
+    violations = job.write("violations", partial(star_violations, written))
 
     # Each star has a database of its own, so a view switches from one whole star to the next.
     star_database = database_for(database, output)
     create_tables(spark, star_database, output, STAR_TABLES)
     create_database(spark, database, output)
     create_views(spark, database, star_database)
-    return star
+    return LoadedStar(written, violations)
 
 
 def occurrence_states(star: Tables) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chartwork.functions.dates import date_key, key_date, moment
 from chartwork.model.tracker import FACT_TASK_OCCURRENCE
-from chartwork.sources.output import claim, write_once, write_table
+from chartwork.sources.output import JobOutput
 from chartwork.tracker.status_log import last_logged
 from chartwork.tracker.statuses import is_completed, is_known_status
 
@@ -71,11 +71,11 @@ def write_status_refresh(
 ) -> DataFrame:
     """Write the status changes and the refreshed fact table to ``output``; return the changes."""
     spark = fact_task_occurrence.sparkSession
-    claim(spark, output, "status-refresh", load_time=load_time)
+    job = JobOutput(spark, output, "status-refresh", load_time=load_time)
     find = partial(status_changes, fact_task_occurrence, fact_status_change)
-    changes = write_once(spark, f"{output}/changes", find)
+    changes = job.write("changes", find)
     merge = partial(refresh_status, fact_task_occurrence, changes, load_time)
-    write_table(spark, output, FACT_TASK_OCCURRENCE, merge)
+    job.write_table(FACT_TASK_OCCURRENCE, merge)
     return changes
 
 
@@ -84,9 +84,9 @@ def write_measure_refresh(
 ) -> DataFrame:
     """Write the fact table with fresh measures to ``output``; return the changes."""
     spark = fact_task_occurrence.sparkSession
-    claim(spark, output, "measure-refresh", as_of=as_of, load_time=load_time)
+    job = JobOutput(spark, output, "measure-refresh", as_of=as_of, load_time=load_time)
     recompute = partial(refresh_measures, fact_task_occurrence, as_of, load_time)
-    write_table(spark, output, FACT_TASK_OCCURRENCE, recompute)
+    job.write_table(FACT_TASK_OCCURRENCE, recompute)
     return measure_changes(fact_task_occurrence, as_of)
 
 

@@ -13,13 +13,15 @@ from chartwork.model.tracker import (
     DIM_OCCURRENCE_STATUS,
     DIM_PERSON,
     DIM_TASK_DEFINITION,
+    FACT_STATUS_CHANGE,
+    FACT_TASK_OCCURRENCE,
     PRIORITIES,
 )
 from chartwork.operators.groups import first_per_group, present
 from chartwork.operators.inserts import complete_rows
 from chartwork.session import side_by_side
-from chartwork.sources.output import claim, write_table
-from chartwork.sources.tables import literal_rows, union_all
+from chartwork.sources.output import JobOutput
+from chartwork.sources.tables import literal_rows, no_rows, union_all
 from chartwork.tracker.statuses import status_dimension
 
 _PERSON_COLUMNS = (
@@ -80,17 +82,19 @@ def seed_dimensions(
     """Write the status, person and task dimensions, and list their rows.
 
     Keys count from 1. State and audit columns that the rows omit get their defaults, of which the
-    listing shows one as ``default_flag``.
+    listing shows one as ``default_flag``. With two empty facts, ``output`` is ready for a first load.
     """
     spark = people.sparkSession
-    claim(spark, output, "tracker-seed", load_time=load_time)
+    job = JobOutput(spark, output, "tracker-seed", load_time=load_time)
     seeds = {
         DIM_OCCURRENCE_STATUS: partial(status_dimension, spark, load_time),
         DIM_PERSON: partial(complete_rows, people, DIM_PERSON, load_time),
         DIM_TASK_DEFINITION: partial(complete_rows, tasks, DIM_TASK_DEFINITION, load_time),
+        FACT_TASK_OCCURRENCE: partial(no_rows, spark, FACT_TASK_OCCURRENCE.schema),
+        FACT_STATUS_CHANGE: partial(no_rows, spark, FACT_STATUS_CHANGE.schema),
     }
-    status, person, task = side_by_side(
-        spark, [partial(write_table, spark, output, table, seed) for table, seed in seeds.items()]
+    status, person, task, *_ = side_by_side(
+        spark, [partial(job.write_table, table, seed) for table, seed in seeds.items()]
     )
     full_name = "first_name || ' ' || last_name"
     listed = [

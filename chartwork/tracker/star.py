@@ -13,7 +13,7 @@ from chartwork.model.tracker import DIM_DATE, DIM_OCCURRENCE_STATUS, STAR_TABLES
 from chartwork.session import side_by_side
 from chartwork.sources import files
 from chartwork.sources.catalog import create_tables, sql_name
-from chartwork.sources.output import claim, write_table
+from chartwork.sources.output import JobOutput
 from chartwork.sources.tables import read_table, table_path, union_all
 from chartwork.tracker.calendar import build_calendar
 from chartwork.tracker.statuses import status_dimension
@@ -35,11 +35,9 @@ def read_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {table.name: read_star_table(spark, folder, table, now) for table in STAR_TABLES}
 
 
-def copy_star_table(
-    spark: SparkSession, source: str, output: str, table: Table, load_time: datetime
-) -> DataFrame:
-    """Write one table of the source's star, unchanged, to the output folder."""
-    return write_table(spark, output, table, lambda: read_star_table(spark, source, table, load_time))
+def copy_star_table(source: str, output: JobOutput, table: Table, load_time: datetime) -> DataFrame:
+    """Write one table of the source's star, unchanged, to the output."""
+    return output.write_table(table, partial(read_star_table, output.spark, source, table, load_time))
 
 
 def set_up_star(
@@ -49,10 +47,8 @@ def set_up_star(
 
     The source's rows are taken over unchecked. Running it again leaves everything as it is.
     """
-    claim(spark, output, "tracker-setup", source=source)
-    side_by_side(
-        spark, [partial(copy_star_table, spark, source, output, t, load_time) for t in STAR_TABLES]
-    )
+    job = JobOutput(spark, output, "tracker-setup", source=source)
+    side_by_side(spark, [partial(copy_star_table, source, job, t, load_time) for t in STAR_TABLES])
     create_tables(spark, database, output, STAR_TABLES)
     create_views(spark, database, database)
 

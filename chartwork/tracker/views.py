@@ -31,19 +31,19 @@ def _one_decimal(total: str, count: str, digits: int = 10) -> str:
 
 
 _OCCURRENCE_DETAIL = f"""
-WITH days AS (SELECT /*+ BROADCAST(d) */ date_key, full_date FROM {{dim_date}} AS d)
-SELECT /*+ BROADCAST(statuses) */
+SELECT /*+ BROADCAST(statuses, assigned, due, completed) */
     task_code, task_title, cadence, priority, occurrence_index, occurrence_id,
     coalesce(full_name, ' ') AS assignee_name, department, role_title,
-    assigned_date, due_date, completed_date, status_label AS current_status, is_terminal,
+    assigned.full_date AS assigned_date, due.full_date AS due_date,
+    completed.full_date AS completed_date, status_label AS current_status, is_terminal,
     days_from_assignment, days_to_complete, is_overdue
 FROM {{fact_task_occurrence}}
 JOIN {{dim_task_definition}} USING (task_definition_key)
 LEFT JOIN {_NAMED_PEOPLE} ON person_key = assignee_person_key
 JOIN {{dim_occurrence_status}} AS statuses USING (status_key)
-LEFT JOIN days AS assigned (assigned_date_key, assigned_date) USING (assigned_date_key)
-LEFT JOIN days AS due (due_date_key, due_date) USING (due_date_key)
-LEFT JOIN days AS completed (completed_date_key, completed_date) USING (completed_date_key)
+LEFT JOIN {{dim_date}} AS assigned ON assigned.date_key = assigned_date_key
+LEFT JOIN {{dim_date}} AS due ON due.date_key = due_date_key
+LEFT JOIN {{dim_date}} AS completed ON completed.date_key = completed_date_key
 """
 
 _PERSON_COMPLETION_TIME = f"""
@@ -99,18 +99,16 @@ LEFT JOIN progress USING (task_definition_key)
 """
 
 _AUDIT_ENTRIES = f"""
-WITH labels AS (
-    SELECT /*+ BROADCAST(s) */ status_key, status_label FROM {{dim_occurrence_status}} AS s
-)
-SELECT /*+ BROADCAST(days) */
+SELECT /*+ BROADCAST(entered, ended, days) */
     change_key, changed_at, coalesce(full_name, ' ') AS changed_by, task_title, occurrence_id,
-    from_status, to_status, change_reason, full_date AS change_date
+    ended.status_label AS from_status, entered.status_label AS to_status,
+    change_reason, full_date AS change_date
 FROM {{fact_status_change}}
 JOIN {{dim_task_definition}} USING (task_definition_key)
 JOIN {{fact_task_occurrence}} USING (occurrence_key)
 LEFT JOIN {_NAMED_PEOPLE} ON person_key = changed_by_person_key
-JOIN labels AS entered (to_status_key, to_status) USING (to_status_key)
-LEFT JOIN labels AS ended (from_status_key, from_status) USING (from_status_key)
+JOIN {{dim_occurrence_status}} AS entered ON entered.status_key = to_status_key
+LEFT JOIN {{dim_occurrence_status}} AS ended ON ended.status_key = from_status_key
 LEFT JOIN {{dim_date}} AS days ON date_key = change_date_key
 """
 

@@ -1,19 +1,24 @@
 """Building small tables, and comparing results."""
 
+import contextlib
+import io
 import math
 from datetime import date, datetime
 from importlib import resources
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chartwork.model.clinical import CLINICAL_TABLES
 from chartwork.model.table import Generated
 from chartwork.model.tracker import FEEDS, LOADED_TABLES
+from chartwork.sources import files
 
 SOURCE_TABLES = {table.name: table for table in (*CLINICAL_TABLES, *LOADED_TABLES, *FEEDS)}
 LONG_AGO = datetime(2020, 1, 1)
@@ -110,3 +115,37 @@ def file_states(folder):
     """The size and modification time of every data file below a folder."""
     paths = [path for path in Path(folder).rglob("*.parquet") if path.is_file()]
     return {str(path): (path.stat().st_size, path.stat().st_mtime_ns) for path in paths}
+
+
+def plan_of(result):
+    """The text of a DataFrame's physical plan, which is the final one once it has been collected."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands in for the loss of the whole application."""
+
+
+def run_with_stops(job):
+    """Stop a job right after each thing it publishes, restarting it until it gets through.
+
+    Returns the result and the published paths in order.
+    """
+    published, rename = [], files.rename
+
+    def rename_then_stop(spark, source, target):
+        rename(spark, source, target)
+        if not Path(target).name.startswith("_staging"):
+            published.append(target)
+            raise Stopped(target)
+
+    with mock.patch.object(files, "rename", rename_then_stop):
+        while True:
+            before = len(published)
+            try:
+                return job(), published
+            except (Stopped, StreamingQueryException):
+                if len(published) == before:
+                    raise
