@@ -1,26 +1,27 @@
 """Weighted PageRank.
 
 When nodes without outgoing edges spread their score evenly, the scores are proportional to the
-solution of ``value = 1 + damping * inflow(value)``, so no step needs a global sum. Each node holds
-its value and the residual that it has yet to pass on. A cycle passes residuals along the edges
-several times within one Spark job and then takes the blend of those steps that leaves the least
-residual (reduced rank extrapolation), which needs about a third of the steps of plain iteration.
+solution of ``value = 1 + damping * inflow(value)``, so no step needs a global sum. Each step is a
+join and an aggregation. A cycle stores the values after every few steps and then jumps to the blend
+of those snapshots that changes least (reduced rank extrapolation). On graphs with loosely connected
+parts this takes about a third of the steps of plain iteration.
 """
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
+from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwork.operators.joins import lookup
 from chartwork.sources.scratch import materialize
 
-_STEPS_PER_CYCLE = 12
-# The residuals before a cycle's first step and after each one.
-_RESIDUALS = [f"r{step}" for step in range(_STEPS_PER_CYCLE + 1)]
+_STEPS_PER_SNAPSHOT = 4
+# The columns that hold a cycle's starting values and its six snapshots.
+_VALUES = [f"value_{number}" for number in range(7)]
+_CHANGES = [f"({later} - {earlier})" for earlier, later in zip(_VALUES, _VALUES[1:])]
 
 
 def pagerank(
@@ -28,82 +29,64 @@ def pagerank(
 ) -> DataFrame:
     """The ``score`` of each ``node``, given edges with a ``source``, ``target`` and ``weight``.
 
-    Scores add up to 1, and their errors add up to about ``tolerance`` at most.
+    Scores add up to 1, and none is off by more than ``tolerance``.
     """
-    if not 0 <= damping < 1 or tolerance <= 0:
-        raise ValueError("PageRank needs 0 <= damping < 1 and a positive tolerance")
+    if not 0 <= damping < 1 or tolerance < 1e-13:
+        raise ValueError("PageRank needs 0 <= damping < 1 and a tolerance of at least 1e-13")
     links = materialize(_links(nodes, edges, damping))
-    state = links.where("own").selectExpr("node", "0D AS value", "1D AS residual")
-    unsettled, total = state.count(), 0.0
-    while unsettled > tolerance * (1 - damping) * total:
-        state, unsettled, total = _cycle(state, links)
-    return state.select("node", F.try_divide("value", F.lit(total)).alias("score"))
+    state = links.where("base > 0").select("node", F.lit(1 / (1 - damping)).alias("value"))
+    # Changes shrink by this factor from snapshot to snapshot, which bounds all that are to come.
+    decay = damping**_STEPS_PER_SNAPSHOT
+    total, settled = 1.0, state.isEmpty()
+    while not settled:
+        state, change, total = _extrapolate(_snapshots(state, links))
+        settled = change * decay / (1 - decay) <= tolerance * total
+    return state.select("node", (F.col("value") / total).alias("score"))
 
 
 def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """The share of its residual that a node passes to each target.
+    """What a node sends each target in a step: ``base`` plus a ``share`` of its value.
 
-    Every node also gets a link marked ``own`` to itself, along which its state travels. A step then
-    reads the previous one only once, and the plan of a cycle grows linearly.
+    The base of 1 comes over a link from every node to itself, so no node ever drops out.
     """
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     shares = lookup(edges, outgoing, "source").select(
         F.col("source").alias("node"),
         "target",
+        F.lit(0.0).alias("base"),
         (damping * F.col("weight") / F.col("outgoing")).alias("share"),
-        F.lit(False).alias("own"),
-    )
-    own = nodes.selectExpr("node", "node AS target", "0D AS share", "true AS own")
-    return shares.unionByName(own)
-
-
-def _cycle(state: DataFrame, links: DataFrame) -> tuple[DataFrame, float, float]:
-    """Advance by one cycle. Also returns the sums of the absolute residuals and of the values."""
-    pairs = list(combinations_with_replacement(range(len(_RESIDUALS)), 2))
-    products = F.expr("array(" + ", ".join(f"sum(r{i} * r{j})" for i, j in pairs) + ")")
-    steps = materialize(_pass_on(state, links))
-    gram = np.zeros((len(_RESIDUALS), len(_RESIDUALS)))
-    for (i, j), product in zip(pairs, steps.agg(products).first()[0], strict=True):
-        gram[i, j] = gram[j, i] = product
-
-    # The last step alone always shrinks the residual, so falling back on it assures convergence.
-    blends = [_blend(_least_residual_weights(gram)), _blend(np.eye(len(_RESIDUALS))[-1])]
-    sums = steps.agg(*(F.array(F.sum(F.abs(rest)), F.sum(value)) for value, rest in blends)).first()
-    (unsettled, total), best = min(zip(sums, blends, strict=True), key=lambda option: option[0])
-    return steps.select("node", *best), unsettled, total
-
-
-def _pass_on(state: DataFrame, links: DataFrame) -> DataFrame:
-    """Run a cycle's steps. Each shifts the residual columns by one and puts the new inflow last."""
-    *older, newest = _RESIDUALS
-    steps = state.selectExpr(
-        "node", "value", *(f"0D AS {name}" for name in older), f"residual AS {newest}"
-    )
-    moves = zip(["value", *_RESIDUALS[1:]], ["value", *older], strict=True)
-    kept = [F.expr(f"sum(if(own, {source}, 0D)) AS {target}") for source, target in moves]
-    inflow = F.expr(f"sum(share * {newest}) AS {newest}")
-    for _ in range(_STEPS_PER_CYCLE):
-        sent = lookup(links, steps, "node", "inner")
-        steps = sent.groupBy(F.col("target").alias("node")).agg(*kept, inflow)
-    return steps
-
-
-def _least_residual_weights(gram: np.ndarray) -> np.ndarray:
-    """The weights, adding up to 1, under which the residuals have the smallest Euclidean norm."""
-    ridge = 1e-15 * np.trace(gram) * np.eye(len(gram))
-    weights = np.linalg.solve(gram + ridge, np.ones(len(gram)))
-    return weights / weights.sum()
-
-
-def _blend(weights: np.ndarray) -> tuple[Column, Column]:
-    """The value and residual of a weighted mean of the steps."""
-
-    def combination(factors: np.ndarray) -> str:
-        return " + ".join(f"{f:.17e}D * {r}" for f, r in zip(factors, _RESIDUALS, strict=True))
-
-    # The value after a step includes the residuals of all steps before it.
-    absorbed = 1 - np.cumsum(weights)
-    return (
-        F.expr(f"value + {combination(absorbed)} AS value"),
-        F.expr(f"{combination(weights)} AS residual"),
     )
+    return shares.union(nodes.selectExpr("node", "node AS target", "1D AS base", "0D AS share"))
+
+
+def _snapshots(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Run the steps of one cycle, one Spark job per snapshot, and return the ``_VALUES`` columns."""
+    snapshots = state.withColumnRenamed("value", _VALUES[0])
+    for earlier, later in zip(_VALUES, _VALUES[1:]):
+        values = snapshots.select("node", F.col(earlier).alias(later))
+        received = F.expr(f"sum(base + share * {later}) AS {later}")
+        for _ in range(_STEPS_PER_SNAPSHOT):
+            sent = lookup(links, values, "node", "inner")
+            values = sent.groupBy(F.col("target").alias("node")).agg(received)
+        snapshots = materialize(snapshots.join(values, "node"))
+    return snapshots
+
+
+def _extrapolate(snapshots: DataFrame) -> tuple[DataFrame, float, float]:
+    """The best blend of the snapshots, with the sums of its absolute changes and of its values."""
+    products = [f"sum({left} * {right})" for left in _CHANGES for right in _CHANGES]
+    gram = np.reshape(snapshots.selectExpr(*products).first(), (len(_CHANGES), -1))
+    ridge = (1e-15 * np.trace(gram) or 1.0) * np.eye(len(gram))
+    least_squares = np.linalg.solve(gram + ridge, np.ones(len(gram)))
+
+    # The last snapshot alone always makes progress, so falling back on it assures convergence.
+    blends = [least_squares / least_squares.sum(), np.eye(len(gram))[-1]]
+    values = [_weighted(weights, _VALUES[1:]) for weights in blends]
+    changes = [_weighted(weights, _CHANGES) for weights in blends]
+    sums = [f"array(sum(abs({change})), sum({value}))" for change, value in zip(changes, values)]
+    (change, total), best = min(zip(snapshots.selectExpr(*sums).first(), values))
+    return snapshots.selectExpr("node", f"{best} AS value"), change, total
+
+
+def _weighted(weights: np.ndarray, terms: Sequence[str]) -> str:
+    return " + ".join(f"{weight:.17e}D * {term}" for weight, term in zip(weights, terms))
