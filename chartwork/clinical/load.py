@@ -64,7 +64,8 @@ def load_extracts(
 
     def load(table: Table) -> tuple[str, DataFrame]:
         screen = partial(screen_extract, read_table(spark, source, table), table, loaded)
-        write_screened(spark, *paths(table), screen)
+        searched_by = "patient_id" if table.foreign_keys else table.key
+        write_screened(spark, *paths(table), screen, searched_by)
         return table.name, read_table(spark, output, table)
 
     for generation in _GENERATIONS:

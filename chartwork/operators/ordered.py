@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from chartwork.operators.groups import top_per_group
 from chartwork.session import shuffle_partitions
+from chartwork.sources.scratch import cached
 
 # Session setting: groups with fewer rows than about this many are never cut.
 SLICE_ROWS_SETTING = "chartwork.sliceRows"
@@ -117,36 +118,48 @@ def _slice_large_groups(
 
     A slice between two cuts has at least ``shortest`` rows.
     """
-    # Fetching the cuts, at most _MAX_SLICES of them, pins them for every later use and retry.
     found = _find_cuts(rows, by, order, spacing=max(shortest, _PROBES_PER_SLICE))
-    cuts = found.toArrow()
-    if not cuts.num_rows:
+    if found is None:
         return None
-    pinned = F.broadcast(rows.sparkSession.createDataFrame(cuts, found.schema))
-    sliced = rows.join(pinned, F.struct(*by) == F.col("_group"), "left")
+    cuts, most_cuts = found
+    sliced = rows.join(F.broadcast(cuts), F.struct(*by) == F.col("_group"), "left")
     # A binary search for the number of cuts at or before the row, one projection per bit.
     sliced = sliced.withColumns({"_position": F.struct(*order), "_slice": F.lit(0)})
-    for bit in reversed(range(max(cuts["_cut_count"].to_pylist()).bit_length())):
+    for bit in reversed(range(most_cuts.bit_length())):
         further = F.col("_slice") + 2**bit
         reached = F.get("_cuts", further - 1) <= F.col("_position")
         sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    return sliced.select(*rows.columns, "_slice", F.col("_cut_count").isNotNull().alias("_is_cut"))
+    return sliced.select(*rows.columns, "_slice", F.col("_cuts").isNotNull().alias("_is_cut"))
 
 
-def _find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str], spacing: int) -> DataFrame:
-    """Positions that divide each large group evenly: every so many of a bounded set of probes.
+def _find_cuts(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], spacing: int
+) -> tuple[DataFrame, int] | None:
+    """Each large ``_group`` with the positions that divide it evenly, and the most that any has.
 
-    The probes only decide where work is divided. Any cuts give the same result.
+    Rows draw lots by hash to serve as probes, and every ``spacing``-th probe of a group is a cut.
+    The probes only decide where work is divided: any cuts give the same result.
     """
     spark = rows.sparkSession
-    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
-    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MAX_SLICES)
+    rate = min(1, spacing / int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS))))
+    budget = spacing * min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MAX_SLICES)
     lot = F.xxhash64(*by, *order) / 2.0**64 + 0.5
-    probes = rows.where(lot <= spacing / slice_rows).orderBy(lot).limit(slices * spacing)
-    positions = F.sort_array(F.collect_list(F.struct(*order)))
-    return (
-        probes.groupBy(F.struct(*by).alias("_group"))
-        .agg(F.filter(positions, lambda _, i: i % spacing == spacing - 1).alias("_cuts"))
-        .withColumn("_cut_count", F.size("_cuts"))
-        .where("_cut_count > 0")
-    )
+    with cached(rows.select(*by, *order).where(lot <= rate)) as probes:
+        sizes = probes.groupBy(*by).agg(F.count("*").alias("_size"))
+        total, largest = sizes.agg(F.sum("_size"), F.zeroifnull(F.max("_size"))).first()
+        if largest < spacing:
+            return None
+        positions = F.sort_array(F.collect_list(F.struct(*order)))
+        cuts = (
+            probes.where(lot <= rate * budget / total)
+            .orderBy(lot)
+            .limit(budget)
+            .groupBy(F.struct(*by).alias("_group"))
+            .agg(F.filter(positions, lambda _, i: i % spacing == spacing - 1).alias("_cuts"))
+            .where("size(_cuts) > 0")
+        )
+        # Fetching the cuts, at most _MAX_SLICES of them, pins them for every later use and retry.
+        pinned = cuts.toArrow()
+    if not pinned.num_rows:
+        return None
+    return spark.createDataFrame(pinned, cuts.schema), max(map(len, pinned["_cuts"]))

@@ -31,6 +31,11 @@ def person_completion_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return _offered_as("vw_person_completion_time", views.person_completion_time(star))
 
 
+def person_completion_time_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days each person took per kind of task, keeping work done under superseded versions."""
+    return views.person_completion_time(read_star(spark, data_dir), include_history=True)
+
+
 def task_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The progress of every task; also the temporary view ``vw_task_summary``."""
     star = read_star(spark, data_dir)

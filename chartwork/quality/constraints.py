@@ -7,7 +7,10 @@ key as text. Apart from the primary key check, a row delivered twice counts as o
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,55 +72,56 @@ def check_foreign_keys(data: Tables, tables: Iterable[Table]) -> DataFrame:
 
 def check_not_null(data: Tables, tables: Iterable[Table]) -> DataFrame:
     """The required columns that are null, one row per record and column."""
-    found = union_all(
-        _failures(data, table, {f"{f.name} IS NULL": f"'{f.name}' AS column_name" for f in required})
-        for table in tables
-        if (required := [field for field in table.fields if field.required])
-    )
-    return found.select("table_name", "column_name", "row_key")
+
+    def tests(table: Table) -> Iterator[_RowTest]:
+        for field in table.fields:
+            if field.required:
+                yield _RowTest(F.col(field.name).isNull(), [F.lit(field.name).alias("column_name")])
+
+    return _failures(data, tables, tests).select("table_name", "column_name", "row_key")
 
 
 def check_row_rules(data: Tables, tables: Iterable[Table]) -> DataFrame:
     """The value rules that records break, one row per record and rule."""
-    found = union_all(
-        _failures(
-            data,
-            table,
-            {f"NOT ({rule.predicate})": f"'{rule.name}' AS constraint_name" for rule in table.rules},
-        )
-        for table in tables
-        if table.rules
-    )
-    return found.select("table_name", "constraint_name", "row_key")
+
+    def tests(table: Table) -> Iterator[_RowTest]:
+        for rule in table.rules:
+            yield _RowTest(~F.expr(rule.predicate), [F.lit(rule.name).alias("constraint_name")])
+
+    return _failures(data, tables, tests).select("table_name", "constraint_name", "row_key")
 
 
 def check_text_lengths(data: Tables, tables: Iterable[Table]) -> DataFrame:
     """The texts with more code points than their column allows."""
 
-    def tests(table: Table) -> dict[str, str]:
-        return {
-            f"length({f.name}) > {f.max_length}": f"'{f.name}' AS column_name, "
-            f"length({f.name}) AS actual_length, {f.max_length} AS max_length"
-            for f in table.fields
-            if f.max_length
-        }
+    def tests(table: Table) -> Iterator[_RowTest]:
+        for field in table.fields:
+            if field.max_length:
+                actual = F.length(field.name).alias("actual_length")
+                limit = F.lit(field.max_length).alias("max_length")
+                yield _RowTest(actual > limit, [F.lit(field.name).alias("column_name"), actual, limit])
 
-    found = union_all(_failures(data, table, tests(table)) for table in tables if tests(table))
+    found = _failures(data, tables, tests)
     return found.select("table_name", "column_name", "row_key", "actual_length", "max_length")
 
 
-def _failures(data: Tables, table: Table, tests: dict[str, str]) -> DataFrame:
-    """Run all of a table's row tests in one scan.
+class _RowTest(NamedTuple):
+    fails: Column
+    details: list[Column]
 
-    ``tests`` maps a SQL condition for failure to the columns that describe it. Only failing rows
-    are expanded or shuffled.
-    """
-    findings = ", ".join(f"if({fails}, struct({detail}), NULL)" for fails, detail in tests.items())
-    failing = data[table.name].where(" OR ".join(tests))
-    listed = failing.select(
-        _table_name(table), _row_key(table), F.expr(f"inline(array_compact(array({findings})))")
-    )
-    return _counted_once(listed, table)
+
+def _failures(
+    data: Tables, tables: Iterable[Table], tests_of: Callable[[Table], Iterator[_RowTest]]
+) -> DataFrame:
+    """Run all row tests of each table in one scan. Only failing rows are expanded or shuffled."""
+    parts = []
+    for table in tables:
+        if tests := list(tests_of(table)):
+            failing = data[table.name].where(reduce(or_, (test.fails for test in tests)))
+            findings = F.array(*(F.when(test.fails, F.struct(test.details)) for test in tests))
+            listed = failing.select(_table_name(table), _row_key(table), F.inline(F.array_compact(findings)))
+            parts.append(_counted_once(listed, table))
+    return union_all(parts)
 
 
 def _counted_once(rows: DataFrame, table: Table) -> DataFrame:

@@ -83,18 +83,21 @@ def quarantine_path(folder: str, table: Table) -> str:
     return f"{folder}/quarantine/{table.name}"
 
 
-def write_screened(spark: SparkSession, accepted_path: str, refused_path: str, build: Build) -> None:
+def write_screened(
+    spark: SparkSession, accepted_path: str, refused_path: str, build: Build, *sort_by: str
+) -> None:
     """Send accepted rows to one path and refused rows to another, computing them only once.
 
     ``build`` returns rows with a ``refusal`` column. The refused rows are kept in one folder per
     reason and are published first, so accepted rows never appear without their quarantine.
+    Sorting each file by ``sort_by`` lets searches on those columns skip most of its pages.
     """
     if files.exists(spark, accepted_path):
         return
     rows = build()
     refused, accepted = _hidden_beside(refused_path), _hidden_beside(refused_path)
     labelled = rows.withColumn(REFUSAL, F.coalesce(REFUSAL, F.lit("none")))
-    labelled.write.parquet(refused, partitionBy=REFUSAL)
+    labelled.sortWithinPartitions(REFUSAL, *sort_by).write.parquet(refused, partitionBy=REFUSAL)
     if files.exists(spark, f"{refused}/{REFUSAL}=none"):
         files.rename(spark, f"{refused}/{REFUSAL}=none", accepted)
     else:

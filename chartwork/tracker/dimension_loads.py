@@ -15,7 +15,8 @@ from chartwork.operators.dimensions import merge_in_place, merge_versions
 from chartwork.operators.groups import first_per_group
 from chartwork.operators.joins import version_on
 from chartwork.operators.screening import accepted, refused, screen_values
-from chartwork.sources.output import JobOutput
+from chartwork.session import side_by_side
+from chartwork.sources.output import Build, JobOutput
 
 # A difference in any of these makes a new person version, or an update of a task.
 PERSON_VALUES = ("first_name", "last_name", "email", "department", "role_title", "person_status")
@@ -54,19 +55,17 @@ def merge_tasks(
 def load_people(
     dim_person: DataFrame, person_feed: DataFrame, output: JobOutput, load_time: datetime
 ) -> DataFrame:
-    """Quarantine the feed's invalid rows, then write and return the new person dimension."""
-    _quarantine_invalid(person_feed, PERSON_FEED, output)
+    """Quarantine the feed's invalid rows, and write and return the new person dimension."""
     merge = partial(merge_people, dim_person, person_feed, load_time)
-    return output.write_table(DIM_PERSON, merge)
+    return _load(output, DIM_PERSON, merge, PERSON_FEED, person_feed)
 
 
 def load_tasks(
     dim_task_definition: DataFrame, task_feed: DataFrame, output: JobOutput, load_time: datetime
 ) -> DataFrame:
-    """Quarantine the feed's invalid rows, then write and return the new task dimension."""
-    _quarantine_invalid(task_feed, TASK_FEED, output)
+    """Quarantine the feed's invalid rows, and write and return the new task dimension."""
     merge = partial(merge_tasks, dim_task_definition, task_feed, load_time)
-    return output.write_table(DIM_TASK_DEFINITION, merge)
+    return _load(output, DIM_TASK_DEFINITION, merge, TASK_FEED, task_feed)
 
 
 def task_actions(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -94,5 +93,10 @@ def with_person_key(
     return version_on(rows, versions, person_id, day)
 
 
-def _quarantine_invalid(feed: DataFrame, table: Table, output: JobOutput) -> None:
-    output.write(f"quarantine/{table.name}", refused(screen_values(feed, table)).distinct)
+def _load(output: JobOutput, table: Table, merge: Build, feed: Table, rows: DataFrame) -> DataFrame:
+    invalid = refused(screen_values(rows, feed))
+    writes = [
+        partial(output.write_table, table, merge),
+        partial(output.write, f"quarantine/{feed.name}", invalid.distinct),
+    ]
+    return side_by_side(output.spark, writes)[0]

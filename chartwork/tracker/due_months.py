@@ -38,7 +38,7 @@ class OccurrencesByDueMonth:
 
     def read_due(self, first_key: int, last_key: int) -> DataFrame:
         """The occurrences due from one date key through another. Only their months are opened."""
-        months = range(first_key // 100, last_key // 100 + 1)
+        months = range(int(first_key / 100), int(last_key / 100) + 1)
         wanted = [path for month, path in self._folders().items() if month in months]
         return self._read(wanted).where(F.col("due_date_key").between(first_key, last_key))
 
@@ -47,9 +47,8 @@ class OccurrencesByDueMonth:
         for batch_id in batch_ids(self.spark, self.path):
             batch = batch_path(self.path, batch_id)
             for name in files.children(self.spark, batch):
-                column, _, month = name.partition("=")
-                if column == "due_month":
-                    folders[None if month == _UNDATED else int(month)] = f"{batch}/{name}"
+                month = name.removeprefix("due_month=")
+                folders[None if month == _UNDATED else int(month)] = f"{batch}/{name}"
         return folders
 
     def _read(self, folders: list[str]) -> DataFrame:

@@ -67,7 +67,8 @@ def load_feeds(
     star["fact_task_occurrence"] = facts
     log = append_transitions(star, status_feed, output, batch_id=0, load_time=load_time).read()
 
-    current = refresh_status(facts, status_changes(facts, log), load_time)
+    lagging = job.write("status_changes", partial(status_changes, facts, log))
+    current = refresh_status(facts, lagging, load_time)
     measure = partial(refresh_measures, current, load_time.date(), load_time)
     side_by_side(
         spark,

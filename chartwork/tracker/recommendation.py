@@ -23,6 +23,8 @@ from chartwork.tracker.workload import with_assignee
 _PRIOR_OCCURRENCES = 5
 # Rates are whole numbers of occurrences per this many days, so that their sums are exact.
 _RATE_DAYS = 100_000
+# One person may be dealt a huge pool, so their slots are listed in runs spread over many tasks.
+_SLOTS_PER_RUN = 65_536
 
 
 def recommend_assignees(
@@ -149,9 +151,12 @@ def _slots(candidates: DataFrame, waiting: DataFrame) -> DataFrame:
     cleared = (F.col("demand") + F.col("others_queued") + queued) / (F.col("others_rate") + rate)
     horizons = joined.groupBy("pool").agg(F.min(cleared).alias("horizon"))
     last_slot = F.floor(F.col("horizon") * rate)
+    run_end = F.least(F.col("run") + _SLOTS_PER_RUN - 1, last_slot)
     return (
         lookup(candidates, horizons, "pool", "inner")
         .where(last_slot >= queued)
-        .withColumn("slot", F.explode(F.sequence(queued, last_slot)))
+        .withColumn("run", F.explode(F.sequence(queued, last_slot, F.lit(_SLOTS_PER_RUN))))
+        .repartition(shuffle_partitions(waiting.sparkSession), "pool", "person_id", "run")
+        .withColumn("slot", F.explode(F.sequence("run", run_end)))
         .withColumn("expected_days", F.col("slot") * _RATE_DAYS / rate)
     )
