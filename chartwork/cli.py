@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime
@@ -56,6 +57,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return table.select(F.count("*").alias("rows_in_table"))
 
 
+def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Train and save a model, score the recent cases, and show how well it did on them."""
+    all_plans()[args.plan](spark, args.source, args.output)
+    return spark.read.parquet(f"{args.output}/quality")
+
+
 def _load_clinical(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the five clinical extracts into clean tables, quarantining the other rows."""
     outcomes = load_extracts(spark, args.source, args.output, args.database)
@@ -135,8 +142,10 @@ def _parser() -> argparse.ArgumentParser:
 
     plans = list(all_plans())
     streams = [name for name in plans if name.startswith("stream_")]
+    models = [name for name in plans if name.startswith("predict_")]
     command(_run, ["source"], ["output"]).add_argument("plan", choices=plans, metavar="plan")
     command(_stream, ["source", "output"], ["interval"]).add_argument("plan", choices=streams)
+    command(_train, ["source", "output"]).add_argument("plan", choices=models)
     command(_load_clinical, ["source", "output"], ["database"])
     command(_clinical_reports, ["source", "output", "patient-id"])
     starter = command(_starter_data, ["output", "seed", "load-time"])
@@ -159,4 +168,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, plan in all_plans().items():
             print(f"{name:<32}{inspect.getdoc(plan).splitlines()[0]}")
     else:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+        logging.getLogger("chartwork").setLevel(logging.INFO)
         args.handler(build_session(), args).show(50, truncate=False)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,5 +53,6 @@ def match_text(text: str) -> Column:
 
 def each_that_holds(conditions: Mapping[str, Column]) -> Column:
     """A generator of one row for each true condition, holding that condition's name."""
-    names = [F.when(condition, name) for name, condition in conditions.items()]
-    return F.explode(F.array_except(F.array(*names), F.array(F.lit(None))))
+    names = F.array(*(F.when(condition, name) for name, condition in conditions.items()))
+    holding = F.array_except(names, F.array(F.lit(None)))
+    return F.explode(F.when(reduce(or_, conditions.values()), holding))

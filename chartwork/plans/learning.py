@@ -1,4 +1,4 @@
-"""Predictions and segments over a data folder."""
+"""Predictions and segments over a data folder. ``output`` receives a model, its scores and their quality."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,27 +12,29 @@ from chartwork.sources.tables import read_table, read_tables
 _WORK_TABLES = (FACT_TASK_OCCURRENCE, DIM_TASK_DEFINITION, DIM_PERSON)
 
 
-def _train_and_score(cases: DataFrame, target: predictions.Target) -> DataFrame:
-    output = new_folder(cases.sparkSession, target.name)
+def _train_and_score(cases: DataFrame, target: predictions.Target, output: str | None) -> DataFrame:
+    output = output or new_folder(cases.sparkSession, target.name)
     return predictions.train_and_score(cases, target, TRAINING_CUTOFF, output)
 
 
-def predict_overdue(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_overdue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The risk that each recently assigned occurrence misses its deadline."""
     cases = predictions.overdue_cases(**read_tables(spark, data_dir, *_WORK_TABLES))
-    return _train_and_score(cases, predictions.OVERDUE)
+    return _train_and_score(cases, predictions.OVERDUE, output)
 
 
-def predict_completion_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_completion_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The days that each recently assigned occurrence will take."""
     cases = predictions.completion_cases(**read_tables(spark, data_dir, *_WORK_TABLES))
-    return _train_and_score(cases, predictions.COMPLETION_DAYS)
+    return _train_and_score(cases, predictions.COMPLETION_DAYS, output)
 
 
-def predict_encounter_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_encounter_cancellation(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The risk that each recent or booked encounter is cancelled."""
     tables = read_tables(spark, data_dir, ENCOUNTER, PATIENT, PRACTITIONER)
-    return _train_and_score(predictions.cancellation_cases(**tables), predictions.CANCELLATION)
+    return _train_and_score(predictions.cancellation_cases(**tables), predictions.CANCELLATION, output)
 
 
 def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:

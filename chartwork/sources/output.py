@@ -8,6 +8,7 @@ atomic folder renames and one writer per output.
 from __future__ import annotations
 
 import json
+import logging
 import posixpath
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ REFUSAL = "refusal"
 
 Build = Callable[[], DataFrame]
 
+_log = logging.getLogger(__name__)
+
 
 class JobOutput:
     """The folder that one run of a job writes to, tied to that job and its settings.
@@ -41,6 +44,7 @@ class JobOutput:
         if files.exists(spark, marker):
             if (found := files.read_text(spark, marker)) != wanted:
                 raise FileExistsError(f"{folder} holds the output of another run: {found}")
+            _log.info("Resuming %s in %s", job, folder)
         elif files.children(spark, folder):
             raise FileExistsError(f"{folder} is not empty")
         else:
@@ -70,6 +74,7 @@ def staged(spark: SparkSession, path: str) -> Iterator[str]:
     hidden = _hidden_beside(path)
     yield hidden
     files.rename(spark, hidden, path)
+    _log.info("Published %s", path)
 
 
 def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -105,6 +110,7 @@ def write_screened(
     if not files.exists(spark, refused_path):
         files.rename(spark, refused, refused_path)
     files.rename(spark, accepted, accepted_path)
+    _log.info("Published %s, with refused rows in %s", accepted_path, refused_path)
 
 
 def read_screened(

@@ -151,6 +151,12 @@ def audit_entries(star: Tables, include_history: bool = False) -> DataFrame:
     return _evaluate(_AUDIT_ENTRIES, star, include_history)
 
 
+def register_views(star: Tables, include_history: bool = False) -> None:
+    """Offer the four views over a star of DataFrames to the SQL users of this session."""
+    for view, text in VIEWS.items():
+        _evaluate(text, star, include_history).createOrReplaceTempView(view)
+
+
 def create_views(
     spark: SparkSession, database: str, tables_database: str, include_history: bool = False
 ) -> None:

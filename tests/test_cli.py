@@ -49,3 +49,9 @@ def test_seed_set_up_and_load_a_tracker(spark, typical, tmp_path):
     assert spark.table("office.vw_status_audit_trail").isEmpty()
     run(f"load-tracker --source {first} --feeds {typical} --output {second} --database office {WHEN}")
     assert not spark.table("office.vw_status_audit_trail").isEmpty()
+
+
+@pytest.mark.usefixtures("spark")
+def test_training_shows_the_quality(typical, output, capsys):
+    run(f"train predict_completion_days --source {typical} --output {output}")
+    assert "mean_absolute_error" in capsys.readouterr().out

@@ -90,6 +90,11 @@ def test_a_plan_offers_its_view_to_sql(spark, tracker, view):
     assert rows_of(spark.sql(f"SELECT * FROM {view}")) == rows_of(result)
 
 
+def test_all_views_can_be_registered_for_a_session(spark, star):
+    views.register_views(star, include_history=True)
+    assert [spark.table(view).count() for view in views.VIEWS] == [6, 3, 2, 3]
+
+
 def test_setting_up_twice_changes_nothing_and_views_follow_their_tables(spark, tracker, output):
     listing = rows_of(set_up_star(spark, tracker, output, "work", NOW))
     before = file_states(output)
