@@ -162,7 +162,8 @@ def lapsed_patients(
         .agg(F.count_distinct("id").alias("active_requests"))
     )
     return (
-        records(patient.where("active"), "name", "telecom")
+        patient.where("active")
+        .dropDuplicates(["id"])
         .withColumnRenamed("id", "patient_id")
         .join(medicated, "patient_id")
         .join(visits, "patient_id", "left")

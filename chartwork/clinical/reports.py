@@ -78,8 +78,7 @@ def non_prescribers(
 
     ``wide`` adds the request's columns, all null, for consumers that expect an outer join's shape.
     """
-    prescribers = medication_request.select(F.col("practitioner_id").alias("id")).distinct()
-    others = lookup(practitioner, prescribers, "id", "left_anti").distinct()
+    others = _never_named(practitioner, medication_request, "practitioner_id")
     return _with_null_columns(others, MEDICATION_REQUEST, "request") if wide else others
 
 
@@ -109,7 +108,7 @@ def requests_without_encounter(
         F.col("patient_id").alias("id"),
         *(F.col(name).alias(f"request_{name}") for name in medication_request.columns),
     )
-    found = lookup(requests, _never_seen(patient, encounter), "id", "inner").distinct()
+    found = lookup(requests, _never_named(patient, encounter, "patient_id"), "id", "inner").distinct()
     found = found.select(*patient.columns, *requests.columns[1:])
     return _with_null_columns(found, ENCOUNTER, "encounter") if wide else found
 
@@ -119,7 +118,7 @@ def patients_prescribed_unseen(
 ) -> DataFrame:
     """The patients of :func:`requests_without_encounter`, one row each."""
     prescribed = medication_request.select(F.col("patient_id").alias("id")).distinct()
-    return _never_seen(patient, encounter).join(prescribed, "id", "left_semi")
+    return _never_named(patient, encounter, "patient_id").join(prescribed, "id", "left_semi")
 
 
 def cohort_retention(encounter: DataFrame, months: int = 6) -> DataFrame:
@@ -173,9 +172,10 @@ def write_reports(spark: SparkSession, source: str, output: str, patient_id: str
     return union_all(side_by_side(spark, [partial(write, report) for report in reports]))
 
 
-def _never_seen(patient: DataFrame, encounter: DataFrame) -> DataFrame:
-    seen = encounter.select(F.col("patient_id").alias("id")).distinct()
-    return lookup(patient, seen, "id", "left_anti").distinct()
+def _never_named(parent: DataFrame, child: DataFrame, foreign_key: str) -> DataFrame:
+    """The parent records that no child names. The join reuses the shuffles that make each side unique."""
+    named = child.select(F.col(foreign_key).alias("id")).distinct()
+    return parent.dropDuplicates(["id"]).join(named, "id", "left_anti")
 
 
 def _with_null_columns(rows: DataFrame, table: Table, prefix: str) -> DataFrame:

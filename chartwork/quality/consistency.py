@@ -12,6 +12,7 @@ from chartwork.operators.dimensions import version_order
 from chartwork.operators.groups import first_per_group, present, records
 from chartwork.operators.joins import lookup
 from chartwork.operators.ordered import latest_before, scan
+from chartwork.sources.scratch import materialize
 
 
 def check_terminal_status(fact_status_change: DataFrame) -> DataFrame:
@@ -115,8 +116,9 @@ def check_observation_consistency(observation: DataFrame, encounter: DataFrame)
     usual = first_per_group(usage, ["type"], [F.desc("uses"), "unit"]).select(
         "type", F.col("unit").alias("usual_unit")
     )
+    # Once stored, the usual units have a known size and can be broadcast before anything is shuffled.
     odd_units = (
-        lookup(measured, usual, "type", "inner")
+        lookup(measured, materialize(usual), "type", "inner")
         .where("unit <> usual_unit")
         .select("id", F.lit("unusual_unit"))
     )

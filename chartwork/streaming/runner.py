@@ -9,18 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chartwork.model.table import Table
-from chartwork.session import session_settings
+from chartwork.session import is_local, session_settings
 from chartwork.sources import files
 from chartwork.sources.batches import AppendTable, UpsertTable
+from chartwork.sources.output import JobOutput
 
-# State holds every id seen, so it belongs on disk. A session's own choices take precedence.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
 
 
 @dataclass(frozen=True)
@@ -65,6 +59,7 @@ def start_job(
     which the numbered tables recognize, so no row is lost or repeated.
     """
     spark, progress = stream.sparkSession, f"{output}/_progress"
+    JobOutput(spark, output, "stream", columns=stream.columns)
     may_be_repeat = files.exists(spark, progress)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
@@ -83,6 +78,23 @@ def start_job(
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(run_batch)
     )
-    unset = {name: value for name, value in _STATE_SETTINGS.items() if not spark.conf.get(name, None)}
-    with session_settings(spark, unset):
+    with session_settings(spark, _stream_defaults(spark, progress)):
         return RunningJob(writer.start(), table)
+
+
+def _stream_defaults(spark: SparkSession, progress: str) -> dict[str, str]:
+    """The settings to start a stream with, where the session has made no choice of its own."""
+    # State holds every id seen, so it belongs on disk, and only its changes are worth uploading.
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
+    if is_local(spark) and files.qualified(spark, progress).startswith("file:"):
+        # On one machine, Spark's 200 stores per operator and the processes that its usual file manager
+        # starts for each of their files cost far more than the work itself.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = (
+            f"{_SPARK_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+        )
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

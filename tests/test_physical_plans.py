@@ -1,21 +1,11 @@
 """Properties of the physical plans that decide whether a report scales."""
 
-import inspect
-
 import pytest
 
 from chartwork.plans import clinical, quality, tracker_reports
-from chartwork.plans.registry import all_plans
 from chartwork.session import session_settings
 from tests.support import plan_of
 
-REPORTS = {
-    name: plan
-    for name, plan in all_plans().items()
-    if inspect.getmodule(plan) in (clinical, quality, tracker_reports)
-    and not name.startswith("clinical_")
-}
-
 
 @pytest.fixture(autouse=True)
 def nothing_is_small(spark):
@@ -24,13 +14,6 @@ def nothing_is_small(spark):
         yield
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_no_python_and_no_cross_join(spark, empty, name):
-    plan = plan_of(REPORTS[name](spark, empty))
-    for operator in ("Python", "InPandas", "CartesianProduct", "BroadcastNestedLoopJoin"):
-        assert operator not in plan
-
-
 def test_a_patient_lookup_reaches_the_scan_and_skips_the_long_text(spark, typical):
     scan = plan_of(clinical.patient_encounters(spark, typical)).partition("PushedFilters")[2]
     assert "EqualTo(patient_id,7b1d0c52-3e9a-4f60-8a14-5d2c9e07b3f1)" in scan

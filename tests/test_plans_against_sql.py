@@ -1,11 +1,13 @@
 """Every plan whose rows SQL can state is compared with an independent DuckDB statement."""
 
+import re
+
 import pytest
 
 from chartwork.operators.ordered import SLICE_ROWS_SETTING
 from chartwork.plans.registry import all_plans
 from chartwork.session import session_settings
-from tests.support import assert_matches_sql, library_sql
+from tests.support import assert_matches_sql, library_sql, plan_of
 
 PLANS = all_plans()
 SQL = library_sql()
@@ -36,8 +38,9 @@ def test_awkward_data_in_a_hostile_session(spark, awkward, name):
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_empty_tables(spark, empty, name):
+def test_empty_tables_and_a_plan_without_python_or_cross_joins(spark, empty, name):
     result = PLANS[name](spark, empty)
+    assert not re.search("Python|InPandas|CartesianProduct|BroadcastNestedLoopJoin", plan_of(result))
     if name in SQL:
         assert_matches_sql(result, SQL[name], empty)
     else:
