@@ -56,7 +56,7 @@ def load_extracts(
     ``output`` becomes a data folder that every report can read, and is declared in the catalog if a
     ``database`` is named. A run that was stopped resumes with the tables that are missing.
     """
-    JobOutput(spark, output, "clinical-load", source=source)
+    JobOutput.claim(spark, output, "clinical-load", source=source)
     loaded: dict[str, DataFrame] = {}
 
     def paths(table: Table) -> list[str]:

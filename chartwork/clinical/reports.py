@@ -148,7 +148,7 @@ def write_reports(spark: SparkSession, source: str, output: str, patient_id: str
 
     A run that was stopped can be started again; it writes only the reports that are missing.
     """
-    job = JobOutput(spark, output, "clinical-reports", source=source, patient_id=patient_id.lower())
+    job = JobOutput.claim(spark, output, "clinical-reports", source=source, patient_id=patient_id.lower())
     tables = read_tables(spark, source, *CLINICAL_TABLES)
     patient, practitioner, encounter, observation, requests = tables.values()
     reports = [

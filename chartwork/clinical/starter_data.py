@@ -82,7 +82,7 @@ def write_starter_data(
     spark: SparkSession, output: str, sizes: Sizes, seed: int, now: datetime
 ) -> DataFrame:
     """Write the five tables, and list every record with its parents and main drawn value."""
-    job = JobOutput(spark, output, "clinical-starter-data", seed=seed, now=now, **asdict(sizes))
+    job = JobOutput.claim(spark, output, "clinical-starter-data", seed=seed, now=now, **asdict(sizes))
 
     def write(table: Table) -> tuple[str, DataFrame]:
         generated = generate(spark, table, sizes, seed, now)

@@ -103,7 +103,7 @@ def train_and_score(cases: DataFrame, target: Target, cutoff: date, output: str)
     the scored cases whose outcome is known by now.
     """
     spark = cases.sparkSession
-    job = JobOutput(spark, output, f"predict-{target.name}", cutoff=cutoff)
+    job = JobOutput.claim(spark, output, f"predict-{target.name}", cutoff=cutoff)
     model_path = f"{output}/model"
 
     def score() -> DataFrame:

@@ -47,8 +47,8 @@ def checked_append(
 
     Omitted columns get their defaults, and repeated rows count once. ``parents`` holds the tables
     that foreign keys point at, and ``base`` any earlier rows of the table that are stored elsewhere.
-    ``batch_id`` names the delivery: running it again finishes or repeats its result, while the same
-    rows under a new number are refused as ``already_stored``.
+    ``batch_id`` names the delivery: running it again finishes it or repeats its result. Under a new
+    number, rows whose primary key is in the table are refused as ``already_stored``.
 
     Returns the offered rows with their ``refusal``, which is null on the inserted ones.
     """
@@ -109,11 +109,12 @@ def complete_rows(
 
 
 def _screen_insert(rows: DataFrame, table: Table, stored: DataFrame, parents: Tables) -> DataFrame:
-    marked = screening.mark_found(rows, stored.select(table.key), "_stored")
-    screened = screening.screen_values(marked, table).withColumn(
+    screened = screening.screen_values(rows, table)
+    screened = screening.screen_duplicates(screened, [table.key], table.columns)
+    # Being stored already outranks every other reason.
+    screened = screening.mark_found(screened, stored.select(table.key), "_stored").withColumn(
         REFUSAL, F.when(F.col("_stored"), "already_stored").otherwise(F.col(REFUSAL))
     )
-    screened = screening.screen_duplicates(screened, [table.key], table.columns)
     if table.unique:
         taken = screening.mark_found(screened, stored.select(*table.unique), "_taken")
         screened = screening.refuse(taken, F.col("_taken"), f"duplicate_{'_'.join(table.unique)}")

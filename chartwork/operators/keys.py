@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +30,11 @@ def assign_keys(rows: DataFrame, key: str, order: Sequence[str], after: int = 0)
             {"_partition": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )
-    spans = numbered.groupBy("_partition").agg(F.min("_serial"), F.count("*")).collect()
-    spans.sort()
-    first_keys = accumulate((size for _, _, size in spans), initial=after + 1)
-    shifts = {part: first - serial for (part, serial, _), first in zip(spans, first_keys)}
-    listed = ", ".join(f"{shifts.get(part, 0)}L" for part in range(max(shifts, default=0) + 1))
-    issued = F.expr(f"_serial + array({listed})[_partition]")
+    spans = sorted(numbered.groupBy("_partition").agg(F.min("_serial"), F.count("*")).collect())
+    shifts, next_key = [0] * (spans[-1][0] + 1 if spans else 0), after + 1
+    for partition, first_serial, size in spans:
+        shifts[partition] = next_key - first_serial
+        next_key += size
+    # One JSON literal stays cheap to plan, even with an entry for each of very many partitions.
+    issued = F.col("_serial") + F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_partition")
     return numbered.withColumn(key, F.coalesce(key, issued)).drop("_partition", "_serial")

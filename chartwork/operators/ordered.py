@@ -126,10 +126,11 @@ def _slice_large_groups(
     # A binary search for the number of cuts at or before the row, one projection per bit.
     sliced = sliced.withColumns({"_position": F.struct(*order), "_slice": F.lit(0)})
     for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col("_slice") + 2**bit
-        reached = F.get("_cuts", further - 1) <= F.col("_position")
-        sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    return sliced.select(*rows.columns, "_slice", F.col("_cuts").isNotNull().alias("_is_cut"))
+        reached = F.get("_cuts", F.col("_slice") + (2**bit - 1)) <= F.col("_position")
+        sliced = sliced.withColumn("_slice", F.col("_slice") + F.when(reached, 2**bit).otherwise(0))
+    # Exploding the one value keeps the optimizer from inlining the search, which doubles with each bit.
+    settled = F.explode(F.array("_slice")).alias("_slice")
+    return sliced.select(*rows.columns, settled, F.col("_cuts").isNotNull().alias("_is_cut"))
 
 
 def _find_cuts(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -29,7 +31,10 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     system, location = locate(spark, folder)
     if not system.exists(location):
         return []
-    names = (entry.getPath().getName() for entry in system.listStatus(location))
+    # Joined inside the JVM, because a stream's table can have very many batches.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\n\n")
+    names = (posixpath.basename(path) for path in listing.split("\n\n") if path)
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 

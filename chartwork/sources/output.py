@@ -12,6 +12,7 @@ import logging
 import posixpath
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,16 +30,20 @@ Build = Callable[[], DataFrame]
 _log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
 class JobOutput:
-    """The folder that one run of a job writes to, tied to that job and its settings.
+    """The folder that one run of a job writes to."""
 
-    A restart may reuse what it finds there. A different run, or a folder that holds something else
-    such as the input, is refused instead of being mistaken for finished work.
-    """
+    spark: SparkSession
+    folder: str
+
+    @classmethod
+    def claim(cls, spark: SparkSession, folder: str, job: str, **settings: object) -> JobOutput:
+        """Tie a folder to a job and its settings.
 
-    def __init__(self, spark: SparkSession, folder: str, job: str, **settings: object) -> None:
-        self.spark = spark
-        self.folder = folder
+        A restart may reuse what it finds there. A different run, or a folder that holds something
+        else such as the input, is refused instead of being mistaken for finished work.
+        """
         marker = f"{folder}/_job.json"
         wanted = json.dumps({"job": job, **settings}, default=str, sort_keys=True)
         if files.exists(spark, marker):
@@ -50,6 +55,7 @@ class JobOutput:
         else:
             with staged(spark, marker) as path:
                 files.write_text(spark, path, wanted)
+        return cls(spark, folder)
 
     def write(self, name: str, build: Build) -> DataFrame:
         """Publish what ``build`` returns unless an earlier attempt did, and read it back."""

@@ -36,7 +36,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def new_output(spark: SparkSession, job: str) -> JobOutput:
     """A :func:`new_folder` as the output of a job."""
-    return JobOutput(spark, new_folder(spark, job), job)
+    return JobOutput.claim(spark, new_folder(spark, job), job)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def start_job(
     which the numbered tables recognize, so no row is lost or repeated.
     """
     spark, progress = stream.sparkSession, f"{output}/_progress"
-    JobOutput(spark, output, "stream", columns=stream.columns)
+    JobOutput.claim(spark, output, "stream", columns=stream.columns)
     may_be_repeat = files.exists(spark, progress)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:

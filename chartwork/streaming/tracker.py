@@ -75,7 +75,10 @@ def _follow_journal(
     output: str,
     interval: str | None,
 ) -> RunningJob:
-    """Journal or quarantine each feed row once, and ``derive`` the table's rows for touched keys."""
+    """Journal or quarantine every delivered row, and ``derive`` the table's rows for touched keys.
+
+    The stream itself keeps no state, so ``derive`` must not mind rows that were delivered twice.
+    """
     spark = screened.sparkSession
     journal = AppendTable(spark, f"{output}/journal", feed.schema)
 
@@ -87,14 +90,14 @@ def _follow_journal(
         earlier = lookup(journal.read(before=batch_id), touched, table.key, "left_semi")
         table.upsert(derive(arrived.unionByName(earlier)), batch_id)
 
-    return start_job(screened.dropDuplicates([feed.key]), apply, table, output, interval)
+    return start_job(screened, apply, table, output, interval)
 
 
 def _occurrence_states(events: DataFrame) -> DataFrame:
     order = ["changed_at", "event_id"]
     status = F.col("status_code")
     scanned = scan(
-        events,
+        events.select("occurrence_id", *order, "status_code").distinct(),
         ["occurrence_id"],
         order,
         previous=latest_before(status),

@@ -52,7 +52,7 @@ def load_feeds(
     The views of ``database`` move over last, once the new star is complete and has been checked.
     Until then they keep serving the previous star, which is not touched.
     """
-    job = JobOutput(spark, output, "tracker-load", source=source, feeds=feeds, load_time=load_time)
+    job = JobOutput.claim(spark, output, "tracker-load", source=source, feeds=feeds, load_time=load_time)
     star = read_tables(spark, source, *LOADED_TABLES)
     person_feed, task_feed, status_feed = read_tables(spark, feeds, *FEEDS).values()
 

@@ -71,7 +71,7 @@ def write_status_refresh(
 ) -> DataFrame:
     """Write the status changes and the refreshed fact table to ``output``; return the changes."""
     spark = fact_task_occurrence.sparkSession
-    job = JobOutput(spark, output, "status-refresh", load_time=load_time)
+    job = JobOutput.claim(spark, output, "status-refresh", load_time=load_time)
     find = partial(status_changes, fact_task_occurrence, fact_status_change)
     changes = job.write("changes", find)
     merge = partial(refresh_status, fact_task_occurrence, changes, load_time)
@@ -84,7 +84,7 @@ def write_measure_refresh(
 ) -> DataFrame:
     """Write the fact table with fresh measures to ``output``; return the changes."""
     spark = fact_task_occurrence.sparkSession
-    job = JobOutput(spark, output, "measure-refresh", as_of=as_of, load_time=load_time)
+    job = JobOutput.claim(spark, output, "measure-refresh", as_of=as_of, load_time=load_time)
     recompute = partial(refresh_measures, fact_task_occurrence, as_of, load_time)
     job.write_table(FACT_TASK_OCCURRENCE, recompute)
     return measure_changes(fact_task_occurrence, as_of)

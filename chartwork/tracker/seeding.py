@@ -85,7 +85,7 @@ def seed_dimensions(
     listing shows one as ``default_flag``. With two empty facts, ``output`` is ready for a first load.
     """
     spark = people.sparkSession
-    job = JobOutput(spark, output, "tracker-seed", load_time=load_time)
+    job = JobOutput.claim(spark, output, "tracker-seed", load_time=load_time)
     seeds = {
         DIM_OCCURRENCE_STATUS: partial(status_dimension, spark, load_time),
         DIM_PERSON: partial(complete_rows, people, DIM_PERSON, load_time),

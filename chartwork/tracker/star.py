@@ -47,7 +47,7 @@ def set_up_star(
 
     The source's rows are taken over unchecked. Running it again leaves everything as it is.
     """
-    job = JobOutput(spark, output, "tracker-setup", source=source)
+    job = JobOutput.claim(spark, output, "tracker-setup", source=source)
     side_by_side(spark, [partial(copy_star_table, source, job, t, load_time) for t in STAR_TABLES])
     create_tables(spark, database, output, STAR_TABLES)
     create_views(spark, database, database)

@@ -101,7 +101,7 @@ def test_only_one_of_two_different_rows_with_one_primary_key_is_inserted(spark,
 def test_omitted_columns_get_defaults_and_offered_nulls_stay(spark, output):
     ddl = "source_id string, identifier string, name string, active boolean"
     rows = plain_frame(spark, ddl, [("a", "M1", "Kit Moss", None), ("b", "M2", "Ari Vale", False)])
-    job = JobOutput(spark, output, "insert")
+    job = JobOutput.claim(spark, output, "insert")
     written = insert_with_defaults(rows, PATIENT, job, NOW, carry=["source_id"])
     assert rows_of(written, "source_id active created_at") == [("a", None, NOW), ("b", False, NOW)]
     ids = rows_of(read_table(spark, output, PATIENT), "id")

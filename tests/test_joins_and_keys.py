@@ -75,6 +75,7 @@ def test_keys_are_dense_ordered_and_independent_of_partitioning(spark, partition
     with session_settings(spark, settings):
         keyed = assign_keys(rows, "key", ["id"], after=2**40)
     assert rows_of(keyed) == [(n, 2**40 + 1 + n) for n in range(5000)]
+    assert "json" not in plan_of(keyed).lower()
 
 
 def test_supplied_keys_are_kept(spark):

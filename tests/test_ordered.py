@@ -81,6 +81,13 @@ def test_a_group_with_a_third_of_the_rows_at_one_instant_is_spread_over_tasks(sp
     assert max(task.rows for task in tasks) < 150_000
 
 
+def test_as_many_cuts_as_a_large_cluster_would_make(spark):
+    rows = spark.range(600_000).selectExpr("id div 10000000 AS key", "id AS time", "id")
+    with session_settings(spark, {SLICE_ROWS_SETTING: "16", "spark.sql.shuffle.partitions": "10000"}):
+        numbered = scan(rows, ["key"], ORDER, earlier=total_before(F.lit(1)))
+    assert numbered.where("earlier = id").count() == 600_000
+
+
 def test_without_a_large_group_there_is_one_window_and_no_join(events):
     plan = plan_of(scan(events, ["key"], ORDER, earlier=total_before(F.lit(1))))
     assert plan.count("Window ") == 1

@@ -16,22 +16,22 @@ DDL = "key string, value int"
 
 
 def test_a_failed_write_publishes_nothing_and_can_be_repeated(spark, output):
-    job = JobOutput(spark, output, "demo")
+    job = JobOutput.claim(spark, output, "demo")
     failing = spark.range(8, numPartitions=8).selectExpr("if(id = 7, raise_error('lost'), id) AS id")
     with pytest.raises(PySparkException):
         job.write("numbers", lambda: failing)
     assert not Path(output, "numbers").exists()
-    restarted = JobOutput(spark, output, "demo")
+    restarted = JobOutput.claim(spark, output, "demo")
     assert restarted.write("numbers", lambda: spark.range(8)).count() == 8
     assert restarted.write("numbers", lambda: pytest.fail("built twice")).count() == 8
 
 
 def test_a_folder_of_another_run_or_with_other_content_is_refused(spark, output, awkward):
-    JobOutput(spark, output, "demo", day=1)
+    JobOutput.claim(spark, output, "demo", day=1)
     with pytest.raises(FileExistsError, match="another run"):
-        JobOutput(spark, output, "demo", day=2)
+        JobOutput.claim(spark, output, "demo", day=2)
     with pytest.raises(FileExistsError, match="not empty"):
-        JobOutput(spark, awkward, "demo")
+        JobOutput.claim(spark, awkward, "demo")
 
 
 def test_publishing_never_replaces(spark, output):
