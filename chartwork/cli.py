@@ -166,7 +166,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, plan in all_plans().items():
-            print(f"{name:<32}{inspect.getdoc(plan).splitlines()[0]}")
+            print(f"{name:<36} {inspect.getdoc(plan).splitlines()[0]}")
     else:
         logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
         logging.getLogger("chartwork").setLevel(logging.INFO)

@@ -1,7 +1,5 @@
 """Building small tables, and comparing results."""
 
-import contextlib
-import io
 import math
 from datetime import date, datetime
 from importlib import resources
@@ -119,9 +117,7 @@ def file_states(folder):
 
 def plan_of(result):
     """The text of a DataFrame's physical plan, which is the final one once it has been collected."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 class Stopped(Exception):

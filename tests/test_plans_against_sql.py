@@ -1,6 +1,10 @@
-"""Every plan whose rows SQL can state is compared with an independent DuckDB statement."""
+"""Every plan whose rows SQL can state is compared with an independent DuckDB statement.
+
+The other plans are checked here on empty tables only, and by their own tests otherwise.
+"""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,9 +15,14 @@ from tests.support import assert_matches_sql, library_sql, plan_of
 
 PLANS = all_plans()
 SQL = library_sql()
+CASES = [
+    *(("typical", name) for name in SQL),
+    *(("awkward", name) for name in SQL),
+    *(("empty", name) for name in PLANS),
+]
 
-# What a large cluster does to small tables: cut every hot group and broadcast nothing unasked.
-# The zone has a clock change that some of the awkward times fall into.
+# The awkward tables are treated as a large cluster would treat them: every hot group is cut and nothing
+# is broadcast unasked. The zone has a clock change that some of their times fall into.
 HOSTILE_SETTINGS = {
     SLICE_ROWS_SETTING: "16",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -22,26 +31,35 @@ HOSTILE_SETTINGS = {
 }
 
 
-def test_every_statement_belongs_to_a_plan():
-    assert SQL.keys() <= PLANS.keys()
+def check(session, settings, folder, name):
+    with session_settings(session, settings):
+        result = PLANS[name](session, folder)
+        assert not re.search("Python|InPandas|CartesianProduct|BroadcastNestedLoopJoin", plan_of(result))
+        if name in SQL:
+            assert_matches_sql(result, SQL[name], folder)
+        else:
+            assert result.collect() == []
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_typical_data(spark, typical, name):
-    assert_matches_sql(PLANS[name](spark, typical), SQL[name], typical)
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected cases, run a few at a time in sessions of their own, since each mostly waits."""
+    selected = [item.callspec.params for item in request.session.items if item.function is test_plan]
+    pool = ThreadPoolExecutor(4)
+    started = {}
+    for case in selected:
+        data, name = case["data"], case["name"]
+        settings = HOSTILE_SETTINGS if data == "awkward" else {}
+        folder = request.getfixturevalue(data)
+        started[data, name] = pool.submit(check, spark.newSession(), settings, folder, name)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_awkward_data_in_a_hostile_session(spark, awkward, name):
-    with session_settings(spark, HOSTILE_SETTINGS):
-        assert_matches_sql(PLANS[name](spark, awkward), SQL[name], awkward)
+@pytest.mark.parametrize(("data", "name"), CASES)
+def test_plan(checks, data, name):
+    checks[data, name].result()
 
 
-@pytest.mark.parametrize("name", PLANS)
-def test_empty_tables_and_a_plan_without_python_or_cross_joins(spark, empty, name):
-    result = PLANS[name](spark, empty)
-    assert not re.search("Python|InPandas|CartesianProduct|BroadcastNestedLoopJoin", plan_of(result))
-    if name in SQL:
-        assert_matches_sql(result, SQL[name], empty)
-    else:
-        assert result.collect() == []
+def test_every_statement_belongs_to_a_plan():
+    assert SQL.keys() <= PLANS.keys()
