@@ -48,13 +48,6 @@ def refresh_status(
     return _overwrite(merged, {name: current[name] for name in names}, load_time).drop("_new")
 
 
-def measure_changes(fact_task_occurrence: DataFrame, as_of: date, signed: bool = False) -> DataFrame:
-    """The occurrences that :func:`refresh_measures` changes, with their new measures."""
-    values = _measures(as_of, signed)
-    changed = fact_task_occurrence.where(_differs(values))
-    return changed.withColumns(values).select("occurrence_key", *values)
-
-
 def refresh_measures(
     fact_task_occurrence: DataFrame, as_of: date, load_time: datetime, signed: bool = False
 ) -> DataFrame:
@@ -63,7 +56,18 @@ def refresh_measures(
     Unfinished work is overdue once ``as_of`` is past its due date. The table's rules forbid negative
     measures, so an early finish counts as 0 days late unless ``signed`` is set.
     """
-    return _overwrite(fact_task_occurrence, _measures(as_of, signed), load_time)
+    days = {role: key_date(f"{role}_date_key") for role in ("assigned", "due", "completed")}
+
+    def days_since(start: str) -> Column:
+        elapsed = F.datediff("completed", start)
+        return elapsed if signed else F.when(elapsed < 0, 0).otherwise(elapsed)
+
+    measures = {
+        "days_to_complete": days_since("due"),
+        "days_from_assignment": days_since("assigned"),
+        "is_overdue": F.coalesce(F.coalesce("completed", F.lit(as_of)) > F.col("due"), F.lit(False)),
+    }
+    return _overwrite(fact_task_occurrence.withColumns(days), measures, load_time).drop(*days)
 
 
 def write_status_refresh(
@@ -86,22 +90,14 @@ def write_measure_refresh(
     spark = fact_task_occurrence.sparkSession
     job = JobOutput.claim(spark, output, "measure-refresh", as_of=as_of, load_time=load_time)
     recompute = partial(refresh_measures, fact_task_occurrence, as_of, load_time)
-    job.write_table(FACT_TASK_OCCURRENCE, recompute)
-    return measure_changes(fact_task_occurrence, as_of)
-
+    written = job.write_table(FACT_TASK_OCCURRENCE, recompute)
 
-def _measures(as_of: date, signed: bool) -> dict[str, Column]:
-    due, completed = key_date("due_date_key"), key_date("completed_date_key")
+    def stamped(facts: DataFrame) -> DataFrame:
+        at_load_time = facts.where(F.col("updated_on") == moment(load_time))
+        return at_load_time.select("occurrence_key", "days_to_complete", "days_from_assignment", "is_overdue")
 
-    def days_since(start: Column) -> Column:
-        days = F.datediff(completed, start)
-        return days if signed else F.when(days < 0, 0).otherwise(days)
-
-    return {
-        "days_to_complete": days_since(due),
-        "days_from_assignment": days_since(key_date("assigned_date_key")),
-        "is_overdue": F.coalesce(F.coalesce(completed, F.lit(as_of)) > due, F.lit(False)),
-    }
+    # An earlier stage of the same load may have stamped rows that this one left alone.
+    return stamped(written).subtract(stamped(fact_task_occurrence))
 
 
 def _differs(values: Mapping[str, Column]) -> Column:
