@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartwork.session import is_local
+from chartwork.session import is_local, session_settings
 from chartwork.sources import files
 from chartwork.sources.output import JobOutput
 
 # Names this process's own part of the shared folder.
 _OWN_FOLDER = f"chartwork-{uuid4().hex}"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# The folders that `materialize` has made inside the current call of `materialize_steps`.
+_working_folders: ContextVar[list[str]] = ContextVar("working_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,9 +55,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     system, written = files.locate(spark, path)
     system.deleteOnExit(written)
+    _working_folders.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_steps(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` the result of several steps, and free the disk that the steps needed.
+
+    Each step's shuffle files go as soon as it ends. The tables that ``build`` materialized go once
+    the result is stored, so nothing but the result may refer to them.
+    """
+    made: list[str] = []
+    with session_settings(spark, _RELEASE_SHUFFLES):
+        outer = _working_folders.set(made)
+        try:
+            rows = build()
+        finally:
+            _working_folders.reset(outer)
+        result = materialize(rows)
+    for path in made:
+        system, folder = files.locate(spark, path)
+        system.cancelDeleteOnExit(folder)
+        system.delete(folder, True)
+    return result
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that a block reads several times. They keep their lineage, so loss is harmless."""
