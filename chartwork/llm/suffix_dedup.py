@@ -138,9 +138,10 @@ def _contexts(occurrences: DataFrame, dictionary: DataFrame, length: int) -> Dat
     """Each distinct ``phrase_rank`` and ``tail``, with its number of ``copies`` and one occurrence.
 
     The tail is the parse suffix behind the phrase, as far as a repeat could reach. Each of its symbols
-    is a phrase's rank times ``length`` plus its advance, so symbols sort like the phrases.
+    is a phrase's rank times ``length`` plus the bytes that it adds, so symbols sort like the phrases.
     """
-    symbol = F.col("phrase_rank") * length + F.least("advance", F.lit(length - 1))
+    added_bytes = F.least(F.length("phrase") - TRIGGER_BYTES, F.lit(length - 1))
+    symbol = F.col("phrase_rank") * length + added_bytes
     entry = F.struct("start", "advance", "n_starts", "anchor", "reach", "phrase_rank", symbol.alias("symbol"))
     ranked = lookup(occurrences, dictionary, "phrase", "inner").select("doc_id", entry.alias("entry"))
     in_order = F.sort_array(F.collect_list("entry")).alias("parse")
