@@ -26,7 +26,7 @@ def kept_words(rows, width):
 def test_a_corpus_against_sql(spark, typical):
     connection = duckdb.connect()
     connection.read_parquet(f"{typical}/documents.parquet").create_view("documents")
-    expected = connection.sql((resources.files("chartwork.llm") / "sql/repeated_window_removal.sql").read_text())
+    expected = connection.sql((resources.files("chartwork.llm") / "repeated_window_removal.sql").read_text())
     result = plans.repeated_window_removal(spark, typical)
     assert result.columns == expected.columns
     assert rows_of(result) == in_order(expected.fetchall())
