@@ -1,14 +1,16 @@
 """Suggesting who should take the work that nobody holds.
 
-Every open, unassigned occurrence draws on the narrowest pool of active people that isn't empty:
-those who have held the same task, those who have held a task of the same title, or anyone. Within
-a pool the occurrences are dealt out, most urgent first, each to whoever would finish it soonest,
-given their pace, their experience, their open work and what the pool has dealt them already.
+Open, unassigned occurrences are offered to ever wider pools of active people: those who have held the
+same task, those who have held a task of the same title, and anyone. A pool's occurrences are dealt out,
+most urgent first, each to whoever would finish it soonest, given their pace, experience and open work.
+
+Everyone has one queue, whichever pools they are in. What a narrow pool would finish far later than the
+whole staff could is passed on to the next, so experience never outweighs a long backlog.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwork.functions.dates import key_date
@@ -17,37 +19,60 @@ from chartwork.operators.joins import lookup
 from chartwork.operators.ordered import scan, total_before
 from chartwork.session import shuffle_partitions
 from chartwork.sources.scratch import materialize
+from chartwork.sources.tables import union_all
 from chartwork.tracker.statuses import is_completed
 from chartwork.tracker.workload import with_assignee
 
+# Each pool's name, narrowest first, and the column in which its work agrees. The last is constant.
+_POOLS = {"same_task": "task_code", "same_title": "task_title", "anyone": "everything"}
+_URGENCY = ["undated", "due_date", "occurrence_key"]
 # Everyone's pace starts from this many occurrences at the general pace.
 _PRIOR_OCCURRENCES = 5
-# Rates are whole numbers of occurrences per this many days, so that their sums are exact.
-_RATE_DAYS = 100_000
+# Durations are whole minutes, and rates whole occurrences per `_RATE_MINUTES`, so that sums are exact.
+_DAY_MINUTES = 1440
+_RATE_MINUTES = 10**12
 # One person may be dealt a huge pool, so their slots are listed in runs spread over many tasks.
 _SLOTS_PER_RUN = 65_536
 
 
 def recommend_assignees(
-    fact_task_occurrence: DataFrame, dim_task_definition: DataFrame, dim_person: DataFrame
+    fact_task_occurrence: DataFrame,
+    dim_task_definition: DataFrame,
+    dim_person: DataFrame,
+    patience: float = 2.0,
 ) -> DataFrame:
     """One suggested person per unfinished, unassigned occurrence, with the evidence behind it.
 
-    ``basis`` names the pool, and ``expected_days`` is when the person would be through with their
-    open work and this occurrence. The person's columns are null only if nobody at all is active.
+    ``basis`` names the pool. ``expected_days`` is when the person would be through with their open work,
+    all their earlier suggestions and this one. A narrow pool keeps an occurrence only if that is within
+    ``patience`` times what the whole staff would need for all the waiting work. The person's columns are
+    null only if nobody at all is active.
     """
     tasks = dim_task_definition.select("task_definition_key", "task_code", "task_title")
     work = lookup(fact_task_occurrence, tasks, "task_definition_key")
     history = with_assignee(work, dim_person, "person_id", how="inner")
-    candidates = materialize(_candidates(history, _active_people(history, dim_person)))
-    unassigned = work.where(F.col("assignee_person_key").isNull() & ~is_completed())
-    waiting = materialize(_choose_pools(unassigned, candidates))
-
-    turn = total_before(F.lit(1))
-    queue = scan(waiting, ["pool"], ["undated", "due_date", "occurrence_key"], turn=turn)
-    slots = materialize(_slots(candidates, waiting))
-    offers = scan(slots, ["pool"], ["expected_days", "person_id"], turn=turn)
-    return queue.join(offers, ["pool", "turn"], "left").select(
+    people = materialize(_active_people(history, dim_person))
+    waiting = materialize(
+        work.where(F.col("assignee_person_key").isNull() & ~is_completed())
+        .withColumn("due_date", key_date("due_date_key"))
+        .withColumn("undated", F.col("due_date").isNull())
+        .select("occurrence_id", "task_code", "task_title", F.lit("").alias("everything"), *_URGENCY)
+    )
+    all_hands = _horizons(_members(history, people, "anyone"), _pooled(waiting, "anyone")).first()
+    limit = patience * all_hands.horizon if all_hands else 0
+
+    suggestions, left = [], waiting
+    for basis in _POOLS:
+        dealt = _deal(_members(history, people, basis), _pooled(left, basis))
+        kept = materialize(dealt if basis == "anyone" else dealt.where(F.col("finish") <= limit))
+        suggestions.append(kept.withColumn("basis", F.lit(basis)))
+        left = left.join(kept, "occurrence_key", "left_anti")
+        booked = kept.groupBy("person_id").agg(F.max("finish").alias("booked"))
+        people = people.join(booked, "person_id", "left").withColumn("busy", F.coalesce("booked", "busy"))
+        people = people.drop("booked")
+
+    named = lookup(union_all(suggestions), people, "person_id")
+    return waiting.join(named, "occurrence_key", "left").select(
         "occurrence_key",
         "occurrence_id",
         "task_code",
@@ -55,28 +80,16 @@ def recommend_assignees(
         "person_id",
         "person_key",
         "assignee_name",
-        "pool.basis",
+        "basis",
         "past_assignments",
         "typical_days",
         "open_load",
-        "expected_days",
+        (F.col("finish") / _DAY_MINUTES).alias("expected_days"),
     )
 
 
-def _pool(basis: str, subject: Column) -> Column:
-    return F.when(subject.isNotNull(), F.struct(F.lit(basis).alias("basis"), subject.alias("subject")))
-
-
-def _experience_pools() -> list[Column]:
-    return [_pool("same_task", F.col("task_code")), _pool("same_title", F.col("task_title"))]
-
-
-def _open_pool() -> Column:
-    return _pool("anyone", F.lit(""))
-
-
 def _active_people(history: DataFrame, dim_person: DataFrame) -> DataFrame:
-    """The people whose latest version is active, with their open work and days per occurrence."""
+    """The people whose latest version is active: their pace, their open work, and how long they are busy."""
     effort = F.col("days_from_assignment")
     timed = history.withColumn("days", F.when(is_completed() & (effort >= 0), effort + 1.0))
     totals = timed.groupBy("person_id").agg(
@@ -99,65 +112,63 @@ def _active_people(history: DataFrame, dim_person: DataFrame) -> DataFrame:
             "open_load",
             typical.alias("typical_days"),
         )
+        .withColumn("busy", F.ceil(F.col("open_load") * F.col("typical_days") * _DAY_MINUTES))
     )
 
 
-def _candidates(history: DataFrame, people: DataFrame) -> DataFrame:
-    """Each pool's members, with the rate at which they work there; novices take twice as long."""
-    held = history.select("person_id", F.explode(F.array(*_experience_pools())).alias("pool"))
-    experience = (
-        present(held, "pool").groupBy("pool", "person_id").agg(F.count("*").alias("past_assignments"))
-    )
-    everyone = people.withColumns({"pool": _open_pool(), "past_assignments": F.lit(0)})
-    members = lookup(experience, people, "person_id", "inner").unionByName(everyone)
-    days_each = F.col("typical_days") * (1 + 1 / (1 + F.col("past_assignments")))
-    return members.withColumn("rate", F.ceil(_RATE_DAYS / days_each))
-
-
-def _choose_pools(unassigned: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Give each occurrence the narrowest ``pool`` that has a member."""
-    staffed = candidates.select("pool").distinct()
-    options = {f"option_{rank}": pool for rank, pool in enumerate(_experience_pools())}
-    for name, pool in options.items():
-        found = staffed.withColumn(name, F.col("pool"))
-        unassigned = lookup(unassigned.withColumn("pool", pool), found, "pool")
-    due_date = key_date("due_date_key")
-    return unassigned.select(
-        "occurrence_key",
-        "occurrence_id",
-        "task_code",
-        due_date.alias("due_date"),
-        due_date.isNull().alias("undated"),
-        F.coalesce(*options, _open_pool()).alias("pool"),
-    )
+def _pooled(work: DataFrame, basis: str) -> DataFrame:
+    return present(work.withColumn("pool", F.col(_POOLS[basis])), "pool")
 
 
-def _slots(candidates: DataFrame, waiting: DataFrame) -> DataFrame:
-    """The further occurrences that members could take, each with the day it would be finished.
+def _members(history: DataFrame, people: DataFrame, basis: str) -> DataFrame:
+    """Each pool's members, with the minutes that they take for ``each`` occurrence; novices take double."""
+    if basis == "anyone":
+        members = people.withColumns({"pool": F.lit(""), "past_assignments": F.lit(0)})
+    else:
+        held = _pooled(history, basis).groupBy("pool", "person_id")
+        members = lookup(held.agg(F.count("*").alias("past_assignments")), people, "person_id", "inner")
+    days = F.col("typical_days") * (1 + 1 / (1 + F.col("past_assignments")))
+    each = F.ceil(days * _DAY_MINUTES).alias("each")
+    return materialize(members.select("pool", "person_id", "past_assignments", "busy", each))
 
-    Slots are listed only up to the time by which the pool is sure to have cleared its demand, which
-    makes about as many as the pool has occurrences and members, and not their product. That time
-    is found by letting members join in the order in which they come free.
-    """
+
+def _deal(members: DataFrame, waiting: DataFrame) -> DataFrame:
+    """Match each pool's occurrences to its earliest slots; then queue up what each person got in all."""
+    turn = total_before(F.lit(1))
+    queue = scan(waiting, ["pool"], _URGENCY, turn=turn)
+    slots = materialize(_slots(members, _horizons(members, waiting)))
+    matched = materialize(queue.join(scan(slots, ["pool"], ["end", "person_id"], turn=turn), ["pool", "turn"]))
+    queued = scan(matched, ["person_id"], _URGENCY, ahead=total_before(F.col("each")))
+    return queued.selectExpr("occurrence_key", "person_id", "past_assignments", "busy + ahead + each AS finish")
+
+
+def _horizons(members: DataFrame, waiting: DataFrame) -> DataFrame:
+    """A time by which each pool is sure to have cleared its demand, if members join as they come free."""
     demand = waiting.groupBy("pool").agg(F.count("*").alias("demand"))
-    queued, rate = F.col("open_load") + 1, F.col("rate")
-    members = lookup(candidates, demand, "pool", "inner").withColumn("free_at", queued / rate)
+    behind, rate = F.ceil(F.col("busy") / F.col("each")) + 1, F.floor(_RATE_MINUTES / F.col("each"))
     joined = scan(
-        members,
+        lookup(members, demand, "pool", "inner"),
         ["pool"],
-        ["free_at", "person_id"],
-        others_queued=total_before(queued),
+        ["busy", "person_id"],
+        others_behind=total_before(behind),
         others_rate=total_before(rate),
     )
-    cleared = (F.col("demand") + F.col("others_queued") + queued) / (F.col("others_rate") + rate)
-    horizons = joined.groupBy("pool").agg(F.min(cleared).alias("horizon"))
-    last_slot = F.floor(F.col("horizon") * rate)
+    cleared = F.try_divide(F.col("demand") + F.col("others_behind") + behind, F.col("others_rate") + rate)
+    return joined.groupBy("pool").agg((F.min(cleared) * _RATE_MINUTES).alias("horizon"))
+
+
+def _slots(members: DataFrame, horizons: DataFrame) -> DataFrame:
+    """The further occurrences that members could take, each with the time it would ``end``.
+
+    Up to the horizon there are about as many as the pool has occurrences and members, not their product.
+    """
+    last_slot = F.floor((F.col("horizon") - F.col("busy")) / F.col("each"))
     run_end = F.least(F.col("run") + _SLOTS_PER_RUN - 1, last_slot)
     return (
-        lookup(candidates, horizons, "pool", "inner")
-        .where(last_slot >= queued)
-        .withColumn("run", F.explode(F.sequence(queued, last_slot, F.lit(_SLOTS_PER_RUN))))
-        .repartition(shuffle_partitions(waiting.sparkSession), "pool", "person_id", "run")
+        lookup(members, horizons, "pool", "inner")
+        .where(last_slot >= 1)
+        .withColumn("run", F.explode(F.sequence(F.lit(1), last_slot, F.lit(_SLOTS_PER_RUN))))
+        .repartition(shuffle_partitions(members.sparkSession), "pool", "person_id", "run")
         .withColumn("slot", F.explode(F.sequence("run", run_end)))
-        .withColumn("expected_days", F.col("slot") * _RATE_DAYS / rate)
+        .withColumn("end", F.col("busy") + F.col("slot") * F.col("each"))
     )

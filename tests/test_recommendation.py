@@ -1,6 +1,6 @@
-"""Suggested assignees: the narrowest pool, dealt out greedily."""
+"""Suggested assignees: the narrowest pool that has time, dealt out greedily."""
 
-from collections import Counter
+from collections import defaultdict
 from datetime import date
 
 import pytest
@@ -43,7 +43,7 @@ def test_the_narrowest_pool_with_an_active_member_is_used(spark):
     waiting = [(task, None, 1, None) for task in (AUDIT, OTHER_AUDIT, SWEEP, 99)]
     suggestions = suggest(spark, done + waiting)
     assert [row.basis for row in suggestions] == ["same_task", "same_title", "anyone", "anyone"]
-    assert [row.person_id for row in suggestions] == ["slow", "slow", "quick", "slow"]
+    assert [row.person_id for row in suggestions] == ["slow", "slow", "quick", "quick"]
 
 
 def test_each_occurrence_goes_to_whoever_would_finish_it_first(spark):
@@ -53,12 +53,16 @@ def test_each_occurrence_goes_to_whoever_would_finish_it_first(spark):
         row.person_id: row.typical_days * (1 + 1 / (1 + row.past_assignments)) for row in suggestions
     }
     assert days_each["quick"] < days_each["slow"]
-    held = Counter(quick=6)
+    busy = {row.person_id: row.open_load * row.typical_days for row in suggestions}
     for row in suggestions:
-        assert row.person_id == min(days_each, key=lambda who: (held[who] + 1) * days_each[who])
-        held[row.person_id] += 1
-        finish = held[row.person_id] * days_each[row.person_id]
-        assert row.expected_days == pytest.approx(finish, rel=1e-3)
+        assert row.person_id == min(days_each, key=lambda who: busy[who] + days_each[who])
+        busy[row.person_id] += days_each[row.person_id]
+        assert row.expected_days == pytest.approx(busy[row.person_id], rel=1e-3)
+
+
+def test_an_overloaded_sole_holder_loses_to_a_free_colleague(spark):
+    (suggestion,) = suggest(spark, [(AUDIT, SLOW, 1, None)] * 50 + [(AUDIT, None, 1, None)])
+    assert (suggestion.person_id, suggestion.basis) == ("quick", "anyone")
 
 
 @pytest.mark.parametrize("data", ["typical", "awkward"])
@@ -76,3 +80,9 @@ def test_all_open_unassigned_work_gets_one_active_person(spark, request, data):
     suggestions = tracker_reports.recommend_assignees(spark, folder)
     assert rows_of(suggestions, "occurrence_key") == waiting.fetchall()
     assert set(rows_of(suggestions, "person_id")) <= set(active.fetchall())
+
+    queues = defaultdict(list)
+    for row in suggestions.orderBy("expected_days").collect():
+        queues[row.person_id].append(row.typical_days * (1 + 1 / (1 + row.past_assignments)))
+        busy = row.open_load * row.typical_days + sum(queues[row.person_id])
+        assert row.expected_days == pytest.approx(busy, rel=1e-3)
