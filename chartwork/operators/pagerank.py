@@ -37,10 +37,13 @@ def pagerank(
     state = links.where("base > 0").select("node", F.lit(1 / (1 - damping)).alias("value"))
     # Changes shrink by this factor from snapshot to snapshot, which bounds all that are to come.
     decay = damping**_STEPS_PER_SNAPSHOT
-    total, settled = 1.0, state.isEmpty()
+    total, least_change, settled = 1.0, np.inf, state.isEmpty()
     while not settled:
         state, change, total = _extrapolate(_snapshots(state, links))
         settled = change * decay / (1 - decay) <= tolerance * total
+        if not settled and not change < least_change:
+            raise ArithmeticError("PageRank has stopped converging; weights must be finite and positive")
+        least_change = change
     return state.select("node", (F.col("value") / total).alias("score"))
 
 
