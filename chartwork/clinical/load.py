@@ -20,19 +20,25 @@ from chartwork.model.table import Table
 from chartwork.operators.inserts import checked_append
 from chartwork.operators.screening import screen_duplicates, screen_parents, screen_values
 from chartwork.session import side_by_side
-from chartwork.sources.batches import batch_path
 from chartwork.sources.catalog import create_tables
 from chartwork.sources.output import (
     REFUSAL,
     JobOutput,
+    batch_path,
     quarantine_path,
     read_screened,
     write_screened,
 )
+from chartwork.sources.scratch import materialize
 from chartwork.sources.tables import Tables, read_table, table_path, union_all
 
 # The tables of a generation have all their parents in earlier ones.
-_GENERATIONS = ((PATIENT, PRACTITIONER), (ENCOUNTER, MEDICATION_REQUEST), (OBSERVATION,))
+GENERATIONS = ((PATIENT, PRACTITIONER), (ENCOUNTER, MEDICATION_REQUEST), (OBSERVATION,))
+
+
+def searched_by(table: Table) -> str:
+    """The column by which a table's files are sorted, so that one patient's records are found quickly."""
+    return "patient_id" if table.foreign_keys else table.key
 
 
 def screen_extract(extract: DataFrame, table: Table, loaded: Tables) -> DataFrame:
@@ -44,8 +50,8 @@ def screen_extract(extract: DataFrame, table: Table, loaded: Tables) -> DataFram
     screened = screen_values(extract.distinct(), table)
     if table.unique:
         first_registered = [F.col("created_at").isNull(), "created_at", "id"]
-        screened = screen_duplicates(screened, table.unique, first_registered)
-    return screen_parents(screened, table, loaded)
+        screened = screen_duplicates(materialize(screened), table.unique, first_registered)
+    return screen_parents(screened, table, loaded, extract)
 
 
 def load_extracts(
@@ -64,11 +70,10 @@ def load_extracts(
 
     def load(table: Table) -> tuple[str, DataFrame]:
         screen = partial(screen_extract, read_table(spark, source, table), table, loaded)
-        searched_by = "patient_id" if table.foreign_keys else table.key
-        write_screened(spark, *paths(table), screen, searched_by)
+        write_screened(spark, *paths(table), screen, searched_by(table))
         return table.name, read_table(spark, output, table)
 
-    for generation in _GENERATIONS:
+    for generation in GENERATIONS:
         loaded.update(side_by_side(spark, [partial(load, table) for table in generation]))
     if database:
         create_tables(spark, database, output, CLINICAL_TABLES)

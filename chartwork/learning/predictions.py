@@ -19,7 +19,7 @@ from chartwork.learning.mixed_model import MixedModel, Predictors
 from chartwork.operators.groups import present, records
 from chartwork.operators.joins import lookup
 from chartwork.sources import files
-from chartwork.sources.output import JobOutput
+from chartwork.sources.output import JobOutput, files_behind
 from chartwork.sources.scratch import materialize
 from chartwork.tracker.statuses import is_completed
 from chartwork.tracker.workload import with_assignee
@@ -103,7 +103,7 @@ def train_and_score(cases: DataFrame, target: Target, cutoff: date, output: str)
     the scored cases whose outcome is known by now.
     """
     spark = cases.sparkSession
-    job = JobOutput.claim(spark, output, f"predict-{target.name}", cutoff=cutoff)
+    job = JobOutput.claim(spark, output, f"predict-{target.name}", source=files_behind(cases), cutoff=cutoff)
     model_path = f"{output}/model"
 
     def score() -> DataFrame:

@@ -57,7 +57,8 @@ class Table:
     """A table whose first field is its primary key.
 
     ``unique`` lists the columns of its business key. ``redelivered`` marks extracts and feeds,
-    whose source may send the very same row more than once.
+    whose source may send the very same row more than once. Files are written in the order of
+    ``sorted_by``, so that a search on its first column can skip nearly all of them.
     """
 
     name: str
@@ -66,6 +67,7 @@ class Table:
     unique: tuple[str, ...] = ()
     rules: tuple[Rule, ...] = ()
     redelivered: bool = False
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:

@@ -188,6 +188,7 @@ FACT_TASK_OCCURRENCE = Table(
         Rule("chk_days_complete", "days_to_complete >= 0"),
         Rule("chk_days_assign", "days_from_assignment >= 0"),
     ),
+    sorted_by=("due_date_key", "occurrence_key"),
 )
 
 FACT_STATUS_CHANGE = Table(
@@ -217,6 +218,7 @@ FACT_STATUS_CHANGE = Table(
         *_AUDIT,
     ),
     rules=(Rule("chk_status_differs", "from_status_key <> to_status_key"),),
+    sorted_by=("task_definition_key", "change_key"),
 )
 
 _LOGGED_AT = Field("logged_at", TIMESTAMP, required=True)

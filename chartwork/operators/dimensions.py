@@ -1,7 +1,7 @@
 """Merging changes into slowly changing dimensions.
 
 Both merges return the whole new dimension. Rows that no change mentions pass through an anti join
-only, and audit times move only on rows whose values do.
+only, and audit times move only on rows whose values do. New keys lie above the stored ones and above ``after``.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ def merge_in_place(
     business_key: str,
     tracked: Sequence[str],
     load_time: datetime,
+    after: int = 0,
 ) -> DataFrame:
     """Type 1: overwrite the tracked values by business key, and add rows for new keys.
 
@@ -34,7 +35,7 @@ def merge_in_place(
     differs = F.col("_values") != F.struct(*tracked)
     merged = _stamped(merged, surrogate_key, differs, load_time)
     merged = merged.withColumns({name: F.col("_values")[name] for name in tracked})
-    return _with_untouched(dimension, merged, changes, surrogate_key, [business_key])
+    return _with_untouched(dimension, merged, changes, surrogate_key, [business_key], after)
 
 
 def merge_versions(
@@ -44,6 +45,7 @@ def merge_versions(
     business_key: str,
     tracked: Sequence[str],
     load_time: datetime,
+    after: int = 0,
 ) -> DataFrame:
     """Type 2: keep history as dated versions, rebuilding the timeline of every changed entity.
 
@@ -63,7 +65,7 @@ def merge_versions(
     timeline = as_timeline(merged, business_key, tracked, keep=F.col(surrogate_key).isNotNull())
     differs = F.col("_stored") != F.struct(*tracked, "expiry_date", "is_current")
     timeline = _stamped(timeline, surrogate_key, differs, load_time)
-    return _with_untouched(dimension, timeline, changes, surrogate_key, version)
+    return _with_untouched(dimension, timeline, changes, surrogate_key, version, after)
 
 
 def version_order(business_key: str) -> WindowSpec:
@@ -108,8 +110,8 @@ def _stamped(rows: DataFrame, key: str, differs: Column, load_time: datetime) ->
 
 
 def _with_untouched(
-    dimension: DataFrame, merged: DataFrame, changes: DataFrame, key: str, order: Sequence[str]
+    dimension: DataFrame, merged: DataFrame, changes: DataFrame, key: str, order: Sequence[str], after: int
 ) -> DataFrame:
     """Key the new rows by ``order``, which starts with the business key, and add all other rows."""
-    keyed = assign_keys(merged.select(dimension.columns), key, order, highest_key(dimension, key))
+    keyed = assign_keys(merged.select(dimension.columns), key, order, max(after, highest_key(dimension, key)))
     return keyed.unionByName(dimension.join(changes, order[0], "left_anti"))

@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import string
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartwork.model.table import Generated, Table
+from chartwork.model.table import TEXT, Generated, Table
 from chartwork.operators import screening
 from chartwork.operators.defaults import apply_defaults
 from chartwork.operators.keys import assign_keys, highest_key
-from chartwork.sources.batches import AppendTable, batch_path
+from chartwork.sources.batches import AppendTable
 from chartwork.sources.output import (
     REFUSAL,
     JobOutput,
+    batch_path,
     quarantine_path,
     read_screened,
     write_screened,
 )
 from chartwork.sources.scratch import materialize
-from chartwork.sources.tables import Tables, conform, table_path
+from chartwork.sources.tables import Tables, conform, read_table, shared_locations, table_path
 
 
 class BatchRefused(Exception):
@@ -42,33 +44,40 @@ def checked_append(
     parents: Tables | None = None,
     base: DataFrame | None = None,
     all_or_nothing: bool = False,
+    carry: Sequence[str] = (),
+    after: int = 0,
+    reasons: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Append the rows that keep every constraint to a table of ``folder``; quarantine the others.
 
-    Omitted columns get their defaults, and repeated rows count once. ``parents`` holds the tables
-    that foreign keys point at, and ``base`` any earlier rows of the table that are stored elsewhere.
+    Omitted columns get their defaults, and new identity keys lie above ``after``. ``parents`` holds the
+    tables that foreign keys point at, and ``base`` any earlier rows of the table that are stored elsewhere.
     ``batch_id`` names the delivery: running it again finishes it or repeats its result. Under a new
     number, rows whose primary key is in the table are refused as ``already_stored``.
 
-    Returns the offered rows with their ``refusal``, which is null on the inserted ones.
+    The ``carry`` columns, such as the source system's own id, are kept beside the declared ones. Equal
+    rows count once if they have such an id or their primary key. Without either, each is a new record.
+
+    Returns the offered rows with their ``refusal``, which is null on the inserted ones. ``reasons``
+    gives refusals other names.
     """
     spark = batch.sparkSession
     target = AppendTable(spark, table_path(folder, table), table.schema, base)
     paths = [batch_path(path, batch_id) for path in (target.path, quarantine_path(folder, table))]
 
     def judge() -> DataFrame:
-        stored = target.read()
-        rows = complete_rows(batch.distinct(), table, load_time, stored)
-        screened = _screen_insert(rows, table, stored, parents or {})
-        if all_or_nothing:
-            screened = materialize(screened)
-            if count := screening.refused(screened).count():
-                raise BatchRefused(table, screening.refused(screened), count)
+        stored = read_table(spark, folder, table) if shared_locations(spark, folder, table) else target.read()
+        rows = complete_rows(_records(batch, table, carry), table, load_time, stored, carry, after)
+        screened = _screen_insert(materialize(rows), table, stored, parents or {})
+        if reasons:
+            screened = screened.replace(dict(reasons), subset=REFUSAL)
+        if all_or_nothing and (count := screening.refused(screened).count()):
+            raise BatchRefused(table, screening.refused(screened), count)
         return screened
 
     if target.needs(batch_id):
-        write_screened(spark, *paths, judge)
-    return read_screened(spark, *paths, table)
+        write_screened(spark, *paths, judge, *table.sorted_by)
+    return read_screened(spark, *paths, table, *(batch.schema[name] for name in carry))
 
 
 def insert_with_defaults(
@@ -76,10 +85,10 @@ def insert_with_defaults(
 ) -> DataFrame:
     """Write a new table from rows that omit some columns, unchecked, and return it as written.
 
-    Repeated rows count once. The ``carry`` columns, such as the source system's own id, are stored
-    after the declared ones, so that generated keys can be traced back.
+    The ``carry`` columns are stored after the declared ones, so that generated keys can be traced back.
+    Equal rows count as in :func:`checked_append`.
     """
-    complete = partial(complete_rows, rows.distinct(), table, load_time, carry=carry)
+    complete = partial(complete_rows, _records(rows, table, carry), table, load_time, carry=carry)
     return output.write(f"{table.name}.parquet", complete)
 
 
@@ -89,25 +98,34 @@ def complete_rows(
     load_time: datetime,
     stored: DataFrame | None = None,
     carry: Sequence[str] = (),
+    after: int = 0,
 ) -> DataFrame:
     """Turn the columns of an insert into full rows, generating the primary key if it is omitted.
 
-    Identity keys continue after those in ``stored``. Generated keys are fixed before returning, so
-    the rows that are checked are the rows that are written.
+    Identity keys continue above those in ``stored`` and above ``after``. New UUIDs are random, so
+    store the result before using it twice.
     """
     unknown = sorted(set(rows.columns) - {*table.columns, *carry})
     if unknown:
         raise ValueError(f"{table.name} has no columns {unknown}")
     full = apply_defaults(rows, table, load_time)
-    generated = None if table.key in rows.columns else table.fields[0].default
-    if generated is Generated.IDENTITY:
-        after = 0 if stored is None else highest_key(stored, table.key)
-        full = assign_keys(full, table.key, rows.columns, after)
-    elif generated is Generated.UUID:
-        full = materialize(full)
+    if table.key not in rows.columns and table.fields[0].default is Generated.IDENTITY:
+        if stored is not None:
+            after = max(after, highest_key(stored, table.key))
+        full = assign_keys(full, table.key, [*carry, *rows.drop(*carry).columns], after)
     return conform(full, table, *carry)
 
 
+def lower_case_ids(rows: DataFrame, table: Table) -> DataFrame:
+    """Turn A to Z into a to z in the textual primary and foreign keys, for senders who vary their case."""
+    ids = [f.name for f in (table.fields[0], *table.foreign_keys) if f.type == TEXT and f.name in rows.columns]
+    return rows.withColumns({c: F.translate(c, string.ascii_uppercase, string.ascii_lowercase) for c in ids})
+
+
+def _records(rows: DataFrame, table: Table, carry: Sequence[str]) -> DataFrame:
+    return rows.distinct() if carry or table.key in rows.columns else rows
+
+
 def _screen_insert(rows: DataFrame, table: Table, stored: DataFrame, parents: Tables) -> DataFrame:
     screened = screening.screen_values(rows, table)
     screened = screening.screen_duplicates(screened, [table.key], table.columns)
@@ -119,4 +137,4 @@ def _screen_insert(rows: DataFrame, table: Table, stored: DataFrame, parents: Ta
         taken = screening.mark_found(screened, stored.select(*table.unique), "_taken")
         screened = screening.refuse(taken, F.col("_taken"), f"duplicate_{'_'.join(table.unique)}")
         screened = screening.screen_duplicates(screened, table.unique, [table.key])
-    return screening.screen_parents(screened, table, parents).select(*table.columns, REFUSAL)
+    return screening.screen_parents(screened, table, parents, rows).select(*rows.columns, REFUSAL)

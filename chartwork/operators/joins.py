@@ -27,6 +27,14 @@ def lookup(
     return left.join(right, [*keys, "_zero"], how).drop("_zero")
 
 
+def reference_matches(reference: str, target: str, own_key: str) -> Column:
+    """A join condition for a reference that is often null.
+
+    Should the join need a shuffle, rows without a reference go by their own key, not all by null.
+    """
+    return F.col(reference).isNotNull() & (F.coalesce(reference, own_key) == F.col(target))
+
+
 def version_on(rows: DataFrame, versions: DataFrame, key: str, day: Column) -> DataFrame:
     """Add the other columns of the version that is in force on each row's day; nulls if none is.
 

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartwork.model.table import Table
 from chartwork.sources.scratch import materialize
+from chartwork.sources.tables import Tables, union_all
+
+# Counting never gets this far, so a reference beyond it is no reason to leap there.
+_OUT_OF_REACH = 2**62
 
 
 def highest_key(stored: DataFrame, key: str) -> int:
@@ -16,6 +21,20 @@ def highest_key(stored: DataFrame, key: str) -> int:
     return stored.agg(F.zeroifnull(F.max(key))).first()[0]
 
 
+def highest_reference(data: Tables, declared: Iterable[Table], parent: Table) -> int:
+    """The greatest key of ``parent`` that a row in ``data`` names, whether or not it exists; else 0.
+
+    New keys must lie above it, or they would adopt the rows whose reference leads nowhere.
+    """
+    named = [
+        data[table.name].select(F.col(field.name).alias("key"))
+        for table in declared
+        for field in table.foreign_keys
+        if field.parent.name == parent.name and table.name in data
+    ]
+    return highest_key(union_all(named).where(F.col("key") < _OUT_OF_REACH), "key") if named else 0
+
+
 def assign_keys(rows: DataFrame, key: str, order: Sequence[str], after: int = 0) -> DataFrame:
     """Give the rows that have no ``key`` the numbers from ``after`` + 1 on, without gaps.
 

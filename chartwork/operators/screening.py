@@ -2,19 +2,25 @@
 
 Parquet enforces no constraints, so loads judge whole batches. Each row gets a ``refusal``: the first
 test it fails, or null if it passes them all.
+
+Tests against other rows look at key columns alone. What they find is stored, so that Spark knows its
+size and, while it is small, broadcasts it to the rows instead of shuffling those.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartwork.model.table import Table
+from chartwork.model.table import Field, Table
 from chartwork.operators.groups import present
-from chartwork.operators.joins import lookup
+from chartwork.operators.joins import lookup, reference_matches
+from chartwork.session import side_by_side
 from chartwork.sources.output import REFUSAL
+from chartwork.sources.scratch import materialize
 from chartwork.sources.tables import Tables
 
 
@@ -58,9 +64,12 @@ def refused(screened: DataFrame) -> DataFrame:
 
 
 def mark_found(rows: DataFrame, values: DataFrame, name: str) -> DataFrame:
-    """Add a flag that tells whether ``values`` has a row that agrees in all of its columns."""
-    known = values.distinct().withColumn(name, F.lit(True))
-    marked = lookup(rows, known, values.columns)
+    """Add a flag that tells whether ``values`` has a row that agrees in all of its columns.
+
+    While the rows are few, ``values`` is only scanned, however large it is.
+    """
+    found = values.join(_distinct_values(rows, *values.columns), values.columns, "left_semi")
+    marked = lookup(rows, materialize(found.distinct()).withColumn(name, F.lit(True)), values.columns)
     return marked.select(*rows.columns, F.col(name).isNotNull().alias(name))
 
 
@@ -69,7 +78,7 @@ def screen_duplicates(
 ) -> DataFrame:
     """Of the accepted rows that share a key, keep the first by ``precedence``; refuse the others."""
     rank = F.struct(*precedence)
-    contested = (
+    contested = materialize(
         present(accepted(screened), *key)
         .groupBy(*key)
         .agg(F.min(rank).alias("_winner"), F.count("*").alias("_claims"))
@@ -81,11 +90,23 @@ def screen_duplicates(
     return judged.select(screened.columns)
 
 
-def screen_parents(screened: DataFrame, table: Table, parents: Tables) -> DataFrame:
-    """Refuse, as ``missing_parent``, the rows with a non-null foreign key that leads nowhere."""
-    for field in table.foreign_keys:
-        keys = parents[field.parent.name].select(F.col(field.parent.key).alias(field.name))
-        orphan = F.col(field.name).isNotNull() & ~F.col("_found")
-        marked = mark_found(screened, keys, "_found")
-        screened = refuse(marked, orphan, "missing_parent").drop("_found")
+def screen_parents(screened: DataFrame, table: Table, parents: Tables, offered: DataFrame) -> DataFrame:
+    """Refuse, as ``missing_parent``, the rows with a non-null foreign key that leads nowhere.
+
+    The keys to look for are read from ``offered``, the rows as they were before any screening.
+    """
+
+    def missing(field: Field) -> DataFrame:
+        wanted = _distinct_values(offered, field.name).toDF("_missing")
+        keys = parents[field.parent.name].select(F.col(field.parent.key).alias("_missing"))
+        return materialize(wanted.join(keys.join(wanted, "_missing", "left_semi"), "_missing", "left_anti"))
+
+    searches = [partial(missing, field) for field in table.foreign_keys]
+    for field, values in zip(table.foreign_keys, side_by_side(screened.sparkSession, searches)):
+        marked = screened.join(values, reference_matches(field.name, "_missing", table.key), "left")
+        screened = refuse(marked, F.col("_missing").isNotNull(), "missing_parent").drop("_missing")
     return screened
+
+
+def _distinct_values(rows: DataFrame, *columns: str) -> DataFrame:
+    return materialize(present(rows, *columns).select(*columns).distinct())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -65,5 +66,6 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     Every action runs to its end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

@@ -14,16 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from chartwork.sources import files
-from chartwork.sources.output import publish
+from chartwork.sources.output import BATCH, batch_path, publish
 from chartwork.sources.tables import no_rows
 
-BATCH = "batch"
-
-
-def batch_path(folder: str, batch_id: int) -> str:
-    """Where a folder keeps one batch."""
-    return f"{folder}/{BATCH}={batch_id}"
-
 
 def batch_ids(spark: SparkSession, folder: str, before: int | None = None) -> list[int]:
     """The numbers of a folder's complete batches, ascending; only those below ``before`` if given."""

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from chartwork.model.table import Table
 from chartwork.sources import files
-from chartwork.sources.tables import table_path
+from chartwork.sources.tables import shared_locations, table_locations, table_path
 
 
 def sql_name(*parts: str) -> str:
@@ -19,7 +19,7 @@ def sql_name(*parts: str) -> str:
 
 def database_for(prefix: str, folder: str) -> str:
     """A database name that belongs to one folder and is the same on every run."""
-    return f"{prefix}_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
+    return f"{prefix}_{_tag(folder)}"
 
 
 def create_database(spark: SparkSession, database: str, folder: str) -> None:
@@ -38,14 +38,31 @@ def create_tables(spark: SparkSession, database: str, folder: str, tables: Itera
     """Declare a folder's tables, with their descriptions, as external tables of a database.
 
     A table that is declared already is pointed at this folder; its former files stay where they are.
+    A table that shares rows with other folders becomes a view over one external table per location.
     """
     create_database(spark, database, folder)
     for table in tables:
         name = sql_name(database, table.name)
-        location = files.qualified(spark, table_path(folder, table))
-        if spark.catalog.tableExists(name):
-            spark.sql("ALTER TABLE IDENTIFIER({name}) SET LOCATION {to}", name=name, to=location)
-        else:
-            spark.catalog.createTable(
-                name, location, "parquet", table.schema, table.comment, recursiveFileLookup="true"
-            )
+        if not shared_locations(spark, folder, table):
+            _create_table(spark, name, table, table_path(folder, table))
+            continue
+        parts = []
+        for location in table_locations(spark, folder, table):
+            parts.append(sql_name(database, f"{table.name}_part_{_tag(location)}"))
+            _create_table(spark, parts[-1], table, location)
+        rows = " UNION ALL ".join(f"SELECT * FROM {part}" for part in parts)
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {rows}")
+
+
+def _create_table(spark: SparkSession, name: str, table: Table, path: str) -> None:
+    location = files.qualified(spark, path)
+    if spark.catalog.tableExists(name):
+        spark.sql("ALTER TABLE IDENTIFIER({name}) SET LOCATION {to}", name=name, to=location)
+    else:
+        spark.catalog.createTable(
+            name, location, "parquet", table.schema, table.comment, recursiveFileLookup="true"
+        )
+
+
+def _tag(path: str) -> str:
+    return hashlib.sha256(path.encode()).hexdigest()[:12]

@@ -7,6 +7,7 @@ atomic folder renames and one writer per output.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import posixpath
@@ -17,13 +18,23 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from chartwork.model.table import TEXT, Table
 from chartwork.sources import files
-from chartwork.sources.tables import conform, no_rows, read_table, table_path
+from chartwork.sources.tables import (
+    conform,
+    no_rows,
+    read_table,
+    shared_list_path,
+    shared_locations,
+    table_path,
+)
 
 # The column that says why a row was refused. It is null on accepted rows.
 REFUSAL = "refusal"
+# A written table is a series of folders ``batch=<number>``, so that it can be continued in place.
+BATCH = "batch"
 
 Build = Callable[[], DataFrame]
 
@@ -68,11 +79,43 @@ class JobOutput:
 
     def write_table(self, table: Table, build: Build) -> DataFrame:
         """:meth:`write` a declared table, so that the folder can serve as a data folder."""
-        path = table_path(self.folder, table)
+        path = batch_path(table_path(self.folder, table), 0)
         if not files.exists(self.spark, path):
-            publish(conform(build(), table), path)
+            publish(in_stored_order(conform(build(), table), table), path)
         return read_table(self.spark, self.folder, table)
 
+    def share_table(self, table: Table, source: str) -> None:
+        """Start a table with the rows that the ``source`` folder has now, without copying them.
+
+        The source's files must be kept for as long as this folder is. Its later batches don't show here.
+        """
+        listing, stored = shared_list_path(self.folder, table), table_path(source, table)
+        if files.exists(self.spark, listing):
+            return
+        locations = shared_locations(self.spark, source, table)
+        if files.exists(self.spark, stored):
+            names = [name for name in files.children(self.spark, stored) if name.startswith(f"{BATCH}=")]
+            stored = files.qualified(self.spark, stored)
+            locations += [f"{stored}/{name}" for name in names] or [stored]
+        with staged(self.spark, listing) as path:
+            files.write_text(self.spark, path, json.dumps(locations, indent=1))
+
+
+def batch_path(folder: str, batch_id: int) -> str:
+    """Where a folder keeps one batch."""
+    return f"{folder}/{BATCH}={batch_id}"
+
+
+def in_stored_order(rows: DataFrame, table: Table) -> DataFrame:
+    """Sort rows as their table declares, if it does."""
+    return rows.orderBy(*table.sorted_by) if table.sorted_by else rows
+
+
+def files_behind(*inputs: DataFrame) -> str:
+    """A digest of the files that DataFrames read, by which a job tells its source from another."""
+    paths = sorted({path for rows in inputs for path in rows.inputFiles()})
+    return hashlib.sha256("\n".join(paths).encode()).hexdigest()
+
 
 @contextmanager
 def staged(spark: SparkSession, path: str) -> Iterator[str]:
@@ -120,10 +163,10 @@ def write_screened(
 
 
 def read_screened(
-    spark: SparkSession, accepted_path: str, refused_path: str, table: Table
+    spark: SparkSession, accepted_path: str, refused_path: str, table: Table, *carried: StructField
 ) -> DataFrame:
     """All rows that :func:`write_screened` wrote, each with its ``refusal``."""
-    schema = table.schema.add(REFUSAL, TEXT)
+    schema = StructType([*table.schema, *carried]).add(REFUSAL, TEXT)
     reader = spark.read.schema(schema)
     return reader.parquet(accepted_path).unionByName(reader.parquet(refused_path))
 

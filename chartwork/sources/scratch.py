@@ -18,7 +18,7 @@ from chartwork.sources.output import JobOutput
 _OWN_FOLDER = f"chartwork-{uuid4().hex}"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-# The folders that `materialize` has made inside the current call of `materialize_steps`.
+# The folders that `materialize` has made inside the innermost `working_tables` block.
 _working_folders: ContextVar[list[str]] = ContextVar("working_folders")
 
 
@@ -59,24 +59,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove, when the block ends, the folders that :func:`materialize` made in it and that are listed."""
+    made: list[str] = []
+    outer = _working_folders.set(made)
+    try:
+        yield made
+    finally:
+        _working_folders.reset(outer)
+    for path in made:
+        system, folder = files.locate(spark, path)
+        system.cancelDeleteOnExit(folder)
+        system.delete(folder, True)
+
+
 def materialize_steps(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """:func:`materialize` the result of several steps, and free the disk that the steps needed.
 
     Each step's shuffle files go as soon as it ends. The tables that ``build`` materialized go once
     the result is stored, so nothing but the result may refer to them.
     """
-    made: list[str] = []
-    with session_settings(spark, _RELEASE_SHUFFLES):
-        outer = _working_folders.set(made)
-        try:
-            rows = build()
-        finally:
-            _working_folders.reset(outer)
-        result = materialize(rows)
-    for path in made:
-        system, folder = files.locate(spark, path)
-        system.cancelDeleteOnExit(folder)
-        system.delete(folder, True)
+    with session_settings(spark, _RELEASE_SHUFFLES), working_tables(spark) as made:
+        result = materialize(build())
+        kept = made.pop()
+    _working_folders.get([]).append(kept)
     return result
 
 

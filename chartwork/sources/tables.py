@@ -1,7 +1,12 @@
-"""Reading declared tables. A data folder holds each as ``<name>.parquet``, a file or a folder."""
+"""Reading declared tables. A data folder holds each as ``<name>.parquet``, a file or a folder.
+
+A folder that a load has written may also share rows with earlier folders instead of copying them. It
+then lists their locations in ``<name>.shared.json``, and the table is those rows and its own.
+"""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -11,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartwork.model.table import Table
+from chartwork.sources import files
 
 Tables = Mapping[str, DataFrame]
 
@@ -20,9 +26,31 @@ def table_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.parquet"
 
 
+def shared_list_path(folder: str, table: Table) -> str:
+    """Where a data folder lists the locations whose rows it shares."""
+    return f"{folder}/{table.name}.shared.json"
+
+
+def shared_locations(spark: SparkSession, folder: str, table: Table) -> list[str]:
+    """The files and folders elsewhere whose rows belong to a folder's table."""
+    path = shared_list_path(folder, table)
+    return json.loads(files.read_text(spark, path)) if files.exists(spark, path) else []
+
+
+def table_locations(spark: SparkSession, folder: str, table: Table) -> list[str]:
+    """All places that hold rows of a folder's table; none if the folder lacks the table."""
+    own = table_path(folder, table)
+    return shared_locations(spark, folder, table) + ([own] if files.exists(spark, own) else [])
+
+
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Scan a table with its declared schema."""
-    return spark.read.schema(table.schema).parquet(table_path(folder, table)).select(table.columns)
+    reader = spark.read.schema(table.schema)
+    if shared_locations(spark, folder, table):
+        rows = reader.parquet(*table_locations(spark, folder, table), recursiveFileLookup=True)
+    else:
+        rows = reader.parquet(table_path(folder, table))
+    return rows.select(table.columns)
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> dict[str, DataFrame]:

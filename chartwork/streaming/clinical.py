@@ -14,11 +14,12 @@ from chartwork.model.clinical import OBSERVATION
 from chartwork.operators.groups import present, top_per_group
 from chartwork.operators.joins import lookup
 from chartwork.operators.screening import screen_parents, screen_values
-from chartwork.sources.batches import AppendTable, UpsertTable, batch_path
-from chartwork.sources.output import quarantine_path, write_screened
+from chartwork.sources.batches import AppendTable, UpsertTable
+from chartwork.sources.journal import Journal
+from chartwork.sources.output import batch_path, quarantine_path, write_screened
 from chartwork.sources.scratch import cached
 from chartwork.sources.tables import table_path
-from chartwork.streaming.runner import RunningJob, start_job
+from chartwork.streaming.runner import RunningJob, claim_output, start_job
 
 
 def ingest_observations(
@@ -29,17 +30,19 @@ def ingest_observations(
     interval: str | None = None,
 ) -> RunningJob:
     """Append each valid observation once, and quarantine the others. The parents are static."""
+    claim_output(output, "observation-ingest", observation)
     spark = observation.sparkSession
     target = AppendTable(spark, table_path(output, OBSERVATION), OBSERVATION.schema)
     parents = {"patient": patient, "encounter": encounter}
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        write_screened(
-            spark,
-            batch_path(target.path, batch_id),
-            batch_path(quarantine_path(output, OBSERVATION), batch_id),
-            lambda: screen_parents(screen_values(batch, OBSERVATION), OBSERVATION, parents),
-        )
+        with cached(batch):
+            write_screened(
+                spark,
+                batch_path(target.path, batch_id),
+                batch_path(quarantine_path(output, OBSERVATION), batch_id),
+                lambda: screen_parents(screen_values(batch, OBSERVATION), OBSERVATION, parents, batch),
+            )
 
     return start_job(observation.dropDuplicates(["id"]), append, target, output, interval)
 
@@ -51,6 +54,7 @@ def track_latest_encounters(
 
     A practitioner counts when first seen with the patient, so a patient's state stays one small row.
     """
+    claim_output(output, "latest-encounters", encounter)
     known = present(encounter, "patient_id")
     # The least of these is the newest encounter, undated ones last and ties to the smallest id.
     age = moment(datetime(1970, 1, 1)) - F.col("encounter_date")
@@ -83,6 +87,7 @@ def track_top_medications(
 
     Counts only grow, so a month's new leaders are among its old leaders and the changed counts.
     """
+    claim_output(output, "top-medications", medication_request)
     counts = (
         present(medication_request, "medication_name", "created_at")
         .select("id", month_index("created_at").alias("month"), "medication_name")
@@ -113,6 +118,7 @@ def track_hourly_vitals(
     observation: DataFrame, output: str, interval: str | None = None
 ) -> RunningJob:
     """Keep statistics of each patient's numeric readings per type, unit and clock hour."""
+    claim_output(output, "hourly-vitals", observation)
     readings = present(observation, "patient_id", "type", "unit", "recorded_at").select(
         "id",
         "patient_id",
@@ -147,8 +153,9 @@ def match_encounter_observations(
     """Pair observations with their encounter if taken within so many hours of it, in either order.
 
     A stream-to-stream join would keep every observation forever, and all of one encounter's in one
-    task. Here encounters are kept in a table, and an observation only if it has to wait for its own.
+    task. Here encounters are kept in a journal, and an observation only while it waits for its own.
     """
+    claim_output(output, "encounter-observations", encounter, observation)
     spark = encounter.sparkSession
     visits = present(encounter, "encounter_date").select(
         F.col("id").alias("encounter_id"), "patient_id", "practitioner_id", "encounter_date"
@@ -162,8 +169,8 @@ def match_encounter_observations(
         .select(columns)
         .dropDuplicates(["observation_id", "encounter_id"])
     )
-    known = AppendTable(spark, f"{output}/known_encounters", visits.schema)
-    waiting = AppendTable(spark, f"{output}/early_observations", readings.schema)
+    known = Journal(spark, f"{output}/known_encounters", visits.schema, "encounter_id")
+    waiting = Journal(spark, f"{output}/early_observations", readings.schema, "encounter_id")
     matches = AppendTable(spark, f"{output}/encounter_observations", arrivals.schema)
     deadline = F.timestamp_add("HOUR", F.lit(within_hours), "encounter_date")
     in_time = F.col("recorded_at").between(F.col("encounter_date"), deadline)
@@ -171,12 +178,18 @@ def match_encounter_observations(
     def match(batch: DataFrame, batch_id: int) -> None:
         new_visits = batch.where("observation_id IS NULL").select(visits.columns)
         new_readings = present(batch, "observation_id").select(readings.columns)
-        # An encounter is new only once, so a waiting observation is released only once.
-        released = lookup(waiting.read(before=batch_id), new_visits, "encounter_id", "inner")
+
+        def with_visits(rows: DataFrame, how: str) -> DataFrame:
+            return lookup(rows, known.rows_of(rows, before=batch_id + 1), "encounter_id", how)
+
         with cached(batch):
             known.append(new_visits, batch_id)
-            with cached(lookup(new_readings, known.read(), "encounter_id")) as resolved:
-                waiting.append(resolved.where("encounter_date IS NULL"), batch_id)
+            # An encounter is new only once, so a waiting observation is released only once.
+            released = waiting.rows_of(new_visits, before=batch_id)
+            released = lookup(released, new_visits, "encounter_id", "inner")
+            with cached(with_visits(new_readings, "left")) as resolved:
+                early = resolved.where("encounter_date IS NULL")
+                waiting.append(early, batch_id, keep=lambda rows: with_visits(rows, "left_anti"))
                 matches.append(resolved.unionByName(released).where(in_time), batch_id)
 
     return start_job(arrivals, match, matches, output, interval)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from chartwork.session import is_local, session_settings
 from chartwork.sources import files
 from chartwork.sources.batches import AppendTable, UpsertTable
 from chartwork.sources.output import JobOutput
+from chartwork.sources.scratch import working_tables
+from chartwork.sources.tables import shared_locations, table_path, union_all
 
 _SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -42,7 +45,15 @@ def read_stream(
         maxBytesPerTrigger=batch_bytes, maxFileAge="36500d", recursiveFileLookup=True
     )
     # Spark streams from a single file only if the path is a pattern, which the braces make it.
-    return reader.parquet(f"{folder}/{{{table.name}}}.parquet")
+    paths = map(posixpath.split, [*shared_locations(spark, folder, table), table_path(folder, table)])
+    stream = union_all(reader.parquet(f"{parent}/{{{name}}}") for parent, name in paths)
+    return stream.withMetadata(table.key, {"source": files.qualified(spark, folder)})
+
+
+def claim_output(output: str, job: str, *streams: DataFrame) -> None:
+    """Tie a folder to a job and the folders that :func:`read_stream` took its streams from."""
+    sources = [stream.schema[0].metadata.get("source") for stream in streams]
+    JobOutput.claim(streams[0].sparkSession, output, job, sources=sources)
 
 
 def start_job(
@@ -59,7 +70,6 @@ def start_job(
     which the numbered tables recognize, so no row is lost or repeated.
     """
     spark, progress = stream.sparkSession, f"{output}/_progress"
-    JobOutput.claim(spark, output, "stream", columns=stream.columns)
     may_be_repeat = files.exists(spark, progress)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
@@ -69,7 +79,8 @@ def start_job(
             batch.write.format("noop").mode("append").save()
             may_be_repeat = False
         # Spark turns adaptive execution off for stateful streams, but joins need it for hot keys.
-        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        adaptive = session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"})
+        with adaptive, working_tables(spark):
             apply(batch, batch_id)
 
     writer = (

@@ -1,7 +1,7 @@
 """Streams over the tracker's log and feeds.
 
 A late event can alter everything after it in an occurrence's or a person's history. Those two jobs
-therefore keep the valid rows in a journal table and work out the entities that a batch touches
+therefore keep the valid rows in a journal and work out the entities that a batch touches
 afresh, as ordinary distributed queries, so that no history has to fit in one task's state.
 """
 
@@ -17,12 +17,12 @@ from chartwork.model.table import Table
 from chartwork.model.tracker import COMPLETED, PERSON_FEED, STATUS_FEED
 from chartwork.operators.dimensions import as_timeline
 from chartwork.operators.groups import first_per_group
-from chartwork.operators.joins import lookup
 from chartwork.operators.ordered import latest_before, scan, total_before
-from chartwork.sources.batches import AppendTable, UpsertTable, batch_path
-from chartwork.sources.output import REFUSAL, quarantine_path, write_screened
+from chartwork.sources.batches import AppendTable, UpsertTable
+from chartwork.sources.journal import Journal
+from chartwork.sources.output import REFUSAL, batch_path, quarantine_path, write_screened
 from chartwork.sources.tables import Tables
-from chartwork.streaming.runner import RunningJob, start_job
+from chartwork.streaming.runner import RunningJob, claim_output, start_job
 from chartwork.tracker.status_log import validate_events
 from chartwork.tracker.views import audit_entries
 
@@ -40,6 +40,7 @@ def extend_audit_trail(
     fact_status_change: DataFrame, star: Tables, output: str, interval: str | None = None
 ) -> RunningJob:
     """Append a readable row for each new log row. The rest of the ``star`` is static."""
+    claim_output(output, "audit-trail", fact_status_change)
     entries = audit_entries({**star, "fact_status_change": fact_status_change})
     trail = AppendTable(entries.sparkSession, f"{output}/status_audit_trail", entries.schema)
     return start_job(entries, trail.append, trail, output, interval)
@@ -79,15 +80,16 @@ def _follow_journal(
 
     The stream itself keeps no state, so ``derive`` must not mind rows that were delivered twice.
     """
-    spark = screened.sparkSession
-    journal = AppendTable(spark, f"{output}/journal", feed.schema)
+    claim_output(output, f"follow-{feed.name}", screened)
+    spark, (key,) = screened.sparkSession, table.key
+    journal = Journal(spark, f"{output}/journal", feed.schema, key)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         refused_path = batch_path(quarantine_path(output, feed), batch_id)
-        write_screened(spark, batch_path(journal.path, batch_id), refused_path, lambda: batch)
-        arrived = journal.read_batch(batch_id)
-        touched = arrived.select(table.key).distinct()
-        earlier = lookup(journal.read(before=batch_id), touched, table.key, "left_semi")
+        write_screened(spark, batch_path(journal.batches.path, batch_id), refused_path, lambda: batch)
+        journal.compact(batch_id)
+        arrived = journal.batches.read_batch(batch_id)
+        earlier = journal.rows_of(arrived, before=batch_id)
         table.upsert(derive(arrived.unionByName(earlier)), batch_id)
 
     return start_job(screened, apply, table, output, interval)

@@ -1,4 +1,7 @@
-"""Loading the person and task feeds into their dimensions."""
+"""Loading the person and task feeds into their dimensions.
+
+Where facts point at a dimension, pass the greatest key that they name as ``after``; new keys lie above it.
+"""
 
 from __future__ import annotations
 
@@ -36,35 +39,41 @@ def latest_valid(feed: DataFrame, table: Table, *by: str) -> DataFrame:
     return fill_unsent(first_per_group(valid, by, [F.desc("change_id")]), table)
 
 
-def merge_people(dim_person: DataFrame, person_feed: DataFrame, load_time: datetime) -> DataFrame:
+def merge_people(
+    dim_person: DataFrame, person_feed: DataFrame, load_time: datetime, after: int = 0
+) -> DataFrame:
     """The person dimension with the feed's changes, back-dated ones included, as dated versions."""
     changes = latest_valid(person_feed, PERSON_FEED, "person_id", "effective_date")
-    return merge_versions(dim_person, changes, "person_key", "person_id", PERSON_VALUES, load_time)
+    return merge_versions(dim_person, changes, "person_key", "person_id", PERSON_VALUES, load_time, after)
 
 
 def merge_tasks(
-    dim_task_definition: DataFrame, task_feed: DataFrame, load_time: datetime
+    dim_task_definition: DataFrame, task_feed: DataFrame, load_time: datetime, after: int = 0
 ) -> DataFrame:
     """The task dimension with each task's last valid edit written over it."""
     changes = latest_valid(task_feed, TASK_FEED, "task_code")
     return merge_in_place(
-        dim_task_definition, changes, "task_definition_key", "task_code", TASK_VALUES, load_time
+        dim_task_definition, changes, "task_definition_key", "task_code", TASK_VALUES, load_time, after
     )
 
 
 def load_people(
-    dim_person: DataFrame, person_feed: DataFrame, output: JobOutput, load_time: datetime
+    dim_person: DataFrame, person_feed: DataFrame, output: JobOutput, load_time: datetime, after: int = 0
 ) -> DataFrame:
     """Quarantine the feed's invalid rows, and write and return the new person dimension."""
-    merge = partial(merge_people, dim_person, person_feed, load_time)
+    merge = partial(merge_people, dim_person, person_feed, load_time, after)
     return _load(output, DIM_PERSON, merge, PERSON_FEED, person_feed)
 
 
 def load_tasks(
-    dim_task_definition: DataFrame, task_feed: DataFrame, output: JobOutput, load_time: datetime
+    dim_task_definition: DataFrame,
+    task_feed: DataFrame,
+    output: JobOutput,
+    load_time: datetime,
+    after: int = 0,
 ) -> DataFrame:
     """Quarantine the feed's invalid rows, and write and return the new task dimension."""
-    merge = partial(merge_tasks, dim_task_definition, task_feed, load_time)
+    merge = partial(merge_tasks, dim_task_definition, task_feed, load_time, after)
     return _load(output, DIM_TASK_DEFINITION, merge, TASK_FEED, task_feed)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +11,15 @@ from pyspark.sql import functions as F
 
 from chartwork.model.tracker import FACT_TASK_OCCURRENCE
 from chartwork.sources import files
-from chartwork.sources.batches import batch_ids, batch_path
-from chartwork.sources.output import publish
+from chartwork.sources.batches import batch_ids
+from chartwork.sources.output import batch_path, staged
 from chartwork.sources.tables import no_rows
 
 _DUE_MONTH = "CAST(due_date_key div 100 AS INT)"
 # The name that Spark gives the folder of rows without a month.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
+# Lists the months that a batch replaces. A batch without it replaces the whole table.
+_REPLACED = "_months.json"
 
 
 @dataclass(frozen=True)
@@ -25,12 +29,23 @@ class OccurrencesByDueMonth:
     spark: SparkSession
     path: str
 
-    def write(self, occurrences: DataFrame) -> None:
-        """Replace, all at once, the months that occur in the rows. Other months are not touched."""
+    def write(self, occurrences: DataFrame, months: Sequence[int | None] | None = None) -> None:
+        """Replace the whole table or just the named ``months`` by the rows, all at once.
+
+        Months are YYYYMM, or None for the undated rows. One that gets no rows becomes empty. To move an
+        occurrence, name both of its months. A row outside the named months fails the write.
+        """
         batch_id = max(batch_ids(self.spark, self.path), default=-1) + 1
+        month = F.expr(_DUE_MONTH)
+        if months is not None:
+            named = F.nvl2(month, month.isin([m for m in months if m is not None]), F.lit(None in months))
+            month = F.when(named, month).otherwise(F.raise_error("A row is due outside the named months"))
         # Rebalancing gives each month few files, yet splits a crowded month over several tasks.
-        monthly = occurrences.withColumn("due_month", F.expr(_DUE_MONTH))
-        publish(monthly.hint("rebalance", "due_month"), batch_path(self.path, batch_id), "due_month")
+        monthly = occurrences.withColumn("due_month", month).hint("rebalance", "due_month")
+        with staged(self.spark, batch_path(self.path, batch_id)) as folder:
+            monthly.write.parquet(folder, partitionBy="due_month")
+            if months is not None:
+                files.write_text(self.spark, f"{folder}/{_REPLACED}", json.dumps(list(months)))
 
     def read(self) -> DataFrame:
         """All occurrences, undated ones included, with their ``due_month``."""
@@ -43,12 +58,16 @@ class OccurrencesByDueMonth:
         return self._read(wanted).where(F.col("due_date_key").between(first_key, last_key))
 
     def _folders(self) -> dict[int | None, str]:
-        folders = {}
-        for batch_id in batch_ids(self.spark, self.path):
+        folders, replaced = {}, set()
+        for batch_id in reversed(batch_ids(self.spark, self.path)):
             batch = batch_path(self.path, batch_id)
             for name in files.children(self.spark, batch):
-                month = name.removeprefix("due_month=")
-                folders[None if month == _UNDATED else int(month)] = f"{batch}/{name}"
+                label = name.removeprefix("due_month=")
+                if (month := None if label == _UNDATED else int(label)) not in replaced:
+                    folders[month] = f"{batch}/{name}"
+            if not files.exists(self.spark, f"{batch}/{_REPLACED}"):
+                break
+            replaced.update(json.loads(files.read_text(self.spark, f"{batch}/{_REPLACED}")))
         return folders
 
     def _read(self, folders: list[str]) -> DataFrame:

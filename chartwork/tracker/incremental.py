@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -9,9 +10,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartwork.model.table import Table
 from chartwork.model.tracker import (
-    DIM_DATE,
-    DIM_OCCURRENCE_STATUS,
+    DIM_PERSON,
+    DIM_TASK_DEFINITION,
     FACT_STATUS_CHANGE,
     FACT_TASK_OCCURRENCE,
     FEEDS,
@@ -19,17 +21,16 @@ from chartwork.model.tracker import (
     STAR_TABLES,
 )
 from chartwork.operators.joins import lookup
+from chartwork.operators.keys import highest_reference
 from chartwork.quality.report import star_violations
 from chartwork.session import side_by_side
-from chartwork.sources.catalog import create_database, create_tables, database_for
 from chartwork.sources.output import JobOutput
 from chartwork.sources.tables import Tables, read_tables
 from chartwork.tracker.dimension_loads import load_people, load_tasks
 from chartwork.tracker.refresh import refresh_measures, refresh_status, status_changes
 from chartwork.tracker.schedule import append_occurrences
-from chartwork.tracker.star import copy_star_table
-from chartwork.tracker.status_log import append_transitions
-from chartwork.tracker.views import create_views
+from chartwork.tracker.star import carry_over, serve_star
+from chartwork.tracker.status_log import append_transitions, log_ends
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,10 @@ def load_feeds(
     log so that new occurrences receive their events. Every stage publishes a write-once output, so
     a run that was stopped resumes after the last finished stage.
 
+    The new star shares the stored log's files and adds only its own transitions. The stored log is
+    summarized once, for both the new events and the statuses. New keys avoid every key that a stored
+    row names, so a reference that led nowhere still does and is still reported.
+
     The views of ``database`` move over last, once the new star is complete and has been checked.
     Until then they keep serving the previous star, which is not touched.
     """
@@ -56,37 +61,28 @@ def load_feeds(
     star = read_tables(spark, source, *LOADED_TABLES)
     person_feed, task_feed, status_feed = read_tables(spark, feeds, *FEEDS).values()
 
-    star["dim_person"], star["dim_task_definition"] = side_by_side(
+    def load_dimension(load: Callable[..., DataFrame], table: Table, feed: DataFrame) -> DataFrame:
+        return load(star[table.name], feed, job, load_time, highest_reference(star, STAR_TABLES, table))
+
+    star["dim_person"], star["dim_task_definition"], stored_ends, _ = side_by_side(
         spark,
         [
-            partial(load_people, star["dim_person"], person_feed, job, load_time),
-            partial(load_tasks, star["dim_task_definition"], task_feed, job, load_time),
+            partial(load_dimension, load_people, DIM_PERSON, person_feed),
+            partial(load_dimension, load_tasks, DIM_TASK_DEFINITION, task_feed),
+            partial(job.write, "stored_log_ends", partial(log_ends, star["fact_status_change"])),
+            partial(carry_over, source, job, load_time, FACT_STATUS_CHANGE),
         ],
     )
     facts = append_occurrences(star, task_feed, output, batch_id=0, load_time=load_time).read()
     star["fact_task_occurrence"] = facts
-    log = append_transitions(star, status_feed, output, batch_id=0, load_time=load_time).read()
+    logged = append_transitions(star, status_feed, output, 0, load_time, stored_ends).read_batch(0)
 
-    lagging = job.write("status_changes", partial(status_changes, facts, log))
+    lagging = job.write("status_changes", partial(status_changes, facts, log_ends(logged, stored_ends)))
     current = refresh_status(facts, lagging, load_time)
-    measure = partial(refresh_measures, current, load_time.date(), load_time)
-    side_by_side(
-        spark,
-        [
-            partial(job.write_table, FACT_TASK_OCCURRENCE, measure),
-            partial(job.write_table, FACT_STATUS_CHANGE, lambda: log),
-            partial(copy_star_table, source, job, DIM_OCCURRENCE_STATUS, load_time),
-            partial(copy_star_table, source, job, DIM_DATE, load_time),
-        ],
-    )
+    job.write_table(FACT_TASK_OCCURRENCE, partial(refresh_measures, current, load_time.date(), load_time))
     written = read_tables(spark, output, *STAR_TABLES)
     violations = job.write("violations", partial(star_violations, written))
-
-    # Each star has a database of its own, so a view switches from one whole star to the next.
-    star_database = database_for(database, output)
-    create_tables(spark, star_database, output, STAR_TABLES)
-    create_database(spark, database, output)
-    create_views(spark, database, star_database)
+    serve_star(spark, output, database)
     return LoadedStar(written, violations)
 
 

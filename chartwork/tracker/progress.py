@@ -9,7 +9,9 @@ from pyspark.sql.types import StructType
 from chartwork.functions.dates import in_month, month_index
 from chartwork.model.tracker import STATUS_CODES, STATUSES
 from chartwork.operators.groups import first_per_group, present
-from chartwork.sources.batches import AppendTable, UpsertTable
+from chartwork.sources.batches import AppendTable, UpsertTable, batch_ids
+from chartwork.sources.output import JobOutput, files_behind
+from chartwork.sources.scratch import materialize
 from chartwork.tracker.statuses import status_key_of
 
 _COUNTS = (
@@ -27,11 +29,13 @@ class TaskProgress:
     """Status counts per task under ``output``, starting from the stored occurrences.
 
     A batch of events first records how it moves each occurrence, then shifts the counts of only the
-    tasks concerned. Both writes are numbered, so a batch can be offered again or resumed at any point.
+    tasks concerned. Batches are numbered as they are delivered, and an event counts only if it is newer
+    than all known about its occurrence, so events may come in any order and any number of times.
     """
 
     def __init__(self, fact_task_occurrence: DataFrame, output: str) -> None:
         spark = fact_task_occurrence.sparkSession
+        JobOutput.claim(spark, output, "task-progress", source=files_behind(fact_task_occurrence))
         self._occurrences = fact_task_occurrence
         self._moves = AppendTable(spark, f"{output}/occurrence_moves", StructType.fromDDL(_MOVES))
         self._counts = UpsertTable(
@@ -47,48 +51,59 @@ class TaskProgress:
         counts = dim_task_definition.join(stored, "task_definition_key", "left").fillna(0)
         self._counts.upsert(counts, _STARTING_BATCH)
 
-    def merge(self, events: DataFrame, batch_id: int) -> None:
-        """Take in a batch of status events. Batch numbers are positive and ascend."""
-        if batch_id <= _STARTING_BATCH or self._counts.needs(_STARTING_BATCH):
-            raise ValueError("Batches are numbered from 1 and follow the starting counts")
-        if not self._counts.needs(batch_id):
-            return
-        self._moves.append(self._moves_of(events, batch_id), batch_id)
-        entered, left = F.col("to_status_key"), F.col("from_status_key")
-        net = [(F.count_if(entered == s.key) - F.count_if(left == s.key)).alias(s.code) for s in STATUSES]
-        shifts = (
-            self._moves.read_batch(batch_id)
-            .groupBy("task_definition_key")
-            .agg(F.struct(*net).alias("shift"))
-        )
-        touched = self._counts.read().join(shifts, "task_definition_key")
-        shifted = {code: F.col(code) + F.col("shift")[code] for code in STATUS_CODES}
-        self._counts.upsert(touched.withColumns(shifted), batch_id)
+    def merge(self, events: DataFrame) -> None:
+        """Take in a delivery of status events, after finishing one that a stopped run left half done."""
+        if self._counts.needs(_STARTING_BATCH):
+            raise ValueError("The starting counts must be written first")
+        last_batch = max(batch_ids(events.sparkSession, self._moves.path), default=_STARTING_BATCH)
+        self._shift_counts(last_batch)
+        moves = materialize(self._moves_of(events))
+        if not moves.isEmpty():
+            self._moves.append(moves, last_batch + 1)
+            self._shift_counts(last_batch + 1)
 
     def merge_by_month(self, status_feed: DataFrame) -> None:
-        """Take in whole months of a feed, oldest first, as one batch per month of ``logged_at``."""
-        month = month_index("logged_at")
-        for (index,) in sorted(status_feed.select(month).distinct().collect()):
-            self.merge(status_feed.where(in_month("logged_at", index)), batch_id=index)
+        """Take in a feed, or any part of one, as one delivery per month of ``logged_at``."""
+        for (index,) in sorted(status_feed.select(month_index("logged_at")).distinct().collect()):
+            self.merge(status_feed.where(in_month("logged_at", index)))
 
     def read(self) -> DataFrame:
         """The current counts of every task."""
         return self._counts.read().drop("task_definition_key")
 
-    def _moves_of(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """Each occurrence's last event in the batch, if it is newer than all known about it."""
+    def _moves_of(self, events: DataFrame) -> DataFrame:
+        """Each occurrence's last event in the delivery, if it is newer than all known about it.
+
+        The events are stored first, so that Spark can narrow the fact and the earlier moves to them.
+        """
         newest_first = [F.desc("changed_at"), F.desc("event_id")]
         position = F.struct("changed_at", "event_id")
-        coded = events.withColumn("to_status_key", status_key_of("status_code"))
-        usable = present(coded, "occurrence_id", "changed_at", "to_status_key")
-        last_moves = first_per_group(
-            self._moves.read(before=batch_id), ["occurrence_key"], newest_first
-        ).select("occurrence_key", position.alias("reached"), F.col("to_status_key").alias("moved_to"))
-        return (
-            first_per_group(usable, ["occurrence_id"], newest_first)
-            .join(self._occurrences, "occurrence_id")
+        entered = status_key_of("status_code").alias("to_status_key")
+        coded = events.select("occurrence_id", "changed_at", "event_id", entered)
+        latest = materialize(first_per_group(present(coded, *coded.columns), ["occurrence_id"], newest_first))
+        placed = materialize(
+            latest.join(self._occurrences, "occurrence_id")
             .where("changed_at > updated_on")
-            .join(last_moves, "occurrence_key", "left")
+            .select(*latest.columns, "occurrence_key", "task_definition_key", "status_key")
+        )
+        earlier = self._moves.read().join(placed, "occurrence_key", "left_semi")
+        last_moves = first_per_group(earlier, ["occurrence_key"], newest_first).select(
+            "occurrence_key", position.alias("reached"), F.col("to_status_key").alias("moved_to")
+        )
+        return (
+            placed.join(last_moves, "occurrence_key", "left")
             .where(F.col("reached").isNull() | (position > F.col("reached")))
             .withColumn("from_status_key", F.coalesce("moved_to", "status_key"))
         )
+
+    def _shift_counts(self, batch_id: int) -> None:
+        """Apply a stored batch of moves to the counts, unless that has been done."""
+        if not self._counts.needs(batch_id):
+            return
+        entered, left = F.col("to_status_key"), F.col("from_status_key")
+        net = [(F.count_if(entered == s.key) - F.count_if(left == s.key)).alias(s.code) for s in STATUSES]
+        moves = self._moves.read_batch(batch_id)
+        shifts = moves.groupBy("task_definition_key").agg(F.struct(*net).alias("shift"))
+        touched = self._counts.read().join(shifts, "task_definition_key")
+        shifted = {code: F.col(code) + F.col("shift")[code] for code in STATUS_CODES}
+        self._counts.upsert(touched.withColumns(shifted), batch_id)

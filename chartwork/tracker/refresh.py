@@ -5,7 +5,7 @@ Each refresh returns the whole fact table and moves ``updated_on`` only on the r
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -14,34 +14,38 @@ from pyspark.sql import functions as F
 
 from chartwork.functions.dates import date_key, key_date, moment
 from chartwork.model.tracker import FACT_TASK_OCCURRENCE
-from chartwork.sources.output import JobOutput
-from chartwork.tracker.status_log import last_logged
-from chartwork.tracker.statuses import is_completed, is_known_status
+from chartwork.sources.output import JobOutput, files_behind
+from chartwork.tracker.status_log import log_ends
+from chartwork.tracker.statuses import is_completed
 
 
-def status_changes(fact_task_occurrence: DataFrame, fact_status_change: DataFrame) -> DataFrame:
-    """The occurrences whose status or completion date lags behind the log, with the new values.
+def status_changes(fact_task_occurrence: DataFrame, ends: DataFrame) -> DataFrame:
+    """The occurrences whose status or completion date lags behind the log's ``ends``, with the new values.
 
     Work that was reopened loses its completion date.
     """
+    status = "last_known.to_status_key"
     values = {
-        "status_key": F.col("last_status_key"),
-        "completed_date_key": F.when(is_completed("last_status_key"), date_key("last_changed_at")),
+        "status_key": F.col(status),
+        "completed_date_key": F.when(is_completed(status), date_key("last_known.changed_at")),
     }
-    latest = last_logged(fact_status_change.where(is_known_status("to_status_key")))
     return (
-        fact_task_occurrence.join(latest, "occurrence_key")
+        fact_task_occurrence.join(ends.where("last_known IS NOT NULL"), "occurrence_key")
         .where(_differs(values))
         .withColumns({"old_status_key": F.col("status_key"), **values})
         .select("occurrence_key", "occurrence_id", "old_status_key", *values)
     )
 
 
-def refresh_status(
-    fact_task_occurrence: DataFrame, changes: DataFrame, load_time: datetime
+def refresh_status(fact_task_occurrence: DataFrame, changes: DataFrame, load_time: datetime) -> DataFrame:
+    """Merge :func:`status_changes` into the fact table."""
+    return merge_changes(fact_task_occurrence, changes, ("status_key", "completed_date_key"), load_time)
+
+
+def merge_changes(
+    fact_task_occurrence: DataFrame, changes: DataFrame, names: Sequence[str], load_time: datetime
 ) -> DataFrame:
-    """Merge :func:`status_changes` into the fact table. While they are few, it needs no shuffle."""
-    names = ("status_key", "completed_date_key")
+    """Give some occurrences new values in the named columns. While they are few, it needs no shuffle."""
     updates = changes.select("occurrence_key", F.struct(*names).alias("_new"))
     current = F.coalesce("_new", F.struct(*names))
     merged = fact_task_occurrence.join(updates, "occurrence_key", "left")
@@ -75,8 +79,9 @@ def write_status_refresh(
 ) -> DataFrame:
     """Write the status changes and the refreshed fact table to ``output``; return the changes."""
     spark = fact_task_occurrence.sparkSession
-    job = JobOutput.claim(spark, output, "status-refresh", load_time=load_time)
-    find = partial(status_changes, fact_task_occurrence, fact_status_change)
+    source = files_behind(fact_task_occurrence, fact_status_change)
+    job = JobOutput.claim(spark, output, "status-refresh", source=source, load_time=load_time)
+    find = partial(status_changes, fact_task_occurrence, log_ends(fact_status_change))
     changes = job.write("changes", find)
     merge = partial(refresh_status, fact_task_occurrence, changes, load_time)
     job.write_table(FACT_TASK_OCCURRENCE, merge)
@@ -88,7 +93,8 @@ def write_measure_refresh(
 ) -> DataFrame:
     """Write the fact table with fresh measures to ``output``; return the changes."""
     spark = fact_task_occurrence.sparkSession
-    job = JobOutput.claim(spark, output, "measure-refresh", as_of=as_of, load_time=load_time)
+    source = files_behind(fact_task_occurrence)
+    job = JobOutput.claim(spark, output, "measure-refresh", source=source, as_of=as_of, load_time=load_time)
     recompute = partial(refresh_measures, fact_task_occurrence, as_of, load_time)
     written = job.write_table(FACT_TASK_OCCURRENCE, recompute)
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartwork.functions.dates import date_key
-from chartwork.model.tracker import FACT_TASK_OCCURRENCE, NOT_STARTED, TASK_FEED
+from chartwork.model.tracker import FACT_TASK_OCCURRENCE, NOT_STARTED, STAR_TABLES, TASK_FEED
 from chartwork.operators.defaults import apply_defaults
-from chartwork.operators.keys import assign_keys, highest_key
+from chartwork.operators.keys import assign_keys, highest_key, highest_reference
 from chartwork.operators.screening import accepted, refused
 from chartwork.session import shuffle_partitions
 from chartwork.sources.batches import AppendTable
@@ -23,9 +23,12 @@ MAX_OCCURRENCES = 32_767
 
 
 def screen_schedules(task_feed: DataFrame) -> DataFrame:
-    """Each task's last valid edit, refused if it asks for more occurrences than can be numbered."""
-    oversized = F.when(F.col("max_occurrences") > MAX_OCCURRENCES, "too_many_occurrences")
-    return latest_valid(task_feed, TASK_FEED, "task_code").withColumn(REFUSAL, oversized)
+    """Each task's last valid edit, refused if its occurrences can't all be numbered or named."""
+    id_limit = next(f.max_length for f in FACT_TASK_OCCURRENCE.fields if f.name == "occurrence_id")
+    verdict = F.when(F.col("max_occurrences") > MAX_OCCURRENCES, "too_many_occurrences").when(
+        F.length(_occurrence_id(_occurrence_count())) > id_limit, "id_too_long"
+    )
+    return latest_valid(task_feed, TASK_FEED, "task_code").withColumn(REFUSAL, verdict)
 
 
 def expand_occurrences(schedules: DataFrame) -> DataFrame:
@@ -34,18 +37,15 @@ def expand_occurrences(schedules: DataFrame) -> DataFrame:
     Monthly dates are counted from the start, so 31 January gives 28 February and then 31 March.
     """
     cadence, index = F.col("cadence"), F.col("occurrence_index")
-    count = F.when(cadence == "once", 1).otherwise(F.col("max_occurrences"))
     due_date = (
         F.when(cadence == "monthly", F.add_months("start_date", index - 1))
         .when(cadence == "weekly", F.date_add("start_date", 7 * (index - 1)))
         .otherwise(F.date_add("start_date", index - 1))
     )
-    infix = F.when(index < 10, "-OCC-0").otherwise("-OCC-")
     # Schedules are small next to what they expand to, so Spark would not spread them by itself.
     spread = schedules.repartition(shuffle_partitions(schedules.sparkSession), "task_code")
-    return spread.withColumn("occurrence_index", F.explode(F.sequence(F.lit(1), count))).withColumns(
-        {"occurrence_id": F.concat("task_code", infix, index.cast("string")), "due_date": due_date}
-    )
+    expanded = spread.withColumn("occurrence_index", F.explode(F.sequence(F.lit(1), _occurrence_count())))
+    return expanded.withColumns({"occurrence_id": _occurrence_id(index), "due_date": due_date})
 
 
 def new_occurrences(schedules: DataFrame, star: Tables, load_time: datetime) -> DataFrame:
@@ -78,7 +78,8 @@ def new_occurrences(schedules: DataFrame, star: Tables, load_time: datetime) ->
         .join(stored, "occurrence_id", "left_anti")
     )
     order = ["task_definition_key", "occurrence_index"]
-    keyed = assign_keys(missing, "occurrence_key", order, highest_key(stored, "occurrence_key"))
+    logged = highest_reference(star, STAR_TABLES, FACT_TASK_OCCURRENCE)
+    keyed = assign_keys(missing, "occurrence_key", order, max(logged, highest_key(stored, "occurrence_key")))
     return conform(apply_defaults(keyed, FACT_TASK_OCCURRENCE, load_time), FACT_TASK_OCCURRENCE)
 
 
@@ -98,3 +99,11 @@ def append_occurrences(
         current = {**star, "fact_task_occurrence": facts.read()}
         facts.append(new_occurrences(accepted(schedules), current, load_time), batch_id)
     return facts
+
+
+def _occurrence_count() -> Column:
+    return F.when(F.col("cadence") == "once", 1).otherwise(F.col("max_occurrences"))
+
+
+def _occurrence_id(index: Column) -> Column:
+    return F.concat("task_code", F.when(index < 10, "-OCC-0").otherwise("-OCC-"), index.cast("string"))

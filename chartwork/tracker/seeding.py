@@ -9,18 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwork.model.tracker import (
-    CADENCES,
     DIM_OCCURRENCE_STATUS,
     DIM_PERSON,
     DIM_TASK_DEFINITION,
     FACT_STATUS_CHANGE,
     FACT_TASK_OCCURRENCE,
-    PRIORITIES,
+    PERSON_FEED,
+    TASK_FEED,
 )
-from chartwork.operators.groups import first_per_group, present
+from chartwork.operators.defaults import fill_unsent
+from chartwork.operators.groups import first_per_group
 from chartwork.operators.inserts import complete_rows
+from chartwork.operators.screening import accepted, screen_values
 from chartwork.session import side_by_side
-from chartwork.sources.output import JobOutput
+from chartwork.sources.output import JobOutput, files_behind
 from chartwork.sources.tables import literal_rows, no_rows, union_all
 from chartwork.tracker.statuses import status_dimension
 
@@ -61,18 +63,13 @@ def sample_rows(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
 def first_feed_rows(person_feed: DataFrame, task_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each person and each task as their feed first usably described them.
 
-    A priority that is missing or unknown starts as normal, so that the task isn't lost over it.
+    People start as active whatever the feed says, so their status is not judged.
     """
-    people = present(person_feed, "person_id", "first_name", "last_name", "effective_date")
-    tasks = present(task_feed, "task_code", "task_title").where(
-        (F.col("max_occurrences") > 0) & F.col("cadence").isin(*CADENCES)
-    )
-    priority = F.when(F.col("priority").isin(*PRIORITIES), F.col("priority")).otherwise("normal")
+    people = accepted(screen_values(person_feed.withColumn("person_status", F.lit("active")), PERSON_FEED))
+    tasks = fill_unsent(accepted(screen_values(task_feed, TASK_FEED)), TASK_FEED)
     return (
         first_per_group(people, ["person_id"], ["change_id"]).select(*_PERSON_COLUMNS),
-        first_per_group(tasks, ["task_code"], ["change_id"])
-        .withColumn("priority", priority)
-        .select(*_TASK_COLUMNS, "task_description"),
+        first_per_group(tasks, ["task_code"], ["change_id"]).select(*_TASK_COLUMNS, "task_description"),
     )
 
 
@@ -84,8 +81,8 @@ def seed_dimensions(
     Keys count from 1. State and audit columns that the rows omit get their defaults, of which the
     listing shows one as ``default_flag``. With two empty facts, ``output`` is ready for a first load.
     """
-    spark = people.sparkSession
-    job = JobOutput.claim(spark, output, "tracker-seed", load_time=load_time)
+    spark, source = people.sparkSession, files_behind(people, tasks)
+    job = JobOutput.claim(spark, output, "tracker-seed", source=source, load_time=load_time)
     seeds = {
         DIM_OCCURRENCE_STATUS: partial(status_dimension, spark, load_time),
         DIM_PERSON: partial(complete_rows, people, DIM_PERSON, load_time),
@@ -98,9 +95,9 @@ def seed_dimensions(
     )
     full_name = "first_name || ' ' || last_name"
     listed = [
-        status.selectExpr("'status'", "status_code", "status_key", "status_label", "is_active"),
-        person.selectExpr("'person'", "person_id", "person_key", full_name, "is_current"),
-        task.selectExpr("'task'", "task_code", "task_definition_key", "task_title", "is_active"),
+        status.selectExpr("'status'", "status_code", "status_key", "status_label", "is_active", "NULL"),
+        person.selectExpr("'person'", "person_id", "person_key", full_name, "is_current", "NULL"),
+        task.selectExpr("'task'", "task_code", "task_definition_key", "task_title", "is_active", "priority"),
     ]
-    names = ["dimension", "business_key", "surrogate_key", "label", "default_flag"]
+    names = ["dimension", "business_key", "surrogate_key", "label", "default_flag", "priority"]
     return union_all(rows.toDF(*names) for rows in listed)

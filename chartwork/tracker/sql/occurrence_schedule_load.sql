@@ -8,6 +8,7 @@ WITH winners AS (
     SELECT *, unnest(range(if(cadence = 'once', 1, max_occurrences)))::INT AS step
     FROM winners
     WHERE is_active IS NOT false AND start_date IS NOT NULL AND max_occurrences <= 32767
+      AND length(printf('%s-OCC-%02d', task_code, if(cadence = 'once', 1, max_occurrences))) <= 100
 ), planned AS (
     SELECT *, printf('%s-OCC-%02d', task_code, step + 1) AS occurrence_id,
            start_date + CASE cadence WHEN 'monthly' THEN to_months(step)

@@ -28,6 +28,7 @@ WITH days AS (
                    AND logged_at::DATE BETWEEN effective_date AND expiry_date) AS is_assigned
     FROM edits
     WHERE is_active IS NOT false AND start_date IS NOT NULL AND max_occurrences <= 32767
+      AND length(printf('%s-OCC-%02d', task_code, if(cadence = 'once', 1, max_occurrences))) <= 100
 ), occurrences AS (
     SELECT occurrence_id, task_code, coalesce(edits.task_title, task.task_title) AS task_title,
            person_id AS assignee_person_id, status_key, assigned_date_key, due_date_key,

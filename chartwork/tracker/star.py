@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from chartwork.model.table import Table
 from chartwork.model.tracker import DIM_DATE, DIM_OCCURRENCE_STATUS, STAR_TABLES
 from chartwork.session import side_by_side
-from chartwork.sources import files
-from chartwork.sources.catalog import create_tables, sql_name
+from chartwork.sources.catalog import create_database, create_tables, database_for, sql_name
 from chartwork.sources.output import JobOutput
-from chartwork.sources.tables import read_table, table_path, union_all
+from chartwork.sources.tables import read_table, table_locations, union_all
 from chartwork.tracker.calendar import build_calendar
 from chartwork.tracker.statuses import status_dimension
 from chartwork.tracker.views import VIEWS, create_views
@@ -24,7 +23,7 @@ _DERIVED = {DIM_OCCURRENCE_STATUS.name: status_dimension, DIM_DATE.name: build_c
 
 def read_star_table(spark: SparkSession, folder: str, table: Table, now: datetime) -> DataFrame:
     """A table of the star. The status and date dimensions are derived if the folder lacks them."""
-    if table.name in _DERIVED and not files.exists(spark, table_path(folder, table)):
+    if table.name in _DERIVED and not table_locations(spark, folder, table):
         return _DERIVED[table.name](spark, now)
     return read_table(spark, folder, table)
 
@@ -40,6 +39,32 @@ def copy_star_table(source: str, output: JobOutput, table: Table, load_time: dat
     return output.write_table(table, partial(read_star_table, output.spark, source, table, load_time))
 
 
+def carry_over(source: str, output: JobOutput, load_time: datetime, *shared: Table) -> None:
+    """Give a new star the two small fixed dimensions, and let it share some tables with the source."""
+    for table in (DIM_OCCURRENCE_STATUS, DIM_DATE):
+        copy_star_table(source, output, table, load_time)
+    for table in shared:
+        output.share_table(table, source)
+
+
+def store_star(spark: SparkSession, source: str, output: str, load_time: datetime) -> None:
+    """Write all six tables anew, the log sorted by task and the occurrences by due date.
+
+    The result shares no files, so this is also how a long line of loads is compacted.
+    """
+    job = JobOutput.claim(spark, output, "tracker-setup", source=source)
+    side_by_side(spark, [partial(copy_star_table, source, job, t, load_time) for t in STAR_TABLES])
+
+
+def serve_star(spark: SparkSession, folder: str, database: str) -> None:
+    """Point the four views of ``database`` at the star in a folder, as it is now."""
+    # Each star has a database of its own, so a view switches from one whole star to the next.
+    star_database = database_for(database, folder)
+    create_tables(spark, star_database, folder, STAR_TABLES)
+    create_database(spark, database, folder)
+    create_views(spark, database, star_database)
+
+
 def set_up_star(
     spark: SparkSession, source: str, output: str, database: str, load_time: datetime
 ) -> DataFrame:
@@ -47,8 +72,7 @@ def set_up_star(
 
     The source's rows are taken over unchecked. Running it again leaves everything as it is.
     """
-    job = JobOutput.claim(spark, output, "tracker-setup", source=source)
-    side_by_side(spark, [partial(copy_star_table, source, job, t, load_time) for t in STAR_TABLES])
+    store_star(spark, source, output, load_time)
     create_tables(spark, database, output, STAR_TABLES)
     create_views(spark, database, database)
 

@@ -14,16 +14,15 @@ from chartwork.model.table import BIGINT
 from chartwork.model.tracker import FACT_STATUS_CHANGE, STATUS_FEED
 from chartwork.operators import screening
 from chartwork.operators.defaults import apply_defaults
-from chartwork.operators.groups import first_per_group
 from chartwork.operators.joins import lookup
 from chartwork.operators.keys import assign_keys, highest_key
 from chartwork.operators.ordered import latest_before, scan
-from chartwork.sources.batches import BATCH, AppendTable
-from chartwork.sources.output import REFUSAL, quarantine_path
+from chartwork.sources.batches import AppendTable
+from chartwork.sources.output import BATCH, REFUSAL, in_stored_order, quarantine_path
 from chartwork.sources.scratch import materialize
-from chartwork.sources.tables import Tables
+from chartwork.sources.tables import Tables, table_path
 from chartwork.tracker.dimension_loads import with_person_key
-from chartwork.tracker.statuses import status_key_of
+from chartwork.tracker.statuses import is_known_status, status_key_of
 
 
 def validate_events(status_feed: DataFrame) -> DataFrame:
@@ -32,26 +31,40 @@ def validate_events(status_feed: DataFrame) -> DataFrame:
     return status_feed.withColumn(REFUSAL, verdict)
 
 
-def last_logged(fact_status_change: DataFrame) -> DataFrame:
-    """Each occurrence's ``last_status_key`` and ``last_changed_at``; the key breaks ties in time."""
-    newest_first = [F.desc("changed_at"), F.desc("change_key")]
-    return first_per_group(fact_status_change, ["occurrence_key"], newest_first).select(
+def log_ends(fact_status_change: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each occurrence's ``last`` log entry and its ``last_known``, the last with a known status.
+
+    The key breaks ties in time. Given the ends of the ``earlier`` log, only newer rows need be passed.
+    """
+    entry = F.struct("changed_at", "change_key", "to_status_key")
+    entries = fact_status_change.select(
         "occurrence_key",
-        F.col("to_status_key").alias("last_status_key"),
-        F.col("changed_at").alias("last_changed_at"),
+        entry.alias("last"),
+        F.when(is_known_status("to_status_key"), entry).alias("last_known"),
     )
+    if earlier is not None:
+        entries = entries.unionByName(earlier)
+    return entries.groupBy("occurrence_key").agg(*(F.max(end).alias(end) for end in ("last", "last_known")))
 
 
-def screen_events(status_feed: DataFrame, star: Tables) -> DataFrame:
+def screen_events(status_feed: DataFrame, star: Tables, ends: DataFrame | None = None) -> DataFrame:
     """Judge each event once, adding its occurrence's keys and last logged status.
 
     An event that is not later than the occurrence's log is refused as ``late``: taking it in would
-    alter the from-status of a row that has been stored for good.
+    alter the from-status of a row that has been stored for good. Both facts are narrowed to the feed's
+    occurrences before anything is shuffled. Pass the :func:`log_ends` if they are at hand.
     """
-    keys = star["fact_task_occurrence"].select(
-        "occurrence_id", "occurrence_key", "task_definition_key"
+    named = materialize(status_feed.select("occurrence_id").distinct())
+    keys = star["fact_task_occurrence"].select("occurrence_id", "occurrence_key", "task_definition_key")
+    keys = materialize(keys.join(named, "occurrence_id", "left_semi"))
+    if ends is None:
+        ends = log_ends(lookup(star["fact_status_change"], keys, "occurrence_key", "left_semi"))
+    else:
+        ends = ends.join(keys, "occurrence_key", "left_semi")
+    last = ends.selectExpr(
+        "occurrence_key", "last.to_status_key AS last_status_key", "last.changed_at AS last_changed_at"
     )
-    occurrences = keys.join(last_logged(star["fact_status_change"]), "occurrence_key", "left")
+    occurrences = keys.join(last, "occurrence_key", "left")
     events = lookup(validate_events(status_feed.distinct()), occurrences, "occurrence_id")
     events = screening.refuse(events, F.col("occurrence_key").isNull(), "unknown_occurrence")
     return screening.refuse(events, F.col("changed_at") <= F.col("last_changed_at"), "late")
@@ -89,26 +102,33 @@ def new_transitions(events: DataFrame, star: Tables, load_time: datetime) -> Dat
 
 
 def append_transitions(
-    star: Tables, status_feed: DataFrame, output: str, batch_id: int, load_time: datetime
+    star: Tables,
+    status_feed: DataFrame,
+    output: str,
+    batch_id: int,
+    load_time: datetime,
+    ends: DataFrame | None = None,
 ) -> AppendTable:
     """Log the feed's transitions as one batch, and return the log that now includes it.
 
-    Batches are kept under ``output`` and continue the star's log without copying it.
+    Batches are kept under ``output`` and continue the star's log without copying it. ``ends`` may
+    give the :func:`log_ends` of all that is logged so far.
     """
     spark = status_feed.sparkSession
     log = AppendTable(
         spark,
-        f"{output}/appended/fact_status_change",
+        table_path(output, FACT_STATUS_CHANGE),
         FACT_STATUS_CHANGE.schema.add("event_id", BIGINT),
         base=star["fact_status_change"],
     )
     if log.needs(batch_id):
         current = {**star, "fact_status_change": log.read()}
-        events = materialize(screen_events(status_feed, current))
+        events = materialize(screen_events(status_feed, current, ends))
         set_aside = screening.refused(events).select(*STATUS_FEED.columns, REFUSAL)
         quarantine = AppendTable(spark, quarantine_path(output, STATUS_FEED), set_aside.schema)
         quarantine.append(set_aside, batch_id)
-        log.append(new_transitions(screening.accepted(events), current, load_time), batch_id)
+        transitions = new_transitions(screening.accepted(events), current, load_time)
+        log.append(in_stored_order(transitions, FACT_STATUS_CHANGE), batch_id)
     return log
 
 

@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import date, datetime
 from importlib import resources
 from pathlib import Path
@@ -10,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -120,6 +122,20 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans(inspect=lambda plan: None):
+    """Collect, and ``inspect``, the plan of everything that is written as Parquet, with its input files."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_then_write(writer, *arguments, **options):
+        plans.append("\n".join([plan_of(writer._df), *writer._df.inputFiles()]))
+        inspect(plans[-1])
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", record_then_write):
+        yield plans
+
+
 class Stopped(Exception):
     """Stands in for the loss of the whole application."""
 

@@ -122,3 +122,12 @@ def test_a_new_person_version_is_active_open_and_current(spark):
 def test_a_misspelt_column_is_an_error(spark):
     with pytest.raises(ValueError, match="nmae"):
         complete_rows(plain_frame(spark, "nmae string", []), PATIENT, NOW)
+
+
+def test_equal_rows_without_a_key_are_different_records(spark, tmp_path):
+    rows = plain_frame(spark, "patient_id string, status string", [("p", "planned")] * 3)
+    parents = {"patient": frame(spark, PATIENT, "id", ("p",)), "practitioner": frame(spark, PRACTITIONER, "id")}
+    checked = checked_append(rows, ENCOUNTER, str(tmp_path / "checked"), 1, NOW, parents)
+    assert len(set(rows_of(checked.where("refusal IS NULL"), "id"))) == 3
+    output = JobOutput.claim(spark, str(tmp_path / "unchecked"), "insert")
+    assert len(set(rows_of(insert_with_defaults(rows, ENCOUNTER, output, NOW), "id"))) == 3

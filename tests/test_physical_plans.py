@@ -1,9 +1,14 @@
 """Properties of the physical plans that decide whether a report scales."""
 
+import re
+
 import pytest
 
+from chartwork.clinical.load import screen_extract
+from chartwork.model.clinical import ENCOUNTER, OBSERVATION, PATIENT
 from chartwork.plans import clinical, quality, tracker_reports
 from chartwork.session import session_settings
+from chartwork.sources.tables import read_tables
 from tests.support import plan_of
 
 
@@ -35,3 +40,18 @@ def test_a_summary_shuffles_task_totals_and_not_occurrences(spark, typical):
 
 def test_row_rules_need_no_shuffle(spark, typical):
     assert "Exchange" not in plan_of(quality.check_row_rules(spark, typical))
+
+
+def test_parents_are_checked_on_keys_and_never_by_a_shuffle_on_null(spark, typical):
+    tables = read_tables(spark, typical, OBSERVATION, PATIENT, ENCOUNTER)
+
+    def shuffles():
+        plan = plan_of(screen_extract(tables["observation"], OBSERVATION, tables))
+        keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+", "", plan))
+        return sorted("whole row" if "recorded_at" in key else key for key in keys)
+
+    # Both parents are larger than this, and the keys that they lack are smaller.
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        assert shuffles() == ["whole row"]
+    spread = ["coalesce(encounter_id, id)", "coalesce(patient_id, id)"]
+    assert shuffles() == ["_missing", "_missing", *spread, "whole row"]

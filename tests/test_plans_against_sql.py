@@ -1,6 +1,7 @@
 """Every plan whose rows SQL can state is compared with an independent DuckDB statement.
 
-The other plans are checked here on empty tables only, and by their own tests otherwise.
+The other plans are checked here on empty tables only, and by their own tests otherwise. No step,
+including those that a job writes on the way, may run Python on executors or join without a key.
 """
 
 import re
@@ -11,7 +12,7 @@ import pytest
 from chartwork.operators.ordered import SLICE_ROWS_SETTING
 from chartwork.plans.registry import all_plans
 from chartwork.session import session_settings
-from tests.support import assert_matches_sql, library_sql, plan_of
+from tests.support import assert_matches_sql, library_sql, plan_of, written_plans
 
 PLANS = all_plans()
 SQL = library_sql()
@@ -31,10 +32,14 @@ HOSTILE_SETTINGS = {
 }
 
 
+def assert_native_joins(plan):
+    assert not re.search("Python|InPandas|InArrow|CartesianProduct|BroadcastNestedLoopJoin", plan)
+
+
 def check(session, settings, folder, name):
     with session_settings(session, settings):
         result = PLANS[name](session, folder)
-        assert not re.search("Python|InPandas|CartesianProduct|BroadcastNestedLoopJoin", plan_of(result))
+        assert_native_joins(plan_of(result))
         if name in SQL:
             assert_matches_sql(result, SQL[name], folder)
         else:
@@ -47,13 +52,14 @@ def checks(request, spark):
     selected = [item.callspec.params for item in request.session.items if item.function is test_plan]
     pool = ThreadPoolExecutor(4)
     started = {}
-    for case in selected:
-        data, name = case["data"], case["name"]
-        settings = HOSTILE_SETTINGS if data == "awkward" else {}
-        folder = request.getfixturevalue(data)
-        started[data, name] = pool.submit(check, spark.newSession(), settings, folder, name)
-    yield started
-    pool.shutdown(cancel_futures=True)
+    with written_plans(assert_native_joins):
+        for case in selected:
+            data, name = case["data"], case["name"]
+            settings = HOSTILE_SETTINGS if data == "awkward" else {}
+            folder = request.getfixturevalue(data)
+            started[data, name] = pool.submit(check, spark.newSession(), settings, folder, name)
+        yield started
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("data", "name"), CASES)

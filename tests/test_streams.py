@@ -1,6 +1,7 @@
 """Streams end up with the batch answer however their input is split, and whenever they are stopped."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,12 +9,15 @@ import pytest
 
 from chartwork.model.clinical import ENCOUNTER
 from chartwork.plans import streams
+from chartwork.session import session_settings
+from chartwork.sources.journal import BUCKET_ROWS_SETTING
 from chartwork.streaming.clinical import track_latest_encounters
 from chartwork.streaming.runner import read_stream
 from tests.support import (
     SOURCE_TABLES,
     arrow_table,
     assert_matches_sql,
+    duckdb_over,
     file_states,
     library_sql,
     rows_of,
@@ -31,6 +35,24 @@ STREAMED = {
     "stream_person_versions": ["person_feed"],
 }
 DELIVERIES = 3
+# The key and reason of each row that a stream has to quarantine.
+REFUSED = {
+    "stream_observation_ingest": """
+        SELECT id, CASE WHEN patient_id IS NULL OR type IS NULL OR value IS NULL THEN 'missing_value'
+                        WHEN length(type) > 255 OR length(value) > 255 OR length(unit) > 50 THEN 'too_long'
+                        WHEN patient_id NOT IN (SELECT id FROM patient)
+                          OR encounter_id NOT IN (SELECT id FROM encounter) THEN 'missing_parent' END AS refusal
+        FROM observation WHERE refusal IS NOT NULL""",
+    "stream_occurrence_state": """
+        SELECT event_id, CASE WHEN occurrence_id IS NULL OR status_code IS NULL OR changed_at IS NULL
+                                   THEN 'missing_value'
+                              WHEN status_code NOT IN ('not_started', 'in_progress', 'completed')
+                                   THEN 'chk_status_code' END AS refusal
+        FROM status_feed WHERE refusal IS NOT NULL""",
+    "stream_person_versions": """
+        SELECT change_id, 'missing_value' AS refusal
+        FROM person_feed WHERE person_id IS NULL OR effective_date IS NULL""",
+}
 
 
 def deliver(folder, name, number, rows):
@@ -58,11 +80,32 @@ def test_deliveries_out_of_order_with_a_stop_after_every_write(spark, awkward, t
         result, published = run_with_stops(catch_up)
         assert published
     assert_matches_sql(result, library_sql()[name], awkward)
+    if name in REFUSED:
+        expected = duckdb_over(awkward).sql(REFUSED[name])
+        quarantined = spark.read.parquet(f"{output}/quarantine/{STREAMED[name][0]}")
+        assert set(rows_of(quarantined.select(expected.columns))) == set(expected.fetchall()) != set()
     before = file_states(output)
     assert rows_of(catch_up()) == rows_of(result)
     assert file_states(output) == before
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_occurrence_state", "stream_person_versions", "stream_encounter_observations"]
+)
+def test_late_rows_still_count_once_the_journal_is_compacted(spark, awkward, tmp_path, output, name):
+    for number in range(6):
+        for table in STREAMED[name]:
+            deliver(tmp_path, table, number, pq.read_table(f"{awkward}/{table}.parquet")[number::6])
+        with session_settings(spark, {BUCKET_ROWS_SETTING: "50"}):
+            catch_up = partial(getattr(streams, name), spark, str(tmp_path), output)
+            result = run_with_stops(catch_up)[0] if number == 3 else catch_up()
+    assert_matches_sql(result, library_sql()[name], awkward)
+    if name == "stream_encounter_observations":
+        waiting, known = (f"{output}/{part}/runs/0-3" for part in ("early_observations", "known_encounters"))
+        waiting, known = (set(rows_of(spark.read.parquet(run), "encounter_id")) for run in (waiting, known))
+        assert waiting and not waiting & known
+
+
 def test_a_running_stream_can_be_read_between_batches(spark, tmp_path, output):
     def visit(number):
         rows = arrow_table(ENCOUNTER, [{"id": f"e{number}", "patient_id": "p"}])

@@ -15,8 +15,9 @@ from chartwork.model.tracker import (
     PERSON_FEED,
     TASK_FEED,
 )
+from chartwork.plans import learning, streams
 from chartwork.sources.tables import read_table, read_tables
-from chartwork.tracker import incremental, refresh, schedule, status_log
+from chartwork.tracker import incremental, refresh, schedule, seeding, status_log
 from chartwork.tracker.dimension_loads import merge_people
 from chartwork.tracker.due_months import OccurrencesByDueMonth
 from chartwork.tracker.progress import TaskProgress
@@ -120,12 +121,23 @@ def test_a_later_load_of_keys_leaves_the_issued_ones_alone(data, output):
     assert rows_of(both, "new_key") == [(key,) for key in range(301, 801)]
 
 
-def test_task_progress_ignores_stops_replays_and_the_order_of_batches(data, awkward, output):
+@pytest.mark.parametrize(
+    "deliveries",
+    [
+        ["event_id >= 200", "event_id < 300", "true"],
+        ["logged_at < '2025-12-15'", "true"],
+        ["month(logged_at) = 12", "month(logged_at) = 11", "month(logged_at) < 11"],
+    ],
+)
+def test_task_progress_ignores_stops_replays_and_the_order_of_batches(data, awkward, output, deliveries):
+    pending = list(deliveries)
+
     def run():
         progress = TaskProgress(data["fact_task_occurrence"], output)
         progress.start(data["dim_task_definition"])
-        for batch_id, events in enumerate(["event_id >= 200", "event_id < 300", "true"], start=1):
-            progress.merge(data["status_feed"].where(events), batch_id)
+        while pending:
+            progress.merge_by_month(data["status_feed"].where(pending[0]))
+            pending.pop(0)
         return progress.read()
 
     counts, published = run_with_stops(run)
@@ -142,12 +154,26 @@ def test_months_are_read_and_rewritten_on_their_own(spark, data, output):
 
     before = file_states(output)
     replacement = frame(spark, FACT_TASK_OCCURRENCE, "due_date_key", (20250120,))
-    monthly.write(replacement)
+    monthly.write(replacement, months=[202501])
     others = facts.where("due_date_key div 100 IS DISTINCT FROM 202501")
     assert rows_of(monthly.read().drop("due_month")) == rows_of(others.union(replacement))
     assert before.items() <= file_states(output).items()
 
 
+def test_a_rescheduled_occurrence_appears_once_and_its_month_empties(spark, output):
+    def due(*keys):
+        return frame(spark, FACT_TASK_OCCURRENCE, "occurrence_key due_date_key", *enumerate(keys))
+
+    monthly = OccurrencesByDueMonth(spark, output)
+    monthly.write(due(20250310, None))
+    monthly.write(due(20250410, None))
+    assert rows_of(monthly.read(), "occurrence_key due_month") == [(0, 202504), (1, None)]
+    monthly.write(due(20250510), months=[202504, 202505, None])
+    with pytest.raises(Exception, match="outside the named months"):
+        monthly.write(due(20250610), months=[202505])
+    assert rows_of(monthly.read(), "occurrence_key due_month") == [(0, 202505)]
+
+
 class TestWholeLoad:
     """One load that is stopped after everything it publishes."""
 
@@ -214,11 +240,37 @@ class TestWholeLoad:
             assert rows_of(again.tables[name]) == rows_of(rows)
 
 
-def test_a_schedule_beyond_the_index_range_is_quarantined(spark, data, output):
+def test_a_schedule_that_cannot_be_numbered_or_named_is_quarantined(spark, data, output):
     columns = "change_id task_code cadence max_occurrences start_date"
     edits = [(1, "T13", "daily", 32_767, NOW.date()), (2, "T14", "daily", 32_768, NOW.date())]
+    edits += [(3, "U" * 93, "daily", 99, NOW.date()), (4, "V" * 93, "daily", 100, NOW.date())]
     facts = schedule.append_occurrences(data, frame(spark, TASK_FEED, columns, *edits), output, 1, NOW)
     added = facts.read_batch(1).groupBy("task_definition_key", "is_overdue", "created_on").count()
     assert rows_of(added) == [(13, False, NOW, 32_767)]
     set_aside = spark.read.parquet(f"{output}/quarantine/task_schedule")
-    assert rows_of(set_aside, "task_code refusal") == [("T14", "too_many_occurrences")]
+    assert rows_of(set_aside, "task_code refusal") == [
+        ("T14", "too_many_occurrences"),
+        ("V" * 93, "id_too_long"),
+    ]
+
+
+@pytest.mark.parametrize("name", ["status", "measures", "seed", "progress", "model", "stream"])
+def test_a_folder_written_from_another_source_is_refused(spark, empty, awkward, output, name):
+    def run(folder):
+        tables = read_tables(spark, folder, *LOADED_TABLES, *FEEDS)
+        facts, log = tables["fact_task_occurrence"], tables["fact_status_change"]
+        seeds = seeding.first_feed_rows(tables["person_feed"], tables["task_feed"])
+        jobs = {
+            "status": lambda: refresh.write_status_refresh(facts, log, output, NOW),
+            "measures": lambda: refresh.write_measure_refresh(facts, output, NOW.date(), NOW),
+            "seed": lambda: seeding.seed_dimensions(*seeds, output, NOW),
+            "progress": lambda: TaskProgress(facts, output),
+            "model": lambda: learning.predict_overdue(spark, folder, output),
+            "stream": lambda: streams.stream_person_versions(spark, folder, output),
+        }
+        jobs[name]()
+
+    run(empty)
+    run(empty)
+    with pytest.raises(FileExistsError, match="another run"):
+        run(awkward)
