@@ -10,26 +10,31 @@ from chartwork.model.tracker import (
     FACT_STATUS_CHANGE,
     FACT_TASK_OCCURRENCE,
     PERSON_FEED,
+    STAR_TABLES,
     STATUS_FEED,
     TASK_FEED,
 )
 from chartwork.operators.joins import lookup
+from chartwork.operators.keys import highest_reference
 from chartwork.plans.parameters import DUE_RANGE, KEY_LOAD_CUTOFF, LOAD_TIME, STAR_DATE
 from chartwork.sources.catalog import database_for
 from chartwork.sources.scratch import new_folder, new_output
 from chartwork.sources.tables import read_table, read_tables
 from chartwork.tracker import (
+    assignments,
+    audit,
     calendar,
     dimension_loads,
     incremental,
     refresh,
     schedule,
     seeding,
+    star_inserts,
     status_log,
 )
 from chartwork.tracker.due_months import OccurrencesByDueMonth
 from chartwork.tracker.progress import TaskProgress
-from chartwork.tracker.star import set_up_star
+from chartwork.tracker.star import set_up_star, store_star
 
 
 def tracker_star_setup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +89,8 @@ def occurrence_schedule_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the task feed, and give the occurrences that its schedules add."""
     star = read_tables(spark, data_dir, FACT_TASK_OCCURRENCE, DIM_PERSON, DIM_TASK_DEFINITION)
     edits, output = read_table(spark, data_dir, TASK_FEED), new_output(spark, "schedule-load")
-    tasks = dimension_loads.load_tasks(star["dim_task_definition"], edits, output, LOAD_TIME)
+    named = highest_reference(star, STAR_TABLES, DIM_TASK_DEFINITION)
+    tasks = dimension_loads.load_tasks(star["dim_task_definition"], edits, output, LOAD_TIME, after=named)
     star["dim_task_definition"] = tasks
     facts = schedule.append_occurrences(star, edits, output.folder, batch_id=0, load_time=LOAD_TIME)
     return lookup(facts.read_batch(0), tasks, "task_definition_key").select(
@@ -130,6 +136,34 @@ def tracker_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.occurrence_states(loaded.tables)
 
 
+def occurrence_assignment_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give unfinished occurrences to the people whom the task feed names, and say what happened to each."""
+    output = new_folder(spark, "assignments")
+    database = database_for("tracker", output)
+    return assignments.load_assignments(spark, data_dir, output, database, LOAD_TIME, feeds=data_dir)
+
+
+def assignee_version_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the person feed, and give the occurrences that now point at another version of their assignee."""
+    output = new_folder(spark, "restatement")
+    return assignments.restate_assignees(spark, data_dir, data_dir, output, LOAD_TIME)
+
+
+def task_checked_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer every row of the task feed to a branch of the star as a new task, and give each one's outcome."""
+    star, feed = new_folder(spark, "star"), read_table(spark, data_dir, TASK_FEED)
+    star_inserts.branch_star(spark, data_dir, star, LOAD_TIME)
+    return star_inserts.insert_tasks(feed, star, database_for("tracker", star), 1, LOAD_TIME)
+
+
+def task_audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star in its searchable order, and read back the history of the most logged task."""
+    star = new_folder(spark, "star")
+    store_star(spark, data_dir, star, LOAD_TIME)
+    task_code = audit.most_logged_task(**read_tables(spark, star, DIM_TASK_DEFINITION, FACT_STATUS_CHANGE))
+    return audit.task_history(spark, star, task_code)
+
+
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue the status feed's events their keys, in two loads."""
     tables = read_tables(spark, data_dir, STATUS_FEED, FACT_STATUS_CHANGE)
