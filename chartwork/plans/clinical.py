@@ -1,11 +1,14 @@
 """Clinical loads and reports over a data folder."""
 
+from datetime import date, datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chartwork.clinical import (
     linkage,
     load,
     medications,
+    merging,
     observations,
     patients,
     practitioners,
@@ -39,9 +42,14 @@ def clinical_seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return starter_data.write_starter_data(spark, output, sizes, SEED, LOAD_TIME)
 
 
-def clinical_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_record_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge patients who were registered more than once, and give each survivor with their counts."""
+    return merging.merge_records(spark, data_dir, new_folder(spark, "patient-merge"))
+
+
+def clinical_report_run(spark: SparkSession, data_dir: str, patient_id: str = CATCH_ALL_PATIENT) -> DataFrame:
     """Write the ten standard reports, and give the number of rows in each."""
-    return reports.write_reports(spark, data_dir, new_folder(spark, "reports"), CATCH_ALL_PATIENT)
+    return reports.write_reports(spark, data_dir, new_folder(spark, "reports"), patient_id)
 
 
 def active_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,14 +57,14 @@ def active_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.active_patients(read_table(spark, data_dir, PATIENT))
 
 
-def patient_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The encounters filed under the catch-all patient."""
-    return reports.patient_encounters(read_table(spark, data_dir, ENCOUNTER), CATCH_ALL_PATIENT)
+def patient_encounters(spark: SparkSession, data_dir: str, patient_id: str = CATCH_ALL_PATIENT) -> DataFrame:
+    """One patient's encounters; by default those of the catch-all record."""
+    return reports.patient_encounters(read_table(spark, data_dir, ENCOUNTER), patient_id)
 
 
-def patient_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observations filed under the catch-all patient."""
-    return reports.patient_observations(read_table(spark, data_dir, OBSERVATION), CATCH_ALL_PATIENT)
+def patient_observations(spark: SparkSession, data_dir: str, patient_id: str = CATCH_ALL_PATIENT) -> DataFrame:
+    """One patient's observations; by default those of the catch-all record."""
+    return reports.patient_observations(read_table(spark, data_dir, OBSERVATION), patient_id)
 
 
 def latest_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,10 +132,10 @@ def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return patients.care_episodes(read_table(spark, data_dir, ENCOUNTER))
 
 
-def lapsed_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def lapsed_patients(spark: SparkSession, data_dir: str, as_of: date = LOAD_TIME.date()) -> DataFrame:
     """Active patients on medication who are out of touch."""
     tables = read_tables(spark, data_dir, PATIENT, ENCOUNTER, MEDICATION_REQUEST)
-    return patients.lapsed_patients(**tables, as_of=LOAD_TIME)
+    return patients.lapsed_patients(**tables, as_of=datetime.combine(as_of, time.min))
 
 
 def encounter_demographic_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Predictions and segments over a data folder. ``output`` receives a model, its scores and their quality."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chartwork.learning import predictions, segments
@@ -12,29 +14,35 @@ from chartwork.sources.tables import read_table, read_tables
 _WORK_TABLES = (FACT_TASK_OCCURRENCE, DIM_TASK_DEFINITION, DIM_PERSON)
 
 
-def _train_and_score(cases: DataFrame, target: predictions.Target, output: str | None) -> DataFrame:
+def _train_and_score(
+    cases: DataFrame, target: predictions.Target, output: str | None, cutoff: date
+) -> DataFrame:
     output = output or new_folder(cases.sparkSession, target.name)
-    return predictions.train_and_score(cases, target, TRAINING_CUTOFF, output)
+    return predictions.train_and_score(cases, target, cutoff, output)
 
 
-def predict_overdue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def predict_overdue(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """The risk that each recently assigned occurrence misses its deadline."""
     cases = predictions.overdue_cases(**read_tables(spark, data_dir, *_WORK_TABLES))
-    return _train_and_score(cases, predictions.OVERDUE, output)
+    return _train_and_score(cases, predictions.OVERDUE, output, cutoff)
 
 
-def predict_completion_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def predict_completion_days(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """The days that each recently assigned occurrence will take."""
     cases = predictions.completion_cases(**read_tables(spark, data_dir, *_WORK_TABLES))
-    return _train_and_score(cases, predictions.COMPLETION_DAYS, output)
+    return _train_and_score(cases, predictions.COMPLETION_DAYS, output, cutoff)
 
 
 def predict_encounter_cancellation(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """The risk that each recent or booked encounter is cancelled."""
-    tables = read_tables(spark, data_dir, ENCOUNTER, PATIENT, PRACTITIONER)
-    return _train_and_score(predictions.cancellation_cases(**tables), predictions.CANCELLATION, output)
+    cases = predictions.cancellation_cases(**read_tables(spark, data_dir, ENCOUNTER, PATIENT, PRACTITIONER))
+    return _train_and_score(cases, predictions.CANCELLATION, output, cutoff)
 
 
 def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:

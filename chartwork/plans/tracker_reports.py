@@ -1,5 +1,7 @@
 """The tracker's views and reports over a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chartwork.model.tracker import (
@@ -70,16 +72,16 @@ def department_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.department_headcount(read_table(spark, data_dir, DIM_PERSON))
 
 
-def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_backlog(spark: SparkSession, data_dir: str, as_of: date = LAST_STAR_DAY) -> DataFrame:
     """Each department's open work, day by day."""
     tables = read_tables(spark, data_dir, FACT_TASK_OCCURRENCE, DIM_PERSON)
-    return deadlines.daily_backlog(**tables, through=LAST_STAR_DAY)
+    return deadlines.daily_backlog(**tables, through=as_of)
 
 
-def overdue_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+def overdue_aging(spark: SparkSession, data_dir: str, as_of: date = STAR_DATE) -> DataFrame:
     """Unfinished, overdue work by department, priority and age."""
     tables = read_tables(spark, data_dir, FACT_TASK_OCCURRENCE, DIM_TASK_DEFINITION, DIM_PERSON)
-    return deadlines.overdue_aging(**tables, as_of=STAR_DATE)
+    return deadlines.overdue_aging(**tables, as_of=as_of)
 
 
 def department_deadline_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,10 +102,10 @@ def person_task_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return workload.person_task_assignments(**tables)
 
 
-def person_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_peak_load(spark: SparkSession, data_dir: str, as_of: date = LAST_STAR_DAY) -> DataFrame:
     """The most occurrences each person held at once."""
     tables = read_tables(spark, data_dir, FACT_TASK_OCCURRENCE, DIM_PERSON)
-    return workload.person_peak_load(**tables, through=LAST_STAR_DAY)
+    return workload.person_peak_load(**tables, through=as_of)
 
 
 def recommend_assignees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """The command line, from raw extracts and from nothing."""
 
+from pathlib import Path
+
 import pytest
 
 from chartwork.cli import main
 from chartwork.model.clinical import ENCOUNTER, PATIENT
 from chartwork.plans.registry import all_plans
 from chartwork.sources.tables import read_table
+from tests.support import rows_of
 
 WHEN = "--load-time 2026-01-01T00:00"
 
@@ -20,9 +23,19 @@ def test_every_plan_is_listed_with_its_purpose(capsys):
     assert [name for name, _ in listed] == list(all_plans())
 
 
-def test_a_missing_option_is_a_usage_error():
+@pytest.mark.parametrize("command", ["load-clinical", "run active_patients --as-of 2025-01-01"])
+def test_a_missing_or_foreign_option_is_a_usage_error(command):
     with pytest.raises(SystemExit):
-        run("load-clinical --source anywhere")
+        run(f"{command} --source anywhere")
+
+
+def test_plans_take_a_patient_and_a_day(spark, typical, tmp_path):
+    patient_id = read_table(spark, typical, ENCOUNTER).dropna(subset="patient_id").first().patient_id
+    run(f"run patient_encounters --source {typical} --patient-id {patient_id} --output {tmp_path}/visits")
+    assert set(rows_of(spark.read.parquet(f"{tmp_path}/visits"), "patient_id")) == {(patient_id,)}
+    for day, any_overdue in (("2020-01-01", False), ("2025-01-01", True)):
+        run(f"run overdue_aging --source {typical} --as-of {day} --output {tmp_path}/{day}")
+        assert spark.read.parquet(f"{tmp_path}/{day}").isEmpty() != any_overdue
 
 
 def test_generate_load_append_and_report(spark, tmp_path, capsys):
@@ -34,6 +47,15 @@ def test_generate_load_append_and_report(spark, tmp_path, capsys):
     run(f"append encounter --rows {rows} --source {clean} --output {clean} --batch-id 1 {WHEN}")
     assert read_table(spark, str(clean), ENCOUNTER).count() == 50
 
+    patients.selectExpr("upper(id) AS patient_id", "'planned' AS status").write.parquet(f"{rows}-upper")
+    branch = f"--source {clean} --output {tmp_path}/branch --batch-id 1 {WHEN}"
+    run(f"append encounter --rows {rows}-upper --lower-case-ids {branch}")
+    assert read_table(spark, f"{tmp_path}/branch", ENCOUNTER).count() == 60
+    capsys.readouterr()
+    run(f"load-delivery --source {raw} --output {clean} --batch-id 2")
+    assert "inserted" not in capsys.readouterr().out
+    run(f"merge-patients --source {clean} --output {tmp_path}/merged")
+
     run(f"run avg_encounters --source {clean} --output {tmp_path}/mean")
     assert spark.read.parquet(f"{tmp_path}/mean").first().average_num_encounter == 5
     run(f"clinical-reports --source {clean} --output {tmp_path}/reports --patient-id nobody")
@@ -50,8 +72,22 @@ def test_seed_set_up_and_load_a_tracker(spark, typical, tmp_path):
     run(f"load-tracker --source {first} --feeds {typical} --output {second} --database office {WHEN}")
     assert not spark.table("office.vw_status_audit_trail").isEmpty()
 
+    task = "'EXTRA' AS task_code, 'Extra' AS task_title, 'once' AS cadence, 1 AS max_occurrences"
+    spark.sql(f"SELECT {task}").write.parquet(f"{tmp_path}/task")
+    in_place = f"--source {second} --output {second} --database office --batch-id 1 {WHEN}"
+    run(f"append dim_task_definition --rows {tmp_path}/task {in_place}")
+    assert spark.table("office.vw_task_summary").where("task_code = 'EXTRA'").count() == 1
+
+    third, fourth = tmp_path / "third", tmp_path / "fourth"
+    run(f"assign --source {second} --feeds {typical} --output {third} --database office {WHEN}")
+    run(f"restate-assignees --source {third} --feeds {typical} --output {fourth} {WHEN}")
+    logged = spark.table("office.vw_task_summary").where("completed > 0").first().task_code
+    run(f"task-history --source {fourth} --task-code {logged} --output {tmp_path}/history")
+    assert not spark.read.parquet(f"{tmp_path}/history").isEmpty()
+
 
 @pytest.mark.usefixtures("spark")
 def test_training_shows_the_quality(typical, output, capsys):
-    run(f"train predict_completion_days --source {typical} --output {output}")
+    run(f"train predict_completion_days --source {typical} --output {output} --cutoff 2025-03-01")
+    assert "2025-03-01" in Path(output, "_job.json").read_text()
     assert "mean_absolute_error" in capsys.readouterr().out
