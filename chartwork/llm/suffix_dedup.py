@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ from chartwork.llm.phrases import TRIGGER_BYTES, Parse
 from chartwork.llm.tasks import map_texts, text_function
 from chartwork.operators.joins import lookup
 from chartwork.operators.keys import assign_keys
+from chartwork.session import shuffle_partitions
 from chartwork.sources.scratch import materialize, materialize_steps
 
 _RANKS_PER_BLOCK = 64
@@ -42,8 +44,10 @@ _SIDES = ("this", "previous")
 
 # A phrase in its place. A repeat could start at its first `n_starts` bytes and would end within the
 # next `reach` phrases. The next phrase starts `advance` bytes on, with bytes that hash to `anchor`.
+# In a long phrase, repeats could start so many `far_leads` before that, and end before the anchor does.
 _OCCURRENCE = (
-    "doc_id bigint, start bigint, phrase binary, advance bigint, n_starts bigint, reach int, anchor bigint"
+    "doc_id bigint, start bigint, phrase binary, advance bigint, n_starts bigint, reach int, "
+    "anchor bigint, far_leads array<bigint>"
 )
 
 
@@ -95,8 +99,12 @@ def _repetitive_phrases(documents: DataFrame, length: int, spacing: int) -> Data
 
     def phrases_of(texts: pa.Array) -> Pieces:
         parse = Parse.of(texts, spacing)
-        fingerprints = parse.fingerprints(parse.starts, parse.stops)
-        return Pieces(fingerprints, arrays.scrambled(fingerprints), parse.offsets)
+        far = _far_starts(parse, length)
+        starts, stops = np.concatenate([parse.starts, far]), np.concatenate([parse.stops, far + length])
+        order = np.argsort(starts, kind="stable")
+        fingerprints = parse.fingerprints(starts, stops)[order]
+        offsets = np.searchsorted(starts[order], parse.text_offsets)
+        return Pieces(fingerprints, arrays.scrambled(fingerprints), offsets)
 
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     texts = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
@@ -105,13 +113,38 @@ def _repetitive_phrases(documents: DataFrame, length: int, spacing: int) -> Data
     return map_texts(texts.join(repeated, "doc_id", "left"), select, _OCCURRENCE)
 
 
+def _far_starts(parse: Parse, length: int) -> np.ndarray:
+    """Where strings of ``length`` start so far before the next phrase that they miss part of its anchor."""
+    text_ends = parse.text_offsets[1:][arrays.owners(parse.offsets)]
+    stops = np.minimum(parse.boundaries + _anchor_bytes(length), text_ends + 1) - length
+    return arrays.spread(parse.starts, np.maximum(stops - parse.starts, 0))
+
+
+def _far_leads(parse: Parse, repeated: np.ndarray, length: int) -> pa.Array:
+    """For each phrase, the leads of its :func:`_far_starts` whose strings have ``repeated`` fingerprints.
+
+    Long phrases are mostly periodic. Of equal strings that overlap, the first and last cover the others.
+    """
+    starts = _far_starts(parse, length)
+    starts = starts[np.isin(parse.fingerprints(starts, starts + length), repeated)]
+    phrases = np.searchsorted(parse.starts, starts, side="right") - 1
+    stretches = starts - (starts - parse.starts[phrases]) % length
+    data, kept = parse.data.tobytes(), np.zeros(len(starts), bool)
+    for low, high in pairwise(arrays.runs(stretches).tolist()):
+        strings = [(data[start : start + length], n) for n, start in enumerate(starts[low:high].tolist(), low)]
+        kept[[*dict(strings).values(), *dict(reversed(strings)).values()]] = True
+    leads = (parse.boundaries[phrases] - starts)[kept]
+    return arrays.lists(leads, np.searchsorted(phrases[kept], np.arange(len(parse.starts) + 1)))
+
+
 def _select_phrases(chunk: pa.RecordBatch, length: int, spacing: int) -> Iterator[pa.RecordBatch]:
     parse = Parse.of(chunk["text"], spacing)
     text = arrays.owners(parse.offsets)
     text_start, text_end = parse.text_offsets[text], parse.text_offsets[text + 1]
-    repeated = np.isin(parse.fingerprints(parse.starts, parse.stops), arrays.ragged(chunk["fingerprints"])[0])
+    repeated, _ = arrays.ragged(chunk["fingerprints"])
+    unique = ~np.isin(parse.fingerprints(parse.starts, parse.stops), repeated)
     # A text's first and last phrase lack a trigger, so elsewhere their bytes may lie in a longer phrase.
-    unique = ~repeated & (parse.starts > text_start) & (parse.boundaries < text_end)
+    unique &= (parse.starts > text_start) & (parse.boundaries < text_end)
     barriers = np.append(np.where(unique, parse.stops - 1, len(parse.data))[1:], len(parse.data))
     latest_end = np.minimum(np.minimum.accumulate(barriers[::-1])[::-1], text_end)
     last_start = np.minimum(parse.boundaries - 1, latest_end - length)
@@ -130,6 +163,7 @@ def _select_phrases(chunk: pa.RecordBatch, length: int, spacing: int) -> Iterato
             "n_starts": n_starts[touched],
             "reach": np.maximum(last_phrase - number, 0)[touched].astype(np.int32),
             "anchor": parse.fingerprints(anchor_end - _anchor_bytes(length), anchor_end),
+            "far_leads": _far_leads(parse, repeated, length).take(touched),
         }
     )
 
@@ -142,7 +176,8 @@ def _contexts(occurrences: DataFrame, dictionary: DataFrame, length: int) -> Dat
     """
     added_bytes = F.least(F.length("phrase") - TRIGGER_BYTES, F.lit(length - 1))
     symbol = F.col("phrase_rank") * length + added_bytes
-    entry = F.struct("start", "advance", "n_starts", "anchor", "reach", "phrase_rank", symbol.alias("symbol"))
+    place = ["start", "advance", "anchor", "far_leads"]
+    entry = F.struct(*place, "n_starts", "reach", "phrase_rank", symbol.alias("symbol"))
     ranked = lookup(occurrences, dictionary, "phrase", "inner").select("doc_id", entry.alias("entry"))
     in_order = F.sort_array(F.collect_list("entry")).alias("parse")
     parses = ranked.repartition("doc_id").groupBy("doc_id").agg(in_order)
@@ -152,7 +187,7 @@ def _contexts(occurrences: DataFrame, dictionary: DataFrame, length: int) -> Dat
 
     suffixes = parses.select("doc_id", F.inline(F.transform("parse", with_tail))).where("n_starts > 0")
     # The occurrence with the most starts can stand for all the others.
-    sample = F.max(F.struct("n_starts", "doc_id", "start", "advance", "anchor"))
+    sample = F.max(F.struct("n_starts", "doc_id", *place))
     grouped = suffixes.groupBy("phrase_rank", "tail").agg(F.count("*").alias("copies"), sample.alias("one"))
     return grouped.select("phrase_rank", "tail", "copies", "one.*")
 
@@ -163,7 +198,7 @@ def _parse_suffix_array(contexts: DataFrame, dictionary: DataFrame, length: int)
     Two contexts can match only if their anchors are equal, or if both phrases are so long that a
     repeat can end before the anchor does.
     """
-    needed = (F.col("copies") == 1) | (F.col("advance") > length - _anchor_bytes(length))
+    needed = (F.col("copies") == 1) | (F.size("far_leads") > 0)
     anchors = contexts.where("copies = 1").select("anchor").distinct()
     partners = lookup(contexts.where(~needed), anchors, "anchor", "left_semi")
     spelled = lookup(contexts.where(needed).unionByName(partners), dictionary, "phrase_rank", "inner")
@@ -175,9 +210,9 @@ def _phrase_endings(contexts: DataFrame, length: int) -> DataFrame:
 
     Each has its ``start``, its ``lead`` on the next phrase, and its phrase's ``ending``. Among the
     phrases before one anchor, sorted from their last byte backwards, neighbours show every lead at
-    which any two of them part. Where a repeat need not reach the anchor, every byte can be a start.
+    which any two of them part. To these come the ``far_leads``, which have no anchor.
     """
-    longest = length - _anchor_bytes(length)
+    spark, longest = contexts.sparkSession, length - _anchor_bytes(length)
     backwards = text_function(_reversed, "binary")(F.substring("phrase", -length, length))
     phrases = contexts.select("anchor", backwards.alias("backwards"), "parse_rank")
     pairs = _neighbours(assign_keys(phrases, "rank", ["anchor", "backwards", "parse_rank"]))
@@ -185,11 +220,12 @@ def _phrase_endings(contexts: DataFrame, length: int) -> DataFrame:
     leads = pairs.where("this.anchor = previous.anchor").select("this.anchor", parting.alias("lead"))
     leads = leads.groupBy("anchor").agg(F.collect_set("lead").alias("leads"))
 
-    advance, offset = F.col("advance"), F.col("advance") - F.col("lead")
-    unanchored = contexts.where(advance > longest).withColumn("leads", F.sequence(F.lit(longest + 1), advance))
+    # Long phrases are few next to their endings, so Spark would not spread them by itself.
+    spread = contexts.where("size(far_leads) > 0").repartition(shuffle_partitions(spark), "parse_rank")
+    offset = F.col("advance") - F.col("lead")
     return (
         lookup(contexts, leads, "anchor", "inner")
-        .unionByName(unanchored)
+        .unionByName(spread.withColumn("leads", F.col("far_leads")))
         .withColumn("lead", F.explode("leads"))
         .where((offset >= 0) & (offset < F.col("n_starts")))
         .select(
@@ -207,8 +243,8 @@ def _corpus_order(suffixes: DataFrame) -> DataFrame:
     """``rank`` suffixes by the suffix array of the dictionary, then by that of the parse."""
     suffixes = materialize(suffixes)
     endings = assign_keys(suffixes.select("ending").distinct(), "ending_rank", ["ending"])
-    ranked = lookup(suffixes, endings, "ending", "inner").withColumn("ending_bytes", F.length("ending"))
-    return assign_keys(materialize(ranked.drop("ending")), "rank", ["ending_rank", "parse_rank", "lead"])
+    ranked = materialize(lookup(suffixes, endings, "ending", "inner").drop("ending"))
+    return assign_keys(ranked, "rank", ["ending_rank", "parse_rank", "lead"])
 
 
 def _shared_with_neighbours(order: DataFrame, dictionary: DataFrame, length: int) -> DataFrame:
@@ -218,7 +254,7 @@ def _shared_with_neighbours(order: DataFrame, dictionary: DataFrame, length: int
     pairs = pairs.withColumn("unequal", F.array_position(agreement, False).cast("int"))
     equal_symbols = F.slice("this.tail", 1, F.col("unequal") - 1)
     equal_bytes = F.aggregate(equal_symbols, F.col("this.lead"), lambda size, symbol: size + symbol % length)
-    filled = F.col("this.ending_bytes") >= length
+    filled = F.col("this.lead") + TRIGGER_BYTES > length
     parting = {side: F.expr(f"try_element_at({side}.tail, unequal) DIV {length}") for side in _SIDES}
     pairs = materialize(
         pairs.select(
