@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwork.llm.arrays import lists, owners, ragged, runs, scrambled
-from chartwork.llm.tasks import map_groups, map_texts
+from chartwork.llm.tasks import BatchFunction, map_groups, map_texts
 from chartwork.session import shuffle_partitions
 from chartwork.sources.scratch import materialize_steps
 
 _FINGERPRINTS_PER_BUCKET = 1_500_000
+# A parcel is `settled` once its pieces are known to be repeats. It then goes to its documents' bucket.
+_PARCEL = "bucket int, settled boolean, fingerprints array<bigint>, doc_ids array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -51,32 +53,37 @@ def repeated_fingerprints(
     tasks = shuffle_partitions(spark)
     buckets = tasks * max(1, math.ceil(size / piece_bytes / _FINGERPRINTS_PER_BUCKET / tasks))
 
+    def send_home(fingerprints: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+        return _parcels(scrambled(ids) % buckets, fingerprints, ids, settled=True)
+
     def deal(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         pieces = pieces_of(chunk["text"])
         fingerprints = pieces.fingerprints.view(np.int64)
         ids = chunk["doc_id"].to_numpy()[owners(pieces.offsets)]
         first, repeated = _tally(fingerprints, ids, spare_first)
         yield _parcels(pieces.routes[first] % buckets, fingerprints[first], ids[first], settled=False)
-        by_document = scrambled(ids[repeated]) % buckets
-        yield _parcels(by_document, fingerprints[repeated], ids[repeated], settled=True)
+        yield send_home(fingerprints[repeated], ids[repeated])
 
     def count(bucket: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         (fingerprints, offsets), (ids, _) = ragged(bucket["fingerprints"]), ragged(bucket["doc_ids"])
         settled = np.repeat(bucket["settled"].to_numpy(zero_copy_only=False), np.diff(offsets))
-        repeated = np.flatnonzero(settled | _tally(fingerprints, ids, spare_first)[1])
-        repeated = repeated[np.argsort(ids[repeated])]
-        by_id = runs(ids[repeated])
-        yield pa.record_batch(
-            {"doc_id": ids[repeated[by_id[:-1]]], "fingerprints": lists(fingerprints[repeated], by_id)}
-        )
-
-    def counted() -> DataFrame:
-        schema = "bucket int, settled boolean, fingerprints array<bigint>, doc_ids array<bigint>"
-        parcels = map_texts(texts, deal, schema).repartitionById(tasks, "bucket")
-        return map_groups(parcels, ["bucket"], count, "doc_id bigint, fingerprints array<bigint>")
-
-    found = materialize_steps(spark, counted).repartition("doc_id")
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("fingerprints")).alias("fingerprints"))
+        repeated = settled | _tally(fingerprints, ids, spare_first)[1]
+        yield send_home(fingerprints[repeated], ids[repeated])
+
+    def by_bucket(parcels: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
+        return map_groups(parcels.repartitionById(tasks, "bucket"), ["bucket"], function, schema)
+
+    repeats = by_bucket(map_texts(texts, deal, _PARCEL), count, _PARCEL)
+    per_document = by_bucket(repeats, _gather, "doc_id bigint, fingerprints array<bigint>")
+    return materialize_steps(spark, lambda: per_document)
+
+
+def _gather(bucket: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    (fingerprints, _), (ids, _) = ragged(bucket["fingerprints"]), ragged(bucket["doc_ids"])
+    order = np.argsort(ids)
+    offsets = runs(ids[order])
+    gathered = {"doc_id": ids[order[offsets[:-1]]], "fingerprints": lists(fingerprints[order], offsets)}
+    yield pa.record_batch(gathered)
 
 
 def _tally(fingerprints: np.ndarray, ids: np.ndarray, spare_first: bool) -> tuple[np.ndarray, np.ndarray]:
