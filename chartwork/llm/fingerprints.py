@@ -73,7 +73,8 @@ def repeated_fingerprints(
     def by_bucket(parcels: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
         return map_groups(parcels.repartitionById(tasks, "bucket"), ["bucket"], function, schema)
 
-    repeats = by_bucket(map_texts(texts, deal, _PARCEL), count, _PARCEL)
+    # Where a piece goes depends on its chunk, so a task that is run again must form the same chunks.
+    repeats = by_bucket(map_texts(texts.sortWithinPartitions("doc_id"), deal, _PARCEL), count, _PARCEL)
     per_document = by_bucket(repeats, _gather, "doc_id bigint, fingerprints array<bigint>")
     return materialize_steps(spark, lambda: per_document)
 
