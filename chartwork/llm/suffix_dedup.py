@@ -131,7 +131,7 @@ def _far_leads(parse: Parse, repeated: np.ndarray, length: int) -> pa.Array:
     stretches = starts - (starts - parse.starts[phrases]) % length
     data, kept = parse.data.tobytes(), np.zeros(len(starts), bool)
     for low, high in pairwise(arrays.runs(stretches).tolist()):
-        strings = [(data[start : start + length], n) for n, start in enumerate(starts[low:high].tolist(), low)]
+        strings = [(data[at : at + length], n) for n, at in enumerate(starts[low:high].tolist(), low)]
         kept[[*dict(strings).values(), *dict(reversed(strings)).values()]] = True
     leads = (parse.boundaries[phrases] - starts)[kept]
     return arrays.lists(leads, np.searchsorted(phrases[kept], np.arange(len(parse.starts) + 1)))
@@ -176,18 +176,16 @@ def _contexts(occurrences: DataFrame, dictionary: DataFrame, length: int) -> Dat
     """
     added_bytes = F.least(F.length("phrase") - TRIGGER_BYTES, F.lit(length - 1))
     symbol = F.col("phrase_rank") * length + added_bytes
-    place = ["start", "advance", "anchor", "far_leads"]
-    entry = F.struct(*place, "n_starts", "reach", "phrase_rank", symbol.alias("symbol"))
-    ranked = lookup(occurrences, dictionary, "phrase", "inner").select("doc_id", entry.alias("entry"))
-    in_order = F.sort_array(F.collect_list("entry")).alias("parse")
-    parses = ranked.repartition("doc_id").groupBy("doc_id").agg(in_order)
-
-    def with_tail(entry: Column, place: Column) -> Column:
-        return entry.withField("tail", F.slice("parse", place + 2, entry["reach"])["symbol"])
-
-    suffixes = parses.select("doc_id", F.inline(F.transform("parse", with_tail))).where("n_starts > 0")
+    in_text = Window.partitionBy("doc_id").orderBy("start")
+    following = F.coalesce(F.lead("from_here").over(in_text), F.array())
+    suffixes = (
+        lookup(occurrences, dictionary, "phrase", "inner")
+        .withColumn("from_here", F.collect_list(symbol).over(in_text.rangeBetween(0, length)))
+        .withColumn("tail", F.slice(following, 1, F.col("reach")))
+        .where("n_starts > 0")
+    )
     # The occurrence with the most starts can stand for all the others.
-    sample = F.max(F.struct("n_starts", "doc_id", *place))
+    sample = F.max(F.struct("n_starts", "doc_id", "start", "advance", "anchor", "far_leads"))
     grouped = suffixes.groupBy("phrase_rank", "tail").agg(F.count("*").alias("copies"), sample.alias("one"))
     return grouped.select("phrase_rank", "tail", "copies", "one.*")
 
@@ -220,12 +218,13 @@ def _phrase_endings(contexts: DataFrame, length: int) -> DataFrame:
     leads = pairs.where("this.anchor = previous.anchor").select("this.anchor", parting.alias("lead"))
     leads = leads.groupBy("anchor").agg(F.collect_set("lead").alias("leads"))
 
-    # Long phrases are few next to their endings, so Spark would not spread them by itself.
-    spread = contexts.where("size(far_leads) > 0").repartition(shuffle_partitions(spark), "parse_rank")
     offset = F.col("advance") - F.col("lead")
     return (
-        lookup(contexts, leads, "anchor", "inner")
-        .unionByName(spread.withColumn("leads", F.col("far_leads")))
+        lookup(contexts, leads, "anchor")
+        .withColumn("leads", F.concat(F.coalesce("leads", F.array()), "far_leads"))
+        .where("size(leads) > 0")
+        # Phrases are small next to their endings, so Spark would not spread them by itself.
+        .repartition(shuffle_partitions(spark), "parse_rank")
         .withColumn("lead", F.explode("leads"))
         .where((offset >= 0) & (offset < F.col("n_starts")))
         .select(
