@@ -33,7 +33,8 @@ from chartwork.operators.groups import present
 from chartwork.operators.joins import lookup
 from chartwork.sources.scratch import materialize, materialize_steps
 
-_TILE = ["bucket", "band", "low_block", "high_block"]
+_BUCKET = ["bucket", "band"]
+_TILE = [*_BUCKET, "low_block", "high_block"]
 _BLOCK_SHINGLES = 1 << 19
 _BLOCK_MEMBERS = 768
 _VALUES_PER_LOOK = 32
@@ -91,9 +92,27 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep the smallest id of each of the :func:`similarity_classes`, and all rows without an id."""
+    """Keep the smallest id of each of the :func:`similarity_classes`, and all rows without an id.
+
+    Links need not be counted for this. Each block is first compared within itself, which connects a large
+    group of near copies in linear time. Across blocks, only members outside their bucket's main class
+    are compared, since links within a class change nothing.
+    """
     documents = one_row_per_id(documents)
-    later = similarity_classes(documents, similarity).where("doc_id > class_id").select("doc_id")
+    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
+
+    def later_ids() -> DataFrame:
+        sketches, representatives = _sketch(texts, similarity)
+        links = partial(_links, representatives=representatives, texts=texts, similarity=similarity)
+        members = materialize(_members(representatives))
+        names = _class_names(links(members.withColumn("other_block", F.col("block"))))
+        remaining = materialize(_tiles_beyond_main_class(members.where("blocks > 1"), names))
+        if not remaining.isEmpty():
+            names = _class_names(links(remaining).select("doc_id", "root").union(names))
+        classes = _for_all_copies(sketches, representatives.join(names, "doc_id", "left"))
+        return classes.where("doc_id > class_id").select("doc_id")
+
+    later = materialize_steps(documents.sparkSession, later_ids)
     return boxed(documents, "doc_id").join(later, "doc_id", "left_anti").select("row.*")
 
 
@@ -111,7 +130,7 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
         low, high = np.sort(tile["doc_id"].to_numpy()[np.stack([left, right])], axis=0)
         yield pa.record_batch({"doc_a": low, "doc_b": high, "jaccard": jaccard})
 
-    survivors = _survivors(representatives, similarity)
+    survivors = _survivors(_all_tiles(_members(representatives)), representatives, similarity)
     pairs = _verify(survivors, texts, similarity, listed, "doc_a bigint, doc_b bigint, jaccard double")
     leaders = representatives.select("digest", F.col("doc_id").alias("representative"))
     members = lookup(present(sketches, "doc_id"), leaders, "digest", "inner")
@@ -120,23 +139,36 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
 
 def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sketches, representatives = _sketch(texts, similarity)
-    survivors = _survivors(representatives, similarity)
+    links = _links(_all_tiles(_members(representatives)), representatives, texts, similarity)
+    degrees = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
+    linked = representatives.join(degrees.join(_class_names(links), "doc_id"), "doc_id", "left")
+    n_links = (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links")
+    alone = sketches.where("doc_id IS NULL OR digest IS NULL").select("doc_id", "doc_id", F.lit(0))
+    return _for_all_copies(sketches, linked, n_links).union(alone)
+
+
+def _links(
+    tiles: DataFrame, representatives: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Prune and verify the pairs of some tiles, and return the rows of :func:`_summarize_tile`."""
+    survivors = _survivors(tiles, representatives, similarity)
     summarize = partial(_summarize_tile, threshold=similarity.threshold)
     schema = "doc_id bigint, root bigint, n_links bigint"
-    found = materialize(_verify(survivors, texts, similarity, summarize, schema))
+    return materialize(_verify(survivors, texts, similarity, summarize, schema))
+
 
-    components = materialize(connected_components(found.selectExpr("doc_id AS a", "root AS b")))
+def _class_names(links: DataFrame) -> DataFrame:
+    """Each linked ``doc_id`` with the smallest id that it is connected to, as ``class_id``."""
+    components = materialize(connected_components(links.selectExpr("doc_id AS a", "root AS b")))
     names = components.groupBy("component").agg(F.min("node").alias("class_id"))
-    named = lookup(components, names, "component").select(F.col("node").alias("doc_id"), "class_id")
-    degrees = found.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
-    by_digest = representatives.join(degrees.join(named, "doc_id"), "doc_id", "left").select(
-        "digest",
-        F.coalesce("class_id", "doc_id").alias("class_id"),
-        (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
-    )
-    linkable = F.col("doc_id").isNotNull() & F.col("digest").isNotNull()
-    linked = lookup(sketches.where(linkable), by_digest, "digest").select("doc_id", "class_id", "n_links")
-    return linked.union(sketches.where(~linkable).select("doc_id", "doc_id", F.lit(0)))
+    return lookup(components, names, "component").select(F.col("node").alias("doc_id"), "class_id")
+
+
+def _for_all_copies(sketches: DataFrame, representatives: DataFrame, *more: Column) -> DataFrame:
+    """Pass each representative's ``class_id``, or else its own id, on to the documents that it stands for."""
+    findings = representatives.select("digest", F.coalesce("class_id", "doc_id").alias("class_id"), *more)
+    copies = present(sketches, "doc_id", "digest").select("doc_id", "digest")
+    return lookup(copies, findings, "digest").drop("digest")
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
@@ -151,31 +183,56 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
     return sketches, materialize(sketches.join(leaders, "doc_id"))
 
 
-def _survivors(representatives: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per tile, the members of pairs that outlast pruning: their ``slot`` and their ``partners`` as bits."""
+def _members(representatives: DataFrame) -> DataFrame:
+    """The members of shared buckets, each with its ``load`` and its ``block`` of so many ``blocks``."""
     load = F.greatest("n_shingles", F.lit(_BLOCK_SHINGLES // _BLOCK_MEMBERS)).alias("load")
     entries = representatives.select("doc_id", load, F.posexplode("buckets").alias("band", "bucket"))
-    shared = (
-        entries.groupBy("bucket", "band")
-        .agg(F.count("*").alias("size"), F.ceil(F.sum("load") / _BLOCK_SHINGLES).alias("blocks"))
-        .where("size > 1")
+    sizes = entries.groupBy(_BUCKET).agg(F.count("*").alias("size"), _blocks(F.sum("load")).alias("blocks"))
+    members = lookup(entries, sizes.where("size > 1").drop("size"), _BUCKET, "inner")
+    return members.withColumn("block", _block_among("blocks"))
+
+
+def _all_tiles(members: DataFrame) -> DataFrame:
+    """Each member once for every ``other_block`` that its own is to be compared with."""
+    return members.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+
+def _tiles_beyond_main_class(members: DataFrame, names: DataFrame) -> DataFrame:
+    """Like :func:`_all_tiles`, but a bucket's largest class gets the last blocks, which skip each other."""
+    members = members.join(names, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    classes = members.groupBy(*_BUCKET, "class_id").agg(F.sum("load").alias("load"))
+    buckets = classes.groupBy(_BUCKET).agg(
+        F.max_by("class_id", F.struct("load", "class_id")).alias("main_class"),
+        _blocks(F.max("load")).alias("main_blocks"),
+        _blocks(F.sum("load") - F.max("load")).alias("outer_blocks"),
     )
-    members = lookup(entries.drop("load"), shared.drop("size"), ["bucket", "band"], "inner")
-    tiles = (
-        members.join(representatives.select("doc_id", "copies", "buckets", "minima"), "doc_id")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "bucket",
-            "band",
-            F.least("block", "other_block").alias("low_block"),
-            F.greatest("block", "other_block").alias("high_block"),
-            "doc_id",
-            "copies",
-            "block",
-            F.slice("buckets", 1, F.col("band")).alias("earlier_buckets"),
-            "minima",
-        )
+    is_main, outer = F.col("class_id") == F.col("main_class"), F.col("outer_blocks")
+    placement = {
+        "block": F.when(is_main, outer + _block_among("main_blocks")).otherwise(_block_among("outer_blocks")),
+        "blocks": F.when(is_main, outer).otherwise(outer + F.col("main_blocks")),
+    }
+    return _all_tiles(lookup(members, buckets.where(outer > 0), _BUCKET, "inner").withColumns(placement))
+
+
+def _blocks(load: Column) -> Column:
+    return F.ceil(load / _BLOCK_SHINGLES)
+
+
+def _block_among(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id", "band"), blocks)
+
+
+def _survivors(tiles: DataFrame, representatives: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per tile, the members of pairs that outlast pruning: their ``slot`` and their ``partners`` as bits."""
+    tiles = tiles.join(representatives, "doc_id").select(
+        *_BUCKET,
+        F.least("block", "other_block").alias("low_block"),
+        F.greatest("block", "other_block").alias("high_block"),
+        "doc_id",
+        "copies",
+        "block",
+        F.slice("buckets", 1, F.col("band")).alias("earlier_buckets"),
+        "minima",
     )
     values = similarity.bands * similarity.band_values
     looks = [*range(_VALUES_PER_LOOK, values, _VALUES_PER_LOOK), values]

@@ -1,6 +1,7 @@
 """The similarity join, against comparing all pairs."""
 
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -52,7 +53,15 @@ def test_buckets_cut_into_many_blocks_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_BLOCK_MEMBERS", 16)
     rows, expected = documents(spark, crowd()), brute_force(crowd())
     assert rows_of(similarity_classes(rows)) == expected
-    assert rows_of(drop_near_duplicates(rows), "doc_id") == [(key,) for key, name, _ in expected if key == name]
+    assert rows_of(drop_near_duplicates(rows), "doc_id") == sorted({(name,) for _, name, _ in expected})
+
+
+def test_dropping_a_large_group_compares_no_two_of_its_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_BLOCK_MEMBERS", 16)
+    rows = documents(spark, [(seed, edited(prose(1, 200), seed, 1)) for seed in range(300)])
+    with mock.patch.object(jaccard_join, "_survivors", wraps=jaccard_join._survivors) as passes:
+        assert rows_of(drop_near_duplicates(rows), "doc_id") == [(0,)]
+    assert passes.call_count == 1
 
 
 def test_pairs_between_representatives(spark):
@@ -88,8 +97,8 @@ def test_odd_rows(spark):
     rows = [(None, "a b"), (1, None), (2, " "), (3, " "), (4, "a b"), (5, "a\nb"), (5, "a\nb"), (6, "A b")]
     rows += [(7, long), (8, f"{long} more"), (9, long[: len(long) // 2])]
     given = documents(spark, rows).withColumns({name: F.lit(7) for name in ("class_id", "row", "sketch")})
-    classes = [(1, 1, 0), (2, 2, 0), (3, 3, 0), (4, 4, 1), (5, 4, 1), (6, 6, 0), (7, 7, 1), (8, 7, 1), (9, 9, 0)]
-    assert rows_of(similarity_classes(given)) == [*classes, (None, None, 0)]
+    classes = [(1, 1, 0), (2, 2, 0), (3, 3, 0), (4, 4, 1), (5, 4, 1), (6, 6, 0), (7, 7, 1), (8, 7, 1)]
+    assert rows_of(similarity_classes(given)) == [*classes, (9, 9, 0), (None, None, 0)]
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns
     assert rows_of(kept, "doc_id class_id") == [(key, 7) for key in (1, 2, 3, 4, 6, 7, 9, None)]
