@@ -15,7 +15,8 @@ def corpus(spark, folder, rows):
     documents = plain_frame(spark, COLUMNS, rows).withColumn("n_chars", F.length("text").cast("bigint"))
     documents = documents.withColumns({name: F.lit(7) for name in ("score", "n_words", "row", "removed")})
     documents.write.parquet(f"{folder}/documents.parquet")
-    plain_frame(spark, "item_id bigint, text string", [(1, ITEM)]).write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = plain_frame(spark, "item_id bigint, text string", [(1, ITEM)])
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return documents
 
 

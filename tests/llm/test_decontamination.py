@@ -42,7 +42,8 @@ def test_a_corpus(spark, typical):
     def triples(words):
         return set(zip(words, words[1:], words[2:]))
 
-    items = [(bare_words(text), triples(bare_words(text))) for (text,) in table_rows(typical, "benchmark", "text")]
+    wordings = [bare_words(text) for (text,) in table_rows(typical, "benchmark", "text")]
+    items = [(words, triples(words)) for words in wordings]
     result = by_id(plans.benchmark_contamination(spark, typical))
     for doc_id, text in table_rows(typical, "documents", "doc_id", "text"):
         words = bare_words(text)
@@ -80,7 +81,8 @@ def test_odd_rows(spark):
     flagged = flag_contaminated(given_rows, items)
     expected = [(doc_id, 1, 0, 7) for doc_id in (5, 5, 6, 7)]
     assert rows_of(flagged.where("contaminated"), "doc_id n_items edits item_id") == expected
-    assert rows_of(drop_contaminated(given_rows, items), "doc_id edits") == [(n, 7) for n in (1, 2, 3, 4, None)]
+    clean = drop_contaminated(given_rows, items)
+    assert rows_of(clean, "doc_id edits") == [(n, 7) for n in (1, 2, 3, 4, None)]
 
 
 def test_empty_tables(spark):

@@ -58,7 +58,7 @@ def test_the_end_of_a_long_text_counts(spark, model):
 
 def test_odd_rows(spark, model):
     assert model.languages == ("one", "three", "two")
-    rows = documents(spark, [(1, None), (2, ""), (3, "12 !? ²"), (4, "ABBA!!"), (4, "ABBA!!"), (None, "mnö")])
+    rows = documents(spark, [(1, None), (2, ""), (3, "12 !? ²"), *[(4, "ABBA!!")] * 2, (None, "mnö")])
     result = identify(rows.withColumns({"score": F.lit("clash"), "row": F.lit(7)}), model)
     expected = [(1, "und"), (2, "und"), (3, "und"), (4, "one"), (4, "one"), (None, "three")]
     assert rows_of(result, "doc_id lang_pred row") == [(*row, 7) for row in expected]

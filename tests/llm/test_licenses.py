@@ -55,8 +55,8 @@ def test_wrapped_headers_and_notices_far_into_a_text(spark):
     code = f"\n\n{prose(1, 300)}"
     texts = [BSD_HEADER + code, BSD_HEADER + THIRD_CLAUSE + code, f"{prose(2, 400_000)}\n# {MIT.upper()}"]
     texts += [f"{MIT}\n{GPL}", "The license to drive was issued under the old rules.", None, ""]
-    expected = [["BSD-2-Clause", RESERVED], ["BSD-3-Clause", RESERVED], ["MIT"], ["GPL-3.0", "MIT"], [], [], []]
-    assert named(documents(spark, enumerate(texts))) == expected
+    expected = [["BSD-2-Clause", RESERVED], ["BSD-3-Clause", RESERVED], ["MIT"], ["GPL-3.0", "MIT"]]
+    assert named(documents(spark, enumerate(texts))) == [*expected, [], [], []]
 
 
 def test_cosines_against_the_formula(spark):
@@ -64,8 +64,8 @@ def test_cosines_against_the_formula(spark):
 
     def vector(wording):
         holders = {word: sum(word in known.split() for _, known in templates) for word in wording.split()}
-        counts = Counter(wording.split())
-        return {word: (1 + math.log(n)) * (1 + math.log(3 / (1 + holders[word]))) for word, n in counts.items()}
+        idf = {word: 1 + math.log(3 / (1 + count)) for word, count in holders.items()}
+        return {word: (1 + math.log(count)) * idf[word] for word, count in Counter(wording.split()).items()}
 
     one, other = vector(text), vector(templates[0][1])
     product = sum(weight * other.get(word, 0) for word, weight in one.items())

@@ -64,7 +64,8 @@ def test_every_prefix_of_the_stream_has_the_target_proportions(spark):
     ends = list(accumulate(row.taken for row in stream))
     assert [row.position for row in stream] == [0, *ends[:-1]]
     assert ends[-1] == sum(len(words_of(text)) for (text,) in rows_of(given, "text"))
-    assert all(rows[row.doc_id][2].startswith(row.text) and len(words_of(row.text)) == row.taken for row in stream)
+    assert all(rows[row.doc_id][2].startswith(row.text) for row in stream)
+    assert all(len(words_of(row.text)) == row.taken for row in stream)
     hot = accumulate(row.taken * (row.source == "hot") for row in stream)
     assert all(abs(words - end / 3) <= 9 for words, end in zip(hot, ends))
     epochs = [row.epoch for row in stream if row.source == "cold"]
@@ -76,9 +77,11 @@ def test_every_prefix_of_the_stream_has_the_target_proportions(spark):
 
 def test_odd_rows(spark):
     rows = [(1, "a", "x y"), (1, "a", "x y"), (2, None, "z"), (None, "a", "not counted")]
-    given = plain_frame(spark, SOURCED, rows).withColumns({name: F.lit(7) for name in ("size", "row", "taken")})
+    clashing = {name: F.lit(7) for name in ("size", "row", "taken")}
+    given = plain_frame(spark, SOURCED, rows).withColumns(clashing)
     mix = mix_sources(given, plain_frame(spark, WEIGHTS, [("a", 1.0), (None, None)]), budget=9, max_epochs=2)
-    assert rows_of(mix.usage()) == [(1, 2, 2, 4.0, 4, "a"), (2, 1, 1, 0.0, 0, None), (None, 2, 2, 4.0, 0, "a")]
+    usage = [(1, 2, 2, 4.0, 4, "a"), (2, 1, 1, 0.0, 0, None), (None, 2, 2, 4.0, 0, "a")]
+    assert rows_of(mix.usage()) == usage
     assert rows_of(mix.stream(), "position taken size row") == [(0, 2, 7, 7), (2, 2, 7, 7)]
 
 

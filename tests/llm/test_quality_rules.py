@@ -49,8 +49,8 @@ def test_lines_go_first_and_then_documents_that_lose_too_much(spark):
 
 def test_odd_rows(spark):
     long = prose(1, 100_000)
-    texts = [None, "", " \n \n", "a", "a a a a", "x\r\nx\nx\n\n", "🙂\xa0é <b>", "a b c d a b c", "a\n" * 100_000]
-    rows = [*enumerate(texts), (20, f"{long}. {long[:60]}"), (None, "same"), (None, "same")]
+    texts = [None, "", " \n \n", "a", "a a a a", "x\r\nx\nx\n\n", "🙂\xa0é <b>", "a b c d a b c"]
+    rows = [*enumerate(texts), (19, "a\n" * 100_000), (20, f"{long}. {long[:60]}"), *[(None, "same")] * 2]
     given = documents(spark, rows).withColumns({name: F.lit(7) for name in ("words", "row", "kept")})
     result = clean_documents(given)
     assert rows_of(result, BASE) == in_order(base_counts(*row) for row in rows)

@@ -52,7 +52,7 @@ def test_layout_outside_a_cut_stays(spark):
 
 def test_odd_rows(spark):
     passage, long = prose(1, 13), prose(2, 400_000)
-    rows = [(None, passage), (1, None), (2, ""), (3, passage), (3, passage), (4, f"{long} {passage}"), (4, "")]
+    rows = [(None, passage), (1, None), (2, ""), *[(3, passage)] * 2, (4, f"{long} {passage}"), (4, "")]
     clashing = {name: F.lit(7) for name in ("fingerprints", "row", "added", "n_words")}
     result = remove_repeated_windows(documents(spark, rows).withColumns(clashing))
     assert rows_of(result.selectExpr("doc_id", "length(text)", "n_words", "n_removed", "fingerprints")) == [

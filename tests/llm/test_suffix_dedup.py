@@ -20,7 +20,8 @@ from tests.support import rows_of
 def brute_force(rows, length):
     """Each id with its remaining bytes and removed intervals."""
     texts = [(key, (text or "").encode()) for key, text in sorted(rows)]
-    counts = Counter(hash(text[at : at + length]) for _, text in texts for at in range(len(text) - length + 1))
+    strings = (text[at : at + length] for _, text in texts for at in range(len(text) - length + 1))
+    counts = Counter(map(hash, strings))
     for key, text in texts:
         gone = bytearray(len(text))
         for at in range(len(text) - length + 1):

@@ -25,7 +25,8 @@ def ruling(url):
 
 
 def test_a_crawl(spark, typical):
-    result, pages = by_id(plans.url_verdicts(spark, typical), "page_id"), table_rows(typical, "pages", "page_id", "url")
+    result = by_id(plans.url_verdicts(spark, typical), "page_id")
+    pages = table_rows(typical, "pages", "page_id", "url")
     assert len(result) == len(pages)
     for page_id, url in pages:
         row = result[page_id]
@@ -62,7 +63,8 @@ def test_templates_carry_labels_over_to_unseen_pages(spark):
 
 def test_odd_rows(spark):
     urls = [None, "", "example.org/es/", "x://", "://ORG/", "http://org", "http://notexample.org/es/a"]
-    urls += ["http://É.Example.ORG/en/12?a=/b#c", "http://example.org:80/es/", "http://a.com?x=http://b.com/de/"]
+    urls += ["http://É.Example.ORG/en/12?a=/b#c", "http://example.org:80/es/"]
+    urls += ["http://a.com?x=http://b.com/de/"]
     urls += ["http://a.com/de/\n", "http://a.com/DE/", "http://a.com/DE/", "http://a.com/fr" + "/x" * 50_000]
     given = plain_frame(spark, "url string", [(url,) for url in urls])
     given = given.withColumns({name: F.lit(7) for name in ("host", "label", "row", "verdict")})
