@@ -10,13 +10,14 @@ parts this takes about a third of the steps of plain iteration.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwork.operators.joins import lookup
-from chartwork.sources.scratch import materialize
+from chartwork.sources.scratch import materialize, materialize_steps
 
 _STEPS_PER_SNAPSHOT = 4
 # The columns that hold a cycle's starting values and its six snapshots.
@@ -39,7 +40,8 @@ def pagerank(
     decay = damping**_STEPS_PER_SNAPSHOT
     total, least_change, settled = 1.0, np.inf, state.isEmpty()
     while not settled:
-        state, change, total = _extrapolate(_snapshots(state, links))
+        snapshots = materialize_steps(links.sparkSession, partial(_snapshots, state, links))
+        state, change, total = _extrapolate(snapshots)
         settled = change * decay / (1 - decay) <= tolerance * total
         if not settled and not change < least_change:
             raise ArithmeticError("PageRank has stopped converging; weights must be finite and positive")
@@ -65,13 +67,12 @@ def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
 def _snapshots(state: DataFrame, links: DataFrame) -> DataFrame:
     """Run the steps of one cycle, one Spark job per snapshot, and return the ``_VALUES`` columns."""
     snapshots = state.withColumnRenamed("value", _VALUES[0])
-    for earlier, later in zip(_VALUES, _VALUES[1:]):
-        values = snapshots.select("node", F.col(earlier).alias(later))
-        received = F.expr(f"sum(base + share * {later}) AS {later}")
+    for name in _VALUES[1:]:
         for _ in range(_STEPS_PER_SNAPSHOT):
-            sent = lookup(links, values, "node", "inner")
-            values = sent.groupBy(F.col("target").alias("node")).agg(received)
-        snapshots = materialize(snapshots.join(values, "node"))
+            sent = lookup(links, state, "node", "inner").groupBy(F.col("target").alias("node"))
+            state = sent.agg(F.expr("sum(base + share * value) AS value"))
+        state = materialize(state)
+        snapshots = snapshots.join(state.withColumnRenamed("value", name), "node")
     return snapshots
 
 

@@ -29,8 +29,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     system, location = locate(spark, folder)
     if not system.exists(location):
         return []
-    names = (entry.getPath().getName() for entry in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    # Joined inside the JVM, because a stream's table can have very many batches.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    names = (path.rpartition("/")[2] for path in listing.split("\0"))
+    return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
