@@ -56,7 +56,8 @@ def load_delivery(spark: SparkSession, store: str, delivery: str, number: int) -
     def load(table: Table) -> None:
         stored, quarantine = _ledgers(spark, store, table)
         if stored.needs(number):
-            offered = spark.read.schema(table.schema.add("source_id", TEXT)).parquet(table_path(delivery, table))
+            reader = spark.read.schema(table.schema.add("source_id", TEXT))
+            offered = reader.parquet(table_path(delivery, table))
             screen = partial(_screen, offered, table, stored, quarantine, store, number)
             paths = [batch_path(ledger.path, number) for ledger in (stored, quarantine)]
             write_screened(spark, *paths, screen, searched_by(table))

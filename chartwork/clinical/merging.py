@@ -14,7 +14,11 @@ from chartwork.session import side_by_side
 from chartwork.sources.output import JobOutput
 from chartwork.sources.tables import read_tables
 
-_CHILDREN = {ENCOUNTER: "encounter_count", OBSERVATION: "observation_count", MEDICATION_REQUEST: "request_count"}
+_CHILDREN = {
+    ENCOUNTER: "encounter_count",
+    OBSERVATION: "observation_count",
+    MEDICATION_REQUEST: "request_count",
+}
 
 
 def choose_survivors(patient: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Merging changes into slowly changing dimensions.
 
 Both merges return the whole new dimension. Rows that no change mentions pass through an anti join
-only, and audit times move only on rows whose values do. New keys lie above the stored ones and above ``after``.
+only, and audit times move only on rows whose values do. New keys lie above the stored ones and
+above ``after``.
 """
 
 from __future__ import annotations

@@ -118,7 +118,8 @@ def complete_rows(
 
 def lower_case_ids(rows: DataFrame, table: Table) -> DataFrame:
     """Turn A to Z into a to z in the textual primary and foreign keys, for senders who vary their case."""
-    ids = [f.name for f in (table.fields[0], *table.foreign_keys) if f.type == TEXT and f.name in rows.columns]
+    keys = (table.fields[0], *table.foreign_keys)
+    ids = [key.name for key in keys if key.type == TEXT and key.name in rows.columns]
     return rows.withColumns({c: F.translate(c, string.ascii_uppercase, string.ascii_lowercase) for c in ids})
 
 

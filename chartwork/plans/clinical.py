@@ -62,7 +62,9 @@ def patient_encounters(spark: SparkSession, data_dir: str, patient_id: str = CAT
     return reports.patient_encounters(read_table(spark, data_dir, ENCOUNTER), patient_id)
 
 
-def patient_observations(spark: SparkSession, data_dir: str, patient_id: str = CATCH_ALL_PATIENT) -> DataFrame:
+def patient_observations(
+    spark: SparkSession, data_dir: str, patient_id: str = CATCH_ALL_PATIENT
+) -> DataFrame:
     """One patient's observations; by default those of the catch-all record."""
     return reports.patient_observations(read_table(spark, data_dir, OBSERVATION), patient_id)
 

@@ -11,7 +11,9 @@ from chartwork.operators.keys import assign_keys
 from chartwork.sources.tables import read_table, read_tables
 
 
-def task_log(dim_task_definition: DataFrame, fact_status_change: DataFrame, task_code: str | None) -> DataFrame:
+def task_log(
+    dim_task_definition: DataFrame, fact_status_change: DataFrame, task_code: str | None
+) -> DataFrame:
     """The log rows that name a task. Its key is fetched first, so that the scan gets a plain filter."""
     task = dim_task_definition.where(F.col("task_code") == task_code)
     key = task.agg(F.min("task_definition_key")).first()[0]

@@ -137,9 +137,11 @@ def _deal(members: DataFrame, waiting: DataFrame) -> DataFrame:
     turn = total_before(F.lit(1))
     queue = scan(waiting, ["pool"], _URGENCY, turn=turn)
     slots = materialize(_slots(members, _horizons(members, waiting)))
-    matched = materialize(queue.join(scan(slots, ["pool"], ["end", "person_id"], turn=turn), ["pool", "turn"]))
+    offers = scan(slots, ["pool"], ["end", "person_id"], turn=turn)
+    matched = materialize(queue.join(offers, ["pool", "turn"]))
     queued = scan(matched, ["person_id"], _URGENCY, ahead=total_before(F.col("each")))
-    return queued.selectExpr("occurrence_key", "person_id", "past_assignments", "busy + ahead + each AS finish")
+    finish = F.expr("busy + ahead + each").alias("finish")
+    return queued.select("occurrence_key", "person_id", "past_assignments", finish)
 
 
 def _horizons(members: DataFrame, waiting: DataFrame) -> DataFrame:

@@ -19,7 +19,10 @@ def test_records_wait_for_their_parents_whatever_the_case_of_their_ids(spark, tm
         tmp_path / "first",
         patient=[{"id": "OLD", "identifier": "2"}, {"id": "BAD", "identifier": "3", "name": None}],
         encounter=[{"id": "E1", "patient_id": "oLD"}, *[{"id": "E2", "patient_id": "NEW"}] * 2],
-        observation=[{"id": "O1", "patient_id": "OLD", "encounter_id": "E2"}, {"id": "O2", "patient_id": "BAD"}],
+        observation=[
+            {"id": "O1", "patient_id": "OLD", "encounter_id": "E2"},
+            {"id": "O2", "patient_id": "BAD"},
+        ],
     )
     second = write_folder(
         tmp_path / "second",

@@ -126,7 +126,7 @@ def test_a_misspelt_column_is_an_error(spark):
 
 def test_equal_rows_without_a_key_are_different_records(spark, tmp_path):
     rows = plain_frame(spark, "patient_id string, status string", [("p", "planned")] * 3)
-    parents = {"patient": frame(spark, PATIENT, "id", ("p",)), "practitioner": frame(spark, PRACTITIONER, "id")}
+    parents = {table.name: frame(spark, table, "id", ("p",)) for table in (PATIENT, PRACTITIONER)}
     checked = checked_append(rows, ENCOUNTER, str(tmp_path / "checked"), 1, NOW, parents)
     assert len(set(rows_of(checked.where("refusal IS NULL"), "id"))) == 3
     output = JobOutput.claim(spark, str(tmp_path / "unchecked"), "insert")

@@ -9,7 +9,7 @@ from tests.support import rows_of
 
 def test_after_sixty_batches_one_key_is_found_in_a_few_small_files(spark, output):
     def batch(number):
-        return spark.range(100, numPartitions=1).select(F.col("id").alias("key"), F.lit(number).alias("number"))
+        return spark.range(100, numPartitions=1).selectExpr("id AS key", f"{number} AS number")
 
     journal = Journal(spark, output, batch(0).schema, "key")
     with session_settings(spark, {BUCKET_ROWS_SETTING: "150"}):

@@ -48,7 +48,9 @@ class TestTwoLoadsOntoAStarWithOrphans:
             root / "start",
             dim_person=[{}],
             dim_task_definition=[{"cadence": "once"}],
-            fact_task_occurrence=[{"occurrence_id": "old", "task_definition_key": 2, "assignee_person_key": 2}],
+            fact_task_occurrence=[
+                {"occurrence_id": "old", "task_definition_key": 2, "assignee_person_key": 2}
+            ],
             fact_status_change=[{"occurrence_key": 2, "to_status_key": 3}],
         )
         october = feeds(root / "october", 10, "A", ("A-OCC-01", "in_progress"))
@@ -160,7 +162,7 @@ def test_stored_facts_are_whole_and_searches_can_skip_most_files(spark, typical,
         assert rows_of(read_table(spark, output, table)) == rows_of(read_table(spark, typical, table))
     for table in (FACT_STATUS_CHANGE, FACT_TASK_OCCURRENCE):
         paths = sorted(Path(output, f"{table.name}.parquet").rglob("part-*.parquet"))
-        values = [v for path in paths for v in pq.read_table(path)[table.sorted_by[0]].drop_null().to_pylist()]
+        values = pq.read_table(paths)[table.sorted_by[0]].drop_null().to_pylist()
         assert len(paths) > 4 and values == sorted(values)
 
     tasks, log = (read_table(spark, output, table) for table in (DIM_TASK_DEFINITION, FACT_STATUS_CHANGE))

@@ -41,7 +41,8 @@ REFUSED = {
         SELECT id, CASE WHEN patient_id IS NULL OR type IS NULL OR value IS NULL THEN 'missing_value'
                         WHEN length(type) > 255 OR length(value) > 255 OR length(unit) > 50 THEN 'too_long'
                         WHEN patient_id NOT IN (SELECT id FROM patient)
-                          OR encounter_id NOT IN (SELECT id FROM encounter) THEN 'missing_parent' END AS refusal
+                          OR encounter_id NOT IN (SELECT id FROM encounter) THEN 'missing_parent'
+                   END AS refusal
         FROM observation WHERE refusal IS NOT NULL""",
     "stream_occurrence_state": """
         SELECT event_id, CASE WHEN occurrence_id IS NULL OR status_code IS NULL OR changed_at IS NULL
