@@ -48,13 +48,13 @@ class Similarity:
     Two documents are linked if their sets of ``shingle_words`` consecutive words, compared exactly,
     have a Jaccard similarity of ``threshold`` or more. A shorter text is a single shingle. A candidate
     is dropped when its chance of being a link falls below ``tolerance``. With the defaults, a pair
-    right at the threshold is missed about once in 100,000 times, and closer pairs far less often.
+    right at the threshold is missed about once in 10**8 times, and closer pairs far less often.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     band_values: int = 5
-    tolerance: float = 1e-6
+    tolerance: float = 1e-9
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold < 1 and 0 < self.tolerance < 1):
