@@ -1,14 +1,13 @@
 """Line-first quality cleaning, in Spark's own functions and without a shuffle.
 
 Lines are judged first and the bad ones removed. A document is then rejected if it has lost too much, or
-if it is too short or too repetitive to begin with. No function over array items refers to a whole
-array, since the optimizer may recompute that for each item; so cost stays near linear in a text's length.
+if it is too short or too repetitive to begin with.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -153,23 +152,45 @@ def _fault(line: Column, rules: QualityRules) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a three-word run that occurs more than once."""
-    count = F.greatest(F.size(words) - 2, F.lit(0))
-    triples = F.arrays_zip(*(F.slice(words, first, count) for first in (1, 2, 3)))
-    runs = F.transform(
-        triples,
-        lambda triple, start: F.struct(
-            F.concat_ws(" ", triple["0"], triple["1"], triple["2"]).alias("words"), start.alias("start")
-        ),
-    )
+    """How many words lie in a three-word run that occurs more than once.
+
+    Runs are first sorted as single numbers, a hash above their position. Only those that share a hash
+    are then sorted by their words.
+    """
+
+    def run_at(words: Column, start: Column) -> list[Column]:
+        return [words[start + step] for step in range(3)]
+
+    def wording(words: Column, start: Column) -> Column:
+        return F.concat_ws(" ", *run_at(words, start))
+
+    def suspects(words: Column) -> Column:
+        firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+        keys = F.transform(firsts, lambda _, at: F.shiftleft(F.xxhash64(*run_at(words, at)), 32) + at)
+        return _bound(F.sort_array(keys), lambda keys: _twins(keys, lambda key: F.shiftright(key, 32)))
+
+    def count(words: Column) -> Column:
+        starts = F.transform(suspects(words), lambda key: key.bitwiseAND(2**31 - 1).cast("int"))
+        runs = F.transform(starts, lambda at: F.struct(wording(words, at).alias("words"), at.alias("start")))
+        repeated = _bound(F.sort_array(runs), lambda runs: _twins(runs, lambda run: run["words"]))
+        places = F.transform(repeated, lambda run: F.array(*(run["start"] + step for step in range(3))))
+        return F.size(F.array_distinct(F.flatten(places)))
 
-    def covered_if_equal(run: Column, following: Column) -> Column:
-        places = [side["start"] + step for side in (run, following) for step in range(3)]
-        return F.when(run["words"] == following["words"], F.array(*places))
+    return _bound(words, count).cast("bigint")
 
-    def covered(ordered: Column) -> Column:
-        places = F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), covered_if_equal)
-        return F.size(F.array_distinct(F.flatten(F.array_compact(places))))
 
-    # As the one item of an array, the sorted runs are computed once however often they are used.
-    return F.transform(F.array(F.sort_array(runs)), covered)[0].cast("bigint")
+def _twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The items of a :func:`_bound`, sorted array that share their key with a neighbour."""
+
+    def has_twin(item: Column, place: Column) -> Column:
+        return (key(item) == key(F.get(ordered, place - 1))) | (key(item) == key(F.get(ordered, place + 1)))
+
+    return F.filter(ordered, has_twin)
+
+
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute a value once, even if ``body`` uses it for every item of an array.
+
+    A column can't do that, since the optimizer may put its expression in place of the name.
+    """
+    return F.transform(F.array(value), body)[0]
