@@ -37,6 +37,8 @@ _BUCKET = ["bucket", "band"]
 _TILE = [*_BUCKET, "low_block", "high_block"]
 _BLOCK_SHINGLES = 1 << 19
 _BLOCK_MEMBERS = 768
+# A bucket of more blocks than this is crowded.
+_FEW_BLOCKS = 4
 _VALUES_PER_LOOK = 32
 _BANDS_PER_LOOK = 4
 
@@ -94,19 +96,24 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the smallest id of each of the :func:`similarity_classes`, and all rows without an id.
 
-    Links need not be counted for this. Each block is first compared within itself, which connects a large
-    group of near copies in linear time. Across blocks, only members outside their bucket's main class
-    are compared, since links within a class change nothing.
+    Links need not be counted for this. In a crowded bucket, each block is first compared only within
+    itself, which connects a large group of near copies in linear time. Across blocks, only members
+    outside the bucket's main class are compared, since links within a class change nothing.
     """
     documents = one_row_per_id(documents)
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
 
     def later_ids() -> DataFrame:
         sketches, representatives = _sketch(texts, similarity)
-        links = partial(_links, representatives=representatives, texts=texts, similarity=similarity)
-        members = materialize(_members(representatives))
-        names = _class_names(links(members.withColumn("other_block", F.col("block"))))
-        remaining = materialize(_tiles_beyond_main_class(members.where("blocks > 1"), names))
+        members, crowded = materialize(_members(representatives)), F.col("blocks") > _FEW_BLOCKS
+        # A second pass fetches texts from among the candidates, not from the whole corpus again.
+        candidates = texts
+        if not members.where(crowded).isEmpty():
+            candidates = materialize(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+        links = partial(_links, representatives=representatives, texts=candidates, similarity=similarity)
+        within_blocks = members.where(crowded).withColumn("other_block", F.col("block"))
+        names = _class_names(links(_all_tiles(members.where(~crowded)).unionByName(within_blocks)))
+        remaining = materialize(_tiles_beyond_main_class(members.where(crowded), names))
         if not remaining.isEmpty():
             names = _class_names(links(remaining).select("doc_id", "root").union(names))
         classes = _for_all_copies(sketches, representatives.join(names, "doc_id", "left"))
