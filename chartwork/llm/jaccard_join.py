@@ -36,7 +36,7 @@ from chartwork.sources.scratch import materialize, materialize_steps
 _BUCKET = ["bucket", "band"]
 _TILE = [*_BUCKET, "low_block", "high_block"]
 _BLOCK_SHINGLES = 1 << 19
-_BLOCK_MEMBERS = 768
+_BLOCK_MEMBERS = 256
 # A bucket of more blocks than this is crowded.
 _FEW_BLOCKS = 4
 _VALUES_PER_LOOK = 32
