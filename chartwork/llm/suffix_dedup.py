@@ -5,7 +5,7 @@ order is never written out byte by byte. It follows from two much smaller suffix
 :mod:`chartwork.llm.phrases`), each made by a range sort that spreads equal keys over tasks:
 
 1. Texts are cut into phrases. No repeat spans a phrase that occurs once, so only the repetitive
-   stretches between such phrases go on.
+   stretches between such phrases go on (:mod:`chartwork.llm.repetitive_phrases`).
 2. Their distinct phrases, sorted, are the *dictionary*; the stretches as phrase ranks are the *parse*.
 3. A phrase and the parse suffix behind it are a *context*. Where a context occurs twice, all suffixes
    that start in its phrase tie with their twins and are repeats. The others are ranked, together with
@@ -20,20 +20,16 @@ Hashes only rule suffixes out. Every removal rests on equal bytes, so the result
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartwork.llm import arrays
-from chartwork.llm.fingerprints import Pieces, repeated_fingerprints
 from chartwork.llm.frames import boxed, one_row_per_id, unboxed
-from chartwork.llm.phrases import TRIGGER_BYTES, Parse
-from chartwork.llm.tasks import map_texts, text_function
+from chartwork.llm.phrases import TRIGGER_BYTES
+from chartwork.llm.repetitive_phrases import anchor_bytes, repetitive_phrases
+from chartwork.llm.tasks import text_function
 from chartwork.operators.joins import lookup
 from chartwork.operators.keys import assign_keys
 from chartwork.session import shuffle_partitions
@@ -42,14 +38,6 @@ from chartwork.sources.scratch import materialize, materialize_steps
 _RANKS_PER_BLOCK = 64
 _SIDES = ("this", "previous")
 
-# A phrase in its place. A repeat could start at its first `n_starts` bytes and would end within the
-# next `reach` phrases. The next phrase starts `advance` bytes on, with bytes that hash to `anchor`.
-# In a long phrase, repeats could start so many `far_leads` before that, and end before the anchor does.
-_OCCURRENCE = (
-    "doc_id bigint, start bigint, phrase binary, advance bigint, n_starts bigint, reach int, "
-    "anchor bigint, far_leads array<bigint>"
-)
-
 
 def remove_repeated_bytes(documents: DataFrame, length: int = 400, spacing: int = 48) -> DataFrame:
     """Remove each byte in a string of ``length`` bytes that also starts anywhere else.
@@ -64,7 +52,7 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400, spacing: int
     A null text counts as empty. Rows without an id lose nothing and affect no other row. Rows that
     share an id become one, with the greatest of their texts.
     """
-    if _anchor_bytes(length) < TRIGGER_BYTES:
+    if anchor_bytes(length) < TRIGGER_BYTES:
         raise ValueError(f"Repeats must be at least {4 * TRIGGER_BYTES} bytes long")
     documents = one_row_per_id(documents)
     repeats = materialize_steps(documents.sparkSession, lambda: _repeats(documents, length, spacing))
@@ -75,7 +63,7 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400, spacing: int
 
 def _repeats(documents: DataFrame, length: int, spacing: int) -> DataFrame:
     """Each ``doc_id`` with the ``starts`` and ``stops`` of intervals that cover its repeats."""
-    occurrences = materialize(_repetitive_phrases(documents, length, spacing))
+    occurrences = materialize(repetitive_phrases(documents, length, spacing))
     dictionary = assign_keys(occurrences.select("phrase").distinct(), "phrase_rank", ["phrase"])
     contexts = materialize(_contexts(occurrences, dictionary, length))
     parse_suffixes = _parse_suffix_array(contexts, dictionary, length)
@@ -89,85 +77,6 @@ def _repeats(documents: DataFrame, length: int, spacing: int) -> DataFrame:
     return intervals.repartition("doc_id").groupBy("doc_id").agg(*edges)
 
 
-def _anchor_bytes(length: int) -> int:
-    """How many bytes behind a phrase are hashed to tell which contexts could match."""
-    return length // 4
-
-
-def _repetitive_phrases(documents: DataFrame, length: int, spacing: int) -> DataFrame:
-    """The :data:`_OCCURRENCE` of every phrase that a repeat could touch."""
-
-    def phrases_of(texts: pa.Array) -> Pieces:
-        parse = Parse.of(texts, spacing)
-        far = _far_starts(parse, length)
-        starts, stops = np.concatenate([parse.starts, far]), np.concatenate([parse.stops, far + length])
-        order = np.argsort(starts, kind="stable")
-        fingerprints = parse.fingerprints(starts, stops)[order]
-        offsets = np.searchsorted(starts[order], parse.text_offsets)
-        return Pieces(fingerprints, arrays.scrambled(fingerprints), offsets)
-
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    texts = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
-    repeated = repeated_fingerprints(texts, phrases_of, spacing, spare_first=False)
-    select = partial(_select_phrases, length=length, spacing=spacing)
-    return map_texts(texts.join(repeated, "doc_id", "left"), select, _OCCURRENCE)
-
-
-def _far_starts(parse: Parse, length: int) -> np.ndarray:
-    """Where strings of ``length`` start so far before the next phrase that they miss part of its anchor."""
-    text_ends = parse.text_offsets[1:][arrays.owners(parse.offsets)]
-    stops = np.minimum(parse.boundaries + _anchor_bytes(length), text_ends + 1) - length
-    return arrays.spread(parse.starts, np.maximum(stops - parse.starts, 0))
-
-
-def _far_leads(parse: Parse, repeated: np.ndarray, length: int) -> pa.Array:
-    """For each phrase, the leads of its :func:`_far_starts` whose strings have ``repeated`` fingerprints.
-
-    Long phrases are mostly periodic. Of equal strings that overlap, the first and last cover the others.
-    """
-    starts = _far_starts(parse, length)
-    starts = starts[np.isin(parse.fingerprints(starts, starts + length), repeated)]
-    phrases = np.searchsorted(parse.starts, starts, side="right") - 1
-    stretches = starts - (starts - parse.starts[phrases]) % length
-    data, kept = parse.data.tobytes(), np.zeros(len(starts), bool)
-    for low, high in pairwise(arrays.runs(stretches).tolist()):
-        strings = [(data[at : at + length], n) for n, at in enumerate(starts[low:high].tolist(), low)]
-        kept[[*dict(strings).values(), *dict(reversed(strings)).values()]] = True
-    leads = (parse.boundaries[phrases] - starts)[kept]
-    return arrays.lists(leads, np.searchsorted(phrases[kept], np.arange(len(parse.starts) + 1)))
-
-
-def _select_phrases(chunk: pa.RecordBatch, length: int, spacing: int) -> Iterator[pa.RecordBatch]:
-    parse = Parse.of(chunk["text"], spacing)
-    text = arrays.owners(parse.offsets)
-    text_start, text_end = parse.text_offsets[text], parse.text_offsets[text + 1]
-    repeated, _ = arrays.ragged(chunk["fingerprints"])
-    unique = ~np.isin(parse.fingerprints(parse.starts, parse.stops), repeated)
-    # A text's first and last phrase lack a trigger, so elsewhere their bytes may lie in a longer phrase.
-    unique &= (parse.starts > text_start) & (parse.boundaries < text_end)
-    barriers = np.append(np.where(unique, parse.stops - 1, len(parse.data))[1:], len(parse.data))
-    latest_end = np.minimum(np.minimum.accumulate(barriers[::-1])[::-1], text_end)
-    last_start = np.minimum(parse.boundaries - 1, latest_end - length)
-    n_starts = np.maximum(last_start - parse.starts + 1, 0)
-
-    number = np.arange(len(text))
-    last_phrase = np.where(n_starts > 0, np.searchsorted(parse.stops, last_start + length), -1)
-    touched = np.flatnonzero(np.maximum.accumulate(last_phrase) >= number)
-    anchor_end = np.minimum(parse.boundaries + _anchor_bytes(length), text_end)[touched]
-    yield pa.record_batch(
-        {
-            "doc_id": chunk["doc_id"].take(text[touched]),
-            "start": (parse.starts - text_start)[touched],
-            "phrase": parse.spelled(touched),
-            "advance": (parse.boundaries - parse.starts)[touched],
-            "n_starts": n_starts[touched],
-            "reach": np.maximum(last_phrase - number, 0)[touched].astype(np.int32),
-            "anchor": parse.fingerprints(anchor_end - _anchor_bytes(length), anchor_end),
-            "far_leads": _far_leads(parse, repeated, length).take(touched),
-        }
-    )
-
-
 def _contexts(occurrences: DataFrame, dictionary: DataFrame, length: int) -> DataFrame:
     """Each distinct ``phrase_rank`` and ``tail``, with its number of ``copies`` and one occurrence.
 
@@ -210,7 +119,7 @@ def _phrase_endings(contexts: DataFrame, length: int) -> DataFrame:
     phrases before one anchor, sorted from their last byte backwards, neighbours show every lead at
     which any two of them part. To these come the ``far_leads``, which have no anchor.
     """
-    spark, longest = contexts.sparkSession, length - _anchor_bytes(length)
+    spark, longest = contexts.sparkSession, length - anchor_bytes(length)
     backwards = text_function(_reversed, "binary")(F.substring("phrase", -length, length))
     phrases = contexts.select("anchor", backwards.alias("backwards"), "parse_rank")
     pairs = _neighbours(assign_keys(phrases, "rank", ["anchor", "backwards", "parse_rank"]))
