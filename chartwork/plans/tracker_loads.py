@@ -18,7 +18,8 @@ from chartwork.operators.joins import lookup
 from chartwork.operators.keys import highest_reference
 from chartwork.plans.parameters import DUE_RANGE, KEY_LOAD_CUTOFF, LOAD_TIME, STAR_DATE
 from chartwork.sources.catalog import database_for
-from chartwork.sources.scratch import new_folder, new_output
+from chartwork.sources.output import new_output
+from chartwork.sources.scratch import new_folder
 from chartwork.sources.tables import read_table, read_tables
 from chartwork.tracker import (
     assignments,

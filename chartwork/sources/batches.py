@@ -77,8 +77,9 @@ class AppendTable:
 class UpsertTable:
     """A table in which a batch replaces all rows of the keys that it mentions.
 
-    A batch stores only the changed rows, and readers merge them. After ``snapshot_every`` batches
-    the merged table is stored as well, so a read never has to merge more batches than that.
+    A batch stores only the changed rows, and readers merge them. Every ``snapshot_every`` batches the
+    merged table is stored as well, if the changes have come to a quarter of its size. Reads thus merge
+    little, and a large table isn't rewritten over a few rows.
     """
 
     def __init__(
@@ -102,8 +103,11 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows as that batch, unless it is stored already."""
         self._changes.append(rows, batch_id)
-        _, unmerged = self._live_batches(before=None)
-        if len(unmerged) >= self._snapshot_every:
+        snapshot, unmerged = self._live_batches(before=None)
+        if not unmerged or len(unmerged) % self._snapshot_every:
+            return
+        merged_rows = 0 if snapshot is None else self._snapshots.read_batch(snapshot).count()
+        if 4 * self._changes.read_batches(unmerged).count() >= merged_rows:
             self._snapshots.append(self.read(), unmerged[-1])
 
     def read(self, before: int | None = None) -> DataFrame:

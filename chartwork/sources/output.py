@@ -2,7 +2,8 @@
 
 Rows are written to a hidden folder that is renamed into place when it is complete. An output that
 exists is therefore whole, and a job that starts again skips it. This needs a file system with
-atomic folder renames and one writer per output.
+atomic folder renames and one writer per output. What was materialized to build an output is removed
+once that is written.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructField, StructType
 
 from chartwork.model.table import TEXT, Table
 from chartwork.sources import files
+from chartwork.sources.scratch import new_folder, working_tables
 from chartwork.sources.tables import (
     conform,
     no_rows,
@@ -73,15 +75,21 @@ class JobOutput:
         path = f"{self.folder}/{name}"
         if files.exists(self.spark, path):
             return self.spark.read.parquet(path)
-        rows = build()
-        publish(rows, path)
+        with working_tables(self.spark):
+            rows = build()
+            publish(rows, path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def write_table(self, table: Table, build: Build) -> DataFrame:
-        """:meth:`write` a declared table, so that the folder can serve as a data folder."""
+        """:meth:`write` a declared table, so that the folder can serve as a data folder.
+
+        Each file is sorted as the table declares. That keeps a stored order up without a shuffle.
+        """
         path = batch_path(table_path(self.folder, table), 0)
         if not files.exists(self.spark, path):
-            publish(in_stored_order(conform(build(), table), table), path)
+            with working_tables(self.spark):
+                rows = conform(build(), table)
+                publish(rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows, path)
         return read_table(self.spark, self.folder, table)
 
     def share_table(self, table: Table, source: str) -> None:
@@ -93,21 +101,31 @@ class JobOutput:
         if files.exists(self.spark, listing):
             return
         locations = shared_locations(self.spark, source, table)
+        names = files.children(self.spark, stored)
+        batches = [f"{stored}/{name}" for name in names if name.startswith(f"{BATCH}=")]
+        if not batches and any("=" in name for name in names):
+            # Folders by column hold values in their names, which a list of locations would lose.
+            copy = f"copies/{table.name}"
+            self.write(copy, lambda: read_table(self.spark, source, table))
+            stored = f"{self.folder}/{copy}"
         if files.exists(self.spark, stored):
-            names = [name for name in files.children(self.spark, stored) if name.startswith(f"{BATCH}=")]
-            stored = files.qualified(self.spark, stored)
-            locations += [f"{stored}/{name}" for name in names] or [stored]
+            locations += [files.qualified(self.spark, path) for path in batches or [stored]]
         with staged(self.spark, listing) as path:
             files.write_text(self.spark, path, json.dumps(locations, indent=1))
 
 
+def new_output(spark: SparkSession, job: str) -> JobOutput:
+    """A new folder in the shared working space as the output of a job."""
+    return JobOutput.claim(spark, new_folder(spark, job), job)
+
+
 def batch_path(folder: str, batch_id: int) -> str:
     """Where a folder keeps one batch."""
     return f"{folder}/{BATCH}={batch_id}"
 
 
 def in_stored_order(rows: DataFrame, table: Table) -> DataFrame:
-    """Sort rows as their table declares, if it does."""
+    """Sort rows across all files as their table declares, if it does."""
     return rows.orderBy(*table.sorted_by) if table.sorted_by else rows
 
 
@@ -148,10 +166,11 @@ def write_screened(
     """
     if files.exists(spark, accepted_path):
         return
-    rows = build()
     refused, accepted = _hidden_beside(refused_path), _hidden_beside(refused_path)
-    labelled = rows.withColumn(REFUSAL, F.coalesce(REFUSAL, F.lit("none")))
-    labelled.sortWithinPartitions(REFUSAL, *sort_by).write.parquet(refused, partitionBy=REFUSAL)
+    with working_tables(spark):
+        rows = build()
+        labelled = rows.withColumn(REFUSAL, F.coalesce(REFUSAL, F.lit("none")))
+        labelled.sortWithinPartitions(REFUSAL, *sort_by).write.parquet(refused, partitionBy=REFUSAL)
     if files.exists(spark, f"{refused}/{REFUSAL}=none"):
         files.rename(spark, f"{refused}/{REFUSAL}=none", accepted)
     else:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartwork.session import is_local, session_settings
 from chartwork.sources import files
-from chartwork.sources.output import JobOutput
 
 # Names this process's own part of the shared folder.
 _OWN_FOLDER = f"chartwork-{uuid4().hex}"
@@ -39,16 +38,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{_OWN_FOLDER}/{label}-{uuid4().hex}"
 
 
-def new_output(spark: SparkSession, job: str) -> JobOutput:
-    """A :func:`new_folder` as the output of a job."""
-    return JobOutput.claim(spark, new_folder(spark, job), job)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, in a way that survives lost executors.
 
     They are kept as Parquet, so later steps get column pruning and a true size for join planning.
-    The folder made for them is removed when the application ends.
+    The folder made for them is removed with the enclosing :func:`working_tables`, or else when the
+    application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "rows")

@@ -12,7 +12,7 @@ from chartwork.model.table import Table
 from chartwork.model.tracker import DIM_DATE, DIM_OCCURRENCE_STATUS, STAR_TABLES
 from chartwork.session import side_by_side
 from chartwork.sources.catalog import create_database, create_tables, database_for, sql_name
-from chartwork.sources.output import JobOutput
+from chartwork.sources.output import JobOutput, in_stored_order
 from chartwork.sources.tables import read_table, table_locations, union_all
 from chartwork.tracker.calendar import build_calendar
 from chartwork.tracker.statuses import status_dimension
@@ -35,8 +35,9 @@ def read_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def copy_star_table(source: str, output: JobOutput, table: Table, load_time: datetime) -> DataFrame:
-    """Write one table of the source's star, unchanged, to the output."""
-    return output.write_table(table, partial(read_star_table, output.spark, source, table, load_time))
+    """Write one table of the source's star to the output, unchanged but for its order."""
+    rows = partial(read_star_table, output.spark, source, table, load_time)
+    return output.write_table(table, lambda: in_stored_order(rows(), table))
 
 
 def carry_over(source: str, output: JobOutput, load_time: datetime, *shared: Table) -> None:

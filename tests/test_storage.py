@@ -2,15 +2,19 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
+from chartwork.model.clinical import ENCOUNTER
+from chartwork.session import side_by_side
 from chartwork.sources.batches import AppendTable, UpsertTable
 from chartwork.sources.output import JobOutput, publish
-from chartwork.sources.scratch import materialize, shared_folder
-from tests.support import file_states, plain_frame, rows_of
+from chartwork.sources.scratch import materialize, materialize_steps, shared_folder
+from chartwork.sources.tables import read_table, table_path
+from tests.support import file_states, frame, plain_frame, rows_of
 
 DDL = "key string, value int"
 
@@ -78,6 +82,43 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, output, snapshot_every):
     assert file_states(output) == before
 
 
+def test_a_large_table_is_not_rewritten_over_a_few_changes(spark, output):
+    table = UpsertTable(spark, output, spark.range(1).schema, ["id"], snapshot_every=2)
+    for batch_id, size in enumerate([100, 1, 1, 1, 1, 30]):
+        table.upsert(spark.range(size), batch_id)
+    assert sorted(path.name for path in Path(output, "snapshots").iterdir()) == ["batch=1", "batch=5"]
+    assert table.read(before=5).count() == table.read().count() == 100
+
+
+def test_a_shared_table_stays_as_it_was_when_the_source_goes_on(spark, tmp_path, output):
+    source, visit = str(tmp_path / "source"), frame(spark, ENCOUNTER, "id", ("early",))
+    stored = AppendTable(spark, table_path(source, ENCOUNTER), ENCOUNTER.schema)
+    stored.append(visit, 0)
+    JobOutput.claim(spark, output, "demo").share_table(ENCOUNTER, source)
+    stored.append(frame(spark, ENCOUNTER, "id", ("late",)), 1)
+    assert rows_of(read_table(spark, output, ENCOUNTER)) == rows_of(visit)
+    assert not file_states(output)
+
+
+def test_sharing_a_table_in_folders_by_column_keeps_that_column(spark, tmp_path, output):
+    source, visit = str(tmp_path / "source"), frame(spark, ENCOUNTER, "status", ("planned",))
+    visit.write.parquet(table_path(source, ENCOUNTER), partitionBy="status")
+    JobOutput.claim(spark, output, "demo").share_table(ENCOUNTER, source)
+    assert rows_of(read_table(spark, output, ENCOUNTER)) == rows_of(visit)
+
+
+def test_steps_free_their_own_tables_and_no_others(spark):
+    earlier, steps = materialize(spark.range(3)), []
+
+    def build():
+        steps.extend(side_by_side(spark, [lambda: materialize(earlier)]))
+        steps.append(materialize_steps(spark, lambda: steps[0]))
+        return steps[1]
+
+    assert rows_of(materialize_steps(spark, build)) == rows_of(earlier) == [(0,), (1,), (2,)]
+    assert not any(Path(urlparse(path).path).exists() for step in steps for path in step.inputFiles())
+
+
 def test_intermediate_rows_go_to_the_session_checkpoint_folder(spark):
     stored = materialize(spark.range(3))
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
