@@ -18,7 +18,8 @@ from chartwork.model.table import INT, TEXT, Table
 from chartwork.operators import screening
 from chartwork.operators.inserts import lower_case_ids
 from chartwork.session import side_by_side
-from chartwork.sources.batches import AppendTable, batch_ids
+from chartwork.sources import files
+from chartwork.sources.batches import AppendTable
 from chartwork.sources.output import (
     BATCH,
     REFUSAL,
@@ -28,10 +29,11 @@ from chartwork.sources.output import (
     quarantine_path,
     write_screened,
 )
-from chartwork.sources.scratch import materialize, working_tables
+from chartwork.sources.scratch import materialize
 from chartwork.sources.tables import Tables, table_path, union_all
 
 DUPLICATE, WAITING = "duplicate", "waiting"
+_JOB = "deliveries"
 
 
 def start_store(records: Tables, store: str) -> None:
@@ -45,26 +47,25 @@ def start_store(records: Tables, store: str) -> None:
 def load_delivery(spark: SparkSession, store: str, delivery: str, number: int) -> None:
     """Append the five tables of the ``delivery`` folder to the store, parents before children.
 
-    Deliveries are numbered upwards from 1. Giving a number again finishes that delivery or does nothing.
+    ``number`` lies above the store's batches so far. Giving it again finishes the delivery or does nothing.
     A record is a ``duplicate`` if its id or identifier has been claimed: by a stored record, or by an
     earlier delivered one with sound values. A table may bring a ``source_id`` column, by which its
     records are reported; otherwise that is the id as delivered.
     """
-    if number < 1:
-        raise ValueError("Deliveries are numbered from 1")
+    for table in CLINICAL_TABLES:
+        _ledgers(spark, store, table)[0].claim(number, _JOB, files.qualified(spark, delivery))
 
     def load(table: Table) -> None:
         stored, quarantine = _ledgers(spark, store, table)
         if stored.needs(number):
-            reader = spark.read.schema(table.schema.add("source_id", TEXT))
-            offered = reader.parquet(table_path(delivery, table))
+            schema = table.schema.add("source_id", TEXT)
+            offered = spark.read.schema(schema).parquet(table_path(delivery, table)).select(schema.names)
             screen = partial(_screen, offered, table, stored, quarantine, store, number)
             paths = [batch_path(ledger.path, number) for ledger in (stored, quarantine)]
             write_screened(spark, *paths, screen, searched_by(table))
 
     for generation in GENERATIONS:
-        with working_tables(spark):
-            side_by_side(spark, [partial(load, table) for table in generation])
+        side_by_side(spark, [partial(load, table) for table in generation])
 
 
 def delivery_outcomes(spark: SparkSession, store: str) -> DataFrame:
@@ -72,7 +73,7 @@ def delivery_outcomes(spark: SparkSession, store: str) -> DataFrame:
 
     def outcomes(table: Table) -> DataFrame:
         stored, quarantine = _ledgers(spark, store, table)
-        numbers = [number for number in batch_ids(spark, stored.path) if number > 0]
+        numbers = stored.batches_of(_JOB)
         inserted = stored.read_batches(numbers).select(
             "source_id", "delivery", F.lit("inserted"), "id", F.col(BATCH).cast("int")
         )
@@ -102,7 +103,7 @@ def _screen(
     traced = offered.withColumns({"source_id": F.coalesce("source_id", "id"), "delivery": F.lit(number)})
     records = materialize(screening.screen_values(lower_case_ids(traced, table).distinct(), table))
 
-    previous = batch_ids(spark, quarantine.path, before=number)[-1:]
+    previous = stored.batches_of(_JOB)[-1:]
     waiting = quarantine.read_batches(previous).where(F.col(REFUSAL) == WAITING).drop(BATCH)
     duplicates = quarantine.read(before=number).where(F.col(REFUSAL) == DUPLICATE)
     earlier = union_all(rows.select(table.columns) for rows in (stored.read(), waiting, duplicates))

@@ -19,6 +19,7 @@ from chartwork.sources.output import (
     REFUSAL,
     JobOutput,
     batch_path,
+    files_behind,
     quarantine_path,
     read_screened,
     write_screened,
@@ -52,8 +53,9 @@ def checked_append(
 
     Omitted columns get their defaults, and new identity keys lie above ``after``. ``parents`` holds the
     tables that foreign keys point at, and ``base`` any earlier rows of the table that are stored elsewhere.
-    ``batch_id`` names the delivery: running it again finishes it or repeats its result. Under a new
-    number, rows whose primary key is in the table are refused as ``already_stored``.
+    ``batch_id`` names the delivery: running it again finishes it or repeats its result, and rows from
+    other files can't have the same number. Under a new one, rows whose primary key is in the table are
+    refused as ``already_stored``.
 
     The ``carry`` columns, such as the source system's own id, are kept beside the declared ones. Equal
     rows count once if they have such an id or their primary key. Without either, each is a new record.
@@ -64,6 +66,7 @@ def checked_append(
     spark = batch.sparkSession
     target = AppendTable(spark, table_path(folder, table), table.schema, base)
     paths = [batch_path(path, batch_id) for path in (target.path, quarantine_path(folder, table))]
+    claim = partial(target.claim, batch_id, "inserts", files_behind(batch))
 
     def judge() -> DataFrame:
         stored = read_table(spark, folder, table) if shared_locations(spark, folder, table) else target.read()
@@ -73,10 +76,13 @@ def checked_append(
             screened = screened.replace(dict(reasons), subset=REFUSAL)
         if all_or_nothing and (count := screening.refused(screened).count()):
             raise BatchRefused(table, screening.refused(screened), count)
+        claim()
         return screened
 
     if target.needs(batch_id):
         write_screened(spark, *paths, judge, *table.sorted_by)
+    else:
+        claim()
     return read_screened(spark, *paths, table, *(batch.schema[name] for name in carry))
 
 

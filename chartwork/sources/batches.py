@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from chartwork.sources import files
-from chartwork.sources.output import BATCH, batch_path, publish
+from chartwork.sources.output import BATCH, JobOutput, batch_path, publish
 from chartwork.sources.tables import no_rows
 
 
@@ -49,6 +49,17 @@ class AppendTable:
             raise ValueError(f"{self.path} has moved on to batch {stored[-1]}, past {batch_id}")
         return True
 
+    def claim(self, batch_id: int, job: str, source: str) -> None:
+        """Tie a batch number to a job and its source, so that other rows aren't mistaken for a replay."""
+        marker = batch_path(f"{self.path}.{job}", batch_id)
+        if not self.needs(batch_id) and not files.exists(self.spark, marker):
+            raise FileExistsError(f"{batch_path(self.path, batch_id)} holds the output of another run")
+        JobOutput.claim(self.spark, marker, job, source=source)
+
+    def batches_of(self, job: str) -> list[int]:
+        """The numbers of the complete batches that a job has claimed, ascending."""
+        return sorted({*batch_ids(self.spark, f"{self.path}.{job}")} & {*batch_ids(self.spark, self.path)})
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows as that batch, unless it is stored already."""
         if self.needs(batch_id):

@@ -9,8 +9,9 @@ from chartwork.clinical import deliveries, reports
 from chartwork.clinical.linkage import patient_identity_clusters
 from chartwork.clinical.merging import merge_records
 from chartwork.model.clinical import CLINICAL_TABLES, ENCOUNTER, MEDICATION_REQUEST, OBSERVATION, PATIENT
+from chartwork.operators.inserts import checked_append
 from chartwork.sources.tables import read_table, read_tables
-from tests.support import file_states, in_order, rows_of, run_with_stops, write_folder
+from tests.support import NOW, file_states, frame, in_order, rows_of, run_with_stops, write_folder
 
 
 def test_records_wait_for_their_parents_whatever_the_case_of_their_ids(spark, tmp_path, output):
@@ -32,20 +33,22 @@ def test_records_wait_for_their_parents_whatever_the_case_of_their_ids(spark, tm
     deliveries.start_store(read_tables(spark, start, *CLINICAL_TABLES), output)
 
     def deliver():
-        for number, folder in enumerate([first, second], start=1):
-            deliveries.load_delivery(spark, output, folder, number)
+        deliveries.load_delivery(spark, output, first, 1)
+        parents = read_tables(spark, output, *CLINICAL_TABLES)
+        checked_append(frame(spark, ENCOUNTER, "patient_id", ("old",)), ENCOUNTER, output, 2, NOW, parents)
+        deliveries.load_delivery(spark, output, second, 3)
 
     _, published = run_with_stops(deliver)
     assert len(published) == len(set(published))
     assert rows_of(deliveries.delivery_outcomes(spark, output)) == [
         ("encounter", "E1", 1, "inserted", "e1", 1),
-        ("encounter", "E2", 1, "inserted", "e2", 2),
-        ("encounter", "e2", 2, "duplicate", None, None),
-        ("observation", "O1", 1, "inserted", "o1", 2),
+        ("encounter", "E2", 1, "inserted", "e2", 3),
+        ("encounter", "e2", 3, "duplicate", None, None),
+        ("observation", "O1", 1, "inserted", "o1", 3),
         ("observation", "O2", 1, "waiting", None, None),
         ("patient", "BAD", 1, "missing_value", None, None),
-        ("patient", "LATE", 2, "duplicate", None, None),
-        ("patient", "New", 2, "inserted", "new", 2),
+        ("patient", "LATE", 3, "duplicate", None, None),
+        ("patient", "New", 3, "inserted", "new", 3),
         ("patient", "OLD", 1, "duplicate", None, None),
     ]
     assert reports.patient_encounters(read_table(spark, output, ENCOUNTER), "NEW").count() == 1
@@ -53,6 +56,12 @@ def test_records_wait_for_their_parents_whatever_the_case_of_their_ids(spark, tm
     written = file_states(output)
     deliver()
     assert file_states(output) == written
+    for taken in (0, 1):
+        with pytest.raises(FileExistsError, match="another run"):
+            deliveries.load_delivery(spark, output, second, taken)
+    for taken in (2, 3):
+        with pytest.raises(FileExistsError, match="another run"):
+            checked_append(read_table(spark, first, ENCOUNTER), ENCOUNTER, output, taken, NOW)
 
 
 @pytest.mark.parametrize("data", ["typical", "awkward"])
