@@ -98,7 +98,7 @@ def _labelled_addresses(pages: DataFrame, rules: DataFrame) -> DataFrame:
     counts = map(F.expr, ["count(*) AS pages", "count(label) AS labelled", "count_if(label) AS unwanted"])
     addresses = materialize(pages.groupBy(*_ADDRESS).agg(*counts))
     ruled, verdict = addresses.join(_deciding_rules(addresses, rules), _ADDRESS, "left"), F.col("verdict")
-    without_ids = F.regexp_replace("path", r"(?i)\b[0-9a-f][0-9a-f-]{15,}+\b", "{id}")
+    without_ids = F.regexp_replace("path", r"(?i)\b[0-9a-f][0-9a-f-]{15,127}+\b", "{id}")
     return ruled.select(
         *_ADDRESS,
         "rule",
