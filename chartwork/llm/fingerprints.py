@@ -1,29 +1,37 @@
 """Counting the fingerprints of text pieces over a whole corpus.
 
 There is a fingerprint for every few bytes of text, too many to shuffle as a row each. They travel in
-arrays instead, one per chunk of text and hash bucket. Each chunk first settles its own repeats and
-passes on a fingerprint only once, so even one that most documents hold makes no bucket large.
+arrays instead, one *parcel* per chunk of text and hash bucket. Where the buckets are so many that parcels
+would get small, pieces reach theirs in several hops, each to a narrower span of buckets. Every chunk and
+every stop on the way settles its own repeats and passes on a fingerprint only once, so even one that most
+documents hold makes no bucket large.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwork.llm.arrays import lists, owners, ragged, runs, scrambled
-from chartwork.llm.tasks import BatchFunction, map_groups, map_texts
+from chartwork.llm.tasks import CHUNK_BYTES, BatchFunction, map_groups, map_texts
 from chartwork.session import shuffle_partitions
 from chartwork.sources.scratch import materialize_steps
 
 _FINGERPRINTS_PER_BUCKET = 1_500_000
-# A parcel is `settled` once its pieces are known to be repeats. It then goes to its documents' bucket.
-_PARCEL = "bucket int, settled boolean, fingerprints array<bigint>, doc_ids array<bigint>"
+# Below this mean size, a parcel's own row costs about as much as another hop would.
+_LEAST_PARCEL = 16
+# A parcel is `settled` once its pieces are known to be repeats. They only have to get home then.
+_PARCEL = (
+    "bucket int, settled boolean, fingerprints array<bigint>, doc_ids array<bigint>, destinations array<int>"
+)
 
 
 @dataclass(frozen=True)
@@ -52,63 +60,112 @@ def repeated_fingerprints(
     size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     tasks = shuffle_partitions(spark)
     buckets = tasks * max(1, math.ceil(size / piece_bytes / _FINGERPRINTS_PER_BUCKET / tasks))
+    widest, *narrower = hop_spans(buckets, fan_out=max(2, CHUNK_BYTES // piece_bytes // _LEAST_PARCEL))
 
-    def send_home(fingerprints: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-        return _parcels(scrambled(ids) % buckets, fingerprints, ids, settled=True)
+    def send_home(repeats: _Cargo, origin: int) -> pa.RecordBatch:
+        return replace(repeats, destinations=scrambled(repeats.ids) % buckets).packed(origin, widest, True)
 
     def deal(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        pieces = pieces_of(chunk["text"])
-        fingerprints = pieces.fingerprints.view(np.int64)
-        ids = chunk["doc_id"].to_numpy()[owners(pieces.offsets)]
-        first, repeated = _tally(fingerprints, ids, spare_first)
-        yield _parcels(pieces.routes[first] % buckets, fingerprints[first], ids[first], settled=False)
-        yield send_home(fingerprints[repeated], ids[repeated])
+        pieces, ids = pieces_of(chunk["text"]), chunk["doc_id"].to_numpy()
+        fingerprints, origin = pieces.fingerprints.view(np.int64), scrambled(ids[:1]).item()
+        cargo = _Cargo(fingerprints, ids[owners(pieces.offsets)], pieces.routes % buckets)
+        first, repeated = cargo.tally(spare_first)
+        yield cargo[first].packed(origin, widest, settled=False)
+        yield send_home(cargo[repeated], origin)
 
     def count(bucket: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        (fingerprints, offsets), (ids, _) = ragged(bucket["fingerprints"]), ragged(bucket["doc_ids"])
-        settled = np.repeat(bucket["settled"].to_numpy(zero_copy_only=False), np.diff(offsets))
-        repeated = settled | _tally(fingerprints, ids, spare_first)[1]
-        yield send_home(fingerprints[repeated], ids[repeated])
+        cargo, sizes = _Cargo.unpacked(bucket), bucket["doc_ids"].value_lengths().to_numpy()
+        settled = np.repeat(bucket["settled"].to_numpy(zero_copy_only=False), sizes)
+        yield send_home(cargo[settled | cargo.tally(spare_first)[1]], bucket["bucket"][0].as_py())
 
     def by_bucket(parcels: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
         return map_groups(parcels.repartitionById(tasks, "bucket"), ["bucket"], function, schema)
 
+    def deliver(parcels: DataFrame, receive: BatchFunction, schema: str) -> DataFrame:
+        for span in narrower:
+            parcels = by_bucket(parcels, partial(_relay, span=span, spare_first=spare_first), _PARCEL)
+        return by_bucket(parcels, receive, schema)
+
     # Where a piece goes depends on its chunk, so a task that is run again must form the same chunks.
-    repeats = by_bucket(map_texts(texts.sortWithinPartitions("doc_id"), deal, _PARCEL), count, _PARCEL)
-    per_document = by_bucket(repeats, _gather, "doc_id bigint, fingerprints array<bigint>")
+    repeats = deliver(map_texts(texts.sortWithinPartitions("doc_id"), deal, _PARCEL), count, _PARCEL)
+    per_document = deliver(repeats, _gather, "doc_id bigint, fingerprints array<bigint>")
     return materialize_steps(spark, lambda: per_document)
 
 
+def hop_spans(buckets: int, fan_out: int) -> list[int]:
+    """To within how many buckets each hop takes a piece, if no sender may serve more than ``fan_out``."""
+    hops = 1
+    while fan_out**hops < buckets:
+        hops += 1
+    even_fan_out = min(fan_out, math.ceil(buckets ** (1 / hops)))
+    return [even_fan_out**hop for hop in reversed(range(hops))]
+
+
+@dataclass(frozen=True)
+class _Cargo:
+    """Pieces under way: their fingerprints, their documents' ids and the buckets they are bound for."""
+
+    fingerprints: np.ndarray
+    ids: np.ndarray
+    destinations: np.ndarray
+
+    def __getitem__(self, chosen: np.ndarray) -> _Cargo:
+        return _Cargo(self.fingerprints[chosen], self.ids[chosen], self.destinations[chosen])
+
+    @classmethod
+    def unpacked(cls, parcels: pa.RecordBatch) -> _Cargo:
+        (ids, offsets), (destinations, _) = ragged(parcels["doc_ids"]), ragged(parcels["destinations"])
+        if not len(destinations):
+            destinations = np.repeat(parcels["bucket"].to_numpy(), np.diff(offsets))
+        return cls(ragged(parcels["fingerprints"])[0], ids, destinations)
+
+    def packed(self, origin: int, span: int, settled: bool) -> pa.RecordBatch:
+        """One parcel per ``span`` of buckets, for the bucket in it that serves this ``origin``.
+
+        A document's pieces stay next to each other, so that their ids compress. On the last hop the
+        destinations are left off.
+        """
+        stops = self.destinations.astype(np.int64) // span * span + origin % span
+        ordered = np.sort(stops << 32 | np.arange(len(stops)))
+        stops, order = (ordered >> 32).astype(np.int32), ordered & 0xFFFFFFFF
+        offsets = runs(stops)
+        onward, onward_offsets = (order, offsets) if span > 1 else (order[:0], np.zeros_like(offsets))
+        return pa.record_batch(
+            {
+                "bucket": stops[offsets[:-1]],
+                "settled": np.full(len(offsets) - 1, settled),
+                "fingerprints": lists(self.fingerprints[order], offsets),
+                "doc_ids": lists(self.ids[order], offsets),
+                "destinations": lists(self.destinations[onward].astype(np.int32), onward_offsets),
+            }
+        )
+
+    def tally(self, spare_first: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Two masks: one occurrence of each fingerprint under its smallest id, and the repeated ones."""
+        order = np.argsort(self.fingerprints)
+        groups = runs(self.fingerprints[order])
+        starts, sizes, ids = groups[:-1], np.diff(groups), self.ids[order]
+        later = ids > np.repeat(np.minimum.reduceat(ids, starts), sizes)
+        first, repeated = np.zeros((2, len(order)), bool)
+        first[np.maximum.reduceat(np.where(later, -1, order), starts)] = True
+        repeated[order[later if spare_first else np.repeat(sizes > 1, sizes)]] = True
+        return first, repeated
+
+
+def _relay(bucket: pa.RecordBatch, span: int, spare_first: bool) -> Iterator[pa.RecordBatch]:
+    """Send pieces one hop on. Those that turn out to be repeats wait here for the way home."""
+    here = bucket["bucket"][0].as_py()
+    undecided = _Cargo.unpacked(bucket.filter(pc.invert(bucket["settled"])))
+    first, repeated = undecided.tally(spare_first)
+    waiting = replace(undecided[repeated], destinations=np.full(repeated.sum(), here))
+    yield undecided[first].packed(here, span, settled=False)
+    yield waiting.packed(here, span, settled=True)
+    yield _Cargo.unpacked(bucket.filter(bucket["settled"])).packed(here, span, settled=True)
+
+
 def _gather(bucket: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     (fingerprints, _), (ids, _) = ragged(bucket["fingerprints"]), ragged(bucket["doc_ids"])
     order = np.argsort(ids)
     offsets = runs(ids[order])
     gathered = {"doc_id": ids[order[offsets[:-1]]], "fingerprints": lists(fingerprints[order], offsets)}
     yield pa.record_batch(gathered)
-
-
-def _tally(fingerprints: np.ndarray, ids: np.ndarray, spare_first: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Two masks: one occurrence of each fingerprint under its smallest id, and the repeated ones."""
-    order = np.argsort(fingerprints)
-    groups = runs(fingerprints[order])
-    starts, sizes, ids = groups[:-1], np.diff(groups), ids[order]
-    later = ids > np.repeat(np.minimum.reduceat(ids, starts), sizes)
-    first, repeated = np.zeros((2, len(order)), bool)
-    first[np.maximum.reduceat(np.where(later, -1, order), starts)] = True
-    repeated[order[later if spare_first else np.repeat(sizes > 1, sizes)]] = True
-    return first, repeated
-
-
-def _parcels(buckets: np.ndarray, fingerprints: np.ndarray, ids: np.ndarray, settled: bool) -> pa.RecordBatch:
-    """One row per bucket. A document's pieces stay next to each other, so that their ids compress."""
-    ordered = np.sort(buckets.astype(np.int64) << 32 | np.arange(len(buckets)))
-    buckets, order = (ordered >> 32).astype(np.int32), ordered & 0xFFFFFFFF
-    offsets = runs(buckets)
-    return pa.record_batch(
-        {
-            "bucket": buckets[offsets[:-1]],
-            "settled": np.full(len(offsets) - 1, settled),
-            "fingerprints": lists(fingerprints[order], offsets),
-            "doc_ids": lists(ids[order], offsets),
-        }
-    )
