@@ -5,6 +5,9 @@ solution of ``value = 1 + damping * inflow(value)``, so no step needs a global s
 join and an aggregation. A cycle stores the values after every few steps and then jumps to the blend
 of those snapshots that changes least (reduced rank extrapolation). On graphs with loosely connected
 parts this takes about a third of the steps of plain iteration.
+
+The links are partitioned once and stay where they are; only values travel. A node with very many links
+has them in several slices, and its value goes to each.
 """
 
 from __future__ import annotations
@@ -17,8 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwork.operators.joins import lookup
-from chartwork.sources.scratch import materialize, materialize_steps
+from chartwork.sources.scratch import cached, materialize, materialize_steps
 
+_SLICE = ["node", "slice"]
+_LINKS_PER_SLICE = 100_000
+_LINKS_PER_PARTITION = 1_000_000
 _STEPS_PER_SNAPSHOT = 4
 # The columns that hold a cycle's starting values and its six snapshots.
 _VALUES = [f"value_{number}" for number in range(7)]
@@ -35,7 +41,15 @@ def pagerank(
     if not 0 <= damping < 1 or tolerance < 1e-13:
         raise ValueError("PageRank needs 0 <= damping < 1 and a tolerance of at least 1e-13")
     links = materialize(_links(nodes, edges, damping))
-    state = links.where("base > 0").select("node", F.lit(1 / (1 - damping)).alias("value"))
+    placed = links.repartition(1 + links.count() // _LINKS_PER_PARTITION, *_SLICE)
+    with cached(placed.sortWithinPartitions(_SLICE)) as placed:
+        # Joins can rely on how cached rows are partitioned only once those have been computed.
+        placed.count()
+        return _iterate(placed, damping, tolerance)
+
+
+def _iterate(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    state = links.where("base > 0").select("node", "slices", F.lit(1 / (1 - damping)).alias("value"))
     # Changes shrink by this factor from snapshot to snapshot, which bounds all that are to come.
     decay = damping**_STEPS_PER_SNAPSHOT
     total, least_change, settled = 1.0, np.inf, state.isEmpty()
@@ -52,16 +66,23 @@ def pagerank(
 def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """What a node sends each target in a step: ``base`` plus a ``share`` of its value.
 
-    The base of 1 comes over a link from every node to itself, so no node ever drops out.
+    The base of 1 comes over a link from every node to itself, so no node ever drops out. That link also
+    tells the node's number of ``slices``.
     """
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = lookup(edges, outgoing, "source").select(
-        F.col("source").alias("node"),
+    edges = edges.withColumnRenamed("source", "node")
+    slices = F.ceil(F.count("*") / _LINKS_PER_SLICE).alias("slices")
+    outgoing = edges.groupBy("node").agg(F.sum("weight").alias("outgoing"), slices)
+    shares = lookup(edges, outgoing, "node").select(
+        "node",
+        F.pmod(F.xxhash64("target"), "slices").alias("slice"),
         "target",
         F.lit(0.0).alias("base"),
         (damping * F.col("weight") / F.col("outgoing")).alias("share"),
     )
-    return shares.union(nodes.selectExpr("node", "node AS target", "1D AS base", "0D AS share"))
+    loops = nodes.join(outgoing, "node", "left").selectExpr(
+        "node", "0L AS slice", "node AS target", "1D AS base", "0D AS share", "coalesce(slices, 1) AS slices"
+    )
+    return shares.unionByName(loops, allowMissingColumns=True)
 
 
 def _snapshots(state: DataFrame, links: DataFrame) -> DataFrame:
@@ -69,10 +90,11 @@ def _snapshots(state: DataFrame, links: DataFrame) -> DataFrame:
     snapshots = state.withColumnRenamed("value", _VALUES[0])
     for name in _VALUES[1:]:
         for _ in range(_STEPS_PER_SNAPSHOT):
-            sent = lookup(links, state, "node", "inner").groupBy(F.col("target").alias("node"))
-            state = sent.agg(F.expr("sum(base + share * value) AS value"))
+            values = state.selectExpr("node", "explode(sequence(0L, slices - 1)) AS slice", "value")
+            sent = links.join(values, _SLICE).groupBy(F.col("target").alias("node"))
+            state = sent.agg(F.max("slices").alias("slices"), F.expr("sum(base + share * value) AS value"))
         state = materialize(state)
-        snapshots = snapshots.join(state.withColumnRenamed("value", name), "node")
+        snapshots = snapshots.join(state.select("node", F.col("value").alias(name)), "node")
     return snapshots
 
 
@@ -89,7 +111,7 @@ def _extrapolate(snapshots: DataFrame) -> tuple[DataFrame, float, float]:
     changes = [_weighted(weights, _CHANGES) for weights in blends]
     sums = [f"array(sum(abs({change})), sum({value}))" for change, value in zip(changes, values)]
     (change, total), best = min(zip(snapshots.selectExpr(*sums).first(), values))
-    return snapshots.selectExpr("node", f"{best} AS value"), change, total
+    return snapshots.selectExpr("node", "slices", f"{best} AS value"), change, total
 
 
 def _weighted(weights: np.ndarray, terms: Sequence[str]) -> str:

@@ -1,6 +1,7 @@
 """Overlapping pairs, components and PageRank, and the plans built on them, against brute force."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 from unittest import mock
@@ -13,7 +14,8 @@ from chartwork.operators import components
 from chartwork.operators.overlap import overlapping_pairs
 from chartwork.operators.pagerank import pagerank
 from chartwork.plans import clinical
-from tests.support import assert_same_rows, duckdb_over, in_order, plain_frame, rows_of
+from chartwork.session import session_settings
+from tests.support import assert_same_rows, duckdb_over, in_order, plain_frame, rows_of, written_plans
 
 
 def connected_sets(nodes, edges):
@@ -92,6 +94,22 @@ def test_pagerank_equals_solving_the_linear_system(spark, shape):
     assert scores == pytest.approx(solved_pagerank(range(16), weights), abs=1e-9)
 
 
+def test_pagerank_slices_a_hub_and_moves_only_values(spark, monkeypatch):
+    monkeypatch.setattr("chartwork.operators.pagerank._LINKS_PER_SLICE", 4)
+    monkeypatch.setattr("chartwork.operators.pagerank._LINKS_PER_PARTITION", 20)
+    weights = {(0, n): n for n in range(1, 20)} | {(n, 0): 1 for n in range(1, 10)}
+    rows = [(*edge, weight) for edge, weight in weights.items()]
+    edges = plain_frame(spark, "source bigint, target bigint, weight bigint", rows)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), written_plans() as plans:
+        scores = dict(pagerank(spark.range(20).toDF("node"), edges).collect())
+    assert scores == pytest.approx(solved_pagerank(range(20), weights), abs=1e-9)
+    snapshots = [plan for plan in plans if "partial_max(slices" in plan]
+    assert snapshots
+    for plan in snapshots:
+        moved = re.findall(r"Exchange hashpartitioning\(node#\w+, slice#\w+, \d+\), ENSURE_REQUIREMENTS", plan)
+        assert len(moved) == plan.count("SortMergeJoin") == 4
+
+
 def test_practitioner_handover_rank(spark, folder):
     visits = duckdb_over(folder).sql(
         "SELECT DISTINCT patient_id, encounter_date, id, practitioner_id FROM encounter"
