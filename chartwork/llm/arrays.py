@@ -24,6 +24,11 @@ def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def byte_rows(matrix: np.ndarray) -> pa.Array:
+    """Each row of a matrix as one binary value."""
+    return pa.array([row.tobytes() for row in matrix], pa.binary())
+
+
 def offsets_of(sizes: np.ndarray | list[int]) -> np.ndarray:
     """Where each of consecutive parts begins, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -1,86 +1,30 @@
 """A Jaccard self-join on word shingles, with Bayesian pruning of MinHash candidates.
 
 Documents with equal shingle sets are joined through one representative. Representatives that agree in
-a band of MinHash values are candidates. Their values are compared a few at a time, and a pair is
-dropped once it is very unlikely to reach the threshold, after Satuluri and Parthasarathy, "Bayesian
-Locality Sensitive Hashing for Fast Similarity Search" (2012). The rest are verified on whole sets.
+a band of MinHash values (:mod:`chartwork.llm.minhash`) are candidates. Their values are compared a few
+at a time, and a pair is dropped once it is very unlikely to reach the threshold, after Satuluri and
+Parthasarathy, "Bayesian Locality Sensitive Hashing for Fast Similarity Search" (2012). The rest are
+verified on whole sets.
 
-Candidate pairs never become rows. A bucket is cut into blocks of bounded size, two blocks make a *tile*,
-and a tile's pairs are bits in its members' rows. A pair belongs only to the first band in which it
-agrees, so each is judged once, and a bucket of any size spreads over many tasks.
+Candidate pairs never become rows (:mod:`chartwork.llm.tiles`), and in crowded buckets exact bounds
+settle most of them in bulk (:mod:`chartwork.llm.crowds`).
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import accumulate, pairwise
 
-import numpy as np
-import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartwork.llm.arrays import lists, offsets_of, owners, ragged, runs, scrambled, spread
+from chartwork.llm import crowds, tiles
 from chartwork.llm.frames import boxed, one_row_per_id
-from chartwork.llm.tasks import BatchFunction, map_groups, text_function
-from chartwork.llm.words import Words, rabin_karp
+from chartwork.llm.minhash import Similarity, shingles_of, sketches_of
 from chartwork.operators.components import connected_components
 from chartwork.operators.groups import present
 from chartwork.operators.joins import lookup
 from chartwork.sources.scratch import materialize, materialize_steps
 
-_BUCKET = ["bucket", "band"]
-_TILE = [*_BUCKET, "low_block", "high_block"]
-_BLOCK_SHINGLES = 1 << 19
-_BLOCK_MEMBERS = 256
-# A bucket of more blocks than this is crowded.
-_FEW_BLOCKS = 4
-_VALUES_PER_LOOK = 32
-_BANDS_PER_LOOK = 4
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """When documents are linked, and how hard the search for links tries.
-
-    Two documents are linked if their sets of ``shingle_words`` consecutive words, compared exactly,
-    have a Jaccard similarity of ``threshold`` or more. A shorter text is a single shingle. A candidate
-    is dropped when its chance of being a link falls below ``tolerance``. With the defaults, a pair
-    right at the threshold is missed about once in 10**8 times, and closer pairs far less often.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    band_values: int = 5
-    tolerance: float = 1e-9
-
-    def __post_init__(self) -> None:
-        if not (0 < self.threshold < 1 and 0 < self.tolerance < 1):
-            raise ValueError("threshold and tolerance must lie between 0 and 1")
-
-    @property
-    def bands(self) -> int:
-        """So many that a link agrees in none of them with a chance below ``tolerance``."""
-        return math.ceil(math.log(self.tolerance) / math.log1p(-(self.threshold**self.band_values)))
-
-    def least_matches(self, compared: int) -> int:
-        """How many of the ``compared`` MinHash values must be equal for a pair to stay.
-
-        Values are compared by one byte, so unequal ones match once in 256 times. Under a uniform prior,
-        the posterior chance that the match rate reaches ``rate`` after m matches is that of at most m
-        successes in ``compared`` + 1 trials at that rate.
-        """
-        rate, trials = self.threshold + (1 - self.threshold) / 256, compared + 1
-        chances = (
-            math.exp(math.log(math.comb(trials, m)) + m * math.log(rate) + (trials - m) * math.log1p(-rate))
-            for m in range(compared)
-        )
-        return sum(posterior < self.tolerance for posterior in accumulate(chances))
-
 
 def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each ``doc_id`` with its ``n_links`` to other documents, copies included, and its ``class_id``.
@@ -89,34 +33,26 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     null or has no word is linked to nothing. So is a row without an id, whose class is null. Rows that
     share an id become one, with the greatest of their texts. No other column is read.
     """
-    texts = one_row_per_id(documents.select(F.col("doc_id").cast("bigint"), "text"))
-    return materialize_steps(texts.sparkSession, lambda: _classes(texts, similarity))
 
+    def classes() -> DataFrame:
+        candidates = _Candidates.of(one_row_per_id(_texts(documents)), similarity)
+        links = candidates.all_links()
+        degrees = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
+        n_links = (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links")
+        linked = candidates.for_all_copies(degrees.join(_class_names(links), "doc_id"), n_links)
+        alone = candidates.sketches.where("doc_id IS NULL OR digest IS NULL")
+        return linked.union(alone.select("doc_id", "doc_id", F.lit(0)))
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep the smallest id of each of the :func:`similarity_classes`, and all rows without an id.
+    return materialize_steps(documents.sparkSession, classes)
 
-    Links need not be counted for this. In a crowded bucket, each block is first compared only within
-    itself, which connects a large group of near copies in linear time. Across blocks, only members
-    outside the bucket's main class are compared, since links within a class change nothing.
-    """
+
+def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Keep the smallest id of each of the :func:`similarity_classes`, and all rows without an id."""
     documents = one_row_per_id(documents)
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
 
     def later_ids() -> DataFrame:
-        sketches, representatives = _sketch(texts, similarity)
-        members, crowded = materialize(_members(representatives)), F.col("blocks") > _FEW_BLOCKS
-        # A second pass fetches texts from among the candidates, not from the whole corpus again.
-        candidates = texts
-        if not members.where(crowded).isEmpty():
-            candidates = materialize(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
-        links = partial(_links, representatives=representatives, texts=candidates, similarity=similarity)
-        within_blocks = members.where(crowded).withColumn("other_block", F.col("block"))
-        names = _class_names(links(_all_tiles(members.where(~crowded)).unionByName(within_blocks)))
-        remaining = materialize(_tiles_beyond_main_class(members.where(crowded), names))
-        if not remaining.isEmpty():
-            names = _class_names(links(remaining).select("doc_id", "root").union(names))
-        classes = _for_all_copies(sketches, representatives.join(names, "doc_id", "left"))
+        candidates = _Candidates.of(_texts(documents), similarity)
+        classes = candidates.for_all_copies(candidates.class_names())
         return classes.where("doc_id > class_id").select("doc_id")
 
     later = materialize_steps(documents.sparkSession, later_ids)
@@ -129,39 +65,91 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
     Returns ``doc_a`` < ``doc_b`` and ``jaccard`` between representatives, and each ``doc_id`` with its
     ``representative``: the smallest id with the same shingles. Rows without an id or a word have none.
     """
-    texts = one_row_per_id(documents.select(F.col("doc_id").cast("bigint"), "text"))
-    sketches, representatives = _sketch(texts, similarity)
-
-    def listed(tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        left, right, jaccard = _verified(tile, similarity.threshold)
-        low, high = np.sort(tile["doc_id"].to_numpy()[np.stack([left, right])], axis=0)
-        yield pa.record_batch({"doc_a": low, "doc_b": high, "jaccard": jaccard})
-
-    survivors = _survivors(_all_tiles(_members(representatives)), representatives, similarity)
-    pairs = _verify(survivors, texts, similarity, listed, "doc_a bigint, doc_b bigint, jaccard double")
-    leaders = representatives.select("digest", F.col("doc_id").alias("representative"))
-    members = lookup(present(sketches, "doc_id"), leaders, "digest", "inner")
+    candidates = _Candidates.of(one_row_per_id(_texts(documents)), similarity)
+    survivors = tiles.pruned(tiles.all_tiles(candidates.members), candidates.representatives, similarity)
+    leaders = candidates.representatives.select("digest", F.col("doc_id").alias("representative"))
+    members = lookup(present(candidates.sketches, "doc_id"), leaders, "digest", "inner")
+    pairs = tiles.verified_pairs(survivors, candidates.texts, similarity)
     return pairs, members.select("doc_id", "representative")
 
 
-def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    sketches, representatives = _sketch(texts, similarity)
-    links = _links(_all_tiles(_members(representatives)), representatives, texts, similarity)
-    degrees = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
-    linked = representatives.join(degrees.join(_class_names(links), "doc_id"), "doc_id", "left")
-    n_links = (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links")
-    alone = sketches.where("doc_id IS NULL OR digest IS NULL").select("doc_id", "doc_id", F.lit(0))
-    return _for_all_copies(sketches, linked, n_links).union(alone)
+@dataclass(frozen=True)
+class _Candidates:
+    """The ``sketches`` of all documents, their ``representatives``, and those as ``members`` of buckets.
+
+    ``families`` holds the shingles of the members of crowded buckets, and is None if there are none.
+    """
+
+    similarity: Similarity
+    texts: DataFrame
+    sketches: DataFrame
+    representatives: DataFrame
+    members: DataFrame
+    families: DataFrame | None
+
+    @classmethod
+    def of(cls, texts: DataFrame, similarity: Similarity) -> _Candidates:
+        sketches = materialize(sketches_of(texts, similarity))
+        groups = present(sketches, "doc_id", "digest").groupBy("digest")
+        leaders = groups.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")).drop("digest")
+        representatives = materialize(sketches.join(leaders, "doc_id"))
+        members = materialize(tiles.bucket_members(representatives))
+        ordinary, crowded = _by_crowding(members)
+        if crowded.isEmpty():
+            return cls(similarity, texts, sketches, representatives, members, None)
+
+        # Crowds take further passes, which fetch texts from among the members and not from the corpus.
+        texts = materialize(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+        sets = shingles_of(texts, crowded, similarity)
+        families = materialize_steps(sets.sparkSession, lambda: crowds.families(sets, similarity.threshold))
+        members = ordinary.unionByName(materialize(tiles.split_by_family(crowded, families)))
+        return cls(similarity, texts, sketches, representatives, members, families)
+
+    def all_links(self) -> DataFrame:
+        """Rows of a ``doc_id``, some of its ``n_links`` and a ``root`` they lead to. Each counts once."""
+        if self.members.where(tiles.is_crowded()).isEmpty():
+            return self._links(tiles.all_tiles(self.members))
+        copies = self.representatives.select("doc_id", "copies")
+        cores = materialize(crowds.core_links(self.families, copies, self.similarity.threshold))
+        ordinary, crowded = _by_crowding(tiles.in_circles(self.members, cores.select("doc_id", "root")))
+        others = tiles.all_tiles(ordinary).unionByName(tiles.tiles_beyond_main_circle(crowded))
+        return self._links(others).unionByName(cores)
+
+    def class_names(self) -> DataFrame:
+        """Each linked ``doc_id`` with its ``class_id``, from no more links than that takes.
+
+        In a crowded bucket, each block is first compared only within itself, which connects a large
+        group of near copies in linear time. Across blocks, only members outside the bucket's main
+        class are compared, since links within a class change nothing.
+        """
+        ordinary, crowded = _by_crowding(self.members)
+        nearby = tiles.all_tiles(ordinary).unionByName(tiles.tiles_within_blocks(crowded))
+        names = _class_names(self._links(nearby))
+        if crowded.isEmpty():
+            return names
+        remaining = materialize(tiles.tiles_beyond_main_circle(tiles.in_circles(crowded, names)))
+        if remaining.isEmpty():
+            return names
+        return _class_names(self._links(remaining).select("doc_id", "root").union(names))
 
+    def for_all_copies(self, findings: DataFrame, *more: Column) -> DataFrame:
+        """Pass each representative's ``class_id``, or else its own id, on to the documents it stands for."""
+        leaders = self.representatives.join(findings, "doc_id", "left")
+        leaders = leaders.select("digest", F.coalesce("class_id", "doc_id").alias("class_id"), *more)
+        copies = present(self.sketches, "doc_id", "digest").select("doc_id", "digest")
+        return lookup(copies, leaders, "digest").drop("digest")
 
-def _links(
-    tiles: DataFrame, representatives: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Prune and verify the pairs of some tiles, and return the rows of :func:`_summarize_tile`."""
-    survivors = _survivors(tiles, representatives, similarity)
-    summarize = partial(_summarize_tile, threshold=similarity.threshold)
-    schema = "doc_id bigint, root bigint, n_links bigint"
-    return materialize(_verify(survivors, texts, similarity, summarize, schema))
+    def _links(self, chosen: DataFrame) -> DataFrame:
+        survivors = tiles.pruned(chosen, self.representatives, self.similarity)
+        return materialize(tiles.verified_links(survivors, self.texts, self.similarity))
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("bigint"), "text")
+
+
+def _by_crowding(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return members.where(~tiles.is_crowded()), members.where(tiles.is_crowded())
 
 
 def _class_names(links: DataFrame) -> DataFrame:
@@ -169,197 +157,3 @@ def _class_names(links: DataFrame) -> DataFrame:
     components = materialize(connected_components(links.selectExpr("doc_id AS a", "root AS b")))
     names = components.groupBy("component").agg(F.min("node").alias("class_id"))
     return lookup(components, names, "component").select(F.col("node").alias("doc_id"), "class_id")
-
-
-def _for_all_copies(sketches: DataFrame, representatives: DataFrame, *more: Column) -> DataFrame:
-    """Pass each representative's ``class_id``, or else its own id, on to the documents that it stands for."""
-    findings = representatives.select("digest", F.coalesce("class_id", "doc_id").alias("class_id"), *more)
-    copies = present(sketches, "doc_id", "digest").select("doc_id", "digest")
-    return lookup(copies, findings, "digest").drop("digest")
-
-
-def _sketch(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """The sketches of all documents, and those of the representatives with their number of ``copies``."""
-    sketch = text_function(
-        partial(_minhash, similarity=similarity),
-        "struct<digest: binary, n_shingles: bigint, buckets: array<bigint>, minima: binary>",
-    )
-    sketches = materialize(texts.withColumn("sketch", sketch("text")).select("doc_id", "sketch.*"))
-    groups = present(sketches, "doc_id", "digest").groupBy("digest")
-    leaders = groups.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")).drop("digest")
-    return sketches, materialize(sketches.join(leaders, "doc_id"))
-
-
-def _members(representatives: DataFrame) -> DataFrame:
-    """The members of shared buckets, each with its ``load`` and its ``block`` of so many ``blocks``."""
-    load = F.greatest("n_shingles", F.lit(_BLOCK_SHINGLES // _BLOCK_MEMBERS)).alias("load")
-    entries = representatives.select("doc_id", load, F.posexplode("buckets").alias("band", "bucket"))
-    sizes = entries.groupBy(_BUCKET).agg(F.count("*").alias("size"), _blocks(F.sum("load")).alias("blocks"))
-    members = lookup(entries, sizes.where("size > 1").drop("size"), _BUCKET, "inner")
-    return members.withColumn("block", _block_among("blocks"))
-
-
-def _all_tiles(members: DataFrame) -> DataFrame:
-    """Each member once for every ``other_block`` that its own is to be compared with."""
-    return members.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-
-
-def _tiles_beyond_main_class(members: DataFrame, names: DataFrame) -> DataFrame:
-    """Like :func:`_all_tiles`, but a bucket's largest class gets the last blocks, which skip each other."""
-    members = members.join(names, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
-    classes = members.groupBy(*_BUCKET, "class_id").agg(F.sum("load").alias("load"))
-    buckets = classes.groupBy(_BUCKET).agg(
-        F.max_by("class_id", F.struct("load", "class_id")).alias("main_class"),
-        _blocks(F.max("load")).alias("main_blocks"),
-        _blocks(F.sum("load") - F.max("load")).alias("outer_blocks"),
-    )
-    is_main, outer = F.col("class_id") == F.col("main_class"), F.col("outer_blocks")
-    placement = {
-        "block": F.when(is_main, outer + _block_among("main_blocks")).otherwise(_block_among("outer_blocks")),
-        "blocks": F.when(is_main, outer).otherwise(outer + F.col("main_blocks")),
-    }
-    return _all_tiles(lookup(members, buckets.where(outer > 0), _BUCKET, "inner").withColumns(placement))
-
-
-def _blocks(load: Column) -> Column:
-    return F.ceil(load / _BLOCK_SHINGLES)
-
-
-def _block_among(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id", "band"), blocks)
-
-
-def _survivors(tiles: DataFrame, representatives: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per tile, the members of pairs that outlast pruning: their ``slot`` and their ``partners`` as bits."""
-    tiles = tiles.join(representatives, "doc_id").select(
-        *_BUCKET,
-        F.least("block", "other_block").alias("low_block"),
-        F.greatest("block", "other_block").alias("high_block"),
-        "doc_id",
-        "copies",
-        "block",
-        F.slice("buckets", 1, F.col("band")).alias("earlier_buckets"),
-        "minima",
-    )
-    values = similarity.bands * similarity.band_values
-    looks = [*range(_VALUES_PER_LOOK, values, _VALUES_PER_LOOK), values]
-    prune = partial(_prune_tile, looks={look: similarity.least_matches(look) for look in looks})
-    schema = f"{tiles.select(*_TILE, 'doc_id', 'copies').schema.toDDL()}, slot bigint, partners binary"
-    return materialize(map_groups(tiles.repartition(*_TILE), _TILE, prune, schema))
-
-
-def _verify(
-    survivors: DataFrame, texts: DataFrame, similarity: Similarity, report: BatchFunction, schema: str
-) -> DataFrame:
-    """Hand each tile to ``report`` with its members' ``shingles``."""
-
-    def shingle_lists(chunk: pa.Array) -> pa.Array:
-        shingles, offsets = _shingle_sets(chunk, similarity.shingle_words)
-        return lists(shingles.view(np.int64), offsets)
-
-    needed = texts.join(survivors.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = needed.select("doc_id", text_function(shingle_lists, "array<bigint>")("text").alias("shingles"))
-    return map_groups(survivors.join(sets, "doc_id").repartition(*_TILE), _TILE, report, schema)
-
-
-def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct 64-bit shingle hashes of each text in ascending order, and offsets by text."""
-    words = Words.of(texts)
-    sizes = np.diff(words.offsets)
-    counts = np.maximum(sizes - width + 1, sizes > 0)
-    starts, widths = spread(words.offsets[:-1], counts), np.repeat(np.minimum(sizes, width), counts)
-    shingles, offsets = rabin_karp(words.hashes()[0], starts, widths), offsets_of(counts)
-    for start, stop in pairwise(offsets.tolist()):
-        shingles[start:stop].sort()
-    distinct = runs(shingles, owners(offsets))
-    return shingles[distinct[:-1]], np.searchsorted(distinct, offsets)
-
-
-def _minhash(texts: pa.Array, similarity: Similarity) -> pa.StructArray:
-    shingles, offsets = _shingle_sets(texts, similarity.shingle_words)
-    filled = np.flatnonzero(np.diff(offsets))
-    # Multiplying by an odd number permutes the odd numbers.
-    odd = (scrambled(shingles) >> 32).astype(np.uint32) | 1
-    factors = scrambled(np.arange(similarity.bands * similarity.band_values)).astype(np.uint32) | 1
-    minima = np.zeros((len(texts), len(factors)), np.uint64)
-    for number, factor in enumerate(factors):
-        minima[filled, number] = np.minimum.reduceat(odd * factor, offsets[filled])
-    minima = scrambled(minima << 32 | factors)
-    buckets = minima.reshape(-1, similarity.band_values).sum(axis=1).view(np.int64)
-    sets = (shingles[start:stop] for start, stop in pairwise(offsets.tolist()))
-    fields = {
-        "digest": pa.array([xxhash.xxh3_128_digest(own) if len(own) else None for own in sets], pa.binary()),
-        "n_shingles": np.diff(offsets),
-        "buckets": lists(buckets, np.arange(len(texts) + 1) * similarity.bands),
-        "minima": _byte_rows(minima.astype(np.uint8)),
-    }
-    return pa.record_batch(fields).to_struct_array()
-
-
-def _prune_tile(tile: pa.RecordBatch, looks: dict[int, int]) -> Iterator[pa.RecordBatch]:
-    """Drop the pairs of earlier bands, then those with fewer matches than any of the ``looks`` needs."""
-    size = len(tile)
-    one_block = tile["low_block"][0] == tile["high_block"][0]
-    sides = np.arange(size) if one_block else tile["block"].to_numpy()
-    left, right = np.nonzero(sides[:, None] < sides)
-
-    earlier = tile["earlier_buckets"].flatten().to_numpy().reshape(size, -1)
-    for band in range(0, earlier.shape[1], _BANDS_PER_LOOK):
-        buckets = earlier[:, band : band + _BANDS_PER_LOOK]
-        new = (buckets[left] != buckets[right]).all(axis=1)
-        left, right = left[new], right[new]
-        if not len(left):
-            return
-
-    minima, matches = ragged(tile["minima"])[0].reshape(size, -1), np.zeros(len(left), np.int64)
-    for start, stop in pairwise([0, *looks]):
-        matches += (minima[left, start:stop] == minima[right, start:stop]).sum(axis=1)
-        likely = matches >= looks[stop]
-        left, right, matches = left[likely], right[likely], matches[likely]
-        if not len(left):
-            return
-
-    partners = np.zeros((size, size), bool)
-    partners[left, right] = True
-    involved = np.flatnonzero(partners.any(axis=0) | partners.any(axis=1))
-    members = tile.select([*_TILE, "doc_id", "copies"]).take(involved)
-    bits = _byte_rows(np.packbits(partners[involved], axis=1))
-    yield members.append_column("slot", pa.array(involved)).append_column("partners", bits)
-
-
-def _verified(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows of a tile's linked pairs, and their exact similarity."""
-    bits = np.unpackbits(ragged(tile["partners"])[0].reshape(len(tile), -1), axis=1)
-    left, right = np.nonzero(bits[:, tile["slot"].to_numpy()])
-    shingles, offsets = ragged(tile["shingles"])
-
-    # Each set becomes a row of bits over the shingles that two or more members have.
-    _, codes, uses = np.unique(shingles, return_inverse=True, return_counts=True)
-    is_shared = (uses > 1)[codes]
-    cell, bit = np.divmod((np.cumsum(uses > 1) - 1)[codes[is_shared]], 64)
-    sets = np.zeros((len(tile), cell.max(initial=0) + 1), np.uint64)
-    np.add.at(sets, (owners(offsets)[is_shared], cell), np.uint64(1) << bit.astype(np.uint64))
-
-    common = np.zeros(len(left), np.int64)
-    for start, stop in pairwise(runs(left).tolist()):
-        common[start:stop] = np.bitwise_count(sets[left[start]] & sets[right[start:stop]]).sum(axis=1)
-    sizes = np.diff(offsets)
-    jaccard = common / (sizes[left] + sizes[right] - common)
-    linked = jaccard >= threshold
-    return left[linked], right[linked], jaccard[linked]
-
-
-def _summarize_tile(tile: pa.RecordBatch, threshold: float) -> Iterator[pa.RecordBatch]:
-    """Reduce a tile's links to one row per member: how many it has, and a ``root`` that they lead to."""
-    left, right, _ = _verified(tile, threshold)
-    ends, others = np.concatenate([left, right]), np.concatenate([right, left])
-    n_links = np.bincount(ends, tile["copies"].to_numpy()[others], len(tile)).astype(np.int64)
-    ids = tile["doc_id"].to_numpy()
-    roots = ids.copy()
-    while (roots[left] != roots[right]).any():
-        np.minimum.at(roots, ends, roots[others])
-    yield pa.record_batch({"doc_id": ids, "root": roots, "n_links": n_links}).filter(n_links > 0)
-
-
-def _byte_rows(matrix: np.ndarray) -> pa.Array:
-    return pa.array([row.tobytes() for row in matrix], pa.binary())

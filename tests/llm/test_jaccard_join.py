@@ -4,10 +4,12 @@ from itertools import combinations
 from unittest import mock
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from chartwork.llm import jaccard_join, plans
-from chartwork.llm.jaccard_join import Similarity, drop_near_duplicates, similar_pairs, similarity_classes
+from chartwork.llm import plans, tiles
+from chartwork.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
+from chartwork.llm.minhash import Similarity
 from tests.llm.support import documents, edited, prose, table_rows, words_of
 from tests.support import rows_of
 
@@ -44,26 +46,61 @@ def crowd():
     return list(enumerate(reversed(texts + [prose(seed, 40) for seed in range(10, 40)])))
 
 
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """With small blocks: how many rows the tiles of each pass have."""
+    counts, pruned = [], tiles.pruned
+
+    def count_then_prune(chosen, *arguments):
+        counts.append(chosen.count())
+        return pruned(chosen, *arguments)
+
+    monkeypatch.setattr(tiles, "_BLOCK_MEMBERS", 4)
+    monkeypatch.setattr(tiles, "pruned", count_then_prune)
+    return counts
+
+
 def test_a_corpus(spark, typical):
     rows = table_rows(typical, "documents", "doc_id", "text")
     assert rows_of(plans.near_duplicate_classes(spark, typical)) == brute_force(rows)
 
 
 def test_buckets_cut_into_many_blocks_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "_BLOCK_MEMBERS", 16)
+    monkeypatch.setattr(tiles, "_BLOCK_MEMBERS", 16)
     rows, expected = documents(spark, crowd()), brute_force(crowd())
     assert rows_of(similarity_classes(rows)) == expected
     assert rows_of(drop_near_duplicates(rows), "doc_id") == sorted({(name,) for _, name, _ in expected})
 
 
 def test_dropping_a_large_group_compares_no_two_of_its_blocks(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "_BLOCK_MEMBERS", 16)
+    monkeypatch.setattr(tiles, "_BLOCK_MEMBERS", 16)
     rows = documents(spark, [(seed, edited(prose(1, 200), seed, 1)) for seed in range(300)])
-    with mock.patch.object(jaccard_join, "_survivors", wraps=jaccard_join._survivors) as passes:
+    with mock.patch.object(tiles, "pruned", wraps=tiles.pruned) as passes:
         assert rows_of(drop_near_duplicates(rows), "doc_id") == [(0,)]
     assert passes.call_count == 1
 
 
+def test_the_links_of_close_copies_are_counted_without_comparing_them(spark, tile_rows):
+    rows = [(seed, edited(prose(1, 200), seed, 1)) for seed in range(300)]
+    assert rows_of(similarity_classes(documents(spark, rows))) == [(seed, 0, 299) for seed in range(300)]
+    # Each block against each would make some fifty rows per document and band.
+    assert sum(tile_rows) < len(rows) * Similarity().bands
+
+
+def test_pages_on_one_template_are_compared_only_with_their_like(spark, tile_rows):
+    texts = [f"{prose('template', 140)} {prose(seed, 60)}" for seed in range(300)]
+    rows = list(enumerate(texts + [edited(text, seed, 1 + seed % 6) for seed, text in enumerate(texts[:40])]))
+    assert rows_of(similarity_classes(documents(spark, rows))) == brute_force(rows)
+    assert sum(tile_rows) < len(rows) * Similarity().bands
+
+
+def test_a_crowd_keeps_its_links_right_at_the_threshold_and_gains_none_below(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "_BLOCK_MEMBERS", 8)
+    # Two texts have 40 shingles in common, so they are linked if they add at most 10 together.
+    rows = [(seed, f"{prose('start', 44)} {prose(seed, seed % 12)}") for seed in range(120)]
+    assert rows_of(similarity_classes(documents(spark, rows))) == brute_force(rows)
+
+
 def test_pairs_between_representatives(spark):
     first = {text: key for key, text in reversed(crowd())}
     pairs, members = similar_pairs(documents(spark, crowd()))
