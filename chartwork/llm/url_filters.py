@@ -111,14 +111,21 @@ def _labelled_addresses(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _deciding_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """The ``rule`` and ``verdict`` of the addresses that have one, by a join on their parent domains."""
+    """The ``rule`` and ``verdict`` of the addresses that have one.
+
+    An address is cut to each parent domain and to each path length that the domain has a rule for, and
+    these cuts are looked up. So its cost doesn't grow with the number of rules for its host.
+    """
     rules = present(rules, "host", "path", "verdict").select(
         _lower(F.col("host")).alias("domain"), F.col("path").alias("prefix"), "verdict"
     )
     most_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     domains = F.array(*(F.substring_index("host", ".", -labels) for labels in range(1, most_labels + 1)))
     candidates = addresses.select(*_ADDRESS, F.explode(F.array_distinct(domains)).alias("domain"))
-    fitting = lookup(candidates, rules, "domain", "inner").where(F.col("path").startswith(F.col("prefix")))
+    lengths = rules.select("domain", F.length("prefix").alias("length")).distinct()
+    cuts = lookup(candidates, lengths, "domain", "inner").where(F.col("length") <= F.length("path"))
+    cuts = cuts.withColumn("prefix", F.left("path", "length"))
+    fitting = lookup(cuts, rules, ["domain", "prefix"], "inner")
     rule = F.concat("domain", "prefix")
     best = F.max(F.struct(F.length(rule).alias("length"), "verdict", rule.alias("rule")))
     return fitting.groupBy(*_ADDRESS).agg(best["rule"].alias("rule"), best["verdict"].alias("verdict"))

@@ -34,6 +34,13 @@ def test_a_crawl(spark, typical):
         assert row.rule or row.verdict == ("block" if row.purity >= 0.8 else "allow")
 
 
+def test_a_host_with_as_many_rules_as_pages(spark):
+    numbers = spark.range(20_000)
+    rules = numbers.selectExpr("'a.test' AS host", "concat('/', id) AS path", "'block' AS verdict")
+    judged = judge_urls(numbers.selectExpr("id", "concat('http://www.a.test/', id, '/x') AS url"), rules)
+    assert judged.where("rule = concat('a.test/', id) AND verdict = 'block'").count() == 20_000
+
+
 def test_templates_carry_labels_over_to_unseen_pages(spark):
     def section(host, name, unwanted):
         return [(f"http://{host}/{name}/{a}{b}-story", unwanted(a)) for a in "ghijklmnop" for b in "qrs"]
