@@ -8,6 +8,7 @@ afresh, as ordinary distributed queries, so that no history has to fit in one ta
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +19,12 @@ from chartwork.model.tracker import COMPLETED, PERSON_FEED, STATUS_FEED
 from chartwork.operators.dimensions import as_timeline
 from chartwork.operators.groups import first_per_group
 from chartwork.operators.ordered import latest_before, scan, total_before
+from chartwork.session import side_by_side
 from chartwork.sources.batches import AppendTable, UpsertTable
 from chartwork.sources.journal import Journal
 from chartwork.sources.output import REFUSAL, batch_path, quarantine_path, write_screened
-from chartwork.sources.tables import Tables
+from chartwork.sources.scratch import materialize
+from chartwork.sources.tables import Tables, no_rows
 from chartwork.streaming.runner import RunningJob, claim_output, start_job
 from chartwork.tracker.status_log import validate_events
 from chartwork.tracker.views import audit_entries
@@ -34,16 +37,34 @@ _PERSON_VERSIONS = (
     "person_id string, effective_date date, department string, role_title string, "
     "expiry_date date, is_current boolean"
 )
+# The tables that grow with the log, each with its key and the log's reference to it.
+_LARGE_PARENTS = {
+    "fact_task_occurrence": ("occurrence_key", "occurrence_key"),
+    "dim_task_definition": ("task_definition_key", "task_definition_key"),
+    "dim_person": ("person_key", "changed_by_person_key"),
+}
 
 
 def extend_audit_trail(
     fact_status_change: DataFrame, star: Tables, output: str, interval: str | None = None
 ) -> RunningJob:
-    """Append a readable row for each new log row. The rest of the ``star`` is static."""
+    """Append a readable row for each new log row. The rest of the ``star`` is static.
+
+    Its large tables are narrowed to the keys that a batch names, so a small batch shuffles none of them.
+    """
     claim_output(output, "audit-trail", fact_status_change)
-    entries = audit_entries({**star, "fact_status_change": fact_status_change})
-    trail = AppendTable(entries.sparkSession, f"{output}/status_audit_trail", entries.schema)
-    return start_job(entries, trail.append, trail, output, interval)
+    spark = fact_status_change.sparkSession
+    schema = audit_entries({**star, "fact_status_change": fact_status_change}).schema
+    trail = AppendTable(spark, f"{output}/status_audit_trail", schema)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        # A batch comes in the stream's own session, and the view's SQL needs all its tables in one.
+        batch = no_rows(spark, batch.schema).union(batch)
+        searches = [partial(_named_by, batch, star[name], *link) for name, link in _LARGE_PARENTS.items()]
+        parents = dict(zip(_LARGE_PARENTS, side_by_side(spark, searches)))
+        trail.append(audit_entries({**star, **parents, "fact_status_change": batch}), batch_id)
+
+    return start_job(fact_status_change, append, trail, output, interval)
 
 
 def track_occurrence_states(
@@ -68,6 +89,13 @@ def track_person_versions(
     return _follow_journal(screened, PERSON_FEED, _person_versions, table, output, interval)
 
 
+def _named_by(batch: DataFrame, parent: DataFrame, key: str, reference: str) -> DataFrame:
+    """The parent's rows that a batch refers to. Row groups outside the range of those keys aren't read."""
+    keys = materialize(batch.select(F.col(reference).alias(key)).distinct())
+    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+    return parent.where(F.col(key).between(lowest, highest)).join(keys, key, "left_semi")
+
+
 def _follow_journal(
     screened: DataFrame,
     feed: Table,

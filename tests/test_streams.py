@@ -1,6 +1,7 @@
 """Streams end up with the batch answer however their input is split, and whenever they are stopped."""
 
 import os
+import re
 from functools import partial
 from pathlib import Path
 
@@ -22,6 +23,7 @@ from tests.support import (
     library_sql,
     rows_of,
     run_with_stops,
+    written_plans,
 )
 
 STREAMED = {
@@ -107,6 +109,19 @@ def test_late_rows_still_count_once_the_journal_is_compacted(spark, awkward, tmp
         assert waiting and not waiting & known
 
 
+def test_a_small_audit_batch_narrows_the_star_before_any_shuffle(spark, typical, tmp_path, output):
+    for table in ("fact_task_occurrence", "dim_task_definition", "dim_person"):
+        deliver(tmp_path, table, 0, pq.read_table(f"{typical}/{table}.parquet"))
+    arriving = pq.read_table(f"{typical}/fact_status_change.parquet")[:5]
+    deliver(tmp_path, "fact_status_change", 0, arriving)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "2k", "spark.sql.maxMetadataStringLength": "999"}
+    with session_settings(spark, settings), written_plans() as plans:
+        trail = streams.stream_status_audit_trail(spark, str(tmp_path), output)
+    assert rows_of(trail, "change_key") == sorted(zip(arriving["change_key"].to_pylist()))
+    assert re.search(r"BroadcastHashJoin \[occurrence_key.*LeftSemi", plans[-1])
+    assert f"LessThanOrEqual(occurrence_key,{max(arriving['occurrence_key'].to_pylist())})" in plans[-1]
+
+
 def test_a_running_stream_can_be_read_between_batches(spark, tmp_path, output):
     def visit(number):
         rows = arrow_table(ENCOUNTER, [{"id": f"e{number}", "patient_id": "p"}])
