@@ -21,6 +21,9 @@ from chartwork.sources.scratch import cached
 from chartwork.sources.tables import table_path
 from chartwork.streaming.runner import RunningJob, claim_output, start_job
 
+# The visits of one patient to one practitioner are spread over so many keys of a stream's state.
+_LANES = 1024
+
 
 def ingest_observations(
     observation: DataFrame,
@@ -53,6 +56,7 @@ def track_latest_encounters(
     """Keep each patient's latest encounter, number of encounters and number of practitioners.
 
     A practitioner counts when first seen with the patient, so a patient's state stays one small row.
+    Their visits are first thinned to one per lane, so a pair with very many never meets in one task.
     """
     claim_output(output, "latest-encounters", encounter)
     known = present(encounter, "patient_id")
@@ -62,7 +66,9 @@ def track_latest_encounters(
     visits = (
         known.select("id", "patient_id", visit.alias("visit")).dropDuplicates(["id"]).drop("id")
     )
-    contacts = present(known, "practitioner_id").select("patient_id", "practitioner_id").distinct()
+    lane = F.pmod(F.xxhash64("id"), _LANES).alias("lane")
+    thinned = present(known, "practitioner_id").select("patient_id", "practitioner_id", lane).distinct()
+    contacts = thinned.drop("lane").distinct()
     latest = F.min("visit")
     patients = (
         visits.unionByName(contacts, allowMissingColumns=True)
