@@ -185,7 +185,7 @@ def encounter_demographic_totals(
     visits = records(encounter, "patient_id", "practitioner_id", "encounter_date")
     age_band = F.floor(completed_years("birth_date", "encounter_date") / 10) * 10
     return (
-        lookup(lookup(visits, staff, "practitioner_id"), people, "patient_id")
+        lookup(lookup(visits, staff, "practitioner_id", nulls_by="id"), people, "patient_id")
         .groupBy("specialty", "gender", age_band.cast("int").alias("age_band"), "patient_id")
         .count()
         .cube("specialty", "gender", "age_band")

@@ -77,7 +77,7 @@ def cancellation_cases(encounter: DataFrame, patient: DataFrame, practitioner: D
     days_ahead = F.datediff("encounter_date", "created_at")
     age = completed_years("birth_date", "encounter_date")
     status = F.col("status")
-    return lookup(lookup(visits, staff, "practitioner_id"), people, "patient_id").select(
+    return lookup(lookup(visits, staff, "practitioner_id", nulls_by="id"), people, "patient_id").select(
         F.col("id").alias("encounter_id"),
         F.col("patient_id").alias("person"),
         F.col("encounter_date").cast("date").alias("day"),

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from chartwork.operators.ordered import latest_before, scan
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", nulls_by: str | None = None
 ) -> DataFrame:
     """Join rows to a table on equally named keys, in a shape that lets Spark split a hot key.
 
@@ -20,10 +22,16 @@ def lookup(
     partitions of ``rows``. It cannot split a join that shares its shuffle with an aggregation on
     the same key, before or after it. A second join key that is always 0, though not visibly so to
     the optimizer, changes no result but gives the join shuffles of its own.
+
+    Where the key is often null, name a column of many values as ``nulls_by``. Rows without a key match
+    nothing wherever they go, so a shuffle then spreads them by that column.
     """
     keys = [on] if isinstance(on, str) else list(on)
     zero = F.hash(keys[0]).bitwiseAND(0)
     left, right = (side.withColumn("_zero", zero) for side in (rows, table))
+    if nulls_by:
+        keyless = reduce(or_, map(F.isnull, keys))
+        left = rows.withColumn("_zero", F.when(keyless, F.hash(nulls_by)).otherwise(zero))
     return left.join(right, [*keys, "_zero"], how).drop("_zero")
 
 

@@ -57,7 +57,8 @@ def judge_requests(requests: DataFrame, star: Tables) -> DataFrame:
     people = star["dim_person"]
     unfinished = star["fact_task_occurrence"].where(is_known_status("status_key") & ~is_completed())
     holders = people.withColumnRenamed("person_id", "holder")
-    held = with_assignee(unfinished.join(requests, "occurrence_key"), holders, "holder")
+    requested = unfinished.join(requests, "occurrence_key")
+    held = with_assignee(requested, holders, "holder", nulls_by="occurrence_key")
     outcome = (
         F.when(F.col("holder") == F.col("person_id"), "unchanged")
         .when(F.col("version").isNull(), "no_version")

@@ -57,7 +57,7 @@ def overdue_aging(
     band = F.when(age <= 7, "1-7").when(age <= 30, "8-30").when(age <= 90, "31-90").otherwise("91+")
     known = lookup(overdue, dim_task_definition, "task_definition_key", "inner")
     return (
-        with_assignee(known, dim_person, "department")
+        with_assignee(known, dim_person, "department", nulls_by="occurrence_key")
         .groupBy("department", "priority", band.alias("age_band"))
         .agg(
             F.count("*").alias("occurrence_count"),

@@ -25,7 +25,7 @@ def occurrence_assignee_history(fact_task_occurrence: DataFrame, dim_person: Dat
     versions = lookup(dim_person, now, "person_id").withColumnRenamed(
         "person_key", "assignee_person_key"
     )
-    return lookup(fact_task_occurrence, versions, "assignee_person_key").select(
+    return lookup(fact_task_occurrence, versions, "assignee_person_key", nulls_by="occurrence_id").select(
         "occurrence_id",
         "person_id",
         F.concat_ws("", "first_name", F.lit(" "), "last_name").alias("assignee_name"),

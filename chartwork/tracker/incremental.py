@@ -98,7 +98,8 @@ def occurrence_states(star: Tables) -> DataFrame:
         F.col("person_id").alias("assignee_person_id"),
     )
     counted = star["fact_task_occurrence"].join(logged, "occurrence_key", "left")
-    described = lookup(lookup(counted, tasks, "task_definition_key"), people, "assignee_person_key")
+    titled = lookup(counted, tasks, "task_definition_key")
+    described = lookup(titled, people, "assignee_person_key", nulls_by="occurrence_id")
     return described.select(
         "occurrence_id",
         "task_code",

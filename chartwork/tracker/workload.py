@@ -15,11 +15,11 @@ from chartwork.tracker.statuses import is_completed
 
 
 def with_assignee(
-    occurrences: DataFrame, dim_person: DataFrame, *columns: str, how: str = "left"
+    rows: DataFrame, dim_person: DataFrame, *columns: str, how: str = "left", nulls_by: str | None = None
 ) -> DataFrame:
-    """Add columns of the person version that each row was assigned to."""
+    """Add columns of the person version that each row was assigned to, by :func:`lookup`."""
     versions = dim_person.select(F.col("person_key").alias("assignee_person_key"), *columns)
-    return lookup(occurrences, versions, "assignee_person_key", how)
+    return lookup(rows, versions, "assignee_person_key", how, nulls_by)
 
 
 def held_periods(fact_task_occurrence: DataFrame, through: date) -> DataFrame:

@@ -1,5 +1,6 @@
 """Lookups, as-of joins and identity keys."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -35,6 +36,23 @@ def test_lookup_has_a_hot_key_split_even_between_two_aggregations(spark, how):
         assert "skew=true" not in plan_of(plain)
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+@pytest.mark.parametrize("keys", [["key"], ["kind", "key"]])
+def test_lookup_spreads_null_keys_without_adaptive_execution(spark, how, keys):
+    rows = spark.range(6400).selectExpr("id", "if(id % 2 = 0, NULL, id) AS key", "id DIV 6400 AS kind")
+    table = rows.where("id < 100").select(*keys).distinct().withColumn("found", F.lit(True))
+
+    def most_nulls_in_a_task(joined):
+        placed = joined.withColumn("task", F.spark_partition_id()).collect()
+        return max(Counter(row.task for row in placed if row.key is None).values())
+
+    with session_settings(spark, {**SMALL_CLUSTER, "spark.sql.adaptive.enabled": "false"}):
+        spread, plain = lookup(rows, table, keys, how, nulls_by="id"), rows.join(table, keys, how)
+        assert rows_of(spread) == rows_of(plain)
+        assert most_nulls_in_a_task(plain) == 3200
+        assert most_nulls_in_a_task(spread) < 200
+
+
 def test_first_per_group_is_limited_before_the_shuffle(spark):
     rows = spark.range(100).selectExpr("id % 3 AS key", "id")
     below_shuffle = plan_of(first_per_group(rows, ["key"], ["id"])).partition("Exchange")[2]
