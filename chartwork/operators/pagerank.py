@@ -7,7 +7,8 @@ of those snapshots that changes least (reduced rank extrapolation). On graphs wi
 parts this takes about a third of the steps of plain iteration.
 
 The links are partitioned once and stay where they are; only values travel. A node with very many links
-has them in several slices, and its value goes to each.
+has them in several slices, and its value goes to each. Nodes go by numbers until the end, so a step moves
+at most one short row per link and one per slice, however long their names are.
 """
 
 from __future__ import annotations
@@ -19,12 +20,16 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartwork.operators.groups import present
 from chartwork.operators.joins import lookup
+from chartwork.operators.keys import assign_keys
 from chartwork.sources.scratch import cached, materialize, materialize_steps
 
 _SLICE = ["node", "slice"]
 _LINKS_PER_SLICE = 100_000
 _LINKS_PER_PARTITION = 1_000_000
+# Spark doesn't count a single partition as partitioned by key, and would shuffle it for every join.
+_MIN_PARTITIONS = 2
 _STEPS_PER_SNAPSHOT = 4
 # The columns that hold a cycle's starting values and its six snapshots.
 _VALUES = [f"value_{number}" for number in range(7)]
@@ -40,12 +45,15 @@ def pagerank(
     """
     if not 0 <= damping < 1 or tolerance < 1e-13:
         raise ValueError("PageRank needs 0 <= damping < 1 and a tolerance of at least 1e-13")
-    links = materialize(_links(nodes, edges, damping))
-    placed = links.repartition(1 + links.count() // _LINKS_PER_PARTITION, *_SLICE)
-    with cached(placed.sortWithinPartitions(_SLICE)) as placed:
+    numbers = assign_keys(present(nodes, "node").select(F.col("node").alias("name")), "node", ["name"])
+    links = materialize(_links(numbers, edges, damping))
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    partitions = max(_MIN_PARTITIONS, cores, 1 + links.count() // _LINKS_PER_PARTITION)
+    with cached(links.repartition(partitions, *_SLICE).sortWithinPartitions(_SLICE)) as placed:
         # Joins can rely on how cached rows are partitioned only once those have been computed.
         placed.count()
-        return _iterate(placed, damping, tolerance)
+        scores = _iterate(placed, damping, tolerance)
+    return scores.join(numbers, "node").select(F.col("name").alias("node"), "score")
 
 
 def _iterate(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
@@ -63,23 +71,25 @@ def _iterate(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     return state.select("node", (F.col("value") / total).alias("score"))
 
 
-def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+def _links(numbers: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """What a node sends each target in a step: ``base`` plus a ``share`` of its value.
 
     The base of 1 comes over a link from every node to itself, so no node ever drops out. That link also
-    tells the node's number of ``slices``.
+    tells the node's number of ``slices``. Both ends of a link are given by their ``numbers``.
     """
-    edges = edges.withColumnRenamed("source", "node")
+    edges = edges.selectExpr("source AS name", "target AS target_name", "weight")
     slices = F.ceil(F.count("*") / _LINKS_PER_SLICE).alias("slices")
-    outgoing = edges.groupBy("node").agg(F.sum("weight").alias("outgoing"), slices)
-    shares = lookup(edges, outgoing, "node").select(
+    outgoing = edges.groupBy("name").agg(F.sum("weight").alias("outgoing"), slices)
+    sources = materialize(numbers.join(outgoing, "name", "left"))
+    targets = numbers.selectExpr("name AS target_name", "node AS target")
+    shares = lookup(lookup(edges, targets, "target_name", "inner"), sources, "name", "inner").select(
         "node",
         F.pmod(F.xxhash64("target"), "slices").alias("slice"),
         "target",
         F.lit(0.0).alias("base"),
         (damping * F.col("weight") / F.col("outgoing")).alias("share"),
     )
-    loops = nodes.join(outgoing, "node", "left").selectExpr(
+    loops = sources.selectExpr(
         "node", "0L AS slice", "node AS target", "1D AS base", "0D AS share", "coalesce(slices, 1) AS slices"
     )
     return shares.unionByName(loops, allowMissingColumns=True)
@@ -91,7 +101,8 @@ def _snapshots(state: DataFrame, links: DataFrame) -> DataFrame:
     for name in _VALUES[1:]:
         for _ in range(_STEPS_PER_SNAPSHOT):
             values = state.selectExpr("node", "explode(sequence(0L, slices - 1)) AS slice", "value")
-            sent = links.join(values, _SLICE).groupBy(F.col("target").alias("node"))
+            # A merge uses the links as they lie; a broadcast would pass a whole side through the driver.
+            sent = links.join(values.hint("merge"), _SLICE).groupBy(F.col("target").alias("node"))
             state = sent.agg(F.max("slices").alias("slices"), F.expr("sum(base + share * value) AS value"))
         state = materialize(state)
         snapshots = snapshots.join(state.select("node", F.col("value").alias(name)), "node")

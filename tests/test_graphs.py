@@ -110,6 +110,25 @@ def test_pagerank_slices_a_hub_and_moves_only_values(spark, monkeypatch):
         assert len(moved) == plan.count("SortMergeJoin") == 4
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_pagerank_steps_move_neither_links_nor_names(spark, broadcast_limit):
+    names = [letter * 36 for letter in "abcd"]
+    weights = {(name, names[0]): weight for weight, name in enumerate(names[1:], 1)}
+    nodes = plain_frame(spark, "node string", [(name,) for name in [*names, None]])
+    rows = [(*edge, weight) for edge, weight in weights.items()]
+    edges = plain_frame(spark, "source string, target string, weight bigint", rows)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+    with session_settings(spark, settings), written_plans() as plans:
+        scores = dict(pagerank(nodes, edges).collect())
+    assert scores == pytest.approx(solved_pagerank(names, weights), abs=1e-9)
+    snapshots = [plan for plan in plans if "partial_max(slices" in plan]
+    assert snapshots
+    for plan in snapshots:
+        moved = re.findall(r"hashpartitioning\(node#\w+, slice#\w+, \d+\), ENSURE_REQUIREMENTS", plan)
+        assert len(moved) == plan.count("SortMergeJoin") == 4
+        assert "node:bigint" in plan and ":string" not in plan
+
+
 def test_practitioner_handover_rank(spark, folder):
     visits = duckdb_over(folder).sql(
         "SELECT DISTINCT patient_id, encounter_date, id, practitioner_id FROM encounter"
